@@ -26,12 +26,12 @@ def enrich(
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), on, how, where)
-    heavy = None if rows.isStreaming else heavy_key_test(rows, on)
+    # Heavy keys are recognised by their hash, which is the same on both sides only if their types are.
+    same_types = all(dict(rows.dtypes)[key] == dict(lookup.dtypes)[key] for key in on)
+    heavy = heavy_key_test(rows, on) if same_types and not rows.isStreaming else None
     if heavy is None:
         return _join(rows, lookup, on, how, where)
     salts = shuffle_partitions(rows.sparkSession)
-    # The test hashes the keys, so both sides must hold them in the same types.
-    lookup = lookup.withColumns({key: named(key).try_cast(rows.schema[key].dataType) for key in on})
     spread = rows.withColumn(_SALT, F.when(heavy, F.spark_partition_id() % salts).otherwise(0))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(heavy, salts - 1).otherwise(0))))
     return _join(spread, copies, [*on, _SALT], how, where).drop(_SALT)

@@ -13,9 +13,9 @@ ROWS_PER_FILE = 5_000_000
 
 
 def write_compacted(rows: DataFrame, target: str, partition_by: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write stored rows to a new folder with a subfolder per value of ``partition_by``, in as few files as fit.
+    """Write stored rows to a new folder with a subfolder per value of ``partition_by``, in few large files.
 
-    A large subfolder is written by as many tasks as it has files. The target appears only once its counts and
+    A large subfolder is dealt out to many tasks. The target appears only once its counts and
     checksums match the source's. If it already exists and matches, nothing is written; otherwise that is an error.
     """
     spark = rows.sparkSession
@@ -31,7 +31,8 @@ def write_compacted(rows: DataFrame, target: str, partition_by: str, rows_per_fi
         file_counts = expected.select("_part", F.ceil(F.col("_rows") / rows_per_file).alias("_files"))
         sized = enrich(rows.withColumn("_part", F.struct(partition_by)), file_counts, ["_part"])
         dealt = sized.withColumn("_file", F.pmod(F.monotonically_increasing_id(), F.col("_files")))
-        dealt.repartition(partition_by, "_file").select(*columns).write.partitionBy(partition_by).parquet(folder)
+        writer = dealt.repartition(partition_by, "_file").select(*columns).write.partitionBy(partition_by)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         verify(folder)
 
     if storage.exists(spark, target):

@@ -19,7 +19,7 @@ ORIGIN = ("object_key", "modified_at", "position")
 FILE_ORDER = ("modified_at", "object_key", "position", "record_no")
 
 _SCHEME_AND_HOST = r"^[A-Za-z0-9+.-]+:(//[^/]*)?"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _WHITE_SPACE = " \t\r\n\f\v"
 
 

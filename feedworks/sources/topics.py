@@ -17,6 +17,7 @@ from feedworks.sources.offsets import EARLIEST, LATEST, PARTITION_END, StartingO
 from feedworks.sources.security import SecurityProfile
 from feedworks.streaming.runner import BatchHandler, Trigger, each_batch, start, watching_reader
 
+KAFKA_FORMAT = "kafka"
 _FOLDER_SCHEME = "folder:"
 
 # A hot Kafka partition is read by several tasks, each taking at most this many messages.
@@ -116,23 +117,23 @@ class KafkaTopic(Topic):
         else:
             partitions, offsets = {self._name: sorted(first)}, {self._name: first}
             position = {"assign": json.dumps(partitions), "startingOffsets": json.dumps(offsets)}
-        return self._in_envelope(self._spark.readStream.format("kafka").load(**self._read_options, **position))
+        return self._in_envelope(self._spark.readStream.format(KAFKA_FORMAT).load(**self._read_options, **position))
 
     def contents(self) -> DataFrame:
-        return self._in_envelope(self._spark.read.format("kafka").load(**self._read_options, subscribe=self._name))
+        return self._in_envelope(self._spark.read.format(KAFKA_FORMAT).load(**self._read_options, subscribe=self._name))
 
     def publisher(self, checkpoint: str) -> BatchHandler:
         def publish(messages: DataFrame, _: int) -> None:
             if "key" in messages.columns and has_arrival(messages):
                 # Consumers rely on the order within a key, which a shuffle in the batch may have disturbed.
                 messages = messages.repartition("msg_partition").sortWithinPartitions("msg_partition", "msg_offset")
-            writer = self._records(messages).write.format("kafka").mode("append")
+            writer = self._records(messages).write.format(KAFKA_FORMAT).mode("append")
             writer.options(**self._options, topic=self._name).save()
 
         return publish
 
     def publish(self, messages: DataFrame, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-        writer = self._records(messages).writeStream.format("kafka").options(**self._options, topic=self._name)
+        writer = self._records(messages).writeStream.format(KAFKA_FORMAT).options(**self._options, topic=self._name)
         return start(writer, checkpoint, trigger)
 
     @staticmethod

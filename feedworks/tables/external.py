@@ -1,5 +1,6 @@
 """Keyed tables in external stores."""
 
+import math
 import uuid
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
@@ -53,7 +54,8 @@ class JdbcTable(_ExternalTable):
 
     Spark's JDBC writer can only append to a table or replace all of it. So the executors write the rows to a staging
     table over at most ``connections`` connections, and one transaction then swaps them in. Text may be up to
-    ``text_length`` characters long. ``options``, such as a login, go to Spark's JDBC source as they are.
+    ``text_length`` characters long. ``finite_only`` stores NaN and infinity as null, for databases that have neither.
+    ``options``, such as a login, go to Spark's JDBC source as they are.
     """
 
     def __init__(
@@ -66,12 +68,14 @@ class JdbcTable(_ExternalTable):
         options: Mapping[str, str] | None = None,
         connections: int = 8,
         text_length: int = 4000,
+        finite_only: bool = False,
     ):
         super().__init__(spark, keys, sequence_by)
         self._name = name
         self._options = {**(options or {}), "url": url}
         self._connections = connections
         self._text_length = text_length
+        self._finite_only = finite_only
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
     def create(self, schema: StructType) -> "JdbcTable":
@@ -122,8 +126,11 @@ class JdbcTable(_ExternalTable):
             )
 
     def _checked(self, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
-        """Fail on text that a SQL cast would silently cut short."""
+        """Fit values to the database, failing on text that a SQL cast would silently cut short."""
         checked = {}
+        if self._finite_only:
+            floats = [name for name, data_type in rows.dtypes if data_type in ("float", "double")]
+            checked = {name: F.when(F.abs(named(name)) < math.inf, named(name)) for name in floats}
         for name in texts:
             error = F.raise_error(f"{name} is longer than {self._text_length} characters")
             checked[name] = F.when(F.length(named(name)) > self._text_length, error).otherwise(named(name))
@@ -180,4 +187,5 @@ def embedded_table(spark: SparkSession, name: str, keys: Sequence[str], sequence
     """Return a table yet to be created in a new in-memory Derby database, which Spark bundles, for local trials."""
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return JdbcTable(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", name, keys, sequence_by)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    return JdbcTable(spark, url, name, keys, sequence_by, finite_only=True)
