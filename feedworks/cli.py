@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedworks import scratch
 from feedworks.catalog import all_jobs, all_plans
-from feedworks.session import build_session
+from feedworks.session import build_session, tuned_for_small_files
 from feedworks.sources.security import SecurityProfile
 from feedworks.sources.topics import Brokers, KafkaBrokers, parse_brokers
 from feedworks.streaming.runner import run_stream
@@ -46,7 +46,7 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
     given = {parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(arguments.function)}
     if "brokers" in given:
         given["brokers"] = _brokers(arguments)
-    with scratch.scope():
+    with scratch.scope(), tuned_for_small_files(spark):
         result = arguments.function(spark, **given)
         if isinstance(result, StreamingQuery):
             run_stream(result)
@@ -76,6 +76,7 @@ _READERS = {
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     timedelta: duration,
     Sequence[str]: name_list,
     Mapping[str, str]: name_mapping,

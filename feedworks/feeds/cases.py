@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from feedworks.feeds.json_feed import JsonFeed
 from feedworks.functions.geo import usable_position
@@ -14,6 +15,7 @@ from feedworks.functions.times import lies_around
 from feedworks.operators.lookup import enrich
 from feedworks.operators.messages import ARRIVAL
 from feedworks.operators.ranking import latest_per_key
+from feedworks.operators.records import parse_record_lists
 
 CASE_REPORTS = JsonFeed(
     """{"location": "Eastwick", "country_code": "xa", "latitude": 12.5, "longitude": -45.25,
@@ -76,3 +78,29 @@ def verdict() -> Column:
         .when(~has_credible_time(), "bad_time")
         .otherwise("ok")
     )
+
+
+def repaired_reports(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Parse reports leniently, and return those that are then valid, after the columns in ``keep``.
+
+    Only faults with a single sensible reading are put right: a report alone in an array, numbers in quotes, whole
+    numbers written with a point, and event times in seconds or microseconds.
+    """
+    schema = CASE_REPORTS.schema(messages.sparkSession)
+    all_text = StructType([StructField(name, StringType()) for name in schema.names])
+    texts = messages.select(*dict.fromkeys([*keep, "msg_time", "msg_value"]), as_text("msg_value").alias("text"))
+    reports = parse_record_lists(texts, all_text).filter(F.array_size("records") == 1)
+    reports = reports.withColumns({field.name: _coerced(F.col("records")[0][field.name], field) for field in schema})
+
+    stated = F.col("eventTimeLong")
+    readings = [stated, F.try_multiply(stated, F.lit(1000)), F.call_function("div", stated, F.lit(1000))]
+    credible = [F.when(lies_around(reading, "msg_time", OLDEST_EVENT, CLOCK_SKEW), reading) for reading in readings]
+    retimed = reports.withColumn("eventTimeLong", F.coalesce(*credible))
+    return retimed.filter(verdict() == "ok").select(*keep, *schema.names)
+
+
+def _coerced(text: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, LongType):
+        number = text.try_cast("decimal(38,18)")
+        return F.when(number == F.floor(number), number.try_cast("bigint"))
+    return text.try_cast("double") if isinstance(field.dataType, DoubleType) else text

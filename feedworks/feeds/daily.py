@@ -8,10 +8,8 @@ from feedworks.functions.times import epoch_day
 from feedworks.operators.records import parse_records, resolve_schema
 from feedworks.sources.files import ORIGIN, Files
 
-DAILY_SCHEMA = (
-    "Country string, Province string, Date bigint, Type string, Count bigint, Difference double, Source string, "
-    "`Country Latest` bigint, Latitude double, Longitude double"
-)
+_VALUE_SCHEMA = "Country string, Province string, Date bigint, Type string, Count bigint, Difference double"
+DAILY_SCHEMA = f"{_VALUE_SCHEMA}, Source string, `Country Latest` bigint, Latitude double, Longitude double"
 
 # Two names are SQL keywords and one has a space in it.
 _RENAMES = {"Date": "epoch_date", "Count": "type_count", "Country Latest": "Country_Latest"}
@@ -30,7 +28,7 @@ def daily_counts(files: Files, schema: StructType | str | None = DAILY_SCHEMA) -
 
 def series_values(files: Files) -> DataFrame:
     """Read the records that belong to a series and a plausible day, with their origin."""
-    values = daily_counts(files).select(
+    values = daily_counts(files, _VALUE_SCHEMA).select(
         F.col("Country").alias("country"),
         F.col("Province").alias("province"),
         F.col("Type").alias("count_type"),

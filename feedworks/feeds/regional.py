@@ -1,6 +1,7 @@
 """Regional reports: one region's figures for one day, all as text, in CSV files and as JSON messages."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,15 +54,15 @@ def regional_reports(files: Files) -> DataFrame:
     return files.csv(CSV_SCHEMA, header=True)
 
 
-def file_versions(files: Files) -> DataFrame:
-    """Return the reports in files that have an ID, with their file order."""
-    return with_file_order(regional_reports(files)).select(*FIELDS, *FILE_ORDER).dropna(subset="ID")
+def file_versions(files: Files, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Return ``fields`` of the reports in files that have an ID, with their file order."""
+    return with_file_order(regional_reports(files)).select(*fields, *FILE_ORDER).dropna(subset="ID")
 
 
-def topic_versions(messages: DataFrame) -> DataFrame:
-    """Return the reports in messages that have an ID, with their arrival. Empty fields are null, as they are in CSV."""
-    reports = REGIONAL_REPORTS.parse(messages, keep=ARRIVAL)
-    return reports.select(*[empty_as_null(F.col(name)).alias(name) for name in FIELDS], *ARRIVAL).dropna(subset="ID")
+def topic_versions(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Return ``fields`` of the messages that have an ID, with their arrival. Empty fields are null, as in CSV."""
+    reports = REGIONAL_REPORTS.parse(messages, fields, keep=ARRIVAL)
+    return reports.select(*[empty_as_null(F.col(name)).alias(name) for name in fields], *ARRIVAL).dropna(subset="ID")
 
 
 def typed(reports: DataFrame) -> DataFrame:

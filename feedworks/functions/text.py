@@ -5,8 +5,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER = r"\A\s*([+-]?[0-9]+)\s*\z"
-_DECIMAL_NUMBER = r"\A\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*\z"
+_WHOLE_NUMBER = r"\A\s*[+-]?[0-9]+\s*\z"
+_DECIMAL_NUMBER = r"\A\s*[+-]?[0-9]+(\.[0-9]+)?\s*\z"
 _MONTH_DAY_YEAR = r"\A([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4})\z"
 
 
@@ -17,8 +17,7 @@ def named(name: str) -> Column:
 
 def as_text(content: Column | str) -> Column:
     """Bytes as UTF-8 text, with U+FFFD in place of invalid sequences."""
-    column = F.col(content) if isinstance(content, str) else content
-    return F.make_valid_utf8(column.cast("string"))
+    return F.make_valid_utf8(_column(content).cast("string"))
 
 
 def non_empty(text: Column | str) -> Column:
@@ -32,20 +31,27 @@ def empty_as_null(text: Column) -> Column:
 
 def whole_number(text: Column | str) -> Column:
     """An optional sign and ASCII digits as a bigint, ignoring white space around them."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("bigint")
+    return _matching(text, _WHOLE_NUMBER).try_cast("bigint")
 
 
 def decimal_number(text: Column | str) -> Column:
     """A whole number, optionally with a point and digits, as a double. Exponents and ``NaN`` don't count."""
-    return F.regexp_extract(text, _DECIMAL_NUMBER, 1).try_cast("double")
+    return _matching(text, _DECIMAL_NUMBER).try_cast("double")
 
 
 def month_day_year(text: Column | str) -> Column:
     """A real date written exactly as ``MM/dd/yyyy``."""
-    iso = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(F.regexp_like(text, F.lit(_MONTH_DAY_YEAR)), iso.try_cast("date"))
+    return F.regexp_replace(_matching(text, _MONTH_DAY_YEAR), _MONTH_DAY_YEAR, "$3-$1-$2").try_cast("date")
 
 
 def split_fields(text: Column | str, separator: str) -> Column:
     """All fields of delimited text, empty ones included. There is no quoting."""
     return F.split(text, re.escape(separator), -1)
+
+
+def _matching(text: Column | str, pattern: str) -> Column:
+    return F.when(_column(text).rlike(pattern), _column(text))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -67,7 +67,8 @@ def case_count_drop_alerts(
 
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
     counted = credible_reports(messages, ["confirmed"]).dropna(subset="confirmed")
-    return track_greatest(counted, PLACE, F.struct(*NEWNESS, "confirmed"), "current", publish_drops, checkpoint, trigger)
+    newest_count = F.struct(*NEWNESS, "confirmed")
+    return track_greatest(counted, PLACE, newest_count, "current", publish_drops, checkpoint, trigger)
 
 
 def silent_place_alerts(
@@ -108,7 +109,8 @@ def flagged_card_followups(
         publish(as_json_messages(followups, [*MESSAGE_ID, "cc_num", "flagged_at"]), batch_id)
 
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
-    on_cards = card_payments(messages).filter(non_empty("cc_num")).select(*ARRIVAL, "cc_num", is_flagged().alias("flagged"))
+    on_cards = card_payments(messages).filter(non_empty("cc_num"))
+    on_cards = on_cards.select(*ARRIVAL, "cc_num", is_flagged().alias("flagged"))
     flag_time = F.when(F.col("flagged"), F.col("msg_time"))
     return track_greatest(
         on_cards, ["cc_num"], flag_time, "flagged_at", publish_followups, checkpoint, trigger, forget_after=within

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks import scratch
-from feedworks.feeds.cases import CASE_REPORTS, verdict
+from feedworks.feeds.cases import CASE_REPORTS, repaired_reports, verdict
 from feedworks.feeds.geocodes import GEOCODER_REPLIES
 from feedworks.feeds.regional import REGIONAL_REPORTS
 from feedworks.functions.times import epoch_day
-from feedworks.operators.messages import ARRIVAL, MESSAGE_ID
+from feedworks.operators.messages import ARRIVAL, ENVELOPE, MESSAGE_ID
 from feedworks.operators.profiling import fill_counts
 from feedworks.operators.stamps import stamp_batch_time
 from feedworks.sinks.archives import BatchArchive, archive_stream, read_archive
@@ -23,7 +23,7 @@ from feedworks.sinks.compaction import ROWS_PER_FILE, write_compacted
 from feedworks.sinks.console import print_batch
 from feedworks.sources.offsets import EARLIEST, StartingOffsets
 from feedworks.sources.topics import Brokers, open_topic
-from feedworks.streaming.runner import Trigger, caching, each_batch
+from feedworks.streaming.runner import Trigger, caching, each_batch, watching_reader
 
 # Long enough that an archive's files aren't tiny, short enough that it stays current.
 ARCHIVE_TRIGGER = "20 seconds"
@@ -114,7 +114,8 @@ def preview_geocode_stream(
     @caching
     def show(replies: DataFrame, batch_id: int) -> None:
         print_batch(replies, batch_id, rows)
-        profiles.append_and_read(fill_counts(replies), batch_id).show(len(replies.columns))
+        profiles.append(fill_counts(replies), batch_id)
+        profiles.read(batch_id).show(len(replies.columns))
 
     messages = open_topic(spark, brokers, topic).stream(checkpoint, starting_offsets)
     return each_batch(GEOCODER_REPLIES.parse(messages), show, checkpoint, trigger)
@@ -148,6 +149,14 @@ def quarantine_case_messages(
     return each_batch(slimmed, sort_out, checkpoint, trigger)
 
 
+def redrive_quarantined_cases(
+    spark: SparkSession, quarantine: str, target: str, checkpoint: str, *, trigger: Trigger = ARCHIVE_TRIGGER
+) -> StreamingQuery:
+    """Watch the quarantine, and archive the reports whose fault can be put right, with their old ``verdict``."""
+    rejected = watching_reader(spark).schema(f"{ENVELOPE}, verdict string").parquet(quarantine)
+    return archive_stream(repaired_reports(rejected, keep=[*MESSAGE_ID, "verdict"]), target, checkpoint, trigger)
+
+
 def compact_case_archive(spark: SparkSession, archive: str, target: str, *, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Copy a streamed archive's many small files into few large ones, in a folder per ``event_date``."""
     reports = read_archive(spark, archive).withColumn("event_date", epoch_day(F.col("eventTimeLong")))

@@ -23,7 +23,8 @@ def offset_gap_audit(
     """Return the offset ranges missing from the topics, which streams that tolerate data loss skip without a word."""
     gaps = offset_gaps(read_topics(spark, brokers, topics))
     if fail_on_gap and (gap := gaps.first()):
-        raise DataLoss(f"{gap.feed} partition {gap.msg_partition} lacks offsets {gap.first_missing} to {gap.last_missing}")
+        missing = f"offsets {gap.first_missing} to {gap.last_missing}"
+        raise DataLoss(f"{gap.feed} partition {gap.msg_partition} lacks {missing}")
     return gaps
 
 

@@ -87,14 +87,23 @@ def upsert_latest_cases(
     lookup_table: Table,
     target_table: Table,
     *,
+    alias_table: Table | None = None,
     trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Keep each place's newest credible report by event time, so that a late report never replaces a newer one."""
+    """Keep each place's newest credible report by event time, so that a late report never replaces a newer one.
+
+    With an ``alias_table`` of place names, reports are stored under their place's main name, so that a renamed place
+    is not counted twice.
+    """
+    aliases = None if alias_table is None else open_table(spark, alias_table, PLACE)
     countries = open_table(spark, lookup_table, COUNTRY_KEY)
     cases = open_table(spark, target_table, PLACE, NEWNESS).require_sequence(NEWNESS)
 
     def upsert(reports: DataFrame, _: int) -> None:
-        cases.write(with_country_name(cases.winners(reports), countries.read()))
+        newest = cases.winners(reports)
+        if aliases is not None:
+            newest = cases.winners(_under_main_names(pin(newest), aliases.read()))
+        cases.write(with_country_name(newest, countries.read()))
 
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
     return each_batch(credible_reports(messages, [*CASE_FIELDS, "velocity_confirmed"]), upsert, checkpoint, trigger)
@@ -170,6 +179,11 @@ def reenrich_case_store(spark: SparkSession, edits_table: Table, lookup_table: T
     return repaired
 
 
+def _under_main_names(reports: DataFrame, aliases: DataFrame) -> DataFrame:
+    main_names = {name: F.coalesce(f"main_{name}", name) for name in PLACE}
+    return enrich(reports, aliases, PLACE).withColumns(main_names).select(*reports.columns)
+
+
 def _enriched_messages(reports: DataFrame, countries: DataFrame) -> DataFrame:
     return as_json_messages(with_country_name(reports, countries), ENRICHED_CASE)
 

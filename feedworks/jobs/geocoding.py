@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedworks.feeds.cases import CASE_REPORTS, POSITION
 from feedworks.feeds.geocodes import located_replies
 from feedworks.functions.times import DAY, HOUR
-from feedworks.operators.lookup import enrich
+from feedworks.operators.lookup import enrich, fits_broadcast
 from feedworks.operators.messages import ARRIVAL, MESSAGE_ID
+from feedworks.scratch import pin
 from feedworks.sinks.archives import BatchArchive
 from feedworks.sources.offsets import StartingOffsets
 from feedworks.sources.topics import Brokers, open_topic
@@ -47,7 +48,11 @@ def geocode_cases(
     archive = BatchArchive(spark, target, checkpoint)
 
     def append(reports: DataFrame, batch_id: int) -> None:
-        archive.append(enrich(reports, lookup.read(), POSITION).select(*MESSAGE_ID, "location", *_ADDRESS), batch_id)
+        addresses = lookup.read()
+        if not fits_broadcast(addresses):
+            # The join will first look for heavy positions, and should not parse the batch a second time for that.
+            reports = pin(reports)
+        archive.append(enrich(reports, addresses, POSITION).select(*MESSAGE_ID, "location", *_ADDRESS), batch_id)
 
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
     parsed = CASE_REPORTS.parse(messages, ["location", *POSITION], keep=MESSAGE_ID)

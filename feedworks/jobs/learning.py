@@ -39,7 +39,7 @@ def score_card_fraud(
     *,
     trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Publish a fraud score for each payment that arrives from ``since`` on, with its own label for later evaluation."""
+    """Publish a fraud score for each payment that arrives from ``since`` on, with its label for later evaluation."""
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint).filter(F.col("msg_time") >= instant(since))
     scored = fraud.with_fraud_score(card_payments(messages), PipelineModel.load(model_folder))
     scores = as_json_messages(scored.withColumn("label", fraud_label()), [*MESSAGE_ID, "label", "score"])
@@ -69,9 +69,14 @@ def learn_topic_volumes(
 
 
 def flag_volume_anomalies(
-    spark: SparkSession, topics: Mapping[str, str], brokers: Brokers, start: datetime, end: datetime, volume_table: Table
+    spark: SparkSession,
+    topics: Mapping[str, str],
+    brokers: Brokers,
+    start: datetime,
+    end: datetime,
+    volume_table: Table,
 ) -> DataFrame:
-    """Judge each topic's hours from ``start`` up to ``end`` against its stored volumes, to find outages and floods."""
+    """Compare each topic's hours from ``start`` up to ``end`` with its stored volumes, to find outages and floods."""
     messages = read_topics(spark, brokers, topics)
     counts = volumes.hourly_counts(messages.filter(F.col("msg_time").between(instant(start), instant(end))))
-    return volumes.judge_hours(counts, open_table(spark, volume_table, VOLUME_KEY).read(), start, end)
+    return volumes.compare_hours(counts, open_table(spark, volume_table, VOLUME_KEY).read(), start, end)

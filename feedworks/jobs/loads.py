@@ -15,7 +15,10 @@ from feedworks.feeds.arrivals import FILE_ID, NOTICE_SCHEMA, announced_files
 from feedworks.feeds.daily import daily_counts
 from feedworks.feeds.geocodes import reverse_geocodes
 from feedworks.feeds.travel import travel_notices
+from feedworks.operators.lookup import fits_broadcast
+from feedworks.operators.ranking import preview
 from feedworks.scratch import pin
+from feedworks.session import tuned_for_small_files
 from feedworks.sinks.archives import BatchArchive, append_parquet, archive_stream, write_orc
 from feedworks.sources.buckets import Bucket
 from feedworks.sources.files import ORIGIN, Files, FileSource, PackedFiles, open_files
@@ -33,7 +36,8 @@ FILE_FEEDS: Mapping[str, Callable[[Files], DataFrame]] = {
 
 def load_regional_reports(spark: SparkSession, source: FileSource, target: str) -> None:
     """Append CSV files of regional reports to a Parquet archive, as text."""
-    append_parquet(regional.regional_reports(open_files(spark, source)).drop(*ORIGIN), target)
+    with tuned_for_small_files(spark):
+        append_parquet(regional.regional_reports(open_files(spark, source)).drop(*ORIGIN), target)
 
 
 def load_daily_counts(
@@ -41,9 +45,18 @@ def load_daily_counts(
 ) -> None:
     """Append JSON lines files of daily counts to a Parquet archive, without the records that have no country.
 
-    Giving a ``schema`` saves the pass that infers one, and keeps a single mistyped value from changing a column's type.
+    Giving a ``schema`` saves the pass that infers one, and keeps one mistyped value from changing a column's type.
     """
-    append_parquet(daily_counts(open_files(spark, source), schema).drop(*ORIGIN), target)
+    with tuned_for_small_files(spark):
+        append_parquet(daily_counts(open_files(spark, source), schema).drop(*ORIGIN), target)
+
+
+def preview_daily_counts(
+    spark: SparkSession, source: FileSource, *, rows: int = 5, schema: StructType | str | None = None
+) -> DataFrame:
+    """Return the first rows, in sorted order, that loading these daily counts would add, and their ``row_count``."""
+    records = daily_counts(open_files(spark, source), schema).drop(*ORIGIN)
+    return preview(records, rows, records.columns)
 
 
 def load_travel_notices(
@@ -58,12 +71,16 @@ def load_travel_notices(
 
     Without a ``schema``, the type of ``data`` is inferred from the files.
     """
-    append_parquet(travel_notices(open_files(spark, source), schema, now).drop(*ORIGIN), target)
+    with tuned_for_small_files(spark):
+        append_parquet(travel_notices(open_files(spark, source), schema, now).drop(*ORIGIN), target)
 
 
-def convert_reverse_geocodes(spark: SparkSession, source: FileSource, target: str, *, sample: str | None = None) -> None:
+def convert_reverse_geocodes(
+    spark: SparkSession, source: FileSource, target: str, *, sample: str | None = None
+) -> None:
     """Convert JSON lines files of reverse geocodes to ORC in a new folder, under the schema of one sample record."""
-    write_orc(reverse_geocodes(open_files(spark, source), sample).drop(*ORIGIN), target)
+    with tuned_for_small_files(spark):
+        write_orc(reverse_geocodes(open_files(spark, source), sample).drop(*ORIGIN), target)
 
 
 def load_typed_regional_reports(spark: SparkSession, source: FileSource, target: str, rejects: str) -> None:
@@ -71,7 +88,8 @@ def load_typed_regional_reports(spark: SparkSession, source: FileSource, target:
 
     A field that doesn't convert is null there, and its whole report is also added to ``rejects`` as it was written.
     """
-    reports = pin(regional.typed(regional.regional_reports(open_files(spark, source))))
+    with tuned_for_small_files(spark):
+        reports = pin(regional.typed(regional.regional_reports(open_files(spark, source))))
     append_parquet(reports.drop("raw").hint("rebalance", "report_date"), target, partition_by=["report_date"])
     append_parquet(reports.filter(F.col("bad_fields") > 0).select("raw.*", "bad_fields"), rejects)
 
@@ -101,8 +119,8 @@ def ingest_on_arrival(
 
     ``notices`` is a stream with ``sent_at`` and ``payload``, or a folder of such Parquet files. ``store`` is where the
     buckets are, such as ``s3a://``, or a table of packed files. ``buckets`` and ``targets`` give each feed's bucket and
-    archive. The ledger is a keyed table of the files loaded, with their ``first_notice`` and ``rows_loaded``. Files that
-    are missing, and other buckets, are passed over.
+    archive. The ledger is a keyed table of the files loaded, with their ``first_notice`` and ``rows_loaded``. Missing
+    files and other buckets are passed over.
     """
     if not buckets or not set(buckets) == set(targets) <= set(FILE_FEEDS):
         raise ValueError(f"buckets and targets must name the same feeds, out of {sorted(FILE_FEEDS)}")
@@ -111,15 +129,17 @@ def ingest_on_arrival(
     ledger = FolderTable(spark, ledger_folder, FILE_ID)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        announced = batch.groupBy(*FILE_ID).agg(F.min("sent_at").alias("first_notice"))
-        known = ledger.read(matching=announced) if batch_id else None
-        new = announced if known is None else announced.join(known, list(FILE_ID), "left_anti")
-        fetched = pin(_fetch(spark, store, new, buckets))
+        announced = pin(batch.groupBy(*FILE_ID).agg(F.min("sent_at").alias("first_notice")))
+        known = pin(ledger.read(matching=announced)) if batch_id else None
         # The first attempt settles which files make up the batch, so a replay can't take in one that has landed since.
-        claimed = claims.append_and_read(fetched.select(*FILE_ID, "first_notice"), batch_id)
-        files = fetched.join(claimed, list(FILE_ID), "left_semi")
+        if claims.holds(batch_id):
+            new = claims.read(batch_id)
+        else:
+            new = announced if known is None else announced.join(known, list(FILE_ID), "left_anti")
+        files = pin(_fetch(spark, store, new, buckets))
+        claims.append(files.select(*FILE_ID, "first_notice"), batch_id)
         counts = [_load(feed, bucket, files, archives[feed], batch_id) for feed, bucket in buckets.items()]
-        entries = claimed.join(reduce(DataFrame.unionByName, counts), list(FILE_ID), "left").fillna({"rows_loaded": 0})
+        entries = claims.read(batch_id).join(reduce(DataFrame.unionByName, counts), list(FILE_ID), "left").fillna(0)
         ledger.write(entries if known is None else entries.unionByName(_announced_earlier(known, announced)))
 
     stream = watching_reader(spark).schema(NOTICE_SCHEMA).parquet(notices) if isinstance(notices, str) else notices
@@ -136,7 +156,8 @@ def _records(feed: str, files: Files) -> DataFrame:
 def _fetch(spark: SparkSession, store: DataFrame | str, wanted: DataFrame, buckets: Mapping[str, str]) -> DataFrame:
     """Add ``modified_at`` and ``content`` to the wanted files that exist."""
     if isinstance(store, DataFrame):
-        return store.select(*FILE_ID, "modified_at", "content").join(wanted, list(FILE_ID))
+        packed = store.filter(F.col("bucket").isin(*buckets.values())).select(*FILE_ID, "modified_at", "content")
+        return packed.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, list(FILE_ID))
     root = store if store.endswith("/") else f"{store}/"
     parts = [Bucket(spark, root + name).fetch(wanted.filter(F.col("bucket") == name)) for name in buckets.values()]
     return reduce(DataFrame.unionByName, parts)
@@ -144,8 +165,8 @@ def _fetch(spark: SparkSession, store: DataFrame | str, wanted: DataFrame, bucke
 
 def _load(feed: str, bucket: str, files: DataFrame, archive: BatchArchive, batch_id: int) -> DataFrame:
     """Archive the rows of one bucket's files, and count for each file how many are in the archive."""
-    rows = archive.append_and_read(_records(feed, PackedFiles(files.filter(F.col("bucket") == bucket))), batch_id)
-    by_file = rows.groupBy(F.lit(bucket).alias("bucket"), F.col("source_key").alias("object_key"))
+    archive.append(_records(feed, PackedFiles(files.filter(F.col("bucket") == bucket))), batch_id)
+    by_file = archive.read(batch_id).groupBy(F.lit(bucket).alias("bucket"), F.col("source_key").alias("object_key"))
     return by_file.agg(F.count("*").alias("rows_loaded"))
 
 

@@ -82,9 +82,10 @@ def topic_throughput(
 
     def sizes(feed: str) -> DataFrame:
         messages = open_topic(spark, brokers, topics[feed]).stream(checkpoint)
-        size = F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("size")
+        size = F.coalesce(F.octet_length("msg_value"), F.lit(0))
+        sized = messages.select(F.lit(feed).alias("feed"), "msg_time", size.alias("size"))
         # A watermark for each topic lets the slowest one hold the windows open.
-        return messages.select(F.lit(feed).alias("feed"), "msg_time", size).withWatermark("msg_time", interval(disorder))
+        return sized.withWatermark("msg_time", interval(disorder))
 
     figures = (
         reduce(DataFrame.unionByName, map(sizes, topics))

@@ -42,7 +42,8 @@ def forecast_totals(totals: DataFrame, last_day: date, horizon: int = 7) -> Data
     days = fitted.dropna(subset="last_count").withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     days = days.withColumn("forecast_date", F.date_add(F.lit(last_day), "ahead"))
     trend_days = (1 - F.pow(_DAMPING, F.col("ahead") + _LEVEL_AGE)) * _DAMPING / (1 - _DAMPING)
-    expected = F.coalesce("level", F.lit(0.0)) * F.pow(daily_trend, trend_days) * weekday_factors[F.weekday("forecast_date")]
+    weekday_factor = weekday_factors[F.weekday("forecast_date")]
+    expected = F.coalesce("level", F.lit(0.0)) * F.pow(daily_trend, trend_days) * weekday_factor
     forecast = F.col("last_count") + F.sum(expected).over(Window.partitionBy(*_AREA).orderBy("ahead"))
     return days.select(*_AREA, "forecast_date", "last_count", forecast.alias("forecast"))
 

@@ -26,7 +26,8 @@ def learn_volumes(counts: DataFrame, feeds: list[str], until: datetime) -> DataF
     with no messages in that time expects none.
     """
     end = period_number(instant(until), HOUR)
-    starts = counts.filter(F.col("hour") < end).groupBy("feed").agg(F.min(F.col("hour") - _hour_of_day()).alias("start"))
+    day_start = F.col("hour") - _hour_of_day()
+    starts = counts.filter(F.col("hour") < end).groupBy("feed").agg(F.min(day_start).alias("start"))
     hours = starts.select("feed", F.explode(F.sequence("start", end - 1)).alias("hour"))
     usual = _filled(hours, counts).groupBy("feed", "hour_of_day").agg(F.median("messages").alias("expected"))
     day = counts.sparkSession.range(0, _HOURS_PER_DAY, numPartitions=1)
@@ -34,7 +35,7 @@ def learn_volumes(counts: DataFrame, feeds: list[str], until: datetime) -> DataF
     return slots.join(usual, ["feed", "hour_of_day"], "left").fillna({"expected": 0.0})
 
 
-def judge_hours(counts: DataFrame, volumes: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def compare_hours(counts: DataFrame, volumes: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Compare every hour from ``start`` up to ``end``, empty ones included, with the learned volumes."""
     first, after_last = period_number(instant(start), HOUR), period_number(instant(end), HOUR)
     hours = volumes.select("feed").distinct().withColumn("hour", F.explode(F.sequence(first, after_last - 1, F.lit(1))))
@@ -51,7 +52,8 @@ def judge_hours(counts: DataFrame, volumes: DataFrame, start: datetime, end: dat
 
 
 def _filled(hours: DataFrame, counts: DataFrame) -> DataFrame:
-    return hours.join(counts, ["feed", "hour"], "left").fillna({"messages": 0}).withColumn("hour_of_day", _hour_of_day())
+    counted = hours.join(counts, ["feed", "hour"], "left").fillna({"messages": 0})
+    return counted.withColumn("hour_of_day", _hour_of_day())
 
 
 def _hour_of_day() -> Column:

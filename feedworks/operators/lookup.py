@@ -19,8 +19,8 @@ def enrich(
 
     Null keys match nothing. The lookup is broadcast if its size is within the session's broadcast limit. Sizes are
     exact only for stored tables, so pin a derived lookup first. A larger lookup is joined by shuffle: one pass over
-    ``rows`` finds the heavy keys, whose rows are then spread over all tasks, each with its own copy of just their lookup
-    rows. A streaming frame can't be counted, and is left to Spark's adaptive skew handling.
+    ``rows`` finds the heavy keys, whose rows are then spread over all tasks, each with its own copy of just their
+    lookup rows. A streaming frame can't be counted, and is left to Spark's adaptive skew handling.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")

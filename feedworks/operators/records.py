@@ -39,8 +39,8 @@ def resolve_schema(texts: DataFrame, schema: StructType | str | None, usual: str
     """Return ``schema``, or without one the ``usual`` fields in their inferred types, where they occur at all."""
     if schema is not None:
         return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    found = infer_schema(texts)
-    return StructType([found[field.name] if field.name in found.names else field for field in StructType.fromDDL(usual)])
+    found = {field.name: field for field in infer_schema(texts)}
+    return StructType([found.get(field.name, field) for field in StructType.fromDDL(usual)])
 
 
 def evaluated_once(value: Column) -> Column:
@@ -62,17 +62,21 @@ def parse_object(rows: DataFrame, text: Column, schema: StructType, keep: Sequen
 
 
 def parse_records(texts: DataFrame, schema: StructType, keep_unreadable: bool) -> DataFrame:
-    """Give one row per record of column ``text``, which holds a JSON object or an array of objects.
+    """Give one row per record of column ``text``. An unreadable text gives none, or one row of nulls if kept."""
+    parsed = parse_record_lists(texts, schema)
+    records = F.coalesce("records", F.array(F.lit(None).cast(schema))) if keep_unreadable else F.col("records")
+    return parsed.select(*parsed.drop("records").columns, F.inline(records))
 
-    Anything else is unreadable as a whole, and gives one row of nulls if ``keep_unreadable`` is set.
+
+def parse_record_lists(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Replace column ``text``, a JSON object or an array of objects, by the array ``records``.
+
+    Any other text is unreadable as a whole, and gives null.
     """
-    keep = [name for name in texts.columns if name != "text"]
+    keep = texts.drop("text").columns
     wrapped = F.concat(F.lit('{"records":'), as_json_array(F.col("text")), F.lit("}"))
     parsed = parse_object(texts, wrapped, StructType([StructField("records", ArrayType(schema))]), keep)
-    records = F.when(F.forall("records", lambda record: record.isNotNull()), F.col("records"))
-    if keep_unreadable:
-        records = records.otherwise(F.array(F.lit(None).cast(schema)))
-    return parsed.select(*keep, F.inline(records))
+    return parsed.withColumn("records", F.when(F.forall("records", F.isnotnull), F.col("records")))
 
 
 def as_json_array(text: Column) -> Column:

@@ -43,7 +43,7 @@ def archive_stamped_locations(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def replay_from_offsets(spark: SparkSession, snapshot: str, since: datetime = datetime(2024, 4, 1)) -> DataFrame:
-    """Archive the case messages anew from the offsets that each partition had reached at ``since``, as for a backfill."""
+    """Archive the case messages anew from the offset that each partition had reached at ``since``, as in a backfill."""
     box = Sandbox(spark, snapshot)
     offsets = offsets_at(box.messages("case_messages"), since)
     return _archive(archives.archive_case_reports, box, box.source("case_messages"), offsets, keep=MESSAGE_ID)
@@ -73,12 +73,19 @@ def resume_case_archive(spark: SparkSession, snapshot: str, pause: datetime = da
 def quarantine_case_messages(spark: SparkSession, snapshot: str) -> DataFrame:
     """Sort the case messages into archive and quarantine, and return the verdict of each as found there."""
     box = Sandbox(spark, snapshot)
-    topic, targets = box.source("case_messages"), (box.path("archive"), box.path("quarantine"))
-    drain(archives.quarantine_case_messages, spark, topic, box.brokers, EARLIEST, *targets, box.checkpoint)
+    _quarantine(box)
     accepted = box.archived("archive").select(*MESSAGE_ID, F.lit("ok").alias("verdict"))
     return accepted.unionByName(box.archived("quarantine").select(*MESSAGE_ID, "verdict"))
 
 
+def redrive_quarantined_cases(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Quarantine the faulty case messages, then repair those that have only one sensible reading, and return them."""
+    box = Sandbox(spark, snapshot)
+    _quarantine(box)
+    drain(archives.redrive_quarantined_cases, spark, box.path("quarantine"), box.path("repaired"), box.path("redrive"))
+    return box.archived("repaired")
+
+
 def compact_case_archive(spark: SparkSession, snapshot: str) -> DataFrame:
     """Archive the case messages, compact that archive by event day, and describe each day of the copy."""
     box = Sandbox(spark, snapshot)
@@ -106,3 +113,8 @@ def _archive(
 ) -> DataFrame:
     drain(job, box.spark, topic, box.brokers, offsets, box.path("archive"), box.checkpoint, **options)
     return box.archived("archive")
+
+
+def _quarantine(box: Sandbox) -> None:
+    topic, targets = box.source("case_messages"), (box.path("archive"), box.path("quarantine"))
+    drain(archives.quarantine_case_messages, box.spark, topic, box.brokers, EARLIEST, *targets, box.checkpoint)

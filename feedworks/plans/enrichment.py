@@ -9,7 +9,7 @@ from feedworks.feeds.cases import COUNTRY_KEY, ENRICHED_CASE, PLACE
 from feedworks.feeds.geocodes import GEOCODER_REPLIES, reverse_geocodes
 from feedworks.functions.text import as_text
 from feedworks.functions.times import instant
-from feedworks.jobs import enrichment, geocoding
+from feedworks.jobs import audits, enrichment, geocoding
 from feedworks.operators.messages import ARRIVAL, MESSAGE_ID, from_json_messages, with_null_arrival
 from feedworks.plans.sandbox import GEO_BUCKET, Sandbox
 from feedworks.reports import cases
@@ -45,9 +45,14 @@ def upsert_enriched_cases(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def upsert_latest_cases(spark: SparkSession, snapshot: str) -> DataFrame:
     """Fill an empty table with each place's newest report by event time, and return that table."""
+    return _latest_cases(Sandbox(spark, snapshot))
+
+
+def upsert_cases_by_main_place(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Resolve spellings and renames first, then keep one newest report for each place under its main name."""
     box = Sandbox(spark, snapshot)
-    drain(enrichment.upsert_latest_cases, *_case_stream(box), box.source("country_lookup"), box.path("latest"))
-    return box.keyed_table("latest", PLACE).read().select(*ENRICHED_CASE, "velocity_confirmed", "eventTimeLong")
+    audits.store_place_aliases(spark, box.source("case_messages"), box.brokers, box.path("aliases"))
+    return _latest_cases(box, alias_table=box.path("aliases"))
 
 
 def fan_out_case_feed(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -128,3 +133,9 @@ def _case_table(box: Sandbox) -> FolderTable:
     table = box.keyed_table("case_store", PLACE, sequence_by=ARRIVAL)
     table.write(with_null_arrival(box.table("case_store")))
     return table
+
+
+def _latest_cases(box: Sandbox, alias_table: str | None = None) -> DataFrame:
+    tables = box.source("country_lookup"), box.path("latest")
+    drain(enrichment.upsert_latest_cases, *_case_stream(box), *tables, alias_table=alias_table)
+    return box.keyed_table("latest", PLACE).read().select(*ENRICHED_CASE, "velocity_confirmed", "eventTimeLong")

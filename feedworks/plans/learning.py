@@ -19,7 +19,8 @@ def score_card_fraud(spark: SparkSession, snapshot: str, cutoff: datetime = date
     topic, model = box.source("card_messages"), box.path("model")
     learning.train_card_fraud(spark, topic, box.brokers, cutoff, model)
     drain(learning.score_card_fraud, spark, topic, "scores", box.brokers, cutoff, model, box.checkpoint)
-    return from_json_messages(box.published("scores"), "msg_partition bigint, msg_offset bigint, label int, score double")
+    fields = "msg_partition bigint, msg_offset bigint, label int, score double"
+    return from_json_messages(box.published("scores"), fields)
 
 
 def forecast_daily_counts(spark: SparkSession, snapshot: str, last_day: date = date(2024, 4, 6)) -> DataFrame:

@@ -1,5 +1,6 @@
 """Plans that load landed files into archives and return those."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from feedworks.feeds.travel import TRAVEL_SCHEMA
 from feedworks.functions.times import instant
 from feedworks.jobs import loads
 from feedworks.plans.sandbox import DAILY_BUCKET, GEO_BUCKET, REGIONAL_BUCKET, TRAVEL_BUCKET, Sandbox
+from feedworks.reports.landing import unreadable_lines
 from feedworks.reports.schemas import inferred_fields
 from feedworks.sources.buckets import WorkingBucket
-from feedworks.sources.files import PackedFiles
+from feedworks.sources.files import Files, PackedFiles
 from feedworks.streaming.runner import drain
 
 
@@ -32,6 +34,11 @@ def load_daily_counts(spark: SparkSession, snapshot: str) -> DataFrame:
     return box.archived("archive")
 
 
+def preview_daily_counts(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Show the first five rows that loading the daily counts would add, with the number of all of them."""
+    return loads.preview_daily_counts(spark, Sandbox(spark, snapshot).landed_files(DAILY_BUCKET), schema=DAILY_SCHEMA)
+
+
 def load_travel_notices(spark: SparkSession, snapshot: str) -> DataFrame:
     """Convert the JSON documents of travel notices to a Parquet archive, stamped with the load time."""
     box = Sandbox(spark, snapshot)
@@ -56,7 +63,7 @@ def typed_regional_reports(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def watch_landing_folder(spark: SparkSession, snapshot: str, pause: datetime = datetime(2024, 3, 18)) -> DataFrame:
-    """Watch the regional files land in two runs, before and after ``pause``, and archive each row with its file's key."""
+    """Watch the regional files land in two runs, before and after ``pause``, and archive each row with its file."""
     box = Sandbox(spark, snapshot)
     files, early = box.landed_files(REGIONAL_BUCKET), F.col("modified_at") < instant(pause)
     folder = WorkingBucket(spark)
@@ -78,9 +85,17 @@ def ingest_on_arrival(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def infer_feed_schema(spark: SparkSession, snapshot: str) -> DataFrame:
     """Infer the fields and types of the landed daily counts and geocodes from all their records."""
-    box = Sandbox(spark, snapshot)
+    return _for_json_lines_buckets(Sandbox(spark, snapshot), inferred_fields)
+
+
+def unreadable_landed_lines(spark: SparkSession, snapshot: str) -> DataFrame:
+    """List the files of daily counts and geocodes that have lines which the loads can't read."""
+    return _for_json_lines_buckets(Sandbox(spark, snapshot), unreadable_lines)
+
+
+def _for_json_lines_buckets(box: Sandbox, report: Callable[[Files], DataFrame]) -> DataFrame:
     daily, geo = (
-        inferred_fields(PackedFiles(box.json_files(bucket))).select(F.lit(bucket).alias("bucket"), "*")
+        report(PackedFiles(box.json_files(bucket))).select(F.lit(bucket).alias("bucket"), "*")
         for bucket in (DAILY_BUCKET, GEO_BUCKET)
     )
     return daily.unionByName(geo)

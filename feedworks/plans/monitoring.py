@@ -45,6 +45,12 @@ def hot_message_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     return topics.hot_keys(read_topics(spark, box.brokers, box.all_topics()))
 
 
+def partition_balance(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Show how evenly each topic's messages are spread over its partitions."""
+    box = Sandbox(spark, snapshot)
+    return topics.partition_balance(read_topics(spark, box.brokers, box.all_topics()))
+
+
 def ingest_lag_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
     """Estimate per day the median and tail of the delay between a case report's event time and its arrival."""
     return topics.lag_quantiles(Sandbox(spark, snapshot).messages("case_messages"))

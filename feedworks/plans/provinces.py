@@ -1,5 +1,7 @@
 """Plans over the two publishers of figures by province: the regional reports and the daily counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.feeds.daily import SERIES_DAY
@@ -26,7 +28,14 @@ def reconcile_regional_sources(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def regional_rollup(spark: SparkSession, snapshot: str) -> DataFrame:
     """Sum new cases and deaths per week for provinces, countries and the world."""
-    return regional.weekly_rollup(regional.current_reports(*_regional_versions(Sandbox(spark, snapshot))))
+    versions = _regional_versions(Sandbox(spark, snapshot), regional.ROLLUP_FIELDS)
+    return regional.weekly_rollup(regional.current_reports(*versions))
+
+
+def missing_regional_days(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Find the days for which neither the files nor the topic have a region's report."""
+    versions = _regional_versions(Sandbox(spark, snapshot), regional.AREA_FIELDS)
+    return regional.missing_days(regional.current_reports(*versions))
 
 
 def upsert_daily_counts(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -53,12 +62,13 @@ def country_daily_trend(spark: SparkSession, snapshot: str) -> DataFrame:
 def compare_province_sources(spark: SparkSession, snapshot: str) -> DataFrame:
     """Set both publishers' confirmed totals side by side per province and day."""
     box = Sandbox(spark, snapshot)
-    return regional.compare_with_daily_counts(regional.current_reports(*_regional_versions(box)), _daily_values(box))
+    reports = regional.current_reports(*_regional_versions(box, regional.COMPARISON_FIELDS))
+    return regional.compare_with_daily_counts(reports, _daily_values(box))
 
 
-def _regional_versions(box: Sandbox) -> tuple[DataFrame, DataFrame]:
+def _regional_versions(box: Sandbox, fields: Sequence[str] = FIELDS) -> tuple[DataFrame, DataFrame]:
     files = PackedFiles(box.landed_files(REGIONAL_BUCKET))
-    return file_versions(files), topic_versions(box.messages("regional_messages"))
+    return file_versions(files, fields), topic_versions(box.messages("regional_messages"), fields)
 
 
 def _daily_values(box: Sandbox) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Plans that relay a topic and return what the target topic then holds."""
+"""Plans that pass a topic's messages on and return what the target then holds."""
 
 from datetime import datetime
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.feeds.cards import card_payments
 from feedworks.functions.times import instant
-from feedworks.jobs import relays
+from feedworks.jobs import keyed_loads, relays
 from feedworks.operators.messages import MESSAGE_ID, decode_messages
 from feedworks.plans.sandbox import TEXT_BUCKET, Sandbox
 from feedworks.sources.offsets import LATEST
@@ -68,6 +68,14 @@ def dedupe_case_stream(spark: SparkSession, snapshot: str) -> DataFrame:
     return decode_messages(box.published(_TARGET), keep=MESSAGE_ID)
 
 
+def snapshot_topic_keys(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Store the last case message of each key, and return those of the keys that a null value has not deleted."""
+    box = Sandbox(spark, snapshot)
+    topic = box.source("case_messages")
+    drain(keyed_loads.snapshot_topic_keys, spark, topic, box.brokers, box.path("latest"), box.checkpoint)
+    return decode_messages(box.keyed_table("latest", ["msg_key"]).read().dropna(subset="msg_value"), keep=MESSAGE_ID)
+
+
 def relay_from_latest(
     spark: SparkSession,
     snapshot: str,

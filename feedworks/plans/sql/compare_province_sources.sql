@@ -9,6 +9,7 @@ FULL JOIN (
         country, province, report_date,
         max(TRY_CAST(regexp_extract(Confirmed, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)) AS regional_confirmed
     FROM dated_areas
+    WHERE AdminRegion2 IS NULL
     GROUP BY ALL
     HAVING regional_confirmed IS NOT NULL
 ) regional

@@ -6,5 +6,5 @@ SELECT
         AS new_confirmed,
     CAST(sum(TRY_CAST(regexp_extract(DeathsChange, '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT)) AS BIGINT) AS new_deaths
 FROM dated_areas
-WHERE province IS NOT NULL
+WHERE province IS NOT NULL AND AdminRegion2 IS NULL
 GROUP BY week_start, ROLLUP (country, province)

@@ -36,7 +36,7 @@ def country_daily_totals(messages: DataFrame, countries: DataFrame) -> DataFrame
         shares[name] = F.coalesce(name, F.lit(0)).cast("decimal(20,0)")
         shares[f"{name}_known"] = F.col(name).isNotNull().cast("int")
     place_days = Window.partitionBy(*PLACE).orderBy("day")
-    changes = [(share - F.coalesce(F.lag(share).over(place_days), F.lit(0))).alias(name) for name, share in shares.items()]
+    changes = [(share - F.lag(share, 1, 0).over(place_days)).alias(name) for name, share in shares.items()]
     by_day = closing_reports.select("country_code", "day", *changes).groupBy("country_code", "day")
 
     country_days = Window.partitionBy("country_code").orderBy("day")
@@ -91,12 +91,11 @@ def geocode_backlog(messages: DataFrame, *geocodes: DataFrame) -> DataFrame:
 
 def reconcile_deliveries(archived: DataFrame, published: DataFrame, stored: DataFrame) -> DataFrame:
     """Count per country code what reached the archive, the enriched topic and the keyed table."""
-    parts = [
-        archived.select("country_code", F.lit(1).alias("archived")),
-        published.select("country_code", F.lit(1).alias("published"), F.col("country_name").alias("named")),
-        stored.select("country_code", F.lit(1).alias("stored"), "confirmed"),
-    ]
-    deliveries = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    in_archive = archived.select("country_code", F.lit(1).alias("archived"))
+    in_topic = published.select("country_code", F.lit(1).alias("published"), F.col("country_name").alias("named"))
+    in_table = stored.select("country_code", F.lit(1).alias("stored"), "confirmed")
+    deliveries = in_archive.unionByName(in_topic, allowMissingColumns=True)
+    deliveries = deliveries.unionByName(in_table, allowMissingColumns=True)
     counts = [F.count(name).alias(name) for name in ("archived", "published", "named", "stored")]
     return deliveries.groupBy("country_code").agg(*counts, F.sum("confirmed").alias("stored_confirmed"))
 

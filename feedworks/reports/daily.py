@@ -19,7 +19,8 @@ def difference_audit(values: DataFrame) -> DataFrame:
     days = Window.partitionBy(*SERIES).orderBy("report_date")
     follows_directly = F.lag("report_date").over(days) == F.date_sub("report_date", 1)
     actual = F.when(follows_directly, F.try_subtract("type_count", F.lag("type_count").over(days)))
-    checked = values.select(*SERIES_DAY, F.col("difference").alias("stated_difference"), actual.alias("actual_difference"))
+    stated = F.col("difference").alias("stated_difference")
+    checked = values.select(*SERIES_DAY, stated, actual.alias("actual_difference"))
     agrees = F.col("stated_difference").eqNullSafe(F.col("actual_difference"))
     return checked.filter(F.col("actual_difference").isNotNull() & ~agrees)
 

@@ -32,4 +32,5 @@ def employee_travel_notices(employees: DataFrame, versions: DataFrame) -> DataFr
     )
     informed = enrich(employees.select("employee_id", "city", "updated_at"), current, ["city"])
     dated = join_as_of(informed, by_city.select("city", "valid_from", "data"), ["city"], "updated_at", "in_force")
-    return dated.select("employee_id", "city", F.col("in_force.data").alias("notice_then"), "notice_now", "notice_since")
+    notice_then = F.col("in_force.data").alias("notice_then")
+    return dated.select("employee_id", "city", notice_then, "notice_now", "notice_since")

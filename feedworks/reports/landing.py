@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedworks.feeds.arrivals import FILE_ID, announced_files
 from feedworks.functions.paths import extension, top_folder
 from feedworks.functions.payloads import fingerprint
 from feedworks.functions.text import non_empty
 from feedworks.operators.lookup import enrich
+from feedworks.operators.records import parse_record_lists
 from feedworks.scratch import pin
+from feedworks.sources.files import Files
 
 
 def inventory(listing: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def inventory(listing: DataFrame) -> DataFrame:
 
 
 def reconcile_arrivals(notices: DataFrame, listing: DataFrame) -> DataFrame:
-    """Tell for each file whether it is ``ok``, ``unannounced``, announced more than once (``repeated``) or ``missing``."""
+    """Tell for each file whether it is ``missing``, ``unannounced``, announced once (``ok``) or ``repeated``."""
     by_notice = announced_files(notices).groupBy(*FILE_ID, "notice_id").agg(F.min("sent_at").alias("sent_at"))
     announced = by_notice.groupBy(*FILE_ID).agg(F.count("*").alias("notices"), F.min("sent_at").alias("first_notice"))
     both = announced.join(listing.select(*FILE_ID, "size_bytes"), list(FILE_ID), "full").fillna({"notices": 0})
@@ -50,3 +53,10 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     )
     grouped = enrich(uploads, pin(groups.filter("copies > 1")), ["bucket", "digest"], "inner")
     return grouped.filter(F.col("object_key") != F.col("original_key")).select(*FILE_ID, "original_key", "copies")
+
+
+def unreadable_lines(files: Files) -> DataFrame:
+    """List the JSON lines files with lines that no load can read, so that their senders can be asked for them again."""
+    by_file = parse_record_lists(files.lines(), StructType()).groupBy("object_key")
+    counts = by_file.agg(F.count("*").alias("lines"), F.count_if(F.isnull("records")).alias("unreadable_lines"))
+    return counts.filter("unreadable_lines > 0")

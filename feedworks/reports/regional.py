@@ -1,6 +1,6 @@
 """Analyses of the regional reports, from both of their sources."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.feeds.regional import FIELDS, PRECEDENCE, REPORT_KEY
@@ -10,11 +10,16 @@ from feedworks.operators.messages import ARRIVAL
 from feedworks.operators.ranking import latest_per_key
 from feedworks.sources.files import FILE_ORDER
 
+# The fields that the analyses read. Choosing a report's version carries along every field that it is given.
+AREA_FIELDS = ("ID", "Updated", "Country_Region", "AdminRegion1", "AdminRegion2")
+ROLLUP_FIELDS = (*AREA_FIELDS, "ConfirmedChange", "DeathsChange")
+COMPARISON_FIELDS = (*AREA_FIELDS, "Confirmed")
+
 
 def current_reports(file_versions: DataFrame, topic_versions: DataFrame) -> DataFrame:
     """Return the version of each report that stands: its last message, or else its last row in the files."""
     versions = file_versions.unionByName(topic_versions, allowMissingColumns=True)
-    return latest_per_key(versions, REPORT_KEY, PRECEDENCE).select(*FIELDS)
+    return latest_per_key(versions, REPORT_KEY, PRECEDENCE).drop(*PRECEDENCE)
 
 
 def reconcile_sources(file_versions: DataFrame, topic_versions: DataFrame) -> DataFrame:
@@ -68,5 +73,26 @@ def compare_with_daily_counts(reports: DataFrame, daily_values: DataFrame) -> Da
     totals = daily.dropna(subset="daily_confirmed").unionByName(
         regional.dropna(subset=["country", "report_date", "regional_confirmed"]), allowMissingColumns=True
     )
-    sides = totals.groupBy(*area_day).agg(*[F.max(name).alias(name) for name in ("daily_confirmed", "regional_confirmed")])
+    sides = totals.groupBy(*area_day).agg(
+        F.max("daily_confirmed").alias("daily_confirmed"), F.max("regional_confirmed").alias("regional_confirmed")
+    )
     return sides.withColumn("gap", F.try_subtract("daily_confirmed", "regional_confirmed"))
+
+
+def missing_days(reports: DataFrame) -> DataFrame:
+    """Find the stretches of days without a report between two reports of the same country, province or district."""
+    region = ("country", "province", "district")
+    days = reports.select(
+        F.col("Country_Region").alias("country"),
+        F.col("AdminRegion1").alias("province"),
+        F.col("AdminRegion2").alias("district"),
+        month_day_year("Updated").alias("day"),
+    )
+    previous = F.lag("day").over(Window.partitionBy(*region).orderBy("day"))
+    gaps = days.dropna(subset=["country", "day"]).distinct().select(
+        *region,
+        F.date_add(previous, 1).alias("first_missing"),
+        F.date_sub("day", 1).alias("last_missing"),
+        (F.datediff("day", previous) - 1).alias("missing_days"),
+    )
+    return gaps.filter("missing_days > 0")

@@ -35,7 +35,7 @@ def inferred_fields(files: Files) -> DataFrame:
     """Give each top-level field of JSON lines files its ``data_type``, and count the records where it is ``filled``."""
     as_objects = F.try_variant_get(F.try_parse_json(as_json_array(F.col("text"))), "$", "array<map<string,variant>>")
     lines = files.lines().select(evaluated_once(as_objects).alias("records"))
-    readable = lines.filter(F.forall("records", lambda record: record.isNotNull()))
+    readable = lines.filter(F.forall("records", F.isnotnull))
     kinds = field_kinds(readable.select(F.explode("records").alias("record")), by=[])
 
     is_value = F.col("json_kind") != "null"
@@ -49,7 +49,7 @@ def inferred_fields(files: Files) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame, feed: JsonFeed) -> DataFrame:
-    """Count per arrival day the kinds of value that each field has, and judge them against the feed's schema.
+    """Count per arrival day the kinds of value that each field has, and check them against the feed's schema.
 
     A status of ``unknown`` or ``wrong_type`` marks values that the feed's parser loses or changes without a word.
     """

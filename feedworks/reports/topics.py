@@ -55,6 +55,15 @@ def hot_keys(messages: DataFrame, percent: int = 1) -> DataFrame:
     return shares.filter(F.col("messages") * 100 >= F.col("keyed_messages") * percent)
 
 
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Weigh each partition that has messages. A ``load_factor`` of 2 means twice its topic's average."""
+    size = F.coalesce(F.octet_length("msg_value"), F.lit(0))
+    partitions = messages.groupBy("feed", "msg_partition").agg(
+        F.count("*").alias("messages"), F.sum(size).alias("value_bytes"), F.max("msg_time").alias("last_message")
+    )
+    return partitions.withColumn("load_factor", F.col("messages") / F.avg("messages").over(Window.partitionBy("feed")))
+
+
 def lag_quantiles(case_messages: DataFrame) -> DataFrame:
     """Estimate per arrival day the median and tail of the delay from a report's event time to its arrival.
 

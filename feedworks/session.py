@@ -1,7 +1,7 @@
 """Session defaults, and the settings that the library reads from a session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +54,16 @@ def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) ->
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply, for the length of a block, the settings that suit landed files, unless the session has its own.
+
+    By default Spark lists each file of a micro-batch in a task of its own, and reads only 32 files per task however
+    small they are, which then makes the output files small too.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 256 * 1024,
+    }
+    return overridden(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})

@@ -35,7 +35,7 @@ def archive_stream(
 
 
 class BatchArchive:
-    """A Parquet archive for streams with several targets. It takes each micro-batch once, however often it is replayed."""
+    """A Parquet archive that a batch handler writes to. It takes each micro-batch once, even if it is replayed."""
 
     def __init__(self, spark: SparkSession, folder: str, checkpoint: str):
         _claim(spark, folder, checkpoint)
@@ -43,14 +43,16 @@ class BatchArchive:
         self._folder = folder
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        if not storage.exists(self._spark, self._batch_folder(batch_id)):
+        if not self.holds(batch_id):
             _check_columns(rows, self._folder)
             storage.commit_folder(self._spark, self._batch_folder(batch_id), rows.write.parquet)
 
-    def append_and_read(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append a micro-batch and return what the archive holds for it, which an earlier attempt may have written."""
-        self.append(rows, batch_id)
-        return self._spark.read.schema(rows.schema).parquet(self._batch_folder(batch_id))
+    def holds(self, batch_id: int) -> bool:
+        return storage.exists(self._spark, self._batch_folder(batch_id))
+
+    def read(self, batch_id: int) -> DataFrame:
+        """Return one micro-batch as it was written, which may have been by an earlier attempt."""
+        return self._spark.read.schema(_noted_columns(self._spark, self._folder)).parquet(self._batch_folder(batch_id))
 
     def _batch_folder(self, batch_id: int) -> str:
         return storage.join(self._folder, f"{_BATCH_COLUMN}={batch_id}")
@@ -74,13 +76,17 @@ def write_orc(rows: DataFrame, folder: str) -> None:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Read the committed rows of an archive, which may be none yet. Files left by failed attempts are ignored."""
-    columns = storage.read_note(spark, storage.join(folder, _SCHEMA_NOTE))
+    columns = _noted_columns(spark, folder)
     if columns is None:
         return spark.read.parquet(folder)
     schema = StructType.fromDDL(columns)
     return spark.read.schema(schema).parquet(folder).select(*map(named, schema.names))
 
 
+def _noted_columns(spark: SparkSession, folder: str) -> str | None:
+    return storage.read_note(spark, storage.join(folder, _SCHEMA_NOTE))
+
+
 def _check_columns(rows: DataFrame, folder: str) -> None:
     """Note an archive's columns at its first write. Files with other columns would make it unreadable."""
     columns = rows.schema.toNullable().toDDL()

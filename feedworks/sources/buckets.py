@@ -79,7 +79,7 @@ class Bucket:
 
 
 class WorkingBucket(Bucket):
-    """A new, empty bucket in the scratch area. Everything in it was put there by this run, so jobs may delete from it."""
+    """A new, empty bucket in the scratch area. All that it holds was put there by this run, so jobs may delete it."""
 
     def __init__(self, spark: SparkSession):
         folder = scratch.new_folder(spark, "bucket")

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 
 _CHUNK_BYTES = 8 << 20
 
-# File systems on which a file is visible while it is still being written, and needs its folder to exist.
+# File systems on which a file needs its folder to exist, and can't share its name with a folder.
 _FOLDER_FILE_SYSTEMS = ("local", "hdfs")
 
 # A key is awkward if Spark's readers would skip, misread or decompress its file, or a file system might refuse it.
@@ -71,20 +71,17 @@ class Objects:
     def write(self, key: str, chunks: Iterable[bytes]) -> bytes:
         """Store an object so that it appears whole or not at all, and return the digest of what was sent."""
         path = self._writable_path(key)
-        in_place = self._file_system.type_name not in _FOLDER_FILE_SYSTEMS
-        draft = path if in_place else f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         digest = hashlib.sha256()
         try:
             with self._file_system.open_output_stream(draft, compression=None) as stream:
                 for chunk in chunks:
                     stream.write(chunk)
                     digest.update(chunk)
-            if not in_place:
-                self._file_system.move(draft, path)
+            self._file_system.move(draft, path)
         except OSError:
-            if not in_place:
-                with suppress(OSError):
-                    self._file_system.delete_file(draft)
+            with suppress(OSError):
+                self._file_system.delete_file(draft)
             raise
         return digest.digest()
 

@@ -1,4 +1,4 @@
-"""Where a stream begins to read a topic. The position counts for the first start only; restarts follow the checkpoint."""
+"""Where a stream begins to read a topic. That counts for the first start only; restarts follow the checkpoint."""
 
 import json
 from collections.abc import Mapping

@@ -13,7 +13,7 @@ class SecurityProfile:
     """One way to log in over TLS. Readers and writers take their options from the same profile, so they can't drift.
 
     ``login`` is ``"kerberos"`` or ``"password"``. Without ``principal`` and ``keytab``, or ``username`` and
-    ``password``, the credentials come from the JVM's own login configuration. Without a ``truststore`` the JVM's is used.
+    ``password``, the credentials come from the JVM's own login configuration, and so does a missing ``truststore``.
     """
 
     login: str

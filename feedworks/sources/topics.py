@@ -66,7 +66,7 @@ class KafkaBrokers:
 
 @dataclass(frozen=True)
 class FolderBrokers:
-    """Topics kept as folders under ``root``. A topic name with a slash in it is a path of its own, such as an export."""
+    """Topics kept as folders under ``root``. A topic name with a slash is a path of its own, such as an export."""
 
     root: str
     fail_on_data_loss: bool = False

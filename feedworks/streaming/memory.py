@@ -19,6 +19,7 @@ from feedworks import storage
 from feedworks.functions.times import micros
 from feedworks.operators.messages import ARRIVAL
 from feedworks.operators.running import Running, with_running
+from feedworks.scratch import pin
 from feedworks.streaming.runner import BatchHandler, Trigger, caching, each_batch
 from feedworks.tables import FolderTable
 
@@ -59,8 +60,10 @@ def track_greatest(
 
     @caching
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Remembered values have no arrival time, which sorts them before all messages.
-        timeline = batch.unionByName(memory.read(matching=batch), allowMissingColumns=True) if batch_id else batch
+        timeline = batch
+        if batch_id:
+            # Remembered values have no arrival time, which sorts them before all messages.
+            timeline = batch.unionByName(pin(memory.read(matching=batch)), allowMissingColumns=True)
         tracked = with_running(timeline, keys, ARRIVAL, **{result: Running(F.max, F.col(_GREATEST))})
         emit(tracked.filter(F.col("msg_time").isNotNull()).drop(_GREATEST), batch_id)
         summary = batch.filter(F.col(_GREATEST).isNotNull()).groupBy(*keys).agg(F.max(_GREATEST).alias(_GREATEST))

@@ -73,9 +73,9 @@ def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def _with_expiry(known: DataFrame, within: timedelta, disorder: timedelta) -> DataFrame:
     """Mark the messages that no future message of the other topic can pair with."""
     newest = dict(known.groupBy("is_request").agg(F.max(F.unix_micros("msg_time"))).collect())
-    newest_request, newest_reply = (F.timestamp_micros(F.lit(newest.get(side)).cast("bigint")) for side in (True, False))
-    request_expired = shifted("msg_time", within + disorder) < newest_reply
-    reply_expired = shifted("msg_time", disorder) < newest_request
+    newest_request, newest_reply = (F.lit(newest.get(is_request)).cast("bigint") for is_request in (True, False))
+    request_expired = shifted("msg_time", within + disorder) < F.timestamp_micros(newest_reply)
+    reply_expired = shifted("msg_time", disorder) < F.timestamp_micros(newest_request)
     expired = F.when(F.col("is_request"), request_expired).otherwise(reply_expired)
     return known.withColumn("expired", F.coalesce(expired, F.lit(False)))
 

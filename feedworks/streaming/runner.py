@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from feedworks import scratch
+from feedworks.session import tuned_for_small_files
 
 # A trigger is this, to work off the backlog and stop; an interval such as "20 seconds"; or None, for no pause.
 AVAILABLE_NOW = "available-now"
@@ -79,6 +80,7 @@ def run_stream(query: StreamingQuery) -> None:
         query.awaitTermination()
 
 
-def drain(job: Callable[..., StreamingQuery], *arguments: Any, **options: Any) -> None:
+def drain(job: Callable[..., StreamingQuery], spark: SparkSession, *arguments: Any, **options: Any) -> None:
     """Run a streaming job over everything that is available now, then stop it."""
-    run_stream(job(*arguments, **options, trigger=AVAILABLE_NOW))
+    with tuned_for_small_files(spark):
+        run_stream(job(spark, *arguments, **options, trigger=AVAILABLE_NOW))

@@ -6,9 +6,11 @@ from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.functions.text import named
 from feedworks.operators.ranking import latest_per_key
+from feedworks.streaming.runner import Trigger, each_batch
 
 
 class KeyedTable(ABC):
@@ -41,6 +43,12 @@ class KeyedTable(ABC):
         """Insert new keys, replace known ones and leave the rest. Doing it twice gives the same table."""
         self.write(self.winners(rows, order_by))
 
+    def upsert_stream(
+        self, rows: DataFrame, checkpoint: str, trigger: Trigger, order_by: Sequence[str] = ()
+    ) -> StreamingQuery:
+        """Start upserting every micro-batch of a stream. A replayed batch changes nothing."""
+        return each_batch(rows, lambda batch, _: self.upsert(batch, order_by), checkpoint, trigger)
+
     def winners(self, rows: DataFrame, order_by: Sequence[str] = (), count_as: str | None = None) -> DataFrame:
         """Return the row that an upsert would write for each key: the greatest in sequence, then in ``order_by``."""
         accepted = rows if self.null_keys else rows.filter(~self.has_null_key())

@@ -110,7 +110,8 @@ class JdbcTable(_ExternalTable):
         if text_keys := [key for key in self.keys if key in texts]:
             writer = writer.option("createTableColumnTypes", ", ".join(f"`{key}` {varchar}" for key in text_keys))
 
-        same_key = " AND ".join(f"s.{key} = {self._name}.{key}" for key in map(self._dialect.quoteIdentifier, self.keys))
+        quoted_keys = [self._quoted([key]) for key in self.keys]
+        same_key = " AND ".join(f"s.{key} = {self._name}.{key}" for key in quoted_keys)
         values = [
             f"CAST({self._quoted([name])} AS {varchar})" if name in texts else self._quoted([name])
             for name in rows.columns

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from feedworks import storage
 from feedworks.functions.text import named
+from feedworks.operators.lookup import fits_broadcast
 from feedworks.operators.ranking import latest_per_key
 from feedworks.tables.base import KeyedTable
 
@@ -95,16 +96,31 @@ class FolderTable(KeyedTable):
             return self.spark.createDataFrame([], self._schema)
         reader = self.spark.read.schema(self._schema)
         parts = [reader.parquet(self._folder(writes)).withColumn(_WRITE_NO, F.lit(writes.last)) for writes in folders]
-        rows = self._restricted(reduce(DataFrame.unionByName, parts), matching)
-        if len(parts) > 1:
-            rows = latest_per_key(rows, self.keys, [*self.sequence_by, _WRITE_NO])
-        return rows.drop(_WRITE_NO)
+        oldest, *later = parts
+        if not later:
+            return self._restricted(oldest, matching).drop(_WRITE_NO)
+        changes = reduce(DataFrame.unionByName, later)
+        changed_keys = changes.select(self._key().alias("_wanted"))
+        if matching is not None or fits_broadcast(oldest) or not fits_broadcast(changed_keys):
+            return self._latest(self._restricted(oldest.unionByName(changes), matching))
+        # A large table with few changes: only the changed keys go through a shuffle.
+        is_changed = F.broadcast(changed_keys), self._key() == F.col("_wanted")
+        untouched, contested = oldest.join(*is_changed, "left_anti"), oldest.join(*is_changed, "left_semi")
+        winners = self._latest(contested.unionByName(changes) if self.sequence_by else changes)
+        return untouched.drop(_WRITE_NO).unionByName(winners)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [*self.sequence_by, _WRITE_NO]).drop(_WRITE_NO)
 
     def _restricted(self, rows: DataFrame, matching: DataFrame | None) -> DataFrame:
         if matching is None:
             return rows
-        key = F.struct(*map(named, self.keys))
-        return rows.join(matching.select(key.alias("_wanted")).distinct(), key == F.col("_wanted"), "left_semi")
+        wanted = matching.select(self._key().alias("_wanted")).distinct()
+        return rows.join(wanted, self._key() == F.col("_wanted"), "left_semi")
+
+    def _key(self) -> Column:
+        """The key as one struct, in which null equals null."""
+        return F.struct(*map(named, self.keys))
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """Return the rows in the table's columns and types, defining the table if this is its first write."""
@@ -113,8 +129,8 @@ class FolderTable(KeyedTable):
         unknown = [name for name in rows.columns if name not in self._schema.names]
         if unknown:
             raise ValueError(f"the table at {self.path} has no columns {unknown}")
-        values = [named(name) if name in rows.columns else F.lit(None) for name in self._schema.names]
-        return rows.select(*[value.cast(field.dataType).alias(field.name) for value, field in zip(values, self._schema)])
+        padded = rows.withColumns({name: F.lit(None) for name in self._schema.names if name not in rows.columns})
+        return padded.select(*[named(field.name).cast(field.dataType) for field in self._schema])
 
     def _define(self, schema: StructType) -> None:
         missing = [name for name in (*self.keys, *self.sequence_by) if name not in schema.names]

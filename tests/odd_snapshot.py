@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from feedworks.feeds.regional import FIELDS
 from tests.support import ENVELOPE, TIMESTAMP, at, encoded, message, millis
 
-JUNK = [None, "", " ", "junk", "{}", "[]", "null", "7", '"text"', '{"location":"Alda","ID":"1"', '[{"location":"Alda"}]']
+JUNK = [None, "", " ", "junk", "{}", "[]", "null", "7", '"text"', '{"location":"Alda","ID":"1"', '[{"location":"A"}]']
 SPELLINGS = ["alda", "Alda ", "Zürn", "Zu\N{COMBINING DIAERESIS}rn", "Åby", "\N{REPLACEMENT CHARACTER}", "😀"]
 LOCATIONS = ["Alda"] * 8 + [*SPELLINGS, "Bel", "Cor", "Dun", "", None, 12]
 FLAGS = ["1", "01", "+1", " 1", "1\r\n", "1\N{NO-BREAK SPACE}", "1\N{LINE SEPARATOR}", "1.0", "true", "-1", ""]
@@ -36,9 +36,10 @@ POSITIONS = [
     ("10.0", 20.0),
 ]
 COUNTS = [0, 1, 5, 5, 6, 9, 40, 2**40, -1, None, "7", 7.0, 2**63, True, {"n": 1}]
-NUMBER_TEXTS = ["1", "12", " 12", "+3", "-4", "007", "7.0", "1e3", "N/A", "NaN", "1,204", "١٢", "9" * 20, ".5", "5.", ""]
+WHOLE_NUMBER_TEXTS = ["1", "12", " 12", "+3", "-4", "007"]
+NUMBER_TEXTS = [*WHOLE_NUMBER_TEXTS, "7.0", "1e3", "N/A", "NaN", "1,204", "١٢", "9" * 20, ".5", "5.", ""]
 DATE_TEXTS = ["03/04/2024"] * 3 + ["03/10/2024", "03/11/2024", "02/29/2024", "02/30/2024", "3/4/2024", "2024-03-04", ""]
-FILE_NAMES = ["a", "b", "b c+d", "100%", "%41", "é=1", "_hidden", ".dot", "x:y", "[q]*{r}", "n" * 300, "~", "back\\slash"]
+FILE_NAMES = ["a", "b", "b c+d", "100%", "%41", "é=1", "_hidden", ".dot", "x:y", "[q]*{r}", "n" * 300, "~", "a\\b"]
 FOLDERS = ["in/", "in/day=1/", "in/day=2/", "inbox/", "hold/", "in//", "in/../", "in/_tmp/", "In/", "/", "in"]
 
 
@@ -145,7 +146,8 @@ def _payment(draw, _):
 
 def _regional_fields(draw):
     report_id = draw.choice([*map(str, range(40)), "007", " 7", "x", ""])
-    area = [draw.choice(["Aland", "Aland", "Land, The", ""]), draw.choice(["North", "north", ""]), draw.choice(["", "", "D"])]
+    country = draw.choice(["Aland", "Aland", "Land, The", ""])
+    area = [country, draw.choice(["North", "north", ""]), draw.choice(["", "", "D"])]
     numbers = ["1"] * 8 if draw.random() < 0.5 else draw.choices(NUMBER_TEXTS, k=8)
     if report_id in ("1", "2"):
         return [report_id, DATE_TEXTS[0], *["1"] * 8, "AA", "AAA", "Aland", "North", ""]
@@ -206,8 +208,12 @@ def _landed_files(draw):
 
     header = ",".join(FIELDS)
     texts = ["hello", " spaced ", "a,b", "", "#1", "Ünï 😀", "null"]
+
+    def regional_line():
+        return draw.choice([_csv_line(draw, _regional_fields(draw))] * 20 + [header])
+
     contents = {
-        "drop-regional": lambda: lines(lambda: draw.choice([_csv_line(draw, _regional_fields(draw))] * 20 + [header]), [header]),
+        "drop-regional": lambda: lines(regional_line, [header]),
         "drop-text": lambda: lines(lambda: _csv_line(draw, draw.choices(texts, k=2))),
         "drop-daily": lambda: lines(lambda: _json_line(draw, _daily_record)),
         "drop-geo": lambda: lines(lambda: _json_line(draw, _geocode_record)),
@@ -220,8 +226,8 @@ def _landed_files(draw):
         again = content()
         for key in sorted({*keys, "in/set.json", "in/set.json/part"}):
             body = encoded(draw.choice([content()] * 8 + [again, ""]))
-            time = _moment(draw)
-            files.append({"object_key": key, "bucket": bucket, "size_bytes": len(body), "modified_at": time, "content": body})
+            listed = {"object_key": key, "bucket": bucket, "size_bytes": len(body), "modified_at": _moment(draw)}
+            files.append({**listed, "content": body})
     draw.shuffle(files)
     return files
 
@@ -230,7 +236,8 @@ def _notices(draw, files):
     def record():
         file = draw.choice(files)
         key = draw.choice([quote_plus(file["object_key"], safe="/")] * 9 + ["gone+100%.json", "%2541%zz%4", None])
-        return draw.choice([{"s3": {"bucket": {"name": file["bucket"]}, "object": {"key": key}}}] * 9 + [None, 5, {"s3": 1}])
+        announcement = {"s3": {"bucket": {"name": file["bucket"]}, "object": {"key": key}}}
+        return draw.choice([announcement] * 9 + [None, 5, {"s3": 1}])
 
     notices = []
     for notice_id in range(150):
@@ -250,8 +257,8 @@ def _stored_cases(draw):
 
 
 def _employee(draw, employee_id):
-    homes = [(10.01, 20.11), (10.2, 20.3), (5.0, -179.999), (90.0, 0.0), (0.0, 0.0), (0.0, 5.1), (None, 1.0), (95.0, 1.0)]
-    latitude, longitude = draw.choice([*homes, (float("nan"), 20.0)])
+    homes = [(10.01, 20.11), (10.2, 20.3), (5.0, -179.999), (90.0, 0.0), (0.0, 0.0), (0.0, 5.1)]
+    latitude, longitude = draw.choice([*homes, (None, 1.0), (95.0, 1.0), (float("nan"), 20.0)])
     return {
         "employee_id": employee_id,
         "employee_name": draw.choice(["Ann", "ann", "Éva", "😀", "\N{REPLACEMENT CHARACTER}", None]),

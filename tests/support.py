@@ -56,8 +56,8 @@ def message(offset: int, value: object, time: datetime = START, key: object = No
 
 def case_report(location: object = "Alda", event: datetime = START, **fields: object) -> dict:
     """A valid case report, with any fields replaced."""
-    report = {"location": location, "country_code": "aa", "latitude": 10.0, "longitude": 20.0, "confirmed": 5, "dead": 1}
-    return {**report, "velocity_confirmed": 6, "eventTimeLong": millis(event), **fields}
+    place = {"location": location, "country_code": "aa", "latitude": 10.0, "longitude": 20.0}
+    return {**place, "confirmed": 5, "dead": 1, "velocity_confirmed": 6, "eventTimeLong": millis(event), **fields}
 
 
 def send(topic_folder: Path, messages: Iterable[dict] | pa.Table) -> None:
@@ -103,7 +103,7 @@ def rows(result: DataFrame | pa.Table) -> Counter:
 
 def bag(*expected: tuple) -> Counter:
     """Rows to compare with :func:`rows`. Doubles compare to twelve digits, and NaN equals NaN."""
-    return Counter(tuple(f"{value + 0:.12g}" if isinstance(value, float) else value for value in row) for row in expected)
+    return Counter(tuple(f"{cell + 0:.12g}" if isinstance(cell, float) else cell for cell in row) for row in expected)
 
 
 def assert_same(actual: DataFrame, expected: pa.Table) -> None:
@@ -114,3 +114,7 @@ def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     ]
     found, wanted = rows(table), rows(expected)
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -73,7 +73,8 @@ def test_the_quarantine_keeps_messages_as_they_came(spark, tmp_path):
     # The invalid bytes are made up for the test.
     send(tmp_path / "cases", [message(1, case_report()), message(2, b"\xff{", key=b"\xfe", partition=3)])
     accepted, rejected, checkpoint = (str(tmp_path / name) for name in ("accepted", "rejected", "checkpoint"))
-    drain(archives.quarantine_case_messages, spark, "cases", f"folder:{tmp_path}", EARLIEST, accepted, rejected, checkpoint)
+    brokers = f"folder:{tmp_path}"
+    drain(archives.quarantine_case_messages, spark, "cases", brokers, EARLIEST, accepted, rejected, checkpoint)
     assert rows(read_archive(spark, accepted).select("msg_offset", "location", "confirmed")) == bag((1, "Alda", 5))
     assert rows(read_archive(spark, rejected)) == bag((3, 2, at(), b"\xfe", b"\xff{", "malformed"))
 

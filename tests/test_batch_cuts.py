@@ -79,7 +79,7 @@ def one_file_per_batch(monkeypatch):
 
 @pytest.fixture
 def crashing_drain(monkeypatch):
-    """A replacement for ``drain`` whose stream keeps crashing right after a write, and is restarted until it is done."""
+    """A replacement for ``drain`` whose stream keeps crashing right after a write, and is restarted until done."""
     commit_folder = storage.commit_folder
 
     def drain(job, *arguments, **options):

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -47,3 +48,9 @@ def test_durations():
     assert cli.duration("90s") == timedelta(seconds=90) and cli.duration("7d") == timedelta(days=7)
     with pytest.raises(ValueError):
         cli.duration("soon")
+
+
+def test_the_catalog_lists_every_job_and_plan():
+    jobs, _, plans = (Path(__file__).parent.parent / "docs" / "catalog.md").read_text().partition("## Plans")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in jobs] == []
+    assert [name for name in all_plans() if f"| `{name}` |" not in plans] == []

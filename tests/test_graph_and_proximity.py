@@ -17,7 +17,8 @@ POINTS = "id int, latitude double, longitude double"
 def scattered(seed, size):
     """Points in loose and tight crowds, around the poles and across longitude 180, and a few that aren't usable."""
     draw = random.Random(seed)
-    crowds = [(48, 11, 0.5, 0.5), (48.1, 11.1, 1e-3, 1e-3), (48.19, 11.1, 1e-3, 1e-3), (-5, 180, 0.3, 0.3), (89.8, 0, 0.2, 180)]
+    tight = [(48.1, 11.1, 1e-3, 1e-3), (48.19, 11.1, 1e-3, 1e-3)]
+    crowds = [(48, 11, 0.5, 0.5), *tight, (-5, 180, 0.3, 0.3), (89.8, 0, 0.2, 180)]
     positions = [(0.0, 0.0), (None, 1.0), (95.0, 1.0), (math.nan, 1.0), (48.0, 11.0), (48.0, 11.0), (-90.0, 7.0)]
     while len(positions) < size:
         north, east, north_spread, east_spread = draw.choice(crowds)
@@ -56,12 +57,11 @@ def test_nearest_sites_are_exact(spark, at_any_size):
     probes, sites = scattered(seed=1, size=200), scattered(seed=2, size=150)
     expected = []
     for probe, home in usable(probes).items():
-        distance, site = min((brute_force.distance_km(home, position), site) for site, position in usable(sites).items())
+        distance, site = min((brute_force.distance_km(home, place), site) for site, place in usable(sites).items())
         if distance <= 8:
             expected.append((probe, site, f"{distance:.7f}"))
-    nearest = nearest_sites(
-        spark.createDataFrame(probes, POINTS), "id", spark.createDataFrame(sites, POINTS).withColumnRenamed("id", "site"), 8
-    )
+    site_frame = spark.createDataFrame(sites, POINTS).withColumnRenamed("id", "site")
+    nearest = nearest_sites(spark.createDataFrame(probes, POINTS), "id", site_frame, 8)
     assert 0 < len(expected) < len(usable(probes))
     assert rows(nearest.select("id", "site", F.format_string("%.7f", "distance_km"))) == bag(*expected)
 
@@ -69,7 +69,11 @@ def test_nearest_sites_are_exact(spark, at_any_size):
 def test_links_connect_exactly_the_places_within_reach(spark, at_any_size):
     points = scattered(seed=3, size=250)
     positions = usable(points)
-    expected = brute_force.groups(list(positions), lambda *pair: brute_force.distance_km(*map(positions.get, pair)) <= 9.85)
+
+    def linked(one, other):
+        return brute_force.distance_km(positions[one], positions[other]) <= 9.85
+
+    expected = brute_force.groups(list(positions), linked)
     members, links = link_within(spark.createDataFrame(points, POINTS), 9.85)
     grouped = with_groups(members, links, F.col("id")).select("id", "group_size", "leader")
     assert rows(grouped) == bag(*[(member, len(group), min(group)) for group in expected for member in group])
@@ -80,7 +84,8 @@ def test_two_crowds_are_linked_by_their_one_close_pair_only(spark, at_any_size):
     crowd = [(step * 1e-4 * km, 5.0 + side * 1e-5) for step in range(20) for side in range(4)]
 
     def clusters(gap_km):
-        positions = [(1 - north, east) for north, east in crowd] + [(1 + gap_km * km + north, east) for north, east in crowd]
+        positions = [(1 - north, east) for north, east in crowd]
+        positions += [(1 + gap_km * km + north, east) for north, east in crowd]
         points = spark.createDataFrame([(number, *position) for number, position in enumerate(positions)], POINTS)
         return with_groups(*link_within(points, 10), F.col("id")).select("leader").distinct().count()
 

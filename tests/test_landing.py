@@ -78,7 +78,8 @@ def test_a_failed_copy_keeps_its_source_and_a_rerun_finishes_the_same_routing(sp
     obstacle = target / "done" / "_empty.json"
     obstacle.mkdir(parents=True)
     outcomes = landing.triage_landing_zone(spark, source, "in", str(target), "done", journal, delete=True)
-    assert rows(outcomes.filter(F.col("error").isNotNull()).select("source", "status")) == bag(("in/2/_empty.json", "failed"))
+    failures = outcomes.filter(F.col("error").isNotNull())
+    assert rows(failures.select("source", "status")) == bag(("in/2/_empty.json", "failed"))
     assert set(contents(source)) == {"in/1/a.json", "in/2/_empty.json", "hold/c.json"}
 
     obstacle.rmdir()
@@ -88,6 +89,14 @@ def test_a_failed_copy_keeps_its_source_and_a_rerun_finishes_the_same_routing(sp
     assert files_in(target) == {"done/a.json": FILES["in/2/a.json"], "done/_empty.json": b""}
 
 
+def test_a_target_with_other_content_is_not_overwritten(spark, tmp_path):
+    files = {"in/a.json": b"new", "in/b.json": b"same", "done/a.json": b"old", "done/b.json": b"same"}
+    bucket = working_bucket(spark, files)
+    outcomes = landing.triage_landing_zone(spark, bucket, "in", bucket, "done", str(tmp_path), delete=True)
+    assert rows(outcomes.select("source", "status")) == bag(("in/a.json", "failed"), ("in/b.json", "deleted"))
+    assert contents(bucket) == {key: content for key, content in files.items() if key != "in/b.json"}
+
+
 def test_files_already_in_the_target_folder_are_left_alone(spark, tmp_path):
     bucket = working_bucket(spark, {"in/done/old.json": b"old", "in/new.json": b"new"})
     landing.triage_landing_zone(spark, bucket, "in", bucket, "in/done", str(tmp_path), delete=True)

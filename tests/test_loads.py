@@ -31,7 +31,8 @@ def test_csv_binds_by_position_and_a_rerun_appends(spark, tmp_path):
         loads.load_regional_reports(spark, source, str(tmp_path / "archive"))
     archive = spark.read.parquet(str(tmp_path / "archive"))
     assert len(archive.columns) == 15
-    assert rows(archive.select("ID", "Updated", "Confirmed")) == bag(*[("007", "x,y", None), ("Updated", "ID", None)] * 2)
+    one_load = bag(("007", "x,y", None), ("Updated", "ID", None))
+    assert rows(archive.select("ID", "Updated", "Confirmed")) == one_load + one_load
 
 
 @pytest.mark.parametrize(("schema", "counts"), [(None, [1.0, 2.5]), (DAILY_SCHEMA, [1, None])])
@@ -64,7 +65,8 @@ def test_typed_reports_are_laid_out_by_day_and_bad_ones_kept_as_text(spark, tmp_
     typed = read_archive(spark, str(tmp_path / "typed")).select("report_id", "report_date", "confirmed", "bad_fields")
     assert rows(typed) == bag((1, date(2024, 3, 4), 12, 0), (2, None, None, 2))
     assert (tmp_path / "typed" / "report_date=2024-03-04").is_dir()
-    assert rows(read_archive(spark, str(tmp_path / "rejects")).select("Updated", "Confirmed")) == bag(("4 March", "N/A"))
+    rejects = read_archive(spark, str(tmp_path / "rejects"))
+    assert rows(rejects.select("Updated", "Confirmed")) == bag(("4 March", "N/A"))
 
 
 def test_a_watched_folder_gives_each_file_once_under_its_exact_key(spark, tmp_path):
@@ -92,8 +94,10 @@ def test_announced_files_are_fetched_from_their_bucket_once(spark, tmp_path):
         records = [{"s3": {"bucket": {"name": "counts"}, "object": {"key": key}}} for key in keys]
         payloads = [encoded({"Records": records}).decode(), "unreadable"]
         send(tmp_path / "notices", pa.table({"sent_at": [at(hours)] * 2, "payload": payloads}))
-        notices, store, archive, ledger, checkpoint = (str(tmp_path / name) for name in ("notices", "store", *"alc"))
-        drain(loads.ingest_on_arrival, spark, notices, store, {"daily": "counts"}, {"daily": archive}, ledger, checkpoint)
+        names = ("notices", "store", "archive", "ledger", "checkpoint")
+        notices, store, archive, ledger, checkpoint = (str(tmp_path / name) for name in names)
+        buckets, targets = {"daily": "counts"}, {"daily": archive}
+        drain(loads.ingest_on_arrival, spark, notices, store, buckets, targets, ledger, checkpoint)
         return rows(FolderTable(spark, ledger, FILE_ID).read().drop("bucket")), read_archive(spark, archive).count()
 
     land(tmp_path / "store", {"counts/a b.json": daily_line(1) * 2, "counts/_empty": "", "outside.json": daily_line(3)})

@@ -61,7 +61,8 @@ def test_running_aggregates_see_only_earlier_or_only_later_rows(spark, at_any_si
 
 def test_latest_per_key_puts_nulls_least_and_breaks_ties_by_the_other_columns(spark):
     changes = [(1, 5, "a"), (1, 5, "b"), (1, None, "z"), (1, 4, "z"), (None, None, None), (None, None, "")]
-    latest = latest_per_key(spark.createDataFrame(changes, "`a.id` int, time int, `b c` string"), ["a.id"], ["time"], "n")
+    awkwardly_named = spark.createDataFrame(changes, "`a.id` int, time int, `b c` string")
+    latest = latest_per_key(awkwardly_named, ["a.id"], ["time"], count_as="versions")
     assert rows(latest) == bag((1, 5, "b", 4), (None, None, "", 2))
 
 
@@ -73,7 +74,8 @@ def test_latest_per_key_takes_maps_and_tables_of_only_keys(spark):
 
 def test_top_per_key_keeps_short_groups_whole(spark):
     scores = spark.createDataFrame([("a", 1), ("a", 3), ("a", 2), ("b", 9)], "key string, score int")
-    assert rows(top_per_key(scores, ["key"], [F.desc("score")], 2, "rank")) == bag(("a", 3, 1), ("a", 2, 2), ("b", 9, 1))
+    best = top_per_key(scores, ["key"], [F.desc("score")], 2, "rank")
+    assert rows(best) == bag(("a", 3, 1), ("a", 2, 2), ("b", 9, 1))
 
 
 def test_preview_counts_the_whole_table(spark):
@@ -83,14 +85,15 @@ def test_preview_counts_the_whole_table(spark):
 
 def test_versions_follow_every_change_including_nulls_and_returns(spark, at_any_size):
     values = [None, None, "a", "a", "b", "a"]
-    seen = spark.createDataFrame([("x", time, value) for time, value in enumerate(values)], "key string, time int, v string")
+    seen = spark.createDataFrame([("x", *timed) for timed in enumerate(values)], "key string, time int, v string")
     assert rows(fold_versions(seen, ["key"], "time", "v")) == bag(
         ("x", 1, None, 0, 2), ("x", 2, "a", 2, 4), ("x", 3, "b", 4, 5), ("x", 4, "a", 5, None)
     )
 
 
 def test_as_of_join_takes_a_version_from_its_first_moment(spark, at_any_size):
-    versions = spark.createDataFrame([("x", 2, "a"), ("x", 4, "b"), (None, 0, "c")], "key string, valid_from int, v string")
+    changes = [("x", 2, "a"), ("x", 4, "b"), (None, 0, "c")]
+    versions = spark.createDataFrame(changes, "key string, valid_from int, v string")
     expected = [("x", 1, None), ("x", 2, "a"), ("x", 3, "a"), ("x", 4, "b"), ("x", None, None), (None, 5, None)] * 2
     asked = spark.createDataFrame([row[:2] for row in expected], "key string, time int")
     assert rows(join_as_of(asked, versions, ["key"], "time", "then").select("key", "time", "then.v")) == bag(*expected)

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
-from feedworks.plans import archives, learning, loads, monitoring, places
+from feedworks.plans import archives, enrichment, learning, loads, monitoring, places
 from tests import brute_force
 from tests.support import bag, millis, relation, rows
 
@@ -41,6 +41,18 @@ def test_place_alias_groups_match_comparing_all_pairs(spark, snapshot):
     assert rows(places.place_alias_groups(spark, str(snapshot))) == bag(*expected)
 
 
+def test_each_main_place_keeps_the_newest_report_of_all_its_names(spark, snapshot):
+    aliases = places.place_alias_groups(spark, str(snapshot)).collect()
+    main_names = {(row.location, row.country_code): (row.main_location, row.main_country_code) for row in aliases}
+    newest = {}
+    oldest_first = "SELECT * FROM newest_reports ORDER BY eventTimeLong, msg_time, msg_partition, msg_offset"
+    for report in relation(snapshot, oldest_first):
+        newest[main_names[report["location"], report["country_code"]]] = report["confirmed"], report["eventTimeLong"]
+    table = enrichment.upsert_cases_by_main_place(spark, str(snapshot))
+    expected = [(*name, *figures) for name, figures in newest.items()]
+    assert rows(table.select("location", "country_code", "confirmed", "eventTimeLong")) == bag(*expected)
+
+
 def test_estimated_places_are_close_to_the_true_counts(spark, snapshot):
     seen = defaultdict(list)
     for report in relation(snapshot, "SELECT * FROM case_reports WHERE location <> '' AND country_code <> ''"):
@@ -104,7 +116,8 @@ def test_fraud_scores_rank_held_out_fraud_above_other_payments(spark, data_dir):
 
 
 def test_forecasts_cover_each_series_and_never_fall(spark, snapshot):
-    confirmed = relation(snapshot, "SELECT * FROM daily_values WHERE count_type = 'Confirmed' AND type_count IS NOT NULL")
+    known = "SELECT * FROM daily_values WHERE count_type = 'Confirmed' AND type_count IS NOT NULL"
+    confirmed = relation(snapshot, known)
     totals = {(row["country"], row["province"], row["report_date"]): row["type_count"] for row in confirmed}
     week = [date(2024, 4, day) for day in range(7, 14)]
     expected = [
@@ -146,7 +159,8 @@ def test_usual_volumes_beat_the_average_and_reveal_the_outage(spark, data_dir):
     training = [count for (feed, hour), count in counts.items() if feed == "case_messages" and hour < CUTOFF]
     average = sum(training) / (28 * 24)
     hours = learning.flag_volume_anomalies(spark, str(data_dir / "sf0.1")).filter("feed = 'case_messages'").collect()
-    assert sum(abs(hour.messages - hour.expected) for hour in hours) < sum(abs(hour.messages - average) for hour in hours)
+    error = sum(abs(hour.messages - hour.expected) for hour in hours)
+    assert error < sum(abs(hour.messages - average) for hour in hours)
     extreme = [hour for hour in hours if hour.expected >= 30 and not 0.2 <= hour.messages / hour.expected <= 5]
     assert extreme and all(hour.anomalous for hour in extreme)
     assert not any(hour.anomalous for hour in hours if abs(hour.messages - hour.expected) <= 0.1 * hour.expected)

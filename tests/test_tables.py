@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks.jobs import keyed_loads
+from feedworks.session import overridden
 from feedworks.sinks.archives import read_archive
 from feedworks.tables import FolderTable, JdbcTable, open_table
 from feedworks.tables.external import embedded_table
 from tests.connectors import PhoenixDouble, left_behind, provide
-from tests.support import bag, rows
+from tests.support import bag, physical_plan, rows
 
 SCHEMA = "id bigint, name string, version bigint"
 
@@ -67,7 +68,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(new_table, frame):
 def test_many_writes_are_merged_and_only_own_folders_are_removed(spark, frame, tmp_path):
     FolderTable(spark, str(tmp_path), ["id"]).upsert(frame((99, "from an earlier run", 0)))
     (foreign,) = tmp_path.glob("writes-*")
-    draw, table, expected = random.Random(1), FolderTable(spark, str(tmp_path), ["id"]), {99: (99, "from an earlier run", 0)}
+    draw, table = random.Random(1), FolderTable(spark, str(tmp_path), ["id"])
+    expected = {99: (99, "from an earlier run", 0)}
     for version in range(2, 26):
         changes = {key: (key, draw.choice("abc"), version) for key in draw.sample(range(12), 3)}
         table.write(frame(*changes.values()).coalesce(1))
@@ -78,6 +80,18 @@ def test_many_writes_are_merged_and_only_own_folders_are_removed(spark, frame, t
     assert foreign.exists() and len(list(tmp_path.glob("writes-*"))) < 15
 
 
+@pytest.mark.parametrize("sequence_by", [[], ["version"]])
+def test_few_changes_are_merged_into_a_large_table_without_shuffling_it(spark, frame, tmp_path, sequence_by):
+    table = FolderTable(spark, str(tmp_path), ["id"], sequence_by, null_keys=True)
+    table.write(spark.range(20_000).selectExpr("nullif(id, 0) AS id", "'stored' AS name", "5L AS version"))
+    table.write(frame((None, "newer", 6), (1, "older", 4), (-1, "added", 0)).coalesce(1))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
+        current = table.read()
+        assert "BroadcastHashJoin" in physical_plan(current) and current.count() == 20_001
+        expected = [(None, "newer", 6), (-1, "added", 0)] + [(1, "older", 4)] * (not sequence_by)
+        assert rows(current.filter("name != 'stored'")) == bag(*expected)
+
+
 def test_a_folder_table_refuses_what_would_corrupt_it(spark, frame, tmp_path):
     table, plain = FolderTable(spark, str(tmp_path / "table"), ["id"]), str(tmp_path / "plain")
     table.upsert(frame((1, "a", 1)))

@@ -66,7 +66,8 @@ def test_enriched_cases_reach_kafka_as_json_without_keys(spark, kafka, tmp_path)
     catch_up(enrichment.enrich_cases(spark, "in", kafka, LATEST, str(tmp_path / "checkpoint"), lookup, "out"))
     enriched = b'{"location":"Alda","country_code":"aa","country_name":"Aland","latitude":10.0,"longitude":20.0,'
     enriched += b'"confirmed":5,"dead":1}'
-    assert bag(*[tuple(row.values()) for row in left_behind(tmp_path, "row")]) == bag((enriched,), (enriched,), (b"{}",))
+    published = [tuple(row.values()) for row in left_behind(tmp_path, "row")]
+    assert bag(*published) == bag((enriched,), (enriched,), (b"{}",))
 
 
 def test_deduplicated_messages_reach_kafka_with_their_keys(spark, kafka, tmp_path):
@@ -85,7 +86,11 @@ def test_kerberos_profile_from_a_file(tmp_path):
 
 @pytest.mark.parametrize(
     "fields",
-    [{"login": "none"}, {"login": "password", "username": "u"}, {"login": "kerberos", "username": "u", "password": "p"}],
+    [
+        {"login": "none"},
+        {"login": "password", "username": "u"},
+        {"login": "kerberos", "username": "u", "password": "p"},
+    ],
 )
 def test_incomplete_or_mixed_profiles_are_refused(fields):
     with pytest.raises(ValueError):
@@ -121,7 +126,8 @@ def test_latest_skips_the_backlog_in_a_folder_with_an_awkward_name(spark, tmp_pa
 
 
 def test_offsets_at_a_moment_leave_out_idle_partitions(spark, tmp_path):
-    send(tmp_path, [message(1, "", at(0)), message(2, "", at(2)), message(3, "", at(1)), message(4, "", at(0), partition=1)])
+    send(tmp_path, [message(1, "", at(0)), message(2, "", at(2)), message(3, "", at(1))])
+    send(tmp_path, [message(4, "", at(0), partition=1)])
     assert offsets_at(spark.read.parquet(str(tmp_path)), at(1)) == {0: 2}
 
 
