@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedworks.functions.text import as_text
 from feedworks.operators.records import parse_object, schema_from_sample
 
 
@@ -35,4 +35,6 @@ class JsonFeed:
         schema = self.schema(messages.sparkSession)
         if fields is not None:
             schema = StructType([schema[name] for name in dict.fromkeys(fields)])
-        return parse_object(messages, as_text("msg_value"), schema, keep).withColumnsRenamed(dict(self.renames))
+        # The JSON parser replaces invalid UTF-8 by itself, so the payload needs no checking pass before it.
+        payload = F.col("msg_value").cast("string")
+        return parse_object(messages, payload, schema, keep).withColumnsRenamed(dict(self.renames))

@@ -14,7 +14,7 @@ from feedworks.operators.messages import ARRIVAL, MESSAGE_ID, as_json_messages
 from feedworks.sinks.archives import BatchArchive
 from feedworks.sources.offsets import EARLIEST, StartingOffsets
 from feedworks.sources.topics import Brokers, open_topic
-from feedworks.streaming.memory import track_greatest
+from feedworks.streaming.memory import GreatestSoFar
 from feedworks.streaming.runner import Trigger
 from feedworks.streaming.silences import track_silences
 from feedworks.tables import Table, open_table
@@ -37,13 +37,15 @@ def divert_late_case_reports(
     These are the reports that an upsert in arrival order lets overwrite newer figures.
     """
     archive = BatchArchive(spark, target, checkpoint)
+    event_times = GreatestSoFar(spark, checkpoint, PLACE, F.col("eventTimeLong"))
 
-    def append_late(reports: DataFrame, batch_id: int) -> None:
-        behind = (F.col("newest_event") - F.col("eventTimeLong")).alias("behind_ms")
-        archive.append(reports.select(*MESSAGE_ID, *PLACE, behind).filter(F.col("behind_ms") > 0), batch_id)
+    def append_late(batch: DataFrame, batch_id: int) -> None:
+        with event_times.added_to(batch, "newest_event") as reports:
+            behind = (F.col("newest_event") - F.col("eventTimeLong")).alias("behind_ms")
+            archive.append(reports.select(*MESSAGE_ID, *PLACE, behind).filter("behind_ms > 0"), batch_id)
 
-    parsed = credible_reports(open_topic(spark, brokers, topic).stream(checkpoint, starting_offsets))
-    return track_greatest(parsed, PLACE, F.col("eventTimeLong"), "newest_event", append_late, checkpoint, trigger)
+    messages = open_topic(spark, brokers, topic).stream(checkpoint, starting_offsets)
+    return event_times.start(credible_reports(messages), append_late, trigger)
 
 
 def case_count_drop_alerts(
@@ -58,17 +60,18 @@ def case_count_drop_alerts(
 ) -> StreamingQuery:
     """Publish an alert whenever a place's running total of confirmed cases goes down. Late reports are ignored."""
     publish = open_topic(spark, brokers, target_topic).publisher(checkpoint)
+    newest_counts = GreatestSoFar(spark, checkpoint, PLACE, F.struct(*NEWNESS, "confirmed"))
 
-    def publish_drops(reports: DataFrame, batch_id: int) -> None:
-        replaces_current = F.col("eventTimeLong") >= F.col("current.eventTimeLong")
-        drops = reports.filter(replaces_current & (F.col("confirmed") < F.col("current.confirmed")))
-        alerts = drops.withColumn("previous_confirmed", F.col("current.confirmed"))
-        publish(as_json_messages(alerts, [*MESSAGE_ID, *PLACE, "previous_confirmed", "confirmed"]), batch_id)
+    def publish_drops(batch: DataFrame, batch_id: int) -> None:
+        with newest_counts.added_to(batch, "current") as reports:
+            replacing = reports.filter(F.col("eventTimeLong") >= F.col("current.eventTimeLong"))
+            compared = replacing.withColumn("previous_confirmed", F.col("current.confirmed"))
+            drops = compared.filter("confirmed < previous_confirmed")
+            publish(as_json_messages(drops, [*MESSAGE_ID, *PLACE, "previous_confirmed", "confirmed"]), batch_id)
 
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
     counted = credible_reports(messages, ["confirmed"]).dropna(subset="confirmed")
-    newest_count = F.struct(*NEWNESS, "confirmed")
-    return track_greatest(counted, PLACE, newest_count, "current", publish_drops, checkpoint, trigger)
+    return newest_counts.start(counted, publish_drops, trigger)
 
 
 def silent_place_alerts(
@@ -103,15 +106,14 @@ def flagged_card_followups(
 ) -> StreamingQuery:
     """Publish every payment made on a card ``within`` the time given after one of its payments was flagged as fraud."""
     publish = open_topic(spark, brokers, target_topic).publisher(checkpoint)
+    flag_times = GreatestSoFar(spark, checkpoint, ["cc_num"], F.col("flag_time"), forget_after=within)
 
-    def publish_followups(payments: DataFrame, batch_id: int) -> None:
-        followups = payments.filter(F.col("msg_time") <= shifted("flagged_at", within))
-        publish(as_json_messages(followups, [*MESSAGE_ID, "cc_num", "flagged_at"]), batch_id)
+    def publish_followups(batch: DataFrame, batch_id: int) -> None:
+        with flag_times.added_to(batch, "flagged_at") as payments:
+            followups = payments.filter(F.col("msg_time") <= shifted("flagged_at", within))
+            publish(as_json_messages(followups, [*MESSAGE_ID, "cc_num", "flagged_at"]), batch_id)
 
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
-    on_cards = card_payments(messages).filter(non_empty("cc_num"))
-    on_cards = on_cards.select(*ARRIVAL, "cc_num", is_flagged().alias("flagged"))
-    flag_time = F.when(F.col("flagged"), F.col("msg_time"))
-    return track_greatest(
-        on_cards, ["cc_num"], flag_time, "flagged_at", publish_followups, checkpoint, trigger, forget_after=within
-    )
+    flag_time = F.when(is_flagged(), F.col("msg_time")).alias("flag_time")
+    on_cards = card_payments(messages).filter(non_empty("cc_num")).select(*ARRIVAL, "cc_num", flag_time)
+    return flag_times.start(on_cards, publish_followups, trigger)

@@ -1,7 +1,8 @@
 """Jobs that keep a topic's parsed messages in an append-only Parquet archive.
 
 Every message becomes exactly one row, also across restarts. Late, repeated and unreadable messages are all kept.
-``sample`` replaces the message that a feed's schema is derived from.
+``sample`` replaces the message that a feed's schema is derived from, and ``partition_by`` lays an archive out in
+folders by those columns.
 """
 
 from collections.abc import Sequence
@@ -23,7 +24,7 @@ from feedworks.sinks.compaction import ROWS_PER_FILE, write_compacted
 from feedworks.sinks.console import print_batch
 from feedworks.sources.offsets import EARLIEST, StartingOffsets
 from feedworks.sources.topics import Brokers, open_topic
-from feedworks.streaming.runner import Trigger, caching, each_batch, watching_reader
+from feedworks.streaming.runner import Trigger, cached, each_batch, watching_reader
 
 # Long enough that an archive's files aren't tiny, short enough that it stays current.
 ARCHIVE_TRIGGER = "20 seconds"
@@ -39,11 +40,13 @@ def archive_case_reports(
     *,
     keep: Sequence[str] = (),
     sample: str | None = None,
+    partition_by: Sequence[str] = (),
     trigger: Trigger = ARCHIVE_TRIGGER,
 ) -> StreamingQuery:
     """Archive the twelve fields of each case report, after any envelope columns named in ``keep``."""
     messages = open_topic(spark, brokers, topic).stream(checkpoint, starting_offsets)
-    return archive_stream(CASE_REPORTS.with_sample(sample).parse(messages, keep=keep), target, checkpoint, trigger)
+    reports = CASE_REPORTS.with_sample(sample).parse(messages, keep=keep)
+    return archive_stream(reports, target, checkpoint, trigger, partition_by)
 
 
 def archive_regional_reports(
@@ -55,11 +58,13 @@ def archive_regional_reports(
     checkpoint: str,
     *,
     sample: str | None = None,
+    partition_by: Sequence[str] = (),
     trigger: Trigger = ARCHIVE_TRIGGER,
 ) -> StreamingQuery:
     """Archive the fifteen text fields of each regional report."""
     messages = open_topic(spark, brokers, topic).stream(checkpoint, starting_offsets)
-    return archive_stream(REGIONAL_REPORTS.with_sample(sample).parse(messages), target, checkpoint, trigger)
+    reports = REGIONAL_REPORTS.with_sample(sample).parse(messages)
+    return archive_stream(reports, target, checkpoint, trigger, partition_by)
 
 
 def archive_geocodes(
@@ -71,11 +76,13 @@ def archive_geocodes(
     checkpoint: str,
     *,
     sample: str | None = None,
+    partition_by: Sequence[str] = (),
     trigger: Trigger = ARCHIVE_TRIGGER,
 ) -> StreamingQuery:
     """Archive the geocoder's replies, with their coordinates named as in the other feeds."""
     messages = open_topic(spark, brokers, topic).stream(checkpoint, starting_offsets)
-    return archive_stream(GEOCODER_REPLIES.with_sample(sample).parse(messages), target, checkpoint, trigger)
+    replies = GEOCODER_REPLIES.with_sample(sample).parse(messages)
+    return archive_stream(replies, target, checkpoint, trigger, partition_by)
 
 
 def archive_stamped_locations(
@@ -111,7 +118,6 @@ def preview_geocode_stream(
     checkpoint = scratch.new_folder(spark, "preview")
     profiles = BatchArchive(spark, profile_folder or scratch.new_folder(spark, "profiles"), checkpoint)
 
-    @caching
     def show(replies: DataFrame, batch_id: int) -> None:
         print_batch(replies, batch_id, rows)
         profiles.append(fill_counts(replies), batch_id)
@@ -137,10 +143,10 @@ def quarantine_case_messages(
     raw = ("msg_key", "msg_value")
     is_ok = F.col("verdict") == "ok"
 
-    @caching
-    def sort_out(judged: DataFrame, batch_id: int) -> None:
-        accepted.append(judged.filter(is_ok).drop("msg_time", *raw, "verdict"), batch_id)
-        rejected.append(judged.filter(~is_ok).select(*MESSAGE_ID, "msg_time", *raw, "verdict"), batch_id)
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            accepted.append(batch.filter(is_ok).drop("msg_time", *raw, "verdict"), batch_id)
+            rejected.append(batch.filter(~is_ok).select(*MESSAGE_ID, "msg_time", *raw, "verdict"), batch_id)
 
     messages = open_topic(spark, brokers, topic).stream(checkpoint, starting_offsets)
     reports = CASE_REPORTS.parse(messages, keep=[*ARRIVAL, *raw]).withColumn("verdict", verdict())

@@ -26,7 +26,7 @@ from feedworks.scratch import pin
 from feedworks.sinks.archives import BatchArchive
 from feedworks.sources.offsets import StartingOffsets
 from feedworks.sources.topics import Brokers, open_topic
-from feedworks.streaming.runner import Trigger, caching, each_batch
+from feedworks.streaming.runner import Trigger, cached, each_batch
 from feedworks.tables import KeyedTable, Table, open_table
 
 
@@ -97,7 +97,7 @@ def upsert_latest_cases(
     """
     aliases = None if alias_table is None else open_table(spark, alias_table, PLACE)
     countries = open_table(spark, lookup_table, COUNTRY_KEY)
-    cases = open_table(spark, target_table, PLACE, NEWNESS).require_sequence(NEWNESS)
+    cases = open_table(spark, target_table, PLACE, NEWNESS)
 
     def upsert(reports: DataFrame, _: int) -> None:
         newest = cases.winners(reports)
@@ -153,12 +153,12 @@ def fan_out_case_feed(
     archive = BatchArchive(spark, archive_folder, checkpoint)
     publish = open_topic(spark, brokers, target_topic).publisher(checkpoint)
 
-    @caching
     def deliver(reports: DataFrame, batch_id: int) -> None:
         names = countries.read()
-        archive.append(reports.drop(*ARRIVAL), batch_id)
-        _upsert_last(reports, names, cases)
-        publish(_enriched_messages(reports, names), batch_id)
+        with cached(reports):
+            archive.append(reports.drop(*ARRIVAL), batch_id)
+            _upsert_last(reports, names, cases)
+            publish(_enriched_messages(reports, names), batch_id)
 
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
     return each_batch(CASE_REPORTS.parse(messages, keep=ARRIVAL), deliver, checkpoint, trigger)

@@ -12,12 +12,13 @@ from feedworks.feeds.cards import card_payments, is_flagged
 from feedworks.feeds.posts import POST_MARKER, post_texts
 from feedworks.functions.payloads import fingerprint
 from feedworks.functions.times import DAY, shifted
-from feedworks.operators.messages import ARRIVAL, as_messages
+from feedworks.operators.messages import ARRIVAL, MESSAGE_ID, as_messages
+from feedworks.scratch import pin
 from feedworks.sources.files import FileSource, open_files
 from feedworks.sources.offsets import EARLIEST, StartingOffsets
 from feedworks.sources.security import SecurityProfile
 from feedworks.sources.topics import Brokers, KafkaBrokers, open_topic, parse_brokers
-from feedworks.streaming.memory import track_greatest
+from feedworks.streaming.memory import GreatestSoFar
 from feedworks.streaming.runner import Trigger
 
 
@@ -139,19 +140,20 @@ def dedupe_stream(
     """Relay a topic without the messages that producers send again.
 
     A message is dropped if one with the same key and value, byte for byte, came at most ``within`` before it, whether
-    or not that one was dropped. Only a digest and a time are remembered for each.
+    or not that one was dropped. Copies are found by their digests, and only a digest and a time are remembered.
     """
-    messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
     publish = open_topic(spark, brokers, target_topic).publisher(checkpoint)
+    sightings = GreatestSoFar(spark, checkpoint, ["digest"], F.col("msg_time"), forget_after=within)
 
-    def publish_firsts(batch: DataFrame, batch_id: int) -> None:
-        is_first = F.isnull("last_seen") | (F.col("msg_time") > shifted("last_seen", within))
-        publish(_unchanged(batch.filter(is_first)), batch_id)
+    def publish_firsts(messages: DataFrame, batch_id: int) -> None:
+        digests = messages.select(*ARRIVAL, fingerprint("msg_key", "msg_value").alias("digest"))
+        with sightings.added_to(digests, "last_seen") as seen:
+            # Pinning measures the copies. They are usually few enough to broadcast, and then no payload is shuffled.
+            copies = pin(seen.filter(F.col("msg_time") <= shifted("last_seen", within)).select(*MESSAGE_ID))
+            publish(_unchanged(messages.join(copies, list(MESSAGE_ID), "left_anti")), batch_id)
 
-    digested = messages.select(*ARRIVAL, "msg_key", "msg_value", fingerprint("msg_key", "msg_value").alias("digest"))
-    return track_greatest(
-        digested, ["digest"], F.col("msg_time"), "last_seen", publish_firsts, checkpoint, trigger, forget_after=within
-    )
+    stream = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
+    return sightings.start(stream, publish_firsts, trigger)
 
 
 def _unchanged(messages: DataFrame) -> DataFrame:

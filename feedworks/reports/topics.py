@@ -9,8 +9,8 @@ from feedworks.functions.times import utc_day
 from feedworks.operators.running import Running, with_running
 from feedworks.scratch import pin
 
-# Offsets are checked in blocks of 2 ** 14, so even a topic with one partition is spread over all tasks.
-_BLOCK_BITS = 14
+# Offsets are summed up in blocks of 2 ** 8.
+_BLOCK_BITS = 8
 
 # A KLL sketch of this size places a quantile within about 0.02% of its true rank.
 _QUANTILE_SKETCH_SIZE = 16_384
@@ -20,29 +20,32 @@ _LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Find the ranges of offsets that are missing between the messages of a partition.
 
-    Within each block only the messages that begin or end an unbroken run are kept. Gaps lie between those few.
+    A partition has each offset once, so a count tells whether a block of offsets is unbroken. Such a block is reduced
+    to its two ends before any shuffle, and only the other blocks are looked at message by message.
     """
-    partition = ("feed", "msg_partition")
-    offset = F.col("msg_offset")
-    block = Window.partitionBy(*partition, "block").orderBy(offset)
-    marked = messages.withColumn("block", F.shiftright(offset, _BLOCK_BITS)).select(
-        *partition,
-        offset,
-        "msg_time",
-        offset.eqNullSafe(F.lag(offset).over(block) + 1).alias("continues_run"),
-        offset.eqNullSafe(F.lead(offset).over(block) - 1).alias("run_goes_on"),
+    partition, offset = ("feed", "msg_partition"), F.col("msg_offset")
+    block = (*partition, "block")
+    placed = messages.select(*partition, offset, "msg_time", F.shiftright(offset, _BLOCK_BITS).alias("block"))
+    blocks = pin(
+        placed.groupBy(*block).agg(
+            F.min(offset).alias("first"),
+            F.max(offset).alias("last"),
+            F.min_by("msg_time", offset).alias("msg_time"),
+            (F.count("*") == F.max(offset) - F.min(offset) + 1).alias("unbroken"),
+        )
     )
-    run_ends = pin(marked.filter(~(F.col("continues_run") & F.col("run_goes_on"))))
-    ends = with_running(run_ends, partition, ["msg_offset"], previous=Running(F.max, offset))
+    singles = placed.join(pin(blocks.filter("NOT unbroken").select(*block)), list(block), "left_semi")
+    runs = blocks.filter("unbroken").select(*partition, "first", "last", "msg_time")
+    runs = runs.unionByName(singles.select(*partition, offset.alias("first"), offset.alias("last"), "msg_time"))
 
-    first_missing = F.col("previous") + 1
-    return ends.filter(~F.col("continues_run") & (first_missing < offset)).select(
+    gaps = with_running(pin(runs), partition, ["first"], previous=Running(F.max, F.col("last"))).select(
         *partition,
-        first_missing.alias("first_missing"),
-        (offset - 1).alias("last_missing"),
-        (offset - first_missing).alias("missing"),
+        (F.col("previous") + 1).alias("first_missing"),
+        (F.col("first") - 1).alias("last_missing"),
+        (F.col("first") - F.col("previous") - 1).alias("missing"),
         F.col("msg_time").alias("resumed_at"),
     )
+    return gaps.filter("missing > 0")
 
 
 def hot_keys(messages: DataFrame, percent: int = 1) -> DataFrame:

@@ -28,7 +28,7 @@ def archive_stream(
     rows: DataFrame, folder: str, checkpoint: str, trigger: Trigger, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Start appending a stream to a Parquet archive, each row exactly once."""
-    _claim(rows.sparkSession, folder, checkpoint)
+    claim_folder(rows.sparkSession, folder, checkpoint)
     _check_columns(rows, folder)
     writer = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", folder)
     return start(writer, checkpoint, trigger)
@@ -38,7 +38,7 @@ class BatchArchive:
     """A Parquet archive that a batch handler writes to. It takes each micro-batch once, even if it is replayed."""
 
     def __init__(self, spark: SparkSession, folder: str, checkpoint: str):
-        _claim(spark, folder, checkpoint)
+        claim_folder(spark, folder, checkpoint)
         self._spark = spark
         self._folder = folder
 
@@ -83,6 +83,19 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(*map(named, schema.names))
 
 
+def claim_folder(spark: SparkSession, folder: str, checkpoint: str) -> None:
+    """Tie a new folder to the stream that owns ``checkpoint``, or check that it is tied to it already."""
+    stream = storage.folder_id(spark, checkpoint)
+
+    def first_claim() -> str:
+        if storage.holds_data(spark, folder) or storage.exists(spark, storage.join(folder, _SPARK_SINK_LOG)):
+            raise ArchiveConflict(f"{folder} already holds rows that this stream did not write")
+        return stream
+
+    if storage.remember(spark, storage.join(folder, _OWNER_NOTE), first_claim) != stream:
+        raise ArchiveConflict(f"{folder} belongs to another checkpoint than {checkpoint}")
+
+
 def _noted_columns(spark: SparkSession, folder: str) -> str | None:
     return storage.read_note(spark, storage.join(folder, _SCHEMA_NOTE))
 
@@ -93,15 +106,3 @@ def _check_columns(rows: DataFrame, folder: str) -> None:
     noted = storage.remember(rows.sparkSession, storage.join(folder, _SCHEMA_NOTE), lambda: columns)
     if noted != columns:
         raise ArchiveConflict(f"{folder} has the columns {noted}, not {columns}")
-
-
-def _claim(spark: SparkSession, folder: str, checkpoint: str) -> None:
-    stream = storage.folder_id(spark, checkpoint)
-
-    def first_claim() -> str:
-        if storage.holds_data(spark, folder) or storage.exists(spark, storage.join(folder, _SPARK_SINK_LOG)):
-            raise ArchiveConflict(f"{folder} already holds rows that this stream did not write")
-        return stream
-
-    if storage.remember(spark, storage.join(folder, _OWNER_NOTE), first_claim) != stream:
-        raise ArchiveConflict(f"{folder} belongs to another checkpoint than {checkpoint}")

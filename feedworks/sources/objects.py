@@ -16,9 +16,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 
 _CHUNK_BYTES = 8 << 20
-
-# File systems on which a file needs its folder to exist, and can't share its name with a folder.
-_FOLDER_FILE_SYSTEMS = ("local", "hdfs")
+_LONGEST_NAME_BYTES = 255
 
 # A key is awkward if Spark's readers would skip, misread or decompress its file, or a file system might refuse it.
 ESCAPE_FOLDER = "~"
@@ -35,8 +33,10 @@ class Objects:
     def children(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
         """Yield the files and folders directly in ``folder``, each with its path below the root."""
         base = self._full_path(folder).rstrip("/")
-        for info in self._file_system.get_file_info(fs.FileSelector(base, allow_not_found=True)):
-            yield f"{folder}/{info.base_name}" if folder else info.base_name, info
+        # A subfolder may vanish during a listing, but a missing root is a mistake.
+        for info in self._file_system.get_file_info(fs.FileSelector(base, allow_not_found=bool(folder))):
+            if info.type in (fs.FileType.File, fs.FileType.Directory):
+                yield f"{folder}/{info.base_name}" if folder else info.base_name, info
 
     def key_of(self, path: str) -> str:
         return path
@@ -87,12 +87,13 @@ class Objects:
 
     def _paths_of(self, key: str) -> list[str]:
         """Return where the object may lie. A key that would lead out of the root, or to a folder, lies nowhere."""
-        unusable = "\0" in key or any(segment in ("", ".", "..") for segment in key.split("/"))
-        return [] if unusable else [key]
+        names = key.split("/")
+        too_long = self._has_folders and any(len(name.encode()) > _LONGEST_NAME_BYTES for name in names)
+        return [] if too_long or "\0" in key or any(name in ("", ".", "..") for name in names) else [key]
 
     def _writable_path(self, key: str) -> str:
         for path in map(self._full_path, self._paths_of(key)):
-            if self._file_system.type_name not in _FOLDER_FILE_SYSTEMS:
+            if not self._has_folders:
                 return path
             with suppress(FileExistsError, NotADirectoryError):
                 self._file_system.create_dir(path.rpartition("/")[0])
@@ -103,6 +104,11 @@ class Objects:
     def _full_path(self, path: str) -> str:
         return f"{self._connection[1]}/{path}"
 
+    @property
+    def _has_folders(self) -> bool:
+        """Whether a file needs its folder to exist, and can't share its name with one, unlike in an object store."""
+        return self._file_system.type_name in ("local", "hdfs")
+
     @property
     def _file_system(self) -> fs.FileSystem:
         return self._connection[0]

@@ -8,10 +8,11 @@ before, or finds that it is already done.
 Within a batch, messages count in arrival order. Across batches, those of an earlier batch count as earlier.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +21,8 @@ from feedworks.functions.times import micros
 from feedworks.operators.messages import ARRIVAL
 from feedworks.operators.running import Running, with_running
 from feedworks.scratch import pin
-from feedworks.streaming.runner import BatchHandler, Trigger, caching, each_batch
+from feedworks.sinks.archives import claim_folder
+from feedworks.streaming.runner import BatchHandler, Trigger, cached, each_batch
 from feedworks.tables import FolderTable
 
 _GREATEST = "greatest"
@@ -30,48 +32,61 @@ def each_batch_once(
     stream: DataFrame, memory: FolderTable, handle: BatchHandler, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     """Start a stream whose handler ends with one write to ``memory``, and skip batches that already got that far."""
+    claim_folder(stream.sparkSession, memory.path, checkpoint)
 
     def handle_if_new(batch: DataFrame, batch_id: int) -> None:
         done = memory.version()
         if done == batch_id:
             handle(batch, batch_id)
         elif done != batch_id + 1:
-            raise RuntimeError(f"{memory.path} has seen {done} batches, so it can't belong to checkpoint {checkpoint}")
+            raise RuntimeError(f"{memory.path} has seen {done} batches, which is out of step with batch {batch_id}")
 
     return each_batch(stream, handle_if_new, checkpoint, trigger)
 
 
-def track_greatest(
-    messages: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    result: str,
-    emit: BatchHandler,
-    checkpoint: str,
-    trigger: Trigger,
-    forget_after: timedelta | None = None,
-) -> StreamingQuery:
-    """Start a stream that gives each message, as ``result``, the greatest ``value`` of its key's earlier messages.
+class GreatestSoFar:
+    """Remembers the greatest ``value`` among the messages of each key.
 
-    ``emit`` gets every micro-batch with that column added. If ``value`` is a time, ``forget_after`` bounds the memory:
-    a time that lies further than this before a whole batch may be forgotten.
+    If ``value`` is a time, ``forget_after`` bounds the memory: a time that lies further than this before a whole batch
+    may be forgotten.
     """
-    memory = FolderTable(messages.sparkSession, storage.join(checkpoint, "memory"), keys, [_GREATEST])
-
-    @caching
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        timeline = batch
-        if batch_id:
-            # Remembered values have no arrival time, which sorts them before all messages.
-            timeline = batch.unionByName(pin(memory.read(matching=batch)), allowMissingColumns=True)
-        tracked = with_running(timeline, keys, ARRIVAL, **{result: Running(F.max, F.col(_GREATEST))})
-        emit(tracked.filter(F.col("msg_time").isNotNull()).drop(_GREATEST), batch_id)
-        summary = batch.filter(F.col(_GREATEST).isNotNull()).groupBy(*keys).agg(F.max(_GREATEST).alias(_GREATEST))
-        memory.write(summary, retain=None if forget_after is None else _still_needed(batch, forget_after))
-
-    return each_batch_once(messages.withColumn(_GREATEST, value), memory, handle, checkpoint, trigger)
-
 
-def _still_needed(batch: DataFrame, forget_after: timedelta) -> Column:
-    batch_start = batch.agg(F.min(F.unix_micros("msg_time"))).scalar()
-    return F.coalesce(F.unix_micros(_GREATEST) >= batch_start - micros(forget_after), F.lit(True))
+    def __init__(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        keys: Sequence[str],
+        value: Column,
+        forget_after: timedelta | None = None,
+    ):
+        self._checkpoint = checkpoint
+        self._keys = keys
+        self._value = value
+        self._forget_after = forget_after
+        self._memory = FolderTable(spark, storage.join(checkpoint, "memory"), keys, sequence_by=[_GREATEST])
+
+    def start(self, messages: DataFrame, handle: BatchHandler, trigger: Trigger) -> StreamingQuery:
+        """Start a stream whose handler uses :meth:`added_to` once per batch."""
+        return each_batch_once(messages, self._memory, handle, self._checkpoint, trigger)
+
+    @contextmanager
+    def added_to(self, batch: DataFrame, name: str) -> Iterator[DataFrame]:
+        """Yield the batch with the greatest value of each message's earlier ones as column ``name``.
+
+        Write the output inside the block. The batch is remembered when the block ends without an error.
+        """
+        with cached(batch.withColumn(_GREATEST, self._value)) as valued:
+            timeline = valued
+            if self._memory.version():
+                # Remembered values have no arrival time, which sorts them before all messages.
+                timeline = valued.unionByName(pin(self._memory.read(matching=valued)), allowMissingColumns=True)
+            tracked = with_running(timeline, self._keys, ARRIVAL, **{name: Running(F.max, F.col(_GREATEST))})
+            yield tracked.filter(F.isnotnull("msg_time")).drop(_GREATEST)
+            summary = valued.filter(F.isnotnull(_GREATEST)).groupBy(*self._keys).agg(F.max(_GREATEST).alias(_GREATEST))
+            self._memory.write(summary, retain=self._still_needed(valued))
+
+    def _still_needed(self, batch: DataFrame) -> Column | None:
+        if self._forget_after is None:
+            return None
+        batch_start = batch.agg(F.min(F.unix_micros("msg_time"))).scalar()
+        return F.coalesce(F.unix_micros(_GREATEST) >= batch_start - micros(self._forget_after), F.lit(True))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from feedworks import scratch
-from feedworks.session import tuned_for_small_files
+from feedworks.session import overridden, tuned_for_small_files
 
 # A trigger is this, to work off the backlog and stop; an interval such as "20 seconds"; or None, for no pause.
 AVAILABLE_NOW = "available-now"
@@ -50,18 +50,17 @@ def each_batch(
     return start(stream.writeStream.foreachBatch(handle_and_tidy), checkpoint, trigger, output_mode)
 
 
-def caching(handle: BatchHandler) -> BatchHandler:
-    """Decorate a handler that passes over its micro-batch several times, so that it is fetched and parsed once."""
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch at hand for several passes, so that it is fetched and parsed once."""
+    # Compressing costs more than it saves for data that is read only two or three times.
+    with overridden(batch.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": False}):
         batch.persist()
         try:
-            handle(batch, batch_id)
+            yield batch
         finally:
             batch.unpersist()
 
-    return handle_cached
-
 
 @contextmanager
 def running(query: StreamingQuery) -> Iterator[StreamingQuery]:

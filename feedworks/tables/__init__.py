@@ -17,18 +17,25 @@ Table = KeyedTable | str
 def open_table(
     spark: SparkSession, table: Table, keys: Sequence[str], sequence_by: Sequence[str] = (), null_keys: bool = False
 ) -> KeyedTable:
-    """Open the table at an address. See :class:`KeyedTable` for the other arguments."""
-    if isinstance(table, KeyedTable):
-        if set(table.keys) != set(keys):
-            raise ValueError(f"the table is keyed by {table.keys}, not by {tuple(keys)}")
-        return table
-    if not table.startswith(("jdbc:", "phoenix:")):
-        return FolderTable(spark, table, keys, sequence_by, null_keys)
-    address, _, name = table.rpartition("#")
-    if not address:
+    """Open the table at an address. A table that exists must already have the keys, sequence and nulls asked for."""
+    opened = table if isinstance(table, KeyedTable) else _at_address(spark, table, keys, sequence_by, null_keys)
+    if set(opened.keys) != set(keys):
+        raise ValueError(f"the table is keyed by {opened.keys}, not by {tuple(keys)}")
+    if sequence_by and opened.sequence_by != tuple(sequence_by):
+        raise ValueError(f"the table is sequenced by {opened.sequence_by}, not by {tuple(sequence_by)}")
+    if null_keys and not opened.null_keys:
+        raise ValueError("the table does not take null as a key value")
+    return opened
+
+
+def _at_address(
+    spark: SparkSession, address: str, keys: Sequence[str], sequence_by: Sequence[str], null_keys: bool
+) -> KeyedTable:
+    if not address.startswith(("jdbc:", "phoenix:")):
+        return FolderTable(spark, address, keys, sequence_by, null_keys)
+    store, _, name = address.rpartition("#")
+    if not store:
         raise ValueError("the address of an external table must end in '#' and the table's name")
-    if null_keys:
-        raise ValueError("this table has null in its keys, which only a folder can hold")
-    if address.startswith("jdbc:"):
-        return JdbcTable(spark, address, name, keys, sequence_by)
-    return PhoenixTable(spark, address.removeprefix("phoenix:"), name, keys, sequence_by)
+    if store.startswith("jdbc:"):
+        return JdbcTable(spark, store, name, keys, sequence_by)
+    return PhoenixTable(spark, store.removeprefix("phoenix:"), name, keys, sequence_by)

@@ -56,9 +56,3 @@ class KeyedTable(ABC):
 
     def has_null_key(self) -> Column:
         return reduce(or_, [named(key).isNull() for key in self.keys])
-
-    def require_sequence(self, sequence_by: Sequence[str]) -> "KeyedTable":
-        """Return the table, after checking that it orders its rows as a job relies on."""
-        if self.sequence_by != tuple(sequence_by):
-            raise ValueError(f"this job needs a table sequenced by {tuple(sequence_by)}, not by {self.sequence_by}")
-        return self

@@ -59,6 +59,12 @@ def test_another_sample_gives_another_schema(run):
     assert rows(archive) == bag((1.0, "Alda"), (None, None))
 
 
+def test_a_partitioned_archive_reads_back_in_its_own_column_order(run, tmp_path):
+    archive = run(partition_by=["country_code"])
+    assert (tmp_path / "archive" / "country_code=aa").is_dir() and archive.columns[:2] == ["location", "country_code"]
+    assert rows(archive.select("country_code")) == bag(("aa",), (None,))
+
+
 def test_by_default_an_archive_waits_between_batches(spark, run, tmp_path):
     paths = str(tmp_path / "archive"), str(tmp_path / "checkpoint")
     with running(archives.archive_case_reports(spark, "cases", f"folder:{tmp_path}", EARLIEST, *paths)) as query:

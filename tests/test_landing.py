@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedworks import storage
 from feedworks.jobs import landing
+from feedworks.operators.routing import carry_out, plan_routes
 from feedworks.sources.buckets import Bucket, WorkingBucket
 from tests.support import bag, land, rows
 
@@ -89,6 +91,18 @@ def test_a_failed_copy_keeps_its_source_and_a_rerun_finishes_the_same_routing(sp
     assert files_in(target) == {"done/a.json": FILES["in/2/a.json"], "done/_empty.json": b""}
 
 
+def test_tasks_that_run_a_second_time_report_the_same_outcomes(spark):
+    source, target = working_bucket(spark, FILES), WorkingBucket(spark)
+    routes = plan_routes(source.listing("in"), F.col("object_key").endswith(".json"), "done", "move", others="purge")
+    first, retried = (rows(carry_out(routes, source, target, delete=True)) for _ in range(2))
+    assert first == retried and contents(target) == {"done/a.json": FILES["in/2/a.json"], "done/_empty.json": b""}
+
+
+def test_listing_a_bucket_that_does_not_exist_fails(spark, tmp_path):
+    with pytest.raises(PySparkException, match="FileNotFoundError"):
+        Bucket(spark, str(tmp_path / "mistyped")).listing()
+
+
 def test_a_target_with_other_content_is_not_overwritten(spark, tmp_path):
     files = {"in/a.json": b"new", "in/b.json": b"same", "done/a.json": b"old", "done/b.json": b"same"}
     bucket = working_bucket(spark, files)

@@ -102,7 +102,8 @@ def test_announced_files_are_fetched_from_their_bucket_once(spark, tmp_path):
 
     land(tmp_path / "store", {"counts/a b.json": daily_line(1) * 2, "counts/_empty": "", "outside.json": daily_line(3)})
     first = bag(("a b.json", at(1), 2), ("_empty", at(1), 0))
-    assert announce_and_ingest(1, "a+b.json", "a%20b.json", "_empty", "late.json", "../outside.json") == (first, 2)
+    absent = "late.json", "../outside.json", "n" * 300, "a+b.json/below", "%00"
+    assert announce_and_ingest(1, "a+b.json", "a%20b.json", "_empty", *absent) == (first, 2)
     land(tmp_path / "store", {"counts/late.json": daily_line(4)})
     assert announce_and_ingest(2, "a+b.json", "late.json") == (first + bag(("late.json", at(2), 1)), 3)
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedworks.feeds.cases import CASE_REPORTS
 from feedworks.operators.records import parse_object, parse_records, schema_from_sample
 from tests.support import bag, rows
 
@@ -43,3 +44,9 @@ def test_a_line_is_readable_only_as_a_whole(spark, keep_unreadable):
     parsed = parse_records(texts(spark, lines), StructType.fromDDL("a bigint"), keep_unreadable)
     unreadable = [(number, None) for number in range(3, 7) if keep_unreadable]
     assert rows(parsed) == bag((0, 1), (1, None), (1, 3), *unreadable)
+
+
+def test_invalid_bytes_in_a_message_read_as_replacement_characters(spark):
+    messages = spark.createDataFrame([(b'{"location":"a\xffb\xe2\x82","dead":"x"}',)], "msg_value binary")
+    parsed = CASE_REPORTS.parse(messages, ["location", "dead"]).select(F.col("location").cast("binary"))
+    assert rows(parsed) == bag(("a\ufffdb\ufffd".encode(),))

@@ -101,7 +101,9 @@ def test_a_folder_table_refuses_what_would_corrupt_it(spark, frame, tmp_path):
     with pytest.raises(ValueError, match="no columns"):
         table.upsert(frame((1, "a", 1)).withColumn("extra", F.lit(1)))
     with pytest.raises(ValueError, match="sequenced by"):
-        FolderTable(spark, table.path, ["id"], ["version"]).require_sequence(["version"])
+        open_table(spark, table.path, ["id"], sequence_by=["version"])
+    with pytest.raises(ValueError, match="null as a key"):
+        open_table(spark, table.path, ["id"], null_keys=True)
     with pytest.raises(FileExistsError):
         FolderTable(spark, plain, ["id"]).upsert(frame((2, "b", 1)))
 
