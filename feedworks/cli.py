@@ -7,7 +7,11 @@ and durations as ``90s``, ``15m``, ``24h`` or ``7d``.
 import argparse
 import inspect
 import re
-from collections.abc import Callable, Mapping, Sequence
+import signal
+import sys
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -16,17 +20,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedworks import scratch
 from feedworks.catalog import all_jobs, all_plans
+from feedworks.jobs.audits import DataLoss
 from feedworks.session import build_session, tuned_for_small_files
+from feedworks.sinks.archives import ArchiveConflict
 from feedworks.sources.security import SecurityProfile
 from feedworks.sources.topics import Brokers, KafkaBrokers, parse_brokers
 from feedworks.streaming.runner import run_stream
 
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
+# Explanations for the arguments whose name ends like this.
+_HELP = {
+    "brokers": "Kafka servers as host:port,... or folder:PATH",
+    "starting_offsets": 'earliest, latest or {"PARTITION": OFFSET, ...}; used at the first start only',
+    "checkpoint": "a folder that belongs to this stream alone",
+    "table": "a folder, jdbc:URL#TABLE or phoenix:ZOOKEEPER#TABLE",
+    "topics": "NAME=TOPIC,...",
+    "trigger": "an interval such as '20 seconds', or available-now",
+    "sample": "one JSON record to derive the schema from",
+    "schema": "columns and types as DDL",
+    "journal": "a folder for this routing's plan and outcomes",
+    "security": "a JSON file with a login profile",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
-    run_command(build_session(f"feedworks {arguments.function.__name__}"), arguments)
+    try:
+        run_command(build_session(f"feedworks {arguments.function.__name__}"), arguments)
+    except (ArchiveConflict, DataLoss, FileExistsError, ValueError) as refusal:
+        sys.exit(f"feedworks: {refusal}")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -49,7 +72,8 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
     with scratch.scope(), tuned_for_small_files(spark):
         result = arguments.function(spark, **given)
         if isinstance(result, StreamingQuery):
-            run_stream(result)
+            with _stopped_by_signals(result):
+                run_stream(result)
         elif isinstance(result, DataFrame) and arguments.output:
             result.write.parquet(arguments.output)
         elif isinstance(result, DataFrame):
@@ -92,17 +116,18 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
     command.set_defaults(function=function)
     for parameter in _parameters(function):
         flag, reader = "--" + parameter.name.replace("_", "-"), _READERS.get(parameter.annotation, str)
+        hint = next((text for ending, text in _HELP.items() if parameter.name.endswith(ending)), "")
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name, type=reader)
+            command.add_argument(parameter.name, type=reader, help=hint)
         elif parameter.annotation is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         else:
-            command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
+            command.add_argument(flag, type=reader, default=parameter.default, help=f"{hint} (default: %(default)s)")
 
     signature = inspect.signature(function)
     if "brokers" in signature.parameters:
         if "security" not in signature.parameters:
-            command.add_argument("--security", type=SecurityProfile.from_file, help="JSON file with a login profile")
+            command.add_argument("--security", type=SecurityProfile.from_file, help=_HELP["security"])
         command.add_argument("--kafka-options", type=name_mapping, default={}, help="further connector options")
         command.add_argument("--fail-on-data-loss", action="store_true", help="stop at expired messages")
     if signature.return_annotation is DataFrame:
@@ -114,3 +139,19 @@ def _brokers(arguments: argparse.Namespace) -> Brokers:
     if isinstance(brokers, KafkaBrokers):
         return replace(brokers, security=arguments.security, options=arguments.kafka_options)
     return brokers
+
+
+@contextmanager
+def _stopped_by_signals(query: StreamingQuery) -> Iterator[None]:
+    """Let Ctrl-C and a scheduler's termination signal stop the stream in good order."""
+
+    def stop(*_: object) -> None:
+        # This thread's connection to the JVM is busy waiting for the stream.
+        threading.Thread(target=query.stop).start()
+
+    previous = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)

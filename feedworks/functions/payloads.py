@@ -32,7 +32,7 @@ def encode_payload(columns: Sequence[str]) -> Column:
 
 def opens_with(text: Column, bracket: str) -> Column:
     """True if ``bracket`` is the first thing in the JSON text."""
-    return F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith(bracket)
+    return F.btrim(text, F.lit(_JSON_WHITE_SPACE)).startswith(bracket)
 
 
 def is_json_object(text: Column) -> Column:

@@ -32,8 +32,8 @@ def relay_messages(
     starting_offsets: StartingOffsets = EARLIEST,
     trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Publish every message of one topic to another, with key and value unchanged."""
-    messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
+    """Publish every message of one topic to another, with key and value unchanged and each key in order."""
+    messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets, ordered=True)
     return open_topic(spark, brokers, target_topic).publish(_unchanged(messages), checkpoint, trigger)
 
 

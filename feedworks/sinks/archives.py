@@ -1,7 +1,8 @@
 """Append-only Parquet archives and ORC exports.
 
 A streamed archive and its checkpoint belong together. A different checkpoint would number its batches from 0 again
-and have them skipped as already written, so the archive notes which stream it belongs to and refuses any other.
+and have them skipped as already written, and a different archive would miss all that the checkpoint has passed. So an
+archive notes which stream it belongs to, and both cases are refused.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from feedworks.streaming.runner import Trigger, start
 _OWNER_NOTE = "_stream.json"
 _SCHEMA_NOTE = "_schema.json"
 _SPARK_SINK_LOG = "_spark_metadata"
+_SPARK_COMMIT_LOG = "commits"
 _BATCH_COLUMN = "micro_batch"
 
 
@@ -90,6 +92,8 @@ def claim_folder(spark: SparkSession, folder: str, checkpoint: str) -> None:
     def first_claim() -> str:
         if storage.holds_data(spark, folder) or storage.exists(spark, storage.join(folder, _SPARK_SINK_LOG)):
             raise ArchiveConflict(f"{folder} already holds rows that this stream did not write")
+        if storage.holds_data(spark, storage.join(checkpoint, _SPARK_COMMIT_LOG)):
+            raise ArchiveConflict(f"{checkpoint} has already been used, so {folder} would lack its earlier messages")
         return stream
 
     if storage.remember(spark, storage.join(folder, _OWNER_NOTE), first_claim) != stream:

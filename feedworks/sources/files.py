@@ -126,8 +126,9 @@ def with_file_order(records: DataFrame) -> DataFrame:
 
 
 def _file_text(content: Column) -> Column:
-    return F.ltrim(as_text(content), F.lit(_BYTE_ORDER_MARK))
+    raw = content.cast("string")
+    return as_text(F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw))
 
 
 def _not_blank(text: Column) -> Column:
-    return F.ltrim(text, F.lit(_WHITE_SPACE + _BYTE_ORDER_MARK)) != ""
+    return F.btrim(text, F.lit(_WHITE_SPACE + _BYTE_ORDER_MARK)) != ""

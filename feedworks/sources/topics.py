@@ -20,8 +20,8 @@ from feedworks.streaming.runner import BatchHandler, Trigger, each_batch, start,
 KAFKA_FORMAT = "kafka"
 _FOLDER_SCHEME = "folder:"
 
-# A hot Kafka partition is read by several tasks, each taking at most this many messages.
-_MESSAGES_PER_TASK = 1_000_000
+# By default Spark gives each Kafka partition to one task, however many messages it has.
+_SPLIT_HOT_PARTITIONS = {"maxRecordsPerPartition": 1_000_000}
 
 # monotonically_increasing_id() counts the rows of a task in this many low bits.
 _ROW_BITS = 33
@@ -31,8 +31,11 @@ class Topic(ABC):
     """A topic is read in the message envelope, and takes frames with a ``value`` and optionally a ``key``."""
 
     @abstractmethod
-    def stream(self, checkpoint: str, starting_offsets: StartingOffsets = EARLIEST) -> DataFrame:
-        """Read the topic for the stream that owns ``checkpoint``. Offsets by partition read only those partitions."""
+    def stream(self, checkpoint: str, starting_offsets: StartingOffsets = EARLIEST, ordered: bool = False) -> DataFrame:
+        """Read the topic for the stream that owns ``checkpoint``. Offsets by partition read only those partitions.
+
+        A hot partition is split among tasks, unless its messages must stay ``ordered`` on their way to another topic.
+        """
 
     @abstractmethod
     def contents(self) -> DataFrame:
@@ -103,24 +106,22 @@ class KafkaTopic(Topic):
     def __init__(self, spark: SparkSession, brokers: KafkaBrokers, name: str):
         self._spark = spark
         self._options = brokers.connector_options()
-        self._read_options = {
-            "failOnDataLoss": brokers.fail_on_data_loss,
-            "maxRecordsPerPartition": _MESSAGES_PER_TASK,
-            **self._options,
-        }
+        self._read_options = {"failOnDataLoss": brokers.fail_on_data_loss, **self._options}
         self._name = name
 
-    def stream(self, checkpoint: str, starting_offsets: StartingOffsets = EARLIEST) -> DataFrame:
+    def stream(self, checkpoint: str, starting_offsets: StartingOffsets = EARLIEST, ordered: bool = False) -> DataFrame:
         first = parse_starting_offsets(starting_offsets, self._name)
         if isinstance(first, str):
             position = {"subscribe": self._name, "startingOffsets": first}
         else:
             partitions, offsets = {self._name: sorted(first)}, {self._name: first}
             position = {"assign": json.dumps(partitions), "startingOffsets": json.dumps(offsets)}
-        return self._in_envelope(self._spark.readStream.format(KAFKA_FORMAT).load(**self._read_options, **position))
+        options = ({} if ordered else _SPLIT_HOT_PARTITIONS) | self._read_options | position
+        return self._in_envelope(self._spark.readStream.format(KAFKA_FORMAT).load(**options))
 
     def contents(self) -> DataFrame:
-        return self._in_envelope(self._spark.read.format(KAFKA_FORMAT).load(**self._read_options, subscribe=self._name))
+        options = _SPLIT_HOT_PARTITIONS | self._read_options | {"subscribe": self._name}
+        return self._in_envelope(self._spark.read.format(KAFKA_FORMAT).load(**options))
 
     def publisher(self, checkpoint: str) -> BatchHandler:
         def publish(messages: DataFrame, _: int) -> None:
@@ -164,7 +165,7 @@ class FolderTopic(Topic):
         self._path = name.rstrip("/") if "/" in name else storage.join(brokers.root, name)
         self._name = self._path.rpartition("/")[2]
 
-    def stream(self, checkpoint: str, starting_offsets: StartingOffsets = EARLIEST) -> DataFrame:
+    def stream(self, checkpoint: str, starting_offsets: StartingOffsets = EARLIEST, ordered: bool = False) -> DataFrame:
         first = parse_starting_offsets(starting_offsets, self._name)
         note = storage.join(checkpoint, f"start-of-{self._name}.json")
         first_start = storage.remember(self._spark, note, lambda: self._resolve(first))

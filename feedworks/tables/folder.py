@@ -129,8 +129,7 @@ class FolderTable(KeyedTable):
         unknown = [name for name in rows.columns if name not in self._schema.names]
         if unknown:
             raise ValueError(f"the table at {self.path} has no columns {unknown}")
-        padded = rows.withColumns({name: F.lit(None) for name in self._schema.names if name not in rows.columns})
-        return padded.select(*[named(field.name).cast(field.dataType) for field in self._schema])
+        return rows.to(self._schema)
 
     def _define(self, schema: StructType) -> None:
         missing = [name for name in (*self.keys, *self.sequence_by) if name not in schema.names]

@@ -47,6 +47,13 @@ def test_an_archive_refuses_writers_that_would_lose_rows(spark, run, tmp_path):
     assert run().count() == 2
 
 
+def test_a_used_checkpoint_refuses_a_new_archive(spark, run, tmp_path):
+    run()
+    paths = str(tmp_path / "another archive"), str(tmp_path / "checkpoint")
+    with pytest.raises(ArchiveConflict, match="already been used"):
+        drain(archives.archive_case_reports, spark, "cases", f"folder:{tmp_path}", EARLIEST, *paths)
+
+
 def test_a_stream_refuses_a_folder_that_a_load_filled(spark, run, tmp_path):
     append_parquet(spark.range(1), str(tmp_path / "archive"))
     with pytest.raises(ArchiveConflict, match="did not write"):

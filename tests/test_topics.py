@@ -46,6 +46,7 @@ def test_one_profile_secures_both_sides_of_a_relay(spark, kafka, tmp_path):
     }
     reading = {"subscribe": "in", "startingoffsets": "earliest", "failondataloss": "false"}
     assert left_behind(tmp_path, "reader")[0].items() >= (login | reading).items()
+    assert "maxrecordsperpartition" not in left_behind(tmp_path, "reader")[0]
     assert left_behind(tmp_path, "writer")[0].items() >= (login | {"topic": "out"}).items()
     assert {"key": None, "value": b"\xff"} in left_behind(tmp_path, "row") and len(left_behind(tmp_path, "row")) == 3
 
@@ -57,7 +58,7 @@ def test_offsets_by_partition_assign_just_those_partitions(spark, kafka, tmp_pat
     assert json.loads(options["assign"]) == {"in": [0, 2]} and "subscribe" not in options
     assert json.loads(options["startingoffsets"]) == {"in": {"0": -2, "2": 70}}
     assert (options["failondataloss"], options["maxoffsetspertrigger"]) == ("true", "9")
-    assert "kafka.security.protocol" not in options
+    assert "kafka.security.protocol" not in options and "maxrecordsperpartition" in options
 
 
 def test_enriched_cases_reach_kafka_as_json_without_keys(spark, kafka, tmp_path):
