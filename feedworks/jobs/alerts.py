@@ -110,7 +110,7 @@ def flagged_card_followups(
 
     def publish_followups(batch: DataFrame, batch_id: int) -> None:
         with flag_times.added_to(batch, "flagged_at") as payments:
-            followups = payments.filter(F.col("msg_time") <= shifted("flagged_at", within))
+            followups = payments.filter(F.col("msg_time").between(F.col("flagged_at"), shifted("flagged_at", within)))
             publish(as_json_messages(followups, [*MESSAGE_ID, "cc_num", "flagged_at"]), batch_id)
 
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)

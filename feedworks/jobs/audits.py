@@ -1,17 +1,23 @@
-"""Batch jobs that examine all that a topic holds."""
+"""Batch jobs that look for faults in topics, buckets and tables, and return what they find."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedworks.feeds.cases import PLACE
-from feedworks.reports import places
-from feedworks.reports.topics import offset_gaps
+from feedworks.feeds.arrivals import NOTICE_SCHEMA
+from feedworks.feeds.cases import CASE_REPORTS, COUNTRY_KEY
+from feedworks.feeds.daily import SERIES_DAY
+from feedworks.feeds.geocodes import GEOCODER_REPLIES, reverse_geocodes
+from feedworks.feeds.regional import REPORT_KEY, file_versions, topic_versions
+from feedworks.reports import cases, daily, landing, regional, schemas
+from feedworks.reports import topics as topic_reports
+from feedworks.sources.buckets import Bucket, bucket_in
+from feedworks.sources.files import FileSource, open_files
 from feedworks.sources.topics import Brokers, open_topic, read_topics
 from feedworks.tables import Table, open_table
 
-SUMMARY_KEY = ("arrival_date", "country_code")
-
 
 class DataLoss(RuntimeError):
     """A topic lacks messages that it once had."""
@@ -20,24 +26,98 @@ class DataLoss(RuntimeError):
 def offset_gap_audit(
     spark: SparkSession, topics: Mapping[str, str], brokers: Brokers, *, fail_on_gap: bool = False
 ) -> DataFrame:
-    """Return the offset ranges missing from the topics, which streams that tolerate data loss skip without a word."""
-    gaps = offset_gaps(read_topics(spark, brokers, topics))
+    """Find the offset ranges missing from the topics, which streams that tolerate data loss skip without a word."""
+    gaps = topic_reports.offset_gaps(read_topics(spark, brokers, topics))
     if fail_on_gap and (gap := gaps.first()):
         missing = f"offsets {gap.first_missing} to {gap.last_missing}"
         raise DataLoss(f"{gap.feed} partition {gap.msg_partition} lacks {missing}")
     return gaps
 
 
-def store_place_aliases(spark: SparkSession, topic: str, brokers: Brokers, alias_table: Table) -> None:
-    """Store the main name of every name that reports, as a lookup keyed by location and country code."""
-    aliases = places.place_alias_groups(open_topic(spark, brokers, topic).contents())
-    open_table(spark, alias_table, PLACE).write(aliases)
+def hot_message_keys(
+    spark: SparkSession, topics: Mapping[str, str], brokers: Brokers, *, percent: int = 1
+) -> DataFrame:
+    """Find the keys that hold at least ``percent`` of their topic, and so overload its partitions."""
+    return topic_reports.hot_keys(read_topics(spark, brokers, topics), percent)
+
+
+def partition_balance(spark: SparkSession, topics: Mapping[str, str], brokers: Brokers) -> DataFrame:
+    """Show how evenly each topic's messages are spread over its partitions."""
+    return topic_reports.partition_balance(read_topics(spark, brokers, topics))
+
+
+def ingest_lag_quantiles(spark: SparkSession, topic: str, brokers: Brokers) -> DataFrame:
+    """Estimate per day the median and tail of the delay between a case report's event time and its arrival."""
+    return topic_reports.lag_quantiles(open_topic(spark, brokers, topic).contents())
+
+
+def schema_drift_report(spark: SparkSession, topic: str, brokers: Brokers, *, sample: str | None = None) -> DataFrame:
+    """Show day by day where a topic's JSON departs from the schema of a sample message, by default a case report."""
+    return schemas.schema_drift(open_topic(spark, brokers, topic).contents(), CASE_REPORTS.with_sample(sample))
+
+
+def unmatched_country_codes(spark: SparkSession, topic: str, brokers: Brokers, lookup_table: Table) -> DataFrame:
+    """List the country codes that the enrichment can't match, with their weight and a likely fix."""
+    countries = open_table(spark, lookup_table, COUNTRY_KEY).read()
+    return cases.unmatched_country_codes(open_topic(spark, brokers, topic).contents(), countries)
+
+
+def geocode_backlog(
+    spark: SparkSession, case_topic: str, geocode_topic: str, brokers: Brokers, geocode_files: FileSource
+) -> DataFrame:
+    """List the reported positions that neither a reply nor a landed geocode covers, so each is looked up only once."""
+    replies = GEOCODER_REPLIES.parse(open_topic(spark, brokers, geocode_topic).contents(), ["lat", "long"])
+    landed = reverse_geocodes(open_files(spark, geocode_files))
+    return cases.geocode_backlog(open_topic(spark, brokers, case_topic).contents(), replies, landed)
+
+
+def reconcile_regional_sources(spark: SparkSession, history: FileSource, topic: str, brokers: Brokers) -> DataFrame:
+    """Check report by report whether the CSV files and the topic of the regional feed agree."""
+    messages = open_topic(spark, brokers, topic).contents()
+    return regional.reconcile_sources(file_versions(open_files(spark, history)), topic_versions(messages))
+
+
+def missing_regional_days(spark: SparkSession, regional_table: Table) -> DataFrame:
+    """Find the days for which the table of regional reports lacks a region's report."""
+    return regional.missing_days(open_table(spark, regional_table, REPORT_KEY).read())
+
+
+def daily_difference_audit(spark: SparkSession, count_table: Table) -> DataFrame:
+    """Find the days on which a daily count's stated change disagrees with its own running totals."""
+    return daily.difference_audit(open_table(spark, count_table, SERIES_DAY).read())
+
+
+def infer_feed_schema(spark: SparkSession, source: FileSource) -> DataFrame:
+    """Infer the fields and types of JSON lines files from all their records, so that later loads can declare them."""
+    return schemas.inferred_fields(open_files(spark, source))
+
+
+def unreadable_landed_lines(spark: SparkSession, source: FileSource) -> DataFrame:
+    """List the JSON lines files that have lines which the loads can't read."""
+    return landing.unreadable_lines(open_files(spark, source))
+
+
+def landing_inventory(spark: SparkSession, store: str, buckets: Sequence[str]) -> DataFrame:
+    """List the buckets of a store, such as ``s3a://``, and sum up their files by top folder and extension."""
+    return landing.inventory(_across(spark, store, buckets, Bucket.listing))
+
+
+def reconcile_arrivals(spark: SparkSession, notices: str, store: str, buckets: Sequence[str]) -> DataFrame:
+    """Compare a folder of storage notices with the buckets, to find files never announced, announced twice or gone."""
+    listing = _across(spark, store, buckets, Bucket.listing)
+    compared = landing.reconcile_arrivals(spark.read.schema(NOTICE_SCHEMA).parquet(notices), listing)
+    return compared.filter(F.col("bucket").isin(*buckets))
+
+
+def duplicate_landed_files(spark: SparkSession, store: str, buckets: Sequence[str]) -> DataFrame:
+    """Find the files uploaded to a bucket again under another key, which append-only loads would count twice."""
+
+    def digested(bucket: Bucket) -> DataFrame:
+        return bucket.with_digests(bucket.listing().filter("size_bytes > 0"))
 
+    return landing.duplicate_files(_across(spark, store, buckets, digested))
 
-def summarise_reporting_places(spark: SparkSession, topic: str, brokers: Brokers, summary_table: Table) -> None:
-    """Store a summary of the places that report per day and country, from which any longer period can be estimated.
 
-    A summary is only replaced by one of at least as many reports, so days that are expiring from the topic stay whole.
-    """
-    summaries = places.daily_place_summaries(open_topic(spark, brokers, topic).contents())
-    open_table(spark, summary_table, SUMMARY_KEY, sequence_by=["reports"]).write(summaries)
+def _across(spark: SparkSession, store: str, buckets: Sequence[str], read: Callable[[Bucket], DataFrame]) -> DataFrame:
+    parts = [read(bucket_in(spark, store, name)).withColumn("bucket", F.lit(name)) for name in buckets]
+    return reduce(DataFrame.unionByName, parts)

@@ -20,7 +20,7 @@ from feedworks.operators.ranking import preview
 from feedworks.scratch import pin
 from feedworks.session import tuned_for_small_files
 from feedworks.sinks.archives import BatchArchive, append_parquet, archive_stream, write_orc
-from feedworks.sources.buckets import Bucket
+from feedworks.sources.buckets import bucket_in
 from feedworks.sources.files import ORIGIN, Files, FileSource, PackedFiles, open_files
 from feedworks.streaming.memory import each_batch_once
 from feedworks.streaming.runner import Trigger, watching_reader
@@ -158,8 +158,7 @@ def _fetch(spark: SparkSession, store: DataFrame | str, wanted: DataFrame, bucke
     if isinstance(store, DataFrame):
         packed = store.filter(F.col("bucket").isin(*buckets.values())).select(*FILE_ID, "modified_at", "content")
         return packed.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, list(FILE_ID))
-    root = store if store.endswith("/") else f"{store}/"
-    parts = [Bucket(spark, root + name).fetch(wanted.filter(F.col("bucket") == name)) for name in buckets.values()]
+    parts = [bucket_in(spark, store, name).fetch(wanted.filter(F.col("bucket") == name)) for name in buckets.values()]
     return reduce(DataFrame.unionByName, parts)
 
 

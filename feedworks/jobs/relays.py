@@ -148,8 +148,10 @@ def dedupe_stream(
     def publish_firsts(messages: DataFrame, batch_id: int) -> None:
         digests = messages.select(*ARRIVAL, fingerprint("msg_key", "msg_value").alias("digest"))
         with sightings.added_to(digests, "last_seen") as seen:
+            # The lower bound spares a message from a lagging partition that long precedes the one remembered.
+            is_copy = F.col("msg_time").between(shifted("last_seen", -within), shifted("last_seen", within))
             # Pinning measures the copies. They are usually few enough to broadcast, and then no payload is shuffled.
-            copies = pin(seen.filter(F.col("msg_time") <= shifted("last_seen", within)).select(*MESSAGE_ID))
+            copies = pin(seen.filter(is_copy).select(*MESSAGE_ID))
             publish(_unchanged(messages.join(copies, list(MESSAGE_ID), "left_anti")), batch_id)
 
     stream = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.feeds.cases import COUNTRY_KEY, ENRICHED_CASE, PLACE
-from feedworks.feeds.geocodes import GEOCODER_REPLIES, reverse_geocodes
 from feedworks.functions.text import as_text
 from feedworks.functions.times import instant
-from feedworks.jobs import audits, enrichment, geocoding
+from feedworks.jobs import analyses, audits, enrichment, geocoding
 from feedworks.operators.messages import ARRIVAL, MESSAGE_ID, from_json_messages, with_null_arrival
 from feedworks.plans.sandbox import GEO_BUCKET, Sandbox
 from feedworks.reports import cases
-from feedworks.sources.files import PackedFiles
 from feedworks.sources.offsets import EARLIEST
 from feedworks.streaming.pairing import read_pairs
 from feedworks.streaming.runner import drain, running
@@ -51,7 +49,7 @@ def upsert_latest_cases(spark: SparkSession, snapshot: str) -> DataFrame:
 def upsert_cases_by_main_place(spark: SparkSession, snapshot: str) -> DataFrame:
     """Resolve spellings and renames first, then keep one newest report for each place under its main name."""
     box = Sandbox(spark, snapshot)
-    audits.store_place_aliases(spark, box.source("case_messages"), box.brokers, box.path("aliases"))
+    analyses.store_place_aliases(spark, box.source("case_messages"), box.brokers, box.path("aliases"))
     return _latest_cases(box, alias_table=box.path("aliases"))
 
 
@@ -95,7 +93,7 @@ def reenrich_case_store(spark: SparkSession, snapshot: str) -> DataFrame:
 def unmatched_country_codes(spark: SparkSession, snapshot: str) -> DataFrame:
     """List the country codes that the enrichment can't match, with their weight and a likely fix."""
     box = Sandbox(spark, snapshot)
-    return cases.unmatched_country_codes(box.messages("case_messages"), box.table("country_lookup"))
+    return audits.unmatched_country_codes(spark, box.source("case_messages"), box.brokers, box.source("country_lookup"))
 
 
 def geocode_cases(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -118,9 +116,8 @@ def join_case_geocode_streams(spark: SparkSession, snapshot: str) -> DataFrame:
 def geocode_backlog(spark: SparkSession, snapshot: str) -> DataFrame:
     """List the reported positions that neither a reply nor a landed geocode covers, so each is looked up only once."""
     box = Sandbox(spark, snapshot)
-    replies = GEOCODER_REPLIES.parse(box.messages("geocode_messages"), ["lat", "long"])
-    landed = reverse_geocodes(PackedFiles(box.json_files(GEO_BUCKET)))
-    return cases.geocode_backlog(box.messages("case_messages"), replies, landed)
+    topics = box.source("case_messages"), box.source("geocode_messages")
+    return audits.geocode_backlog(spark, *topics, box.brokers, box.json_files(GEO_BUCKET))
 
 
 def _case_stream(box: Sandbox) -> tuple:

@@ -10,12 +10,9 @@ from feedworks.feeds.arrivals import FILE_ID
 from feedworks.feeds.daily import DAILY_SCHEMA
 from feedworks.feeds.travel import TRAVEL_SCHEMA
 from feedworks.functions.times import instant
-from feedworks.jobs import loads
+from feedworks.jobs import audits, loads
 from feedworks.plans.sandbox import DAILY_BUCKET, GEO_BUCKET, REGIONAL_BUCKET, TRAVEL_BUCKET, Sandbox
-from feedworks.reports.landing import unreadable_lines
-from feedworks.reports.schemas import inferred_fields
 from feedworks.sources.buckets import WorkingBucket
-from feedworks.sources.files import Files, PackedFiles
 from feedworks.streaming.runner import drain
 
 
@@ -85,17 +82,17 @@ def ingest_on_arrival(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def infer_feed_schema(spark: SparkSession, snapshot: str) -> DataFrame:
     """Infer the fields and types of the landed daily counts and geocodes from all their records."""
-    return _for_json_lines_buckets(Sandbox(spark, snapshot), inferred_fields)
+    return _for_json_lines_buckets(Sandbox(spark, snapshot), audits.infer_feed_schema)
 
 
 def unreadable_landed_lines(spark: SparkSession, snapshot: str) -> DataFrame:
     """List the files of daily counts and geocodes that have lines which the loads can't read."""
-    return _for_json_lines_buckets(Sandbox(spark, snapshot), unreadable_lines)
+    return _for_json_lines_buckets(Sandbox(spark, snapshot), audits.unreadable_landed_lines)
 
 
-def _for_json_lines_buckets(box: Sandbox, report: Callable[[Files], DataFrame]) -> DataFrame:
+def _for_json_lines_buckets(box: Sandbox, audit: Callable[[SparkSession, DataFrame], DataFrame]) -> DataFrame:
     daily, geo = (
-        report(PackedFiles(box.json_files(bucket))).select(F.lit(bucket).alias("bucket"), "*")
+        audit(box.spark, box.json_files(bucket)).select(F.lit(bucket).alias("bucket"), "*")
         for bucket in (DAILY_BUCKET, GEO_BUCKET)
     )
     return daily.unionByName(geo)

@@ -2,11 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedworks.feeds.cases import CASE_REPORTS
 from feedworks.jobs import audits, windows
 from feedworks.plans.sandbox import Sandbox
-from feedworks.reports import schemas, topics
-from feedworks.sources.topics import read_topics
 from feedworks.streaming.runner import drain
 
 
@@ -42,20 +39,22 @@ def offset_gap_audit(spark: SparkSession, snapshot: str) -> DataFrame:
 def hot_message_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     """Find the keys that hold at least 1% of their topic, and so overload its partitions."""
     box = Sandbox(spark, snapshot)
-    return topics.hot_keys(read_topics(spark, box.brokers, box.all_topics()))
+    return audits.hot_message_keys(spark, box.all_topics(), box.brokers)
 
 
 def partition_balance(spark: SparkSession, snapshot: str) -> DataFrame:
     """Show how evenly each topic's messages are spread over its partitions."""
     box = Sandbox(spark, snapshot)
-    return topics.partition_balance(read_topics(spark, box.brokers, box.all_topics()))
+    return audits.partition_balance(spark, box.all_topics(), box.brokers)
 
 
 def ingest_lag_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
     """Estimate per day the median and tail of the delay between a case report's event time and its arrival."""
-    return topics.lag_quantiles(Sandbox(spark, snapshot).messages("case_messages"))
+    box = Sandbox(spark, snapshot)
+    return audits.ingest_lag_quantiles(spark, box.source("case_messages"), box.brokers)
 
 
 def schema_drift_report(spark: SparkSession, snapshot: str) -> DataFrame:
     """Show day by day where the case messages depart from their schema."""
-    return schemas.schema_drift(Sandbox(spark, snapshot).messages("case_messages"), CASE_REPORTS)
+    box = Sandbox(spark, snapshot)
+    return audits.schema_drift_report(spark, box.source("case_messages"), box.brokers)

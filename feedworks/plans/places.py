@@ -3,37 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks.feeds.cases import PLACE
-from feedworks.jobs import audits
+from feedworks.jobs import analyses
 from feedworks.plans.sandbox import Sandbox
-from feedworks.reports import cases, places
 
 
 def country_daily_totals(spark: SparkSession, snapshot: str) -> DataFrame:
     """Turn irregular running totals per place into daily totals per country, carrying each last report forward."""
     box = Sandbox(spark, snapshot)
-    return cases.country_daily_totals(box.messages("case_messages"), box.table("country_lookup"))
+    return analyses.country_daily_totals(spark, box.source("case_messages"), box.brokers, box.source("country_lookup"))
 
 
 def top_growth_places(spark: SparkSession, snapshot: str) -> DataFrame:
     """Rank the ten places with the fastest current growth in each country."""
     box = Sandbox(spark, snapshot)
-    return cases.top_growth_places(box.messages("case_messages"), box.table("country_lookup"))
+    return analyses.top_growth_places(spark, box.source("case_messages"), box.brokers, box.source("country_lookup"))
 
 
 def hotspot_clusters(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Group neighbouring places with growing case counts into connected outbreak areas."""
-    return places.hotspot_clusters(Sandbox(spark, snapshot).messages("case_messages"))
+    """Group the places that grow by at least 5 cases a day into areas connected by steps of at most 10 km."""
+    box = Sandbox(spark, snapshot)
+    return analyses.hotspot_clusters(spark, box.source("case_messages"), box.brokers)
 
 
 def place_alias_groups(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store the lookup from each spelling or new name of a place to its main name, and return it."""
     box = Sandbox(spark, snapshot)
-    audits.store_place_aliases(spark, box.source("case_messages"), box.brokers, box.path("aliases"))
+    analyses.store_place_aliases(spark, box.source("case_messages"), box.brokers, box.path("aliases"))
     return box.keyed_table("aliases", PLACE).read()
 
 
 def approx_reporting_places(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store a summary per day and country, and estimate from those alone how many distinct places report."""
     box = Sandbox(spark, snapshot)
-    audits.summarise_reporting_places(spark, box.source("case_messages"), box.brokers, box.path("summaries"))
-    return places.estimate_reporting_places(box.keyed_table("summaries", audits.SUMMARY_KEY).read())
+    analyses.summarise_reporting_places(spark, box.source("case_messages"), box.brokers, box.path("summaries"))
+    return analyses.estimate_reporting_places(spark, box.path("summaries"))

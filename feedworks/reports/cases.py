@@ -55,7 +55,7 @@ def country_daily_totals(messages: DataFrame, countries: DataFrame) -> DataFrame
     return with_country_name(dated, countries).select("report_date", "country_code", "country_name", "places", *_TOTALS)
 
 
-def top_growth_places(messages: DataFrame, countries: DataFrame, size: int = 10) -> DataFrame:
+def top_growth_places(messages: DataFrame, countries: DataFrame, size: int) -> DataFrame:
     """Rank each known country's places by the daily change in their newest report."""
     newest = newest_reports(messages, ["velocity_confirmed", "confirmed"]).dropna(subset="velocity_confirmed")
     fastest = top_per_key(newest, COUNTRY_KEY, [F.desc("velocity_confirmed"), F.asc("location")], size, "growth_rank")

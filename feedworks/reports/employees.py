@@ -9,7 +9,7 @@ from feedworks.operators.lookup import enrich
 from feedworks.operators.proximity import nearest_sites
 
 
-def employee_nearest_cases(employees: DataFrame, case_messages: DataFrame, radius_km: float = 25.0) -> DataFrame:
+def employee_nearest_cases(employees: DataFrame, case_messages: DataFrame, radius_km: float) -> DataFrame:
     """Give each employee the current count of the nearest place within the radius, or nulls if there is none.
 
     Of equally near places, the one with the latest report wins, then the smallest country code and location.

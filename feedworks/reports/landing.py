@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from feedworks.feeds.arrivals import FILE_ID, announced_files
 from feedworks.functions.paths import extension, top_folder
-from feedworks.functions.payloads import fingerprint
 from feedworks.functions.text import non_empty
 from feedworks.operators.lookup import enrich
 from feedworks.operators.records import parse_record_lists
@@ -41,13 +40,14 @@ def reconcile_arrivals(notices: DataFrame, listing: DataFrame) -> DataFrame:
     return both.select(*FILE_ID, status.alias("status"), "notices", "first_notice", "size_bytes")
 
 
-def duplicate_files(files: DataFrame) -> DataFrame:
-    """Find the files whose content was first uploaded to their bucket under another key. Empty files don't count.
+def packed_digests(files: DataFrame) -> DataFrame:
+    """Reduce the ``content`` of packed files to its SHA-256 ``digest``, leaving out the empty ones."""
+    return files.filter(non_empty("content")).withColumn("digest", F.unhex(F.sha2("content", 256))).drop("content")
 
-    Contents are read once and reduced to their SHA-256, so only keys and digests are shuffled.
-    """
-    digest = fingerprint("content").alias("digest")
-    uploads = pin(files.filter(non_empty("content")).select(*FILE_ID, "modified_at", digest))
+
+def duplicate_files(digests: DataFrame) -> DataFrame:
+    """Find the files whose ``digest`` was first uploaded to their bucket under another key."""
+    uploads = pin(digests.select(*FILE_ID, "modified_at", "digest"))
     groups = uploads.groupBy("bucket", "digest").agg(
         F.min(F.struct("modified_at", "object_key"))["object_key"].alias("original_key"), F.count("*").alias("copies")
     )

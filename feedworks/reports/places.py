@@ -15,7 +15,7 @@ from feedworks.scratch import pin
 _SKETCH_BITS = 14
 
 
-def hotspot_clusters(messages: DataFrame, min_velocity: int = 5, radius_km: float = 10.0) -> DataFrame:
+def hotspot_clusters(messages: DataFrame, min_velocity: int, radius_km: float) -> DataFrame:
     """Group the places whose newest report grows fast into areas connected by steps of at most ``radius_km``.
 
     A cluster is named after its member with the smallest country code and location.

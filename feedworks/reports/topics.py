@@ -48,7 +48,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     return gaps.filter("missing > 0")
 
 
-def hot_keys(messages: DataFrame, percent: int = 1) -> DataFrame:
+def hot_keys(messages: DataFrame, percent: int) -> DataFrame:
     """Find the keys that hold at least ``percent`` of their topic's keyed messages. The counts are exact."""
     keyed = messages.dropna(subset="msg_key")
     counts = keyed.groupBy("feed", "msg_key").agg(F.count("*").alias("messages"))

@@ -77,6 +77,15 @@ class Bucket:
         schema = f"{keys.schema.toNullable().toDDL()}, modified_at timestamp, content binary"
         return map_records(spread(keys, "object_key"), read, schema)
 
+    def with_digests(self, listing: DataFrame) -> DataFrame:
+        """Add the SHA-256 ``digest`` of each listed file, which may be of any size."""
+        objects = self.objects
+
+        def digest(files: Iterable[Record]) -> Iterator[Record]:
+            return ({**file, "digest": objects.digest(file["object_key"])} for file in files)
+
+        return map_records(spread(listing, "object_key"), digest, f"{listing.schema.toDDL()}, digest binary")
+
 
 class WorkingBucket(Bucket):
     """A new, empty bucket in the scratch area. All that it holds was put there by this run, so jobs may delete it."""
@@ -109,6 +118,11 @@ def open_bucket(spark: SparkSession, bucket: Bucket | str) -> Bucket:
     return bucket if isinstance(bucket, Bucket) else Bucket(spark, bucket)
 
 
+def bucket_in(spark: SparkSession, store: str, name: str) -> Bucket:
+    """Return a bucket by name. ``store`` is a scheme such as ``s3a://``, or a folder with a subfolder per bucket."""
+    return Bucket(spark, store + name if store.endswith("/") else f"{store}/{name}")
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share rows out among all cores. Each row stands for slow requests, so their small size is no guide."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

@@ -9,13 +9,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from feedworks.functions.text import named
 from feedworks.operators.ranking import latest_per_key
 from feedworks.scratch import pin
 from feedworks.tables.base import KeyedTable
 
+_FEWEST_ROWS_PER_RANGE = 10_000
+
 
 class _ExternalTable(KeyedTable):
     """A store that replaces rows unconditionally, so sequences are compared in Spark before writing."""
@@ -50,7 +52,7 @@ class PhoenixTable(_ExternalTable):
 
 
 class JdbcTable(_ExternalTable):
-    """A table in a SQL database.
+    """A table in a database that speaks standard SQL.
 
     Spark's JDBC writer can only append to a table or replace all of it. So the executors write the rows to a staging
     table over at most ``connections`` connections, and one transaction then swaps them in. Text may be up to
@@ -89,16 +91,17 @@ class JdbcTable(_ExternalTable):
         return self
 
     def read(self) -> DataFrame:
-        """Read the table, in parallel ranges if its first key column is a whole number."""
-        table, key = self._load(dbtable=self._name), self.keys[0]
-        if not isinstance(table.schema[key].dataType, IntegralType):
-            return table
-        quoted = self._quoted([key])
-        low, high = self._load(query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self._name}").first()
-        if low is None:
-            return table
-        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self._connections}
-        return self._load(dbtable=self._name, **ranges)
+        """Read the table over several connections, in ranges of its first key column that are equally full."""
+        key = self._quoted(self.keys[:1])
+        size = int(self._value_of(f"SELECT COUNT(*) FROM {self._name}"))
+        step = max(math.ceil(size / self._connections), _FEWEST_ROWS_PER_RANGE)
+        nth_key = f"SELECT {key} FROM {self._name} ORDER BY {key} OFFSET {{}} ROWS FETCH FIRST 1 ROWS ONLY"
+        bounds = [self._value_of(nth_key.format(offset)) for offset in range(step, size, step)]
+        literals = [self._dialect.compileValue(bound) for bound in bounds if bound is not None]
+        starts = ["1 = 1", *(f"{key} >= {literal}" for literal in literals)]
+        ends = [*(f"{key} < {literal}" for literal in literals), "1 = 1"]
+        ranges = [f"{start} AND {end}" for start, end in zip(starts, ends)]
+        return self.spark.read.jdbc(self._options["url"], self._name, predicates=ranges, properties=self._options)
 
     def _replace_rows(self, rows: DataFrame) -> None:
         suffix = uuid.uuid4().hex[:16]
@@ -166,8 +169,10 @@ class JdbcTable(_ExternalTable):
         finally:
             connection.close()
 
-    def _load(self, **options: Any) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
+    def _value_of(self, query: str) -> Any:
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(query)
+            return result.getObject(1) if result.next() else None
 
     def _quoted(self, names: Sequence[str]) -> str:
         return ", ".join(map(self._dialect.quoteIdentifier, names))

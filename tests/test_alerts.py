@@ -56,3 +56,10 @@ def test_deduplication_forgets_digests_that_can_no_longer_match(spark, tmp_path,
         send(tmp_path / "in", [message(day, f"day {day}", at(24 * day))])
         drain(relays.dedupe_stream, spark, "in", "out", brokers, checkpoint)
     assert FolderTable(spark, f"{checkpoint}/memory", ["digest"]).read().count() == 2
+
+
+def test_a_lagging_partition_loses_no_message_to_a_much_later_one(spark, tmp_path, brokers, checkpoint):
+    for partition, hours in enumerate([100, 0]):
+        send(tmp_path / "in", [message(1, "same", at(hours), partition=partition)])
+        drain(relays.dedupe_stream, spark, "in", "out", brokers, checkpoint)
+    assert read_archive(spark, str(tmp_path / "out")).count() == 2

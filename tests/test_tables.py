@@ -115,6 +115,15 @@ def test_a_database_refuses_text_that_it_would_cut_short(spark, frame):
     assert table.read().isEmpty()
 
 
+@pytest.mark.parametrize("key", ["id", "name"])
+def test_a_large_database_table_is_read_in_equal_ranges(spark, key):
+    people = spark.range(25_000).selectExpr("id * id * id AS id", "concat(\"O'\", id) AS name", "id AS version")
+    table = embedded_table(spark, "people", [key]).create(people.schema)
+    table.write(people)
+    ranges = table.read().groupBy(F.spark_partition_id()).agg(F.count_distinct("version").alias("size"))
+    assert sorted(row.size for row in ranges.collect()) == [5_000, 10_000, 10_000]
+
+
 def test_a_database_takes_rows_that_a_retried_task_staged_twice(spark, frame):
     table = embedded_table(spark, "people", ["id"]).create(StructType.fromDDL(SCHEMA))
     table.write(frame((1, "a", 1), (1, "a", 1)))
