@@ -1,37 +1,20 @@
-"""Jobs that convert landed files to columnar archives."""
+"""Batch jobs that convert landed files to columnar archives."""
 
-from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedworks import storage
 from feedworks.feeds import regional
-from feedworks.feeds.arrivals import FILE_ID, NOTICE_SCHEMA, announced_files
 from feedworks.feeds.daily import daily_counts
 from feedworks.feeds.geocodes import reverse_geocodes
 from feedworks.feeds.travel import travel_notices
-from feedworks.operators.lookup import fits_broadcast
 from feedworks.operators.ranking import preview
 from feedworks.scratch import pin
 from feedworks.session import tuned_for_small_files
-from feedworks.sinks.archives import BatchArchive, append_parquet, archive_stream, write_orc
-from feedworks.sources.buckets import bucket_in
-from feedworks.sources.files import ORIGIN, Files, FileSource, PackedFiles, open_files
-from feedworks.streaming.memory import each_batch_once
-from feedworks.streaming.runner import Trigger, watching_reader
-from feedworks.tables import FolderTable
-
-FILE_FEEDS: Mapping[str, Callable[[Files], DataFrame]] = {
-    "regional": regional.regional_reports,
-    "daily": daily_counts,
-    "travel": travel_notices,
-    "geo": reverse_geocodes,
-}
+from feedworks.sinks.archives import append_parquet, write_orc
+from feedworks.sources.files import ORIGIN, FileSource, open_files
 
 
 def load_regional_reports(spark: SparkSession, source: FileSource, target: str) -> None:
@@ -92,84 +75,3 @@ def load_typed_regional_reports(spark: SparkSession, source: FileSource, target:
         reports = pin(regional.typed(regional.regional_reports(open_files(spark, source))))
     append_parquet(reports.drop("raw").hint("rebalance", "report_date"), target, partition_by=["report_date"])
     append_parquet(reports.filter(F.col("bad_fields") > 0).select("raw.*", "bad_fields"), rejects)
-
-
-def watch_landing_folder(
-    spark: SparkSession, source: FileSource, feed: str, target: str, checkpoint: str, *, trigger: Trigger = None
-) -> StreamingQuery:
-    """Archive the rows of each file that appears under a folder exactly once, with its key as ``source_key``.
-
-    ``feed`` is ``regional``, ``daily``, ``travel`` or ``geo``.
-    """
-    return archive_stream(_records(feed, open_files(spark, source, watch=True)), target, checkpoint, trigger)
-
-
-def ingest_on_arrival(
-    spark: SparkSession,
-    notices: DataFrame | str,
-    store: DataFrame | str,
-    buckets: Mapping[str, str],
-    targets: Mapping[str, str],
-    ledger_folder: str,
-    checkpoint: str,
-    *,
-    trigger: Trigger = None,
-) -> StreamingQuery:
-    """Load each file that a storage notice announces into its feed's archive, once however often it is announced.
-
-    ``notices`` is a stream with ``sent_at`` and ``payload``, or a folder of such Parquet files. ``store`` is where the
-    buckets are, such as ``s3a://``, or a table of packed files. ``buckets`` and ``targets`` give each feed's bucket and
-    archive. The ledger is a keyed table of the files loaded, with their ``first_notice`` and ``rows_loaded``. Missing
-    files and other buckets are passed over.
-    """
-    if not buckets or not set(buckets) == set(targets) <= set(FILE_FEEDS):
-        raise ValueError(f"buckets and targets must name the same feeds, out of {sorted(FILE_FEEDS)}")
-    archives = {feed: BatchArchive(spark, target, checkpoint) for feed, target in targets.items()}
-    claims = BatchArchive(spark, storage.join(checkpoint, "claims"), checkpoint)
-    ledger = FolderTable(spark, ledger_folder, FILE_ID)
-
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        announced = pin(batch.groupBy(*FILE_ID).agg(F.min("sent_at").alias("first_notice")))
-        known = pin(ledger.read(matching=announced)) if batch_id else None
-        # The first attempt settles which files make up the batch, so a replay can't take in one that has landed since.
-        if claims.holds(batch_id):
-            new = claims.read(batch_id)
-        else:
-            new = announced if known is None else announced.join(known, list(FILE_ID), "left_anti")
-        files = pin(_fetch(spark, store, new, buckets))
-        claims.append(files.select(*FILE_ID, "first_notice"), batch_id)
-        counts = [_load(feed, bucket, files, archives[feed], batch_id) for feed, bucket in buckets.items()]
-        entries = claims.read(batch_id).join(reduce(DataFrame.unionByName, counts), list(FILE_ID), "left").fillna(0)
-        ledger.write(entries if known is None else entries.unionByName(_announced_earlier(known, announced)))
-
-    stream = watching_reader(spark).schema(NOTICE_SCHEMA).parquet(notices) if isinstance(notices, str) else notices
-    wanted = announced_files(stream.select("sent_at", "payload")).filter(F.col("bucket").isin(*buckets.values()))
-    return each_batch_once(wanted, ledger, ingest, checkpoint, trigger)
-
-
-def _records(feed: str, files: Files) -> DataFrame:
-    if feed not in FILE_FEEDS:
-        raise ValueError(f"feed must be one of {sorted(FILE_FEEDS)}, not {feed!r}")
-    return FILE_FEEDS[feed](files).withColumn("source_key", F.col("object_key")).drop(*ORIGIN)
-
-
-def _fetch(spark: SparkSession, store: DataFrame | str, wanted: DataFrame, buckets: Mapping[str, str]) -> DataFrame:
-    """Add ``modified_at`` and ``content`` to the wanted files that exist."""
-    if isinstance(store, DataFrame):
-        packed = store.filter(F.col("bucket").isin(*buckets.values())).select(*FILE_ID, "modified_at", "content")
-        return packed.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, list(FILE_ID))
-    parts = [bucket_in(spark, store, name).fetch(wanted.filter(F.col("bucket") == name)) for name in buckets.values()]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _load(feed: str, bucket: str, files: DataFrame, archive: BatchArchive, batch_id: int) -> DataFrame:
-    """Archive the rows of one bucket's files, and count for each file how many are in the archive."""
-    archive.append(_records(feed, PackedFiles(files.filter(F.col("bucket") == bucket))), batch_id)
-    by_file = archive.read(batch_id).groupBy(F.lit(bucket).alias("bucket"), F.col("source_key").alias("object_key"))
-    return by_file.agg(F.count("*").alias("rows_loaded"))
-
-
-def _announced_earlier(known: DataFrame, announced: DataFrame) -> DataFrame:
-    """Return corrected ledger entries for the loaded files whose earliest notice was overtaken by a later one."""
-    both = known.withColumnRenamed("first_notice", "noted").join(announced, list(FILE_ID))
-    return both.filter(F.col("first_notice") < F.col("noted")).drop("noted")

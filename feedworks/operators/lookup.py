@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.text import named
 from feedworks.operators.skew import heavy_key_test
-from feedworks.session import shuffle_partitions
+from feedworks.session import broadcast_limit, shuffle_partitions
 
 _SALT = "_salt"
 
@@ -40,7 +40,7 @@ def enrich(
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether the table is no larger than ``spark.sql.autoBroadcastJoinThreshold``. An unknown size is larger."""
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= broadcast_limit(table.sparkSession)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:

@@ -10,7 +10,7 @@ from feedworks.feeds.arrivals import FILE_ID
 from feedworks.feeds.daily import DAILY_SCHEMA
 from feedworks.feeds.travel import TRAVEL_SCHEMA
 from feedworks.functions.times import instant
-from feedworks.jobs import audits, loads
+from feedworks.jobs import arrivals, audits, loads
 from feedworks.plans.sandbox import DAILY_BUCKET, GEO_BUCKET, REGIONAL_BUCKET, TRAVEL_BUCKET, Sandbox
 from feedworks.sources.buckets import WorkingBucket
 from feedworks.streaming.runner import drain
@@ -66,7 +66,7 @@ def watch_landing_folder(spark: SparkSession, snapshot: str, pause: datetime = d
     folder = WorkingBucket(spark)
     for landing in (early, ~early):
         folder.put(files.filter(landing))
-        drain(loads.watch_landing_folder, spark, folder, "regional", box.path("archive"), box.checkpoint)
+        drain(arrivals.watch_landing_folder, spark, folder, "regional", box.path("archive"), box.checkpoint)
     return box.archived("archive")
 
 
@@ -76,7 +76,7 @@ def ingest_on_arrival(spark: SparkSession, snapshot: str) -> DataFrame:
     buckets = {"regional": REGIONAL_BUCKET, "daily": DAILY_BUCKET, "travel": TRAVEL_BUCKET}
     targets = {feed: box.path(feed) for feed in buckets}
     notices, store = box.source("arrival_notices"), box.landed_files()
-    drain(loads.ingest_on_arrival, spark, notices, store, buckets, targets, box.path("ledger"), box.checkpoint)
+    drain(arrivals.ingest_on_arrival, spark, notices, store, buckets, targets, box.path("ledger"), box.checkpoint)
     return box.keyed_table("ledger", FILE_ID).read()
 
 

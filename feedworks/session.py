@@ -35,6 +35,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """Return how much of a file one task reads at most."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the size in bytes up to which a table may be broadcast, which is negative if none may."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether the session's tasks are threads of its own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

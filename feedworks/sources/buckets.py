@@ -65,14 +65,22 @@ class Bucket:
             listed = listed.unionByName(entries)
         return listed.filter(F.isnull("folder")).drop("folder")
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
-        """Add ``modified_at`` and the whole ``content`` to each row whose ``object_key`` exists, and drop the rest."""
+    def fetch(self, keys: DataFrame, leave_larger_than: int | None = None) -> DataFrame:
+        """Add ``modified_at`` and the whole ``content`` to each row whose ``object_key`` exists, and drop the rest.
+
+        Compressed files are unpacked, as by Spark's readers. Files over the given size get a null content and are left
+        to those readers, unless their name would hide them there.
+        """
         objects = self.objects
 
         def read(wanted: Iterable[Record]) -> Iterator[Record]:
             for record in wanted:
-                if info := objects.info(record["object_key"]):
-                    yield {**record, "modified_at": info.mtime, "content": b"".join(objects.read(record["object_key"]))}
+                key = record["object_key"]
+                if info := objects.info(key):
+                    file = {**record, "modified_at": info.mtime}
+                    if leave_larger_than is None or info.size <= leave_larger_than or info.base_name[0] in "_.":
+                        file["content"] = b"".join(objects.read(key, decompress=True))
+                    yield file
 
         schema = f"{keys.schema.toNullable().toDDL()}, modified_at timestamp, content binary"
         return map_records(spread(keys, "object_key"), read, schema)

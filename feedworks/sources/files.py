@@ -5,6 +5,7 @@ Every reader gives the ``ORIGIN`` columns along with the data. Spark prunes them
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -42,31 +43,31 @@ class Files(ABC):
 class FolderFiles(Files):
     """The files in a folder and its subfolders, through Spark's readers, which split large files among tasks.
 
-    With ``watch`` set they are a stream that reads each new file once. As usual in Spark, names that start with ``_``
-    or ``.`` are skipped.
+    With ``watch`` set they are a stream that reads each new file once. Otherwise ``keys`` may pick some of them. As
+    usual in Spark, names that start with ``_`` or ``.`` are skipped.
     """
 
-    def __init__(self, bucket: Bucket, watch: bool = False, files_per_batch: int | None = None):
+    def __init__(self, bucket: Bucket, watch: bool = False, keys: Sequence[str] | None = None):
         self._bucket = bucket
         self._watch = watch
-        self._files_per_batch = files_per_batch
+        self._paths = _literal(bucket.uri) if keys is None else [_literal(f"{bucket.uri}/{key}") for key in keys]
 
     def csv(self, schema: StructType, header: bool) -> DataFrame:
-        rows = self._reader().csv(self._bucket.uri, schema=schema, header=header)
+        rows = self._reader().csv(self._paths, schema=schema, header=header)
         return rows.select(*self._origin(), *map(named, schema.names))
 
     def lines(self) -> DataFrame:
-        return self._texts(self._reader().text(self._bucket.uri, lineSep="\n"))
+        return self._texts(self._reader().text(self._paths, lineSep="\n"))
 
     def documents(self) -> DataFrame:
-        return self._texts(self._reader().text(self._bucket.uri, wholetext=True))
+        return self._texts(self._reader().text(self._paths, wholetext=True))
 
     def _texts(self, rows: DataFrame) -> DataFrame:
         return rows.filter(_not_blank(F.col("value"))).select(*self._origin(), _file_text(F.col("value")).alias("text"))
 
     def _reader(self) -> DataFrameReader | DataStreamReader:
         if self._watch:
-            return watching_reader(self._bucket.spark, self._files_per_batch)
+            return watching_reader(self._bucket.spark)
         return self._bucket.spark.read.option("recursiveFileLookup", True)
 
     def _origin(self) -> list[Column]:
@@ -125,6 +126,11 @@ def with_file_order(records: DataFrame) -> DataFrame:
     return records.withColumn("record_no", F.monotonically_increasing_id())
 
 
+def _literal(path: str) -> str:
+    """Keep Spark from taking brackets and wildcards in a path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _file_text(content: Column) -> Column:
     raw = content.cast("string")
     return as_text(F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw))

@@ -53,12 +53,12 @@ class Objects:
                 return info
         return None
 
-    def read(self, key: str) -> Iterator[bytes]:
-        """Yield the object's content in chunks."""
+    def read(self, key: str, decompress: bool = False) -> Iterator[bytes]:
+        """Yield the object's content in chunks, as it is stored or decompressed according to its file's extension."""
         info = self.info(key)
         if info is None:
             raise FileNotFoundError(f"no object {key!r} in {self.uri}")
-        with self._file_system.open_input_stream(info.path, compression=None) as stream:
+        with self._file_system.open_input_stream(info.path, compression="detect" if decompress else None) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
                 yield chunk
 

@@ -1,5 +1,6 @@
 """Loading landed files from real folders."""
 
+import gzip
 import os
 from datetime import date
 
@@ -9,7 +10,7 @@ import pytest
 from feedworks.feeds.arrivals import FILE_ID
 from feedworks.feeds.daily import DAILY_SCHEMA, SERIES_DAY
 from feedworks.feeds.travel import VERSION_KEY
-from feedworks.jobs import keyed_loads, loads
+from feedworks.jobs import arrivals, keyed_loads, loads
 from feedworks.session import overridden
 from feedworks.sinks.archives import read_archive
 from feedworks.streaming.runner import drain
@@ -70,12 +71,12 @@ def test_typed_reports_are_laid_out_by_day_and_bad_ones_kept_as_text(spark, tmp_
 
 
 def test_a_watched_folder_gives_each_file_once_under_its_exact_key(spark, tmp_path):
-    folder, archive = tmp_path / "a landing+é%", str(tmp_path / "archive")
+    folder, archive = tmp_path / "a [landing]+é%", str(tmp_path / "archive")
     keys = ["day=1/a b+c.csv", "day=2/100% é.csv", "%41.csv"]
     for number, key in enumerate(keys):
         land(folder, {key: f"header\n{number}\n"})
         date_file(folder / key, hours=-number * 24 * 30)
-        drain(loads.watch_landing_folder, spark, str(folder), "regional", archive, str(tmp_path / "checkpoint"))
+        drain(arrivals.watch_landing_folder, spark, str(folder), "regional", archive, str(tmp_path / "checkpoint"))
     assert rows(read_archive(spark, archive).select("ID", "source_key")) == bag(*zip("012", keys))
 
 
@@ -89,17 +90,34 @@ def test_the_last_record_of_the_latest_file_wins_even_if_files_are_split(spark,
     assert rows(FolderTable(spark, table, SERIES_DAY).read().select("type_count", "object_key")) == bag((1, "new.json"))
 
 
-def test_announced_files_are_fetched_from_their_bucket_once(spark, tmp_path):
-    def announce_and_ingest(hours, *keys):
+@pytest.fixture
+def announce_and_ingest(spark, tmp_path):
+    """Announce files of the bucket ``counts``, run the job, and return its ledger and the size of its archive."""
+
+    def run(hours, *keys):
         records = [{"s3": {"bucket": {"name": "counts"}, "object": {"key": key}}} for key in keys]
         payloads = [encoded({"Records": records}).decode(), "unreadable"]
         send(tmp_path / "notices", pa.table({"sent_at": [at(hours)] * 2, "payload": payloads}))
         names = ("notices", "store", "archive", "ledger", "checkpoint")
         notices, store, archive, ledger, checkpoint = (str(tmp_path / name) for name in names)
         buckets, targets = {"daily": "counts"}, {"daily": archive}
-        drain(loads.ingest_on_arrival, spark, notices, store, buckets, targets, ledger, checkpoint)
+        drain(arrivals.ingest_on_arrival, spark, notices, store, buckets, targets, ledger, checkpoint)
         return rows(FolderTable(spark, ledger, FILE_ID).read().drop("bucket")), read_archive(spark, archive).count()
 
+    return run
+
+
+def test_large_announced_files_are_split_and_compressed_ones_unpacked(spark, tmp_path, announce_and_ingest):
+    many = b"".join(map(daily_line, range(500)))
+    land(tmp_path / "store" / "counts", {"_d/[a]*.json": many, "_hidden": many, "b.json.gz": gzip.compress(many)})
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        ledger, _ = announce_and_ingest(1, "_d/[a]*.json", "_hidden", "b.json.gz")
+    assert ledger == bag(("_d/[a]*.json", at(1), 500), ("_hidden", at(1), 500), ("b.json.gz", at(1), 500))
+    large = read_archive(spark, str(tmp_path / "archive")).filter("source_key = '_d/[a]*.json'")
+    assert large.selectExpr("input_file_name()").distinct().count() > 1
+
+
+def test_announced_files_are_fetched_from_their_bucket_once(tmp_path, announce_and_ingest):
     land(tmp_path / "store", {"counts/a b.json": daily_line(1) * 2, "counts/_empty": "", "outside.json": daily_line(3)})
     first = bag(("a b.json", at(1), 2), ("_empty", at(1), 0))
     absent = "late.json", "../outside.json", "n" * 300, "a+b.json/below", "%00"
