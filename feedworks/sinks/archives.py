@@ -6,6 +6,7 @@ archive notes which stream it belongs to, and both cases are refused.
 """
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ from feedworks.streaming.runner import Trigger, start
 
 _OWNER_NOTE = "_stream.json"
 _SCHEMA_NOTE = "_schema.json"
+_BATCH_NOTE = "_note.json"
 _SPARK_SINK_LOG = "_spark_metadata"
 _SPARK_COMMIT_LOG = "commits"
 _BATCH_COLUMN = "micro_batch"
@@ -44,20 +46,30 @@ class BatchArchive:
         self._spark = spark
         self._folder = folder
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, note: Any = None) -> None:
+        """Add a micro-batch unless it is there already. A ``note``, any small JSON value, is committed with it."""
+
+        def write(folder: str) -> None:
+            rows.write.parquet(folder)
+            if note is not None:
+                storage.remember(self._spark, storage.join(folder, _BATCH_NOTE), lambda: note)
+
         if not self.holds(batch_id):
             _check_columns(rows, self._folder)
-            storage.commit_folder(self._spark, self._batch_folder(batch_id), rows.write.parquet)
+            storage.commit_folder(self._spark, _batch_folder(self._folder, batch_id), write)
 
     def holds(self, batch_id: int) -> bool:
-        return storage.exists(self._spark, self._batch_folder(batch_id))
+        return storage.exists(self._spark, _batch_folder(self._folder, batch_id))
 
     def read(self, batch_id: int) -> DataFrame:
         """Return one micro-batch as it was written, which may have been by an earlier attempt."""
-        return self._spark.read.schema(_noted_columns(self._spark, self._folder)).parquet(self._batch_folder(batch_id))
+        reader = self._spark.read.schema(_noted_columns(self._spark, self._folder))
+        return reader.parquet(_batch_folder(self._folder, batch_id))
+
 
-    def _batch_folder(self, batch_id: int) -> str:
-        return storage.join(self._folder, f"{_BATCH_COLUMN}={batch_id}")
+def read_batch_note(spark: SparkSession, folder: str, batch_id: int) -> Any:
+    """Return the note that was committed with one micro-batch of a :class:`BatchArchive`."""
+    return storage.read_note(spark, storage.join(_batch_folder(folder, batch_id), _BATCH_NOTE))
 
 
 def append_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
@@ -100,6 +112,10 @@ def claim_folder(spark: SparkSession, folder: str, checkpoint: str) -> None:
         raise ArchiveConflict(f"{folder} belongs to another checkpoint than {checkpoint}")
 
 
+def _batch_folder(folder: str, batch_id: int) -> str:
+    return storage.join(folder, f"{_BATCH_COLUMN}={batch_id}")
+
+
 def _noted_columns(spark: SparkSession, folder: str) -> str | None:
     return storage.read_note(spark, storage.join(folder, _SCHEMA_NOTE))
 

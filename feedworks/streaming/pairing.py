@@ -1,29 +1,57 @@
 """A left join of two streams within a time bound, which has its whole answer at any stop.
 
 Spark's own stream-to-stream join holds unanswered rows back until later messages move its watermark, and keeps all
-rows of a key in one task. Here each micro-batch is joined by key and period against what is still held from before.
+rows of a key in one task. Here each micro-batch is joined by key and period against the messages held from before, of
+which it reads only the stretches of time that it can affect.
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks import storage
-from feedworks.functions.times import period_number, shifted
+from feedworks.functions.times import micros, period_number, shifted
 from feedworks.operators.lookup import enrich
-from feedworks.operators.messages import ARRIVAL, MESSAGE_ID
+from feedworks.operators.messages import ARRIVAL
 from feedworks.scratch import pin
-from feedworks.sinks.archives import BatchArchive, read_archive
+from feedworks.sinks.archives import BatchArchive, read_archive, read_batch_note
 from feedworks.streaming.memory import each_batch_once
 from feedworks.streaming.runner import Trigger
 from feedworks.tables import FolderTable
 
 _PAIRS = "pairs"
 _HELD = "held"
-_HELD_KEYS = ("is_request", *MESSAGE_ID)
+
+# With the time in the key, a filter on it reaches the held table's files.
+_HELD_KEYS = ("is_request", *ARRIVAL)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """The join's settings and how far each topic has come. Times and durations are in microseconds."""
+
+    on: Sequence[str]
+    within: int
+    disorder: int
+    newest_request: int = 0
+    newest_reply: int = 0
+
+    @property
+    def open_from(self) -> int:
+        """Requests before this time can get no more replies."""
+        return self.newest_reply - self.disorder - self.within
+
+    def is_open(self) -> Column:
+        return _from(self.open_from)
+
+    def must_hold(self) -> Column:
+        """True for open requests, and for replies that an open or future request may pair with."""
+        useful_from = min(self.open_from, self.newest_request - self.disorder)
+        return self.is_open() | (~F.col("is_request") & _from(useful_from))
 
 
 def pair_streams(
@@ -40,22 +68,36 @@ def pair_streams(
 
     Both streams have the arrival columns and ``on``, and a struct of what to write: ``request`` or ``reply``. A pair is
     written as soon as both halves are there. A request without a reply is written alone once the replies have moved
-    past its time bound. ``disorder`` is how far a topic's messages may lag behind its newest one.
+    past its time bound. ``disorder`` is how far a topic's messages may lag behind its newest one. The first start
+    fixes both durations.
     """
-    spark = requests.sparkSession
-    archive = BatchArchive(spark, storage.join(folder, _PAIRS), checkpoint)
+    spark, pairs_folder = requests.sparkSession, storage.join(folder, _PAIRS)
+    archive = BatchArchive(spark, pairs_folder, checkpoint)
     held = FolderTable(spark, storage.join(folder, _HELD), _HELD_KEYS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = batch.withColumns({"answered": F.lit(False), "is_new": F.lit(True)})
+        new = pin(batch)
+        (first_request, last_request), (first_reply, last_reply) = _time_spans(new)
+        before = _progress(spark, folder, batch_id) if batch_id else _Progress(on, micros(within), micros(disorder))
+        after = replace(
+            before,
+            newest_request=max(before.newest_request, last_request),
+            newest_reply=max(before.newest_reply, last_reply),
+        )
+        concerned = new.withColumn("is_new", F.lit(True))
         if batch_id:
-            known = known.unionByName(held.read().withColumn("is_new", F.lit(False)))
-        known = _with_expiry(pin(known), within, disorder)
-        matched = _match(known.filter("is_request"), known, on, within)
-        new_pair = F.col("reply").isNotNull() & (F.col("is_new") | F.col("reply_is_new"))
-        given_up = F.col("reply").isNull() & F.col("expired") & ~F.col("answered")
-        archive.append(matched.filter(new_pair | given_up).select("request.*", "reply.*"), batch_id)
-        held.replace(_still_open(known, on, within))
+            # Requests that close now or may get a new reply, and replies to those that close now or are new.
+            closing = _between(before.open_from, after.open_from + after.within)
+            old_requests = before.is_open() & (closing | _between(first_reply - after.within, last_reply))
+            old_replies = closing | _between(first_request, last_request + after.within)
+            old = held.read().filter((F.col("is_request") & old_requests) | (~F.col("is_request") & old_replies))
+            concerned = concerned.unionByName(pin(old).withColumn("is_new", F.lit(False)))
+
+        new_pair = F.isnotnull("reply") & (F.col("is_new") | F.col("reply_is_new"))
+        unanswered = F.isnull("reply") & ~after.is_open()
+        results = _match(concerned, after).filter(new_pair | unanswered).select("request.*", "reply.*")
+        archive.append(results, batch_id, note=asdict(after))
+        held.write(new.filter(after.must_hold()), retain=after.must_hold())
 
     messages = requests.select(F.lit(True).alias("is_request"), *ARRIVAL, *on, "request").unionByName(
         replies.select(F.lit(False).alias("is_request"), *ARRIVAL, *on, "reply"), allowMissingColumns=True
@@ -64,40 +106,45 @@ def pair_streams(
 
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all that was written, and the unanswered requests that were still waiting when the stream stopped."""
-    held = FolderTable(spark, storage.join(folder, _HELD), _HELD_KEYS).read()
-    waiting = held.filter(F.col("is_request") & ~F.col("answered")).select("request.*", "reply.*")
+    """Read all that was written, and the unanswered requests that were still open when the stream stopped."""
+    held = FolderTable(spark, storage.join(folder, _HELD), _HELD_KEYS)
+    progress = _progress(spark, folder, held.version())
+    still_open = held.read().filter(progress.is_open()).withColumn("is_new", F.lit(False))
+    waiting = _match(still_open, progress).filter(F.isnull("reply")).select("request.*", "reply.*")
     return read_archive(spark, storage.join(folder, _PAIRS)).unionByName(waiting)
 
 
-def _with_expiry(known: DataFrame, within: timedelta, disorder: timedelta) -> DataFrame:
-    """Mark the messages that no future message of the other topic can pair with."""
-    newest = dict(known.groupBy("is_request").agg(F.max(F.unix_micros("msg_time"))).collect())
-    newest_request, newest_reply = (F.lit(newest.get(is_request)).cast("bigint") for is_request in (True, False))
-    request_expired = shifted("msg_time", within + disorder) < F.timestamp_micros(newest_reply)
-    reply_expired = shifted("msg_time", disorder) < F.timestamp_micros(newest_request)
-    expired = F.when(F.col("is_request"), request_expired).otherwise(reply_expired)
-    return known.withColumn("expired", F.coalesce(expired, F.lit(False)))
+def _progress(spark: SparkSession, folder: str, batches_done: int) -> _Progress:
+    return _Progress(**read_batch_note(spark, storage.join(folder, _PAIRS), batches_done - 1))
+
 
+def _time_spans(messages: DataFrame) -> list[tuple[int, int]]:
+    """Return the first and last time of the requests and of the replies. A side without messages has an empty span."""
+    time = F.unix_micros("msg_time")
+    sides = messages.groupBy("is_request").agg(F.min(time), F.max(time)).collect()
+    spans = {is_request: (first, last) for is_request, first, last in sides}
+    return [spans.get(is_request, (0, 0)) for is_request in (True, False)]
 
-def _match(requests: DataFrame, known: DataFrame, on: Sequence[str], within: timedelta) -> DataFrame:
-    """Left-join requests to the known replies. A reply is offered to requests of its own period and the one before."""
+
+def _match(messages: DataFrame, progress: _Progress) -> DataFrame:
+    """Left-join the requests to the replies. A reply is offered to requests of its own period and the one before."""
+    within = timedelta(microseconds=progress.within)
     period = period_number("msg_time", within)
-    replies = known.filter(~F.col("is_request")).select(
-        *on,
+    requests = messages.filter("is_request").drop("reply").withColumn("period", period)
+    replies = messages.filter("NOT is_request").select(
+        *progress.on,
         F.explode(F.array(period, period - 1)).alias("period"),
         F.col("msg_time").alias("reply_time"),
         F.col("is_new").alias("reply_is_new"),
         "reply",
     )
     in_time = F.col("reply_time").between(F.col("msg_time"), shifted("msg_time", within))
-    return enrich(requests.drop("reply").withColumn("period", period), replies, [*on, "period"], where=in_time)
+    return enrich(requests, pin(replies), [*progress.on, "period"], where=in_time)
+
+
+def _from(first: int) -> Column:
+    return F.col("msg_time") >= F.timestamp_micros(F.lit(first))
 
 
-def _still_open(known: DataFrame, on: Sequence[str], within: timedelta) -> DataFrame:
-    """Return the messages to hold for the next batch, noting which requests have had a reply."""
-    unexpired = known.filter(~F.col("expired"))
-    matched = _match(unexpired.filter("is_request"), known, on, within).filter(F.col("reply").isNotNull())
-    replied = matched.select(*_HELD_KEYS, F.lit(True).alias("replied")).distinct()
-    marked = unexpired.join(replied, list(_HELD_KEYS), "left")
-    return marked.withColumn("answered", F.coalesce("replied", "answered")).drop("replied", "is_new", "expired")
+def _between(first: int, last: int) -> Column:
+    return _from(first) & ~_from(last + 1)

@@ -1,5 +1,8 @@
 """What the remembering streams have written at each stop, and how much they keep."""
 
+import random
+from datetime import timedelta
+
 import pytest
 
 from feedworks.jobs import alerts, geocoding, relays
@@ -51,6 +54,29 @@ def test_a_report_waits_for_a_reply_topic_that_lags_far_behind(spark, tmp_path,
     assert after([message(3, case_report(), at(899.5))], []) == bag((1, 7), (2, None), (3, 9))
 
 
+def test_the_join_is_whole_at_every_stop_while_both_topics_are_out_of_step(spark, tmp_path, checkpoint):
+    draw, target, disorder = random.Random(4), str(tmp_path / "joined"), timedelta(hours=2)
+
+    def backlog(size):
+        """Offset, quarter of an hour and position, in an order that strays from time by less than two hours."""
+        messages = [(offset, draw.randrange(120), draw.randrange(1, 8)) for offset in range(size)]
+        return sorted(messages, key=lambda drawn: drawn[1] + draw.uniform(0, 8))
+
+    reports, replies, sent = backlog(200), backlog(120), (0, 0)
+    for cut in [(30, 0), (35, 40), (35, 60), (90, 62), (150, 70), (150, 75), (155, 100), (170, 110), (200, 120)]:
+        new_reports, new_replies = reports[sent[0] : cut[0]], replies[sent[1] : cut[1]]
+        send(tmp_path / "cases", [message(n, case_report(latitude=north), at(t / 4)) for n, t, north in new_reports])
+        send(tmp_path / "replies", [message(n, {"lat": north, "long": "20"}, at(t / 4)) for n, t, north in new_replies])
+        topics = "cases", "replies", f"folder:{tmp_path}"
+        drain(geocoding.join_case_geocode_streams, spark, *topics, target, checkpoint, disorder=disorder)
+
+        expected, sent = [], cut
+        for report, time, position in reports[: cut[0]]:
+            answers = [reply for reply, t, north in replies[: cut[1]] if north == position and time <= t <= time + 4]
+            expected += [(report, reply) for reply in answers or [None]]
+        assert rows(read_pairs(spark, target).select("msg_offset", "reply_offset")) == bag(*expected)
+
+
 def test_deduplication_forgets_digests_that_can_no_longer_match(spark, tmp_path, brokers, checkpoint):
     for day in range(8):
         send(tmp_path / "in", [message(day, f"day {day}", at(24 * day))])
