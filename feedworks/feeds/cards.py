@@ -7,6 +7,7 @@ from feedworks.functions.text import as_text, split_fields, whole_number
 from feedworks.operators.messages import ARRIVAL
 from feedworks.operators.records import evaluated_once
 
+# The fields of a payment, in the order in which a message holds them.
 PAYMENT_FIELDS = (
     "cc_num",
     "payment_id",

@@ -17,6 +17,7 @@ from feedworks.operators.messages import ARRIVAL
 from feedworks.operators.ranking import latest_per_key
 from feedworks.operators.records import parse_record_lists
 
+# The names, types and order of a report's fields. The values are only examples.
 CASE_REPORTS = JsonFeed(
     """{"location": "Eastwick", "country_code": "xa", "latitude": 12.5, "longitude": -45.25,
         "confirmed": 120, "dead": 3, "recovered": 40,

@@ -8,6 +8,7 @@ from feedworks.functions.times import epoch_day
 from feedworks.operators.records import parse_records, resolve_schema
 from feedworks.sources.files import ORIGIN, Files
 
+# The fields of a record as the publisher names them. The first six make up a value of a series.
 _VALUE_SCHEMA = "Country string, Province string, Date bigint, Type string, Count bigint, Difference double"
 DAILY_SCHEMA = f"{_VALUE_SCHEMA}, Source string, `Country Latest` bigint, Latitude double, Longitude double"
 

@@ -10,6 +10,7 @@ from feedworks.operators.messages import ARRIVAL
 from feedworks.operators.records import parse_records
 from feedworks.sources.files import Files
 
+# The names and order of the fields in a reply and in a landed record. The values are only examples.
 GEOCODER_REPLIES = JsonFeed(
     """{"city": "Eastwick", "countryCode": "XAA", "postalCode": "01234-567", "countryName": "Examplia",
         "lat": "12.50000", "long": "-45.25000"}""",

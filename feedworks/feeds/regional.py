@@ -12,6 +12,7 @@ from feedworks.functions.text import decimal_number, empty_as_null, month_day_ye
 from feedworks.operators.messages import ARRIVAL
 from feedworks.sources.files import FILE_ORDER, Files, with_file_order
 
+# The names and order of a report's fields. The values are only examples.
 REGIONAL_REPORTS = JsonFeed(
     """{"ID": "1001", "Updated": "01/31/2024", "Confirmed": "120", "ConfirmedChange": "7",
         "Deaths": "3", "DeathsChange": "1", "Recovered": "40", "RecoveredChange": "2",
@@ -28,6 +29,7 @@ REPORT_KEY = ("ID",)
 # Which version of a report stands. Files have no arrival, and null is least, so any message beats any file.
 PRECEDENCE = (*ARRIVAL, *FILE_ORDER)
 
+# The columns of the typed table, with the fields that they come from.
 _CONVERTED = {
     "report_id": ("ID", whole_number),
     "report_date": ("Updated", month_day_year),

@@ -1,6 +1,7 @@
 """What each plan returns, stated independently as DuckDB SQL over the snapshot's tables. The tests compare the two.
 
 A file is named after its plan. It may use the relations in ``shared/`` by name, and those may use each other.
+Results give times in UTC, so they read the same in any session.
 """
 
 import re

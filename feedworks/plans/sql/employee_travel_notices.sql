@@ -1,4 +1,6 @@
-SELECT employee_id, city, past.data AS notice_then, latest.data AS notice_now, latest.valid_from AS notice_since
+SELECT
+    employee_id, city, past.data AS notice_then, latest.data AS notice_now,
+    timezone('UTC', latest.valid_from) AS notice_since
 FROM loaded_employees
 LEFT JOIN travel_versions past
     ON past.location = city AND past.valid_from <= updated_at AND coalesce(past.valid_to, 'infinity') > updated_at

@@ -1,4 +1,4 @@
-SELECT latitude, longitude, count(*) AS reports, min(msg_time) AS first_seen
+SELECT latitude, longitude, count(*) AS reports, timezone('UTC', min(msg_time)) AS first_seen
 FROM case_reports
 ANTI JOIN located_replies USING (latitude, longitude)
 ANTI JOIN (

@@ -6,7 +6,7 @@ SELECT
     count(*) FILTER (size_bytes = 0) AS empty_files,
     CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
     max(size_bytes) AS largest_bytes,
-    min(modified_at) AS oldest,
-    max(modified_at) AS newest
+    timezone('UTC', min(modified_at)) AS oldest,
+    timezone('UTC', max(modified_at)) AS newest
 FROM landed_files
 GROUP BY ALL

@@ -1,2 +1,2 @@
-SELECT *
+SELECT * REPLACE (timezone('UTC', updated_at) AS updated_at)
 FROM loaded_employees

@@ -1,4 +1,4 @@
-SELECT *
+SELECT * REPLACE (timezone('UTC', silent_since) AS silent_since, timezone('UTC', resumed_at) AS resumed_at)
 FROM (
     SELECT
         location, country_code, msg_time AS silent_since,

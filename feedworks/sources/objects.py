@@ -19,8 +19,16 @@ _CHUNK_BYTES = 8 << 20
 _LONGEST_NAME_BYTES = 255
 
 # A key is awkward if Spark's readers would skip, misread or decompress its file, or a file system might refuse it.
+_AWKWARD_KEY = re.compile(
+    r"""
+    (^|/)([/_.~]|$)    # a name that is empty, hidden, or looks like the escape folder
+    | [^ -~] | [:\\]   # a character that not every locale and URI can take
+    | [^/]{200}        # a very long name
+    | \.(gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)$
+    """,
+    re.VERBOSE | re.IGNORECASE | re.ASCII,
+)
 ESCAPE_FOLDER = "~"
-_AWKWARD_KEY = re.compile(r"(^|/)([/_.~]|$)|[^ -~]|[:\\]|[^/]{200}|\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)$")
 _ESCAPED_NAME_LENGTH = 200
 
 

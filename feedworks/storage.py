@@ -6,6 +6,7 @@ to get one is to create the folder.
 
 import json
 import uuid
+import warnings
 from collections.abc import Callable
 from typing import Any
 
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 
 _STAGING = "_staging"
 
+# These stores rename a folder file by file.
+_OBJECT_STORES = ("s3:", "s3a:", "s3n:", "gs:", "wasb:", "wasbs:")
+
 
 class OwnedFolder:
     """A folder that this process created, and may therefore remove."""
@@ -72,6 +76,8 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
 def commit_folder(spark: SparkSession, target: str, write: Callable[[str], None]) -> OwnedFolder:
     """Have ``write`` fill a hidden folder, then rename it to ``target``, so readers see all of it or nothing."""
     parent = qualified(spark, target).rpartition("/")[0]
+    if parent.startswith(_OBJECT_STORES):
+        warnings.warn(f"{parent} has no atomic rename, so a crash can leave a write half done", stacklevel=2)
     folder = OwnedFolder(spark, join(parent, _STAGING), "attempt")
     try:
         write(folder.path)

@@ -39,7 +39,7 @@ COUNTS = [0, 1, 5, 5, 6, 9, 40, 2**40, -1, None, "7", 7.0, 2**63, True, {"n": 1}
 WHOLE_NUMBER_TEXTS = ["1", "12", " 12", "+3", "-4", "007"]
 NUMBER_TEXTS = [*WHOLE_NUMBER_TEXTS, "7.0", "1e3", "N/A", "NaN", "1,204", "١٢", "9" * 20, ".5", "5.", ""]
 DATE_TEXTS = ["03/04/2024"] * 3 + ["03/10/2024", "03/11/2024", "02/29/2024", "02/30/2024", "3/4/2024", "2024-03-04", ""]
-FILE_NAMES = ["a", "b", "b c+d", "100%", "%41", "é=1", "_hidden", ".dot", "x:y", "[q]*{r}", "n" * 300, "~", "a\\b"]
+FILE_NAMES = ["a", "b", " b c+d ", "100%", "%41", "é=1", "_hidden", ".dot", "x:y", "[q]*{r}", "n" * 300, "~", "a\\b"]
 FOLDERS = ["in/", "in/day=1/", "in/day=2/", "inbox/", "hold/", "in//", "in/../", "in/_tmp/", "In/", "/", "in"]
 
 
@@ -219,7 +219,7 @@ def _landed_files(draw):
         "drop-geo": lambda: lines(lambda: _json_line(draw, _geocode_record)),
         "drop-travel": lambda: _travel_document(draw),
     }
-    endings = [".json"] * 5 + [".JSON", ".jsonl", ".json.gz", ".json/part", ".json/", ".csv", ""]
+    endings = [".json"] * 5 + [".JSON", ".jsonl", ".json.gz", ".json.GZ", ".json/part", ".json/", ".csv", ""]
     files = []
     for bucket, content in contents.items():
         keys = {draw.choice(FOLDERS) + draw.choice(FILE_NAMES) + draw.choice(endings) for _ in range(40)}

@@ -1,4 +1,4 @@
-"""Listing, copying and clearing landed files."""
+"""Listing, copying and clearing landed files. Their contents, broken ones included, are made up for the tests."""
 
 from pathlib import Path
 

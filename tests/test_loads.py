@@ -1,4 +1,4 @@
-"""Loading landed files from real folders."""
+"""Loading landed files from real folders. The cut-off and malformed files are made up for the tests."""
 
 import gzip
 import os
