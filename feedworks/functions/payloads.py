@@ -1,5 +1,6 @@
 """Encoding, checking and fingerprinting message payloads."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,8 +11,6 @@ from feedworks.functions.text import named
 # Spark's default format would cut timestamps to milliseconds.
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_JSON_WHITE_SPACE = " \t\r\n"
-
 # The JSON kind behind each type name that Spark gives to a variant value.
 _KINDS = {
     "VOID": "null",
@@ -32,7 +31,7 @@ def encode_payload(columns: Sequence[str]) -> Column:
 
 def opens_with(text: Column, bracket: str) -> Column:
     """True if ``bracket`` is the first thing in the JSON text."""
-    return F.btrim(text, F.lit(_JSON_WHITE_SPACE)).startswith(bracket)
+    return text.rlike(r"\A[ \t\r\n]*" + re.escape(bracket))
 
 
 def is_json_object(text: Column) -> Column:

@@ -115,7 +115,7 @@ def _files_of(fetched: DataFrame, store: DataFrame | str, bucket: str) -> list[F
     files = fetched.filter(F.col("bucket") == bucket)
     parts: list[Files] = [PackedFiles(files.dropna(subset="content"))]
     if isinstance(store, str) and (large := files.filter(F.isnull("content")).select("object_key").collect()):
-        parts.append(FolderFiles(bucket_in(files.sparkSession, store, bucket), keys=[key for (key,) in large]))
+        parts.append(FolderFiles.of_keys(bucket_in(files.sparkSession, store, bucket), [key for (key,) in large]))
     return parts
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from feedworks import storage
 from feedworks.functions.text import as_text, named
 from feedworks.sources.buckets import Bucket, open_bucket
 from feedworks.streaming.runner import watching_reader
@@ -20,8 +21,8 @@ ORIGIN = ("object_key", "modified_at", "position")
 FILE_ORDER = ("modified_at", "object_key", "position", "record_no")
 
 _SCHEME_AND_HOST = r"^[A-Za-z0-9+.-]+:(//[^/]*)?"
+_WILDCARD = r"[\\*?\[\]{}]"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_WHITE_SPACE = " \t\r\n\f\v"
 
 
 class Files(ABC):
@@ -43,14 +44,18 @@ class Files(ABC):
 class FolderFiles(Files):
     """The files in a folder and its subfolders, through Spark's readers, which split large files among tasks.
 
-    With ``watch`` set they are a stream that reads each new file once. Otherwise ``keys`` may pick some of them. As
-    usual in Spark, names that start with ``_`` or ``.`` are skipped.
+    With ``watch`` set they are a stream that reads each new file once. ``paths`` narrows them down to one or several of
+    Spark's path patterns. As usual in Spark, names that start with ``_`` or ``.`` are skipped.
     """
 
-    def __init__(self, bucket: Bucket, watch: bool = False, keys: Sequence[str] | None = None):
+    def __init__(self, bucket: Bucket, watch: bool = False, paths: str | list[str] | None = None):
         self._bucket = bucket
         self._watch = watch
-        self._paths = _literal(bucket.uri) if keys is None else [_literal(f"{bucket.uri}/{key}") for key in keys]
+        self._paths = paths or _literal(f"{bucket.uri}/")
+
+    @classmethod
+    def of_keys(cls, bucket: Bucket, keys: Sequence[str]) -> "FolderFiles":
+        return cls(bucket, paths=[_literal(f"{bucket.uri}/{key}") for key in keys])
 
     def csv(self, schema: StructType, header: bool) -> DataFrame:
         rows = self._reader().csv(self._paths, schema=schema, header=header)
@@ -104,17 +109,23 @@ class PackedFiles(Files):
         return self._files.select("object_key", "modified_at", position, text).filter(_not_blank(F.col("text")))
 
 
-# A folder's path, a bucket, or a frame of packed files.
+# A folder, a file, a pattern such as in/*.csv, a bucket, or a frame of packed files.
 FileSource = Files | Bucket | DataFrame | str
 
 
 def open_files(spark: SparkSession, source: FileSource, watch: bool = False) -> Files:
-    """Return the files of ``source``. ``watch`` makes a stream of a folder or bucket."""
+    """Return the files of ``source``. ``watch`` makes a stream of anything but packed files."""
     if isinstance(source, Files):
         return source
     if isinstance(source, DataFrame):
         return PackedFiles(source)
-    return FolderFiles(open_bucket(spark, source), watch)
+    if isinstance(source, Bucket) or storage.is_folder(spark, source):
+        return FolderFiles(open_bucket(spark, source), watch)
+    path = storage.qualified(spark, source)
+    is_file = storage.exists(spark, path)
+    # Keys count from the file's folder, or from the last folder before the pattern's first wildcard.
+    fixed_start = path if is_file else re.split(_WILDCARD, path)[0]
+    return FolderFiles(Bucket(spark, fixed_start.rpartition("/")[0] + "/"), watch, _literal(path) if is_file else path)
 
 
 def with_file_order(records: DataFrame) -> DataFrame:
@@ -128,7 +139,7 @@ def with_file_order(records: DataFrame) -> DataFrame:
 
 def _literal(path: str) -> str:
     """Keep Spark from taking brackets and wildcards in a path as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(_WILDCARD, r"\\\g<0>", path)
 
 
 def _file_text(content: Column) -> Column:
@@ -137,4 +148,4 @@ def _file_text(content: Column) -> Column:
 
 
 def _not_blank(text: Column) -> Column:
-    return F.btrim(text, F.lit(_WHITE_SPACE + _BYTE_ORDER_MARK)) != ""
+    return text.rlike(rf"[^\s{_BYTE_ORDER_MARK}]")

@@ -41,6 +41,8 @@ class OwnedFolder:
 
 def join(folder: str, *names: str) -> str:
     """Join path segments without disturbing the ``//`` of a URI."""
+    if not folder:
+        raise ValueError("a path can't be empty")
     return "/".join([str(folder).rstrip("/"), *names])
 
 
@@ -55,6 +57,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved) and file_system.getFileStatus(resolved).isDirectory()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, resolved = _resolve(spark, folder)
     file_system.mkdirs(resolved)
@@ -134,5 +141,6 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    # Without the slash, Hadoop takes a bare bucket such as s3a://name to mean a home folder inside it.
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(join(path, ""))
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
 from feedworks.functions.text import named
 from feedworks.operators.ranking import latest_per_key
@@ -77,6 +77,7 @@ class JdbcTable(_ExternalTable):
         self._options = {**(options or {}), "url": url}
         self._connections = connections
         self._text_length = text_length
+        self._varchar = f"VARCHAR({text_length})"
         self._finite_only = finite_only
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
@@ -84,8 +85,7 @@ class JdbcTable(_ExternalTable):
         """Create the table in the database, with its keys as the primary key."""
         columns = []
         for field in schema:
-            is_text = isinstance(field.dataType, StringType)
-            sql_type = f"VARCHAR({self._text_length})" if is_text else self._sql_type(field.dataType.json())
+            sql_type = self._varchar if _is_text(field) else self._sql_type(field.dataType.json())
             columns.append(f"{self._quoted([field.name])} {sql_type}{' NOT NULL' if field.name in self.keys else ''}")
         self._execute(f"CREATE TABLE {self._name} ({', '.join(columns)}, PRIMARY KEY ({self._quoted(self.keys)}))")
         return self
@@ -104,50 +104,48 @@ class JdbcTable(_ExternalTable):
         return self.spark.read.jdbc(self._options["url"], self._name, predicates=ranges, properties=self._options)
 
     def _replace_rows(self, rows: DataFrame) -> None:
-        suffix = uuid.uuid4().hex[:16]
-        staging = f"{self._name}_{suffix}"
-        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-        varchar = f"VARCHAR({self._text_length})"
-        writer = self._checked(rows, texts).write.format("jdbc").options(**self._options)
-        writer = writer.options(dbtable=staging, numPartitions=self._connections)
-        if text_keys := [key for key in self.keys if key in texts]:
-            writer = writer.option("createTableColumnTypes", ", ".join(f"`{key}` {varchar}" for key in text_keys))
-
-        quoted_keys = [self._quoted([key]) for key in self.keys]
-        same_key = " AND ".join(f"s.{key} = {self._name}.{key}" for key in quoted_keys)
-        values = [
-            f"CAST({self._quoted([name])} AS {varchar})" if name in texts else self._quoted([name])
-            for name in rows.columns
-        ]
-        with self._staging_table(staging):
-            writer.save()
-            self._execute(f"CREATE INDEX staged_{suffix} ON {staging} ({self._quoted(self.keys)})")
-            # DISTINCT drops the copies left by a task that committed its rows and was then run again.
-            self._execute(
-                f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
-                f"INSERT INTO {self._name} ({self._quoted(rows.columns)}) "
-                f"SELECT DISTINCT {', '.join(values)} FROM {staging}",
-            )
-
-    def _checked(self, rows: DataFrame, texts: Sequence[str]) -> DataFrame:
-        """Fit values to the database, failing on text that a SQL cast would silently cut short."""
-        checked = {}
-        if self._finite_only:
-            floats = [name for name, data_type in rows.dtypes if data_type in ("float", "double")]
-            checked = {name: F.when(F.abs(named(name)) < math.inf, named(name)) for name in floats}
-        for name in texts:
-            error = F.raise_error(f"{name} is longer than {self._text_length} characters")
-            checked[name] = F.when(F.length(named(name)) > self._text_length, error).otherwise(named(name))
-        return rows.withColumns(checked)
-
-    @contextmanager
-    def _staging_table(self, name: str) -> Iterator[None]:
+        staging = f"{self._name}_{uuid.uuid4().hex[:16]}"
         try:
-            yield
+            self._stage(rows, staging)
+            self._swap_in(rows.schema, staging)
         finally:
-            with self._connection() as connection:
-                if self._jdbc("JdbcUtils").tableExists(connection, self._jdbc_options(name)):
-                    connection.createStatement().executeUpdate(f"DROP TABLE {name}")
+            self._drop_if_created(staging)
+
+    def _stage(self, rows: DataFrame, staging: str) -> None:
+        options = {**self._options, "dbtable": staging, "numPartitions": self._connections}
+        # Spark would create text columns in a type that some databases can't compare.
+        if text_keys := [key for key in self.keys if _is_text(rows.schema[key])]:
+            options["createTableColumnTypes"] = ", ".join(f"`{key}` {self._varchar}" for key in text_keys)
+        self._fitted(rows).write.format("jdbc").options(**options).save()
+        self._execute(f"CREATE INDEX staged_{uuid.uuid4().hex[:16]} ON {staging} ({self._quoted(self.keys)})")
+
+    def _swap_in(self, schema: StructType, staging: str) -> None:
+        keys = [self._quoted([key]) for key in self.keys]
+        same_key = " AND ".join(f"s.{key} = {self._name}.{key}" for key in keys)
+        columns = [(self._quoted([field.name]), _is_text(field)) for field in schema]
+        values = ", ".join(f"CAST({name} AS {self._varchar})" if is_text else name for name, is_text in columns)
+        # DISTINCT drops the copies left by a task that committed its rows and was then run again.
+        self._execute(
+            f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
+            f"INSERT INTO {self._name} ({self._quoted(schema.names)}) SELECT DISTINCT {values} FROM {staging}",
+        )
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """Fit values to the database, failing on text that a SQL cast would silently cut short."""
+        fitted = {}
+        for field in rows.schema:
+            value = named(field.name)
+            if _is_text(field):
+                error = F.raise_error(f"{field.name} is longer than {self._text_length} characters")
+                fitted[field.name] = F.when(F.length(value) > self._text_length, error).otherwise(value)
+            elif self._finite_only and isinstance(field.dataType, FloatType | DoubleType):
+                fitted[field.name] = F.when(F.abs(value) < math.inf, value)
+        return rows.withColumns(fitted)
+
+    def _drop_if_created(self, staging: str) -> None:
+        with self._connection() as connection:
+            if self._jdbc("JdbcUtils").tableExists(connection, self._jdbc_options(staging)):
+                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
 
     def _execute(self, *statements: str) -> None:
         """Run the statements in one transaction."""
@@ -195,3 +193,7 @@ def embedded_table(spark: SparkSession, name: str, keys: Sequence[str], sequence
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     return JdbcTable(spark, url, name, keys, sequence_by, finite_only=True)
+
+
+def _is_text(field: StructField) -> bool:
+    return isinstance(field.dataType, StringType)

@@ -13,6 +13,7 @@ from feedworks.feeds.travel import VERSION_KEY
 from feedworks.jobs import arrivals, keyed_loads, loads
 from feedworks.session import overridden
 from feedworks.sinks.archives import read_archive
+from feedworks.sources.files import open_files
 from feedworks.streaming.runner import drain
 from feedworks.tables import FolderTable
 from tests.support import at, bag, encoded, land, message, rows, send
@@ -44,6 +45,12 @@ def test_daily_counts_infer_their_types_unless_given(spark, tmp_path, schema, co
     assert rows(archive) == bag(*[(count, 0, None) for count in counts])
 
 
+@pytest.mark.parametrize(("source", "keys"), [("*/a*.csv", ["x/a[1].csv", "y/a.csv"]), ("x/a[1].csv", ["a[1].csv"])])
+def test_a_source_may_be_a_pattern_or_one_file(spark, tmp_path, source, keys):
+    folder = land(tmp_path, dict.fromkeys(["x/a[1].csv", "x/b.csv", "y/a.csv"], "line"))
+    assert sorted(row.object_key for row in open_files(spark, f"{folder}/{source}").lines().collect()) == keys
+
+
 def test_travel_notices_keep_an_inferred_structure(spark, tmp_path):
     source = land(tmp_path / "in", {"a.json": '[\n{"location": "Alda",\n"data": {"level": 2}}\n]', "cut.json": "[\n{"})
     loads.load_travel_notices(spark, source, str(tmp_path / "archive"), now=at())

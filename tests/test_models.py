@@ -8,7 +8,9 @@ from feedworks.feeds.cards import card_payments
 from feedworks.jobs import learning
 from feedworks.models.forecast import forecast_totals
 from feedworks.models.fraud import train_fraud_model, with_fraud_score
-from feedworks.operators.messages import ENVELOPE
+from feedworks.operators.messages import ENVELOPE, from_json_messages
+from feedworks.sources.topics import open_topic
+from feedworks.streaming.runner import drain
 from tests.support import at, bag, message, rows, send
 
 LAST_DAY = date(2024, 3, 31)
@@ -32,6 +34,21 @@ def test_a_fraud_model_without_any_labels_is_undecided(spark):
     assert scored.score == pytest.approx(0.5)
 
 
+def test_a_restarted_scorer_loads_the_same_model_and_scores_each_payment_once(spark, tmp_path):
+    def payment(offset, hours, flag):
+        return message(offset, f"0001|t|0|Shop|fuel|{900 if flag else 5}|tap|aa|aa|1|{flag}", at(hours))
+
+    brokers, model, checkpoint = f"folder:{tmp_path}", str(tmp_path / "model"), str(tmp_path / "checkpoint")
+    send(tmp_path / "cards", [payment(offset, 0, offset % 2) for offset in range(20)])
+    learning.train_card_fraud(spark, "cards", brokers, at(1), model)
+    for offset in (20, 21):
+        send(tmp_path / "cards", [payment(offset, 1, 1)])
+        drain(learning.score_card_fraud, spark, "cards", "scores", brokers, at(1), model, checkpoint)
+    published = from_json_messages(open_topic(spark, brokers, "scores").contents(), "msg_offset bigint, score double")
+    first, second = published.orderBy("msg_offset").collect()
+    assert (first.msg_offset, second.msg_offset) == (20, 21) and first.score == second.score > 0.5
+
+
 def test_steady_growth_is_continued_despite_a_typo_and_whatever_comes_later(spark):
     def series(country, count_on):
         return [(country, None, LAST_DAY + timedelta(days=day), count_on(day)) for day in range(-28, 8)]
