@@ -13,7 +13,7 @@ from feedworks.feeds.daily import daily_counts
 from feedworks.feeds.geocodes import reverse_geocodes
 from feedworks.feeds.regional import regional_reports
 from feedworks.feeds.travel import travel_notices
-from feedworks.operators.lookup import fits_broadcast
+from feedworks.operators.sizing import fits_broadcast
 from feedworks.scratch import pin
 from feedworks.session import bytes_per_task
 from feedworks.sinks.archives import BatchArchive, archive_stream

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedworks.feeds.cases import CASE_REPORTS, POSITION
 from feedworks.feeds.geocodes import located_replies
 from feedworks.functions.times import DAY, HOUR
-from feedworks.operators.lookup import enrich, fits_broadcast
+from feedworks.operators.lookup import enrich
 from feedworks.operators.messages import ARRIVAL, MESSAGE_ID
+from feedworks.operators.sizing import fits_broadcast
 from feedworks.scratch import pin
 from feedworks.sinks.archives import BatchArchive
 from feedworks.sources.offsets import StartingOffsets

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import named
+from feedworks.operators.sizing import fits_broadcast
 from feedworks.operators.skew import heavy_key_test
-from feedworks.session import broadcast_limit, shuffle_partitions
+from feedworks.session import shuffle_partitions
 
 _SALT = "_salt"
 
@@ -37,12 +38,6 @@ def enrich(
     return _join(spread, copies, [*on, _SALT], how, where).drop(_SALT)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether the table is no larger than ``spark.sql.autoBroadcastJoinThreshold``. An unknown size is larger."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= broadcast_limit(table.sparkSession)
-
-
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:
     lookup_keys = {key: f"_lookup_key_{number}" for number, key in enumerate(on)}
     conditions = [named(key) == F.col(lookup_key) for key, lookup_key in lookup_keys.items()]

@@ -1,6 +1,6 @@
 """Every job and report as a complete run over a snapshot: a folder with one Parquet table per topic or keyed table.
 
-A plan takes a session and the snapshot's folder. It runs the same entry point that would be deployed, with folders in
-the scratch area as its topics, tables and buckets, and returns what was written there. The snapshot is never changed.
+A plan takes a session and the snapshot's folder. It runs the same code that would be deployed, with folders in the
+scratch area as its topics, tables and buckets, and returns what was written or found. The snapshot is never changed.
 Use plans to try a release against real data, or to answer a question without deploying anything.
 """

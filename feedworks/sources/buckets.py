@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedworks import scratch, storage
+from feedworks.operators.sizing import fills_all_cores, spread
 from feedworks.sources.objects import ESCAPE_FOLDER, Objects, WorkingObjects
 
 # A task that has seen this many entries hands its unvisited folders back, to be shared out among all tasks.
@@ -117,8 +118,10 @@ class WorkingBucket(Bucket):
                 objects.put(record["object_key"], record["content"])
             yield from ()
 
-        written = map_records(spread(files.select("object_key", "content"), "object_key"), write, "object_key string")
-        written.write.format("noop").mode("append").save()
+        files = files.select("object_key", "content")
+        if not fills_all_cores(files):
+            files = files.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
+        map_records(files, write, "object_key string").write.format("noop").mode("append").save()
         return self
 
 
@@ -131,11 +134,6 @@ def bucket_in(spark: SparkSession, store: str, name: str) -> Bucket:
     return Bucket(spark, store + name if store.endswith("/") else f"{store}/{name}")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share rows out among all cores. Each row stands for slow requests, so their small size is no guide."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
-
-
 def map_records(rows: DataFrame, process: Callable[[Iterable[Record]], Iterable[Record]], schema: str) -> DataFrame:
     """Run ``process`` over the rows of each task as dictionaries, for work that is one request per file."""
     spark_schema = StructType.fromDDL(schema)

@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from feedworks import storage
 from feedworks.functions.text import named
-from feedworks.operators.lookup import fits_broadcast
 from feedworks.operators.ranking import latest_per_key
+from feedworks.operators.sizing import fits_broadcast
 from feedworks.tables.base import KeyedTable
 
 _DEFINITION = "_table.json"
