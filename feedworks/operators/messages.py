@@ -51,4 +51,5 @@ def as_json_messages(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def from_json_messages(messages: DataFrame, schema: StructType | str, keep: Sequence[str] = ()) -> DataFrame:
     """Read back what :func:`as_json_messages` published, followed by the columns in ``keep``."""
-    return messages.select(F.inline(F.array(F.from_json(as_text("msg_value"), schema, JSON_TIME_OPTIONS))), *keep)
+    record = F.from_json(F.col("msg_value").cast("string"), schema, JSON_TIME_OPTIONS)
+    return messages.withColumn("record", record).select("record.*", *keep)

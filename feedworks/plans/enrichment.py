@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.feeds.cases import COUNTRY_KEY, ENRICHED_CASE, PLACE
-from feedworks.functions.text import as_text
 from feedworks.functions.times import instant
 from feedworks.jobs import analyses, audits, enrichment, geocoding
 from feedworks.operators.messages import ARRIVAL, MESSAGE_ID, from_json_messages, with_null_arrival
@@ -28,7 +27,7 @@ def enrich_cases(spark: SparkSession, snapshot: str) -> DataFrame:
     """Publish every case report with its country's name, and return each message's values and ``json_fields``."""
     box = Sandbox(spark, snapshot)
     drain(enrichment.enrich_cases, *_case_stream(box), box.source("country_lookup"), _TARGET)
-    field_names = F.array_join(F.json_object_keys(as_text("msg_value")), ",")
+    field_names = F.array_join(F.json_object_keys(F.col("msg_value").cast("string")), ",")
     published = box.published(_TARGET).withColumn("json_fields", field_names)
     return from_json_messages(published, _ENRICHED_MESSAGE, keep=["json_fields"])
 
