@@ -16,6 +16,7 @@ from feedworks import storage
 from feedworks.catalog import all_plans
 from feedworks.operators.messages import ARRIVAL
 from feedworks.plans.sandbox import TOPICS
+from feedworks.session import overridden
 from feedworks.streaming import runner
 from tests.support import assert_same, stated_result
 
@@ -69,6 +70,13 @@ def split_snapshot(snapshot, folder, in_arrival_order):
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    """Each batch has a few dozen rows, and every partition costs a state file per batch."""
+    with overridden(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 @pytest.fixture
 def one_file_per_batch(monkeypatch):
     original = runner.DataStreamReader.options
