@@ -46,12 +46,13 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    This cuts the lineage, and it gives the planner a measured size in place of an estimate.
+    This cuts the lineage, and it gives the planner a measured size in place of an estimate. A table outlives the
+    current :func:`scope` if it is given a ``folder`` that was taken outside it.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "pinned")
+    folder = folder or new_folder(spark, "pinned")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
