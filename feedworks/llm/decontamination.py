@@ -173,11 +173,11 @@ def _aligned_tokens(pairs: DataFrame) -> DataFrame:
 
 
 def _consistency(aligned: DataFrame, alignment: list[str]) -> DataFrame:
-    """Return, per alignment with slots, the number of different values over the number of different replacements.
+    """Return, per alignment with slots, the share of its different replacements that are in no conflict.
 
-    That is 1 if each of the item's values has one replacement and no two names have the same.
+    Two are in conflict if they replace the same value, or give two names the same replacement.
     """
     slots = aligned.filter(F.col("kind").isin(NUMBER, NAME, UNIT)).select(*alignment, "kind", "item_value", "value")
     replacement = F.when(F.col("kind") == NAME, F.col("value")).otherwise(F.concat_ws(" ", "item_value", "value"))
     values = F.least(F.size(F.collect_set("item_value")), F.size(F.collect_set(replacement)))
-    return slots.distinct().groupBy(alignment).agg((values / F.count("*")).alias("consistency"))
+    return slots.distinct().groupBy(alignment).agg((2 * values / F.count("*") - 1).alias("consistency"))
