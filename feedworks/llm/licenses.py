@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.documents import whole_text
 
+_LICENSE = "licen[sc]e"
 _GRANTED = r"(?:licen[sc]ed|released|distributed|available|published|provided|shared|covered|modify it)"
 _UNDER = rf"(?<!not )(?<!never )(?<!no longer ){_GRANTED}(?: to you)? under (?:the terms of )?(?:the |an? )?"
-_NAMED = rf"(?:{_UNDER}|subject to the terms of the |spdx license identifier |^license )"
-_LICENSE = "licen[sc]e"
+_NAMED = rf"(?:{_UNDER}|subject to the terms of the |spdx license identifier |^{_LICENSE} )"
 _VERSION = " ?(?:version |v ?)?"
 _GNU_VERSION = f"(?: {_LICENSE})?(?: as published by the free software foundation)?(?: either)?{_VERSION}"
 _OR_LATER = rf"(?:\.0)?(?: of the {_LICENSE})? or (?:at your option )?(?:any )?later"
@@ -107,6 +107,9 @@ _CUES = ("under", "licen", "domain", "permi", "granted", "reserv", "réserv", "v
 # An end mark before white space, except in "v. 2.0" and after the number of a clause, or a line without a word.
 _SENTENCE_END = r"""(?<!\bv)(?<!\n[ \t*#/]{0,8}\d)[.!?]["')]?(?=\s)|\n[^\p{L}\p{N}\n]*+\n"""
 
+# A line such as "License: MIT" is a sentence by itself.
+_TAG_LINE = r"(?m)^[^\w\n]{0,8}((?:spdx-)?licen[sc]e(?:-identifier)?:.*)"
+
 # Up to this many unknown sentences may lie between those of a rule.
 _GAP = "(?: -){0,3} "
 
@@ -133,7 +136,7 @@ def _identifiers(text: Column) -> Column:
         matches = F.regexp_extract_all(F.trim(words), F.lit(rf"(?<![^ ])(?:{any_sentence})(?![\p{{L}}\p{{N}}])"), 0)
         return F.array_join(F.transform(matches, _identifier), " ")
 
-    identifiers = F.transform(F.split(text, _SENTENCE_END), known_in)
+    identifiers = F.transform(F.split(F.regexp_replace(text, _TAG_LINE, ". $1 . "), _SENTENCE_END), known_in)
     sequence = F.array_join(F.transform(identifiers, lambda known: F.when(known == "", "-").otherwise(known)), " ")
     return F.when(reduce(or_, map(text.contains, _CUES)), sequence).otherwise("")
 
