@@ -53,8 +53,9 @@ def host_of(url: Column) -> Column:
 def host_layouts(pages: DataFrame, min_votes: int, min_template_pages: int) -> DataFrame:
     """Return each ``host`` with the paths of its ``winners``, best first, and of its unchanging ``templates``.
 
-    A winner has ``min_votes`` and the votes of a third of the pages on which it occurs. Ballots are added up where
-    they are cast, so a host of any size sends the shuffle one row per path and task.
+    A winner has ``min_votes`` and the votes of a third of the pages on which it occurs. Those with two thirds come
+    first, because one layout's article may be a mere wrapper in another. Ballots are added up where they are cast, so
+    a host of any size sends the shuffle one row per path and task.
     """
 
     def vote(texts: pa.Array) -> dict:
@@ -71,7 +72,8 @@ def host_layouts(pages: DataFrame, min_votes: int, min_template_pages: int) -> D
     is_template = ~F.col("varies") & F.col("may_be_template") & (F.col("pages") >= min_template_pages)
     is_winner = (F.col("votes") >= min_votes) & (3 * F.col("votes") >= F.col("pages"))
     kind = F.when(is_template, "template").when(is_winner, "winner").when(F.col("path") == "body", "body")
-    ranking = Window.partitionBy("host", "kind").orderBy(F.desc("votes"), F.desc("pages"), "path")
+    is_contested = 3 * F.col("votes") < 2 * F.col("pages")
+    ranking = Window.partitionBy("host", "kind").orderBy(is_contested, F.desc("votes"), F.desc("pages"), "path")
     ranked = paths.withColumn("kind", kind).dropna(subset="kind").withColumn("rank", F.row_number().over(ranking))
 
     def listed(wanted: str) -> Column:
@@ -89,7 +91,7 @@ def _best(containers: list[Box]) -> Box:
 
 def _by_path(outline: Outline) -> dict[str, list[Box]]:
     paths = {}
-    for box in outline.containers:
+    for box in outline.containers + outline.named_paragraphs:
         paths.setdefault(box.path, []).append(box)
     return paths
 

@@ -54,7 +54,7 @@ _MENU_LINK_SHARE = 0.7
 
 @dataclass(slots=True, eq=False)
 class Box:
-    """A container, a list or a piece of furniture. Its figures leave out the furniture inside it."""
+    """A container, list, named paragraph or piece of furniture. Its figures leave out the furniture inside it."""
 
     tag: str
     names: str
@@ -96,11 +96,12 @@ class Box:
 class Outline:
     """Reads a page however broken its markup. ``containers`` starts with the body and is in page order.
 
-    Containers on one of the ``template_paths`` are furniture, whatever they look like.
+    Containers and ``named_paragraphs`` on one of the ``template_paths`` are furniture, whatever they look like.
     """
 
     def __init__(self, page: str, template_paths: Collection[str] = ()):
         self.containers = [Box("body", "", ("body",))]
+        self.named_paragraphs = []
         self._template_paths = template_paths
         self._stack = [("body", self.containers[0])]
         self._open = Counter()
@@ -143,7 +144,7 @@ class Outline:
         parent.links += tag == "a"
         names, furniture = self._describe(tag, source) if source else ("", "")
         furniture = tag if tag in _FURNITURE_TAGS else furniture
-        if furniture or tag in _CONTAINERS or tag in _LISTS:
+        if furniture or tag in _CONTAINERS or tag in _LISTS or (names and tag == "p"):
             step = ".".join([tag, *_SERIAL_NUMBER.sub("#", names.lower()).split()])
             box = Box(tag, names, (*parent.steps, step)[-_PATH_STEPS:], parent.depth + 1, furniture, parent.trust)
             if self._template_paths and box.path in self._template_paths:
@@ -152,6 +153,8 @@ class Outline:
                 box.trust *= _SHARE_INSIDE_FURNITURE
             elif tag in _CONTAINERS:
                 self.containers.append(box)
+            elif tag == "p":
+                self.named_paragraphs.append(box)
             parent.content.append(box)
         self._stack.append((tag, box))
         self._open[tag] += 1
@@ -187,11 +190,11 @@ class Outline:
             return tag
         if box.furniture == "header" and box.titled and (self._open["article"] or self._open["main"]):
             box.furniture, box.heading_chars = "", box.chars
-        elif box.links > 1 and box.link_chars > _MENU_LINK_SHARE * box.chars and not box.heading_chars:
+        elif tag != "p" and box.links > 1 and box.link_chars > _MENU_LINK_SHARE * box.chars and not box.heading_chars:
             box.furniture = "menu"
         if not box.furniture and box.chars:
             only_title = box.titled and box.heading_chars == box.chars and tag != "article"
-            part_of_parent = only_title or tag in _LISTS or (tag == "section" and not box.names)
+            part_of_parent = only_title or tag not in _CONTAINERS or (tag == "section" and not box.names)
             parent.credit += box.credit * (1 if part_of_parent else _SHARE_FOR_PARENT)
             parent.titled |= only_title
             parent.chars += box.chars
