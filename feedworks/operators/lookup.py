@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.text import named
 from feedworks.operators.sizing import fits_broadcast
-from feedworks.operators.skew import heavy_key_test
-from feedworks.session import shuffle_partitions
+from feedworks.operators.skew import WAYS, heavy_keys, with_ways
 
 _SALT = "_salt"
 
@@ -20,7 +19,7 @@ def enrich(
 
     Null keys match nothing. The lookup is broadcast if its size is within the session's broadcast limit. Sizes are
     exact only for stored tables, so pin a derived lookup first. A larger lookup is joined by shuffle: one pass over
-    ``rows`` finds the heavy keys, whose rows are then spread over all tasks, each with its own copy of just their
+    ``rows`` finds the heavy keys, whose rows are then spread over several tasks, each with its own copy of just their
     lookup rows. A streaming frame can't be counted, and is left to Spark's adaptive skew handling.
     """
     if how not in ("left", "inner"):
@@ -29,13 +28,12 @@ def enrich(
         return _join(rows, F.broadcast(lookup), on, how, where)
     # Heavy keys are recognised by their hash, which is the same on both sides only if their types are.
     same_types = all(dict(rows.dtypes)[key] == dict(lookup.dtypes)[key] for key in on)
-    heavy = heavy_key_test(rows, on) if same_types and not rows.isStreaming else None
+    heavy = heavy_keys(rows, on) if same_types and not rows.isStreaming else None
     if heavy is None:
         return _join(rows, lookup, on, how, where)
-    salts = shuffle_partitions(rows.sparkSession)
-    spread = rows.withColumn(_SALT, F.when(heavy, F.spark_partition_id() % salts).otherwise(0))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(heavy, salts - 1).otherwise(0))))
-    return _join(spread, copies, [*on, _SALT], how, where).drop(_SALT)
+    spread = with_ways(rows, on, heavy).withColumn(_SALT, F.spark_partition_id() % F.col(WAYS))
+    copies = with_ways(lookup, on, heavy).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
+    return _join(spread.drop(WAYS), copies.drop(WAYS), [*on, _SALT], how, where).drop(_SALT)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedworks.operators.skew import heavy_key_test
+from feedworks.operators.skew import WAYS, heavy_keys, with_ways
 from feedworks.scratch import pin
 from feedworks.session import shuffle_partitions
 
@@ -37,13 +37,14 @@ def with_running(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     The current row never counts, so a key's first row gets null. ``rows`` is read more than once and should be
     stored or cached.
     """
-    heavy = heavy_key_test(rows, keys)
+    heavy = heavy_keys(rows, keys)
     values = {name: running.value for name, running in columns.items()}
     prepared = rows.withColumns({**values, _SLICE: F.lit(0), _SEED: F.lit(False)})
     if heavy is not None:
-        sliced = _cut_into_slices(prepared.filter(heavy), keys, order_by)
+        marked, is_heavy = with_ways(prepared, keys, heavy), F.col(WAYS) > 1
+        sliced = _cut_into_slices(marked.filter(is_heavy), keys, order_by)
         seeds = _seeds(sliced, keys, columns)
-        prepared = prepared.filter(~heavy).unionByName(sliced).unionByName(seeds, allowMissingColumns=True)
+        prepared = marked.filter(~is_heavy).unionByName(sliced).unionByName(seeds, allowMissingColumns=True).drop(WAYS)
     return _accumulate(prepared, [*keys, _SLICE], order_by, columns).filter(~F.col(_SEED)).drop(_SLICE, _SEED)
 
 

@@ -8,17 +8,32 @@ from pyspark.sql import functions as F
 from feedworks import session
 from feedworks.functions.text import named
 
-# A key outside this many of the biggest holds under a thousandth of the rows, and goes the ordinary way.
-_MOST_HEAVY_KEYS = 1000
+WAYS = "_ways"
+_SLOT = "_slot"
 
+# Heavy keys are listed by their slot, so the list has at most this many rows of 8 bytes, however many keys are heavy.
+# A light key that shares a slot with a heavy one is split along with it, which does no harm.
+_SLOTS = 1 << 22
 
-def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Return a condition that holds for the rows of heavy keys, or None if no key is heavy.
+
+def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Return a table of all heavy keys for :func:`with_ways`, or None if no key is heavy.
 
     This runs one counting job over ``rows``, so they should be stored or cached. Null is a key like any other.
     """
-    digest = F.xxhash64(*map(named, keys))
-    sizes = rows.groupBy(digest.alias("digest")).count()
-    heavy = sizes.filter(F.col("count") > session.limit(rows.sparkSession, session.HEAVY_KEY_ROWS))
-    digests = [row.digest for row in heavy.orderBy(F.desc("count")).limit(_MOST_HEAVY_KEYS).collect()]
-    return digest.isin(digests) if digests else None
+    spark = rows.sparkSession
+    most = session.limit(spark, session.HEAVY_KEY_ROWS)
+    sizes = rows.groupBy(F.xxhash64(*map(named, keys)).alias("digest")).count().filter(F.col("count") > most)
+    ways = F.least(F.ceil(F.max("count") / most), F.lit(session.shuffle_partitions(spark))).cast("int")
+    heavy = sizes.groupBy(_slot(F.col("digest")).alias(_SLOT)).agg(ways.alias(WAYS)).toArrow()
+    return spark.createDataFrame(heavy) if heavy.num_rows else None
+
+
+def with_ways(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+    """Add the column ``WAYS``: among how many tasks the row's key should be split, which is 1 for a light key."""
+    slotted = rows.withColumn(_SLOT, _slot(F.xxhash64(*map(named, keys))))
+    return slotted.join(F.broadcast(heavy), _SLOT, "left").drop(_SLOT).withColumn(WAYS, F.coalesce(WAYS, F.lit(1)))
+
+
+def _slot(digest: Column) -> Column:
+    return F.pmod(digest, F.lit(_SLOTS)).cast("int")
