@@ -17,11 +17,6 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def interval(duration: timedelta) -> str:
-    """A duration as the text that watermarks take."""
-    return f"{duration // timedelta(seconds=1)} seconds"
-
-
 def instant(moment: datetime) -> Column:
     """A timestamp literal. A moment without a time zone is in UTC."""
     return F.timestamp_micros(F.lit(micros(moment.replace(tzinfo=moment.tzinfo or UTC) - EPOCH)))

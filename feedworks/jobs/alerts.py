@@ -1,4 +1,7 @@
-"""Jobs that compare each message with what came before it for the same place or card."""
+"""Jobs that compare each message with what came before it for the same place or card.
+
+Messages count in arrival order across all partitions, however the stream is cut into batches.
+"""
 
 from datetime import timedelta
 
@@ -14,7 +17,8 @@ from feedworks.operators.messages import ARRIVAL, MESSAGE_ID, as_json_messages
 from feedworks.sinks.archives import BatchArchive
 from feedworks.sources.offsets import EARLIEST, StartingOffsets
 from feedworks.sources.topics import Brokers, open_topic
-from feedworks.streaming.memory import GreatestSoFar
+from feedworks.streaming.memory import MEMORY_TRIGGER, GreatestSoFar
+from feedworks.streaming.ordering import OrderedTopic
 from feedworks.streaming.runner import Trigger
 from feedworks.streaming.silences import track_silences
 from feedworks.tables import Table, open_table
@@ -30,22 +34,22 @@ def divert_late_case_reports(
     checkpoint: str,
     *,
     starting_offsets: StartingOffsets = EARLIEST,
-    trigger: Trigger = None,
+    trigger: Trigger = MEMORY_TRIGGER,
 ) -> StreamingQuery:
     """Archive the reports that arrive after a newer one for their place, with how far they are behind it.
 
     These are the reports that an upsert in arrival order lets overwrite newer figures.
     """
     archive = BatchArchive(spark, target, checkpoint)
-    event_times = GreatestSoFar(spark, checkpoint, PLACE, F.col("eventTimeLong"))
+    source = OrderedTopic(open_topic(spark, brokers, topic), checkpoint, starting_offsets, credible_reports)
+    event_times = GreatestSoFar(source, PLACE, F.col("eventTimeLong"))
 
     def append_late(batch: DataFrame, batch_id: int) -> None:
         with event_times.added_to(batch, "newest_event") as reports:
             behind = (F.col("newest_event") - F.col("eventTimeLong")).alias("behind_ms")
             archive.append(reports.select(*MESSAGE_ID, *PLACE, behind).filter("behind_ms > 0"), batch_id)
 
-    messages = open_topic(spark, brokers, topic).stream(checkpoint, starting_offsets)
-    return event_times.start(credible_reports(messages), append_late, trigger)
+    return event_times.start(append_late, trigger)
 
 
 def case_count_drop_alerts(
@@ -56,11 +60,16 @@ def case_count_drop_alerts(
     checkpoint: str,
     *,
     starting_offsets: StartingOffsets = EARLIEST,
-    trigger: Trigger = None,
+    trigger: Trigger = MEMORY_TRIGGER,
 ) -> StreamingQuery:
     """Publish an alert whenever a place's running total of confirmed cases goes down. Late reports are ignored."""
+
+    def counted_reports(messages: DataFrame) -> DataFrame:
+        return credible_reports(messages, ["confirmed"]).dropna(subset="confirmed")
+
     publish = open_topic(spark, brokers, target_topic).publisher(checkpoint)
-    newest_counts = GreatestSoFar(spark, checkpoint, PLACE, F.struct(*NEWNESS, "confirmed"))
+    source = OrderedTopic(open_topic(spark, brokers, source_topic), checkpoint, starting_offsets, counted_reports)
+    newest_counts = GreatestSoFar(source, PLACE, F.struct(*NEWNESS, "confirmed"))
 
     def publish_drops(batch: DataFrame, batch_id: int) -> None:
         with newest_counts.added_to(batch, "current") as reports:
@@ -69,9 +78,7 @@ def case_count_drop_alerts(
             drops = compared.filter("confirmed < previous_confirmed")
             publish(as_json_messages(drops, [*MESSAGE_ID, *PLACE, "previous_confirmed", "confirmed"]), batch_id)
 
-    messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
-    counted = credible_reports(messages, ["confirmed"]).dropna(subset="confirmed")
-    return newest_counts.start(counted, publish_drops, trigger)
+    return newest_counts.start(publish_drops, trigger)
 
 
 def silent_place_alerts(
@@ -83,14 +90,15 @@ def silent_place_alerts(
     *,
     patience: timedelta = 3 * DAY,
     starting_offsets: StartingOffsets = EARLIEST,
-    trigger: Trigger = None,
+    trigger: Trigger = MEMORY_TRIGGER,
 ) -> StreamingQuery:
     """Raise an alert while a place has been silent for longer than ``patience``, and close it when it reports again."""
-    messages = open_topic(spark, brokers, topic).stream(checkpoint, starting_offsets)
-    reports = CASE_REPORTS.parse(messages, PLACE, keep=["msg_time"])
-    signs_of_life = reports.withColumns({name: F.when(names_a_place(), F.col(name)) for name in PLACE})
-    alerts = open_table(spark, alert_table, SILENCE_KEY)
-    return track_silences(signs_of_life, PLACE, patience, alerts, checkpoint, trigger)
+
+    def signs_of_life(messages: DataFrame) -> DataFrame:
+        return CASE_REPORTS.parse(messages, PLACE, keep=["msg_time"]).filter(names_a_place())
+
+    source = OrderedTopic(open_topic(spark, brokers, topic), checkpoint, starting_offsets, signs_of_life)
+    return track_silences(source, PLACE, patience, open_table(spark, alert_table, SILENCE_KEY), trigger)
 
 
 def flagged_card_followups(
@@ -102,18 +110,21 @@ def flagged_card_followups(
     *,
     within: timedelta = DAY,
     starting_offsets: StartingOffsets = EARLIEST,
-    trigger: Trigger = None,
+    trigger: Trigger = MEMORY_TRIGGER,
 ) -> StreamingQuery:
     """Publish every payment made on a card ``within`` the time given after one of its payments was flagged as fraud."""
+
+    def card_uses(messages: DataFrame) -> DataFrame:
+        flag_time = F.when(is_flagged(), F.col("msg_time")).alias("flag_time")
+        return card_payments(messages).filter(non_empty("cc_num")).select(*ARRIVAL, "cc_num", flag_time)
+
     publish = open_topic(spark, brokers, target_topic).publisher(checkpoint)
-    flag_times = GreatestSoFar(spark, checkpoint, ["cc_num"], F.col("flag_time"), forget_after=within)
+    source = OrderedTopic(open_topic(spark, brokers, source_topic), checkpoint, starting_offsets, card_uses)
+    flag_times = GreatestSoFar(source, ["cc_num"], F.col("flag_time"), forget_after=within)
 
     def publish_followups(batch: DataFrame, batch_id: int) -> None:
         with flag_times.added_to(batch, "flagged_at") as payments:
             followups = payments.filter(F.col("msg_time").between(F.col("flagged_at"), shifted("flagged_at", within)))
             publish(as_json_messages(followups, [*MESSAGE_ID, "cc_num", "flagged_at"]), batch_id)
 
-    messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
-    flag_time = F.when(is_flagged(), F.col("msg_time")).alias("flag_time")
-    on_cards = card_payments(messages).filter(non_empty("cc_num")).select(*ARRIVAL, "cc_num", flag_time)
-    return flag_times.start(on_cards, publish_followups, trigger)
+    return flag_times.start(publish_followups, trigger)

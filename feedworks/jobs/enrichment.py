@@ -4,7 +4,7 @@ The lookup is read anew for every micro-batch, so edits to it take effect withou
 not in the lookup stays, with a null name.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from feedworks.scratch import pin
 from feedworks.sinks.archives import BatchArchive
 from feedworks.sources.offsets import StartingOffsets
 from feedworks.sources.topics import Brokers, open_topic
+from feedworks.streaming.memory import LastToArrive
 from feedworks.streaming.runner import Trigger, cached, each_batch
 from feedworks.tables import KeyedTable, Table, open_table
 
@@ -69,13 +70,14 @@ def upsert_enriched_cases(
 ) -> StreamingQuery:
     """Keep the last report to arrive for each key in a keyed table, with its country's name.
 
-    Reports with a null key are rejected. A table that is sequenced by the arrival columns gets them too, and then
-    stays right even if the topic's partitions are read out of step.
+    Reports with a null key are rejected. The table ends up the same even if the topic's partitions are read out of
+    step, in any kind of store.
     """
-    countries, cases = open_table(spark, lookup_table, COUNTRY_KEY), open_table(spark, target_table, keys)
+    countries = open_table(spark, lookup_table, COUNTRY_KEY)
+    upsert = _case_upsert(open_table(spark, target_table, keys), checkpoint)
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
     parsed = CASE_REPORTS.with_sample(sample).parse(messages, CASE_FIELDS, keep=ARRIVAL)
-    return each_batch(parsed, lambda reports, _: _upsert_last(reports, countries.read(), cases), checkpoint, trigger)
+    return each_batch(parsed, lambda reports, _: upsert(reports, countries.read()), checkpoint, trigger)
 
 
 def upsert_latest_cases(
@@ -149,7 +151,8 @@ def fan_out_case_feed(
     After a stop the batch is delivered again, which the archive skips and the table absorbs. The topic comes last
     because a broker can't tell a repeat, so a stop between two of the writes never publishes twice.
     """
-    countries, cases = open_table(spark, lookup_table, COUNTRY_KEY), open_table(spark, target_table, PLACE)
+    countries = open_table(spark, lookup_table, COUNTRY_KEY)
+    upsert = _case_upsert(open_table(spark, target_table, PLACE), checkpoint)
     archive = BatchArchive(spark, archive_folder, checkpoint)
     publish = open_topic(spark, brokers, target_topic).publisher(checkpoint)
 
@@ -157,7 +160,7 @@ def fan_out_case_feed(
         names = countries.read()
         with cached(reports):
             archive.append(reports.drop(*ARRIVAL), batch_id)
-            _upsert_last(reports, names, cases)
+            upsert(reports, names)
             publish(_enriched_messages(reports, names), batch_id)
 
     messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
@@ -188,7 +191,11 @@ def _enriched_messages(reports: DataFrame, countries: DataFrame) -> DataFrame:
     return as_json_messages(with_country_name(reports, countries), ENRICHED_CASE)
 
 
-def _upsert_last(reports: DataFrame, countries: DataFrame, cases: KeyedTable) -> None:
-    """Reduce the reports to one per key first, so that the join and the write see only those."""
-    enriched = with_country_name(cases.winners(reports, ARRIVAL), countries)
-    cases.write(enriched.select(*ENRICHED_CASE, *cases.sequence_by))
+def _case_upsert(cases: KeyedTable, checkpoint: str) -> Callable[[DataFrame, DataFrame], None]:
+    """Return a function of reports and countries. The join and the write see only each key's last report."""
+    writer, columns = LastToArrive(cases, checkpoint), [*ENRICHED_CASE, *cases.sequence_by]
+
+    def upsert(reports: DataFrame, countries: DataFrame) -> None:
+        writer.upsert(reports, lambda last: with_country_name(last, countries).select(*columns))
+
+    return upsert

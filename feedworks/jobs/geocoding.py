@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedworks.feeds.cases import CASE_REPORTS, POSITION
 from feedworks.feeds.geocodes import located_replies
-from feedworks.functions.times import DAY, HOUR
+from feedworks.functions.times import HOUR
 from feedworks.operators.lookup import enrich
 from feedworks.operators.messages import ARRIVAL, MESSAGE_ID
 from feedworks.operators.sizing import fits_broadcast
@@ -16,6 +16,7 @@ from feedworks.scratch import pin
 from feedworks.sinks.archives import BatchArchive
 from feedworks.sources.offsets import StartingOffsets
 from feedworks.sources.topics import Brokers, open_topic
+from feedworks.streaming.memory import MEMORY_TRIGGER
 from feedworks.streaming.pairing import pair_streams
 from feedworks.streaming.runner import Trigger, each_batch
 from feedworks.tables import Table, open_table
@@ -69,25 +70,15 @@ def join_case_geocode_streams(
     checkpoint: str,
     *,
     within: timedelta = HOUR,
-    disorder: timedelta = DAY,
-    trigger: Trigger = None,
+    trigger: Trigger = MEMORY_TRIGGER,
 ) -> StreamingQuery:
     """Pair case reports with the geocoder's replies for their position that follow ``within`` the time given.
 
-    Unanswered reports are kept. ``disorder`` is how far one partition of a topic may lag behind another. Read the
+    Unanswered reports are kept. No pair is lost, however far a topic or one of its partitions lags. Read the
     result with :func:`feedworks.streaming.pairing.read_pairs`.
     """
     case_messages = open_topic(spark, brokers, case_topic).stream(checkpoint)
     reports = CASE_REPORTS.parse(case_messages, ["location", *POSITION], keep=ARRIVAL).dropna(subset=list(POSITION))
     replies = located_replies(open_topic(spark, brokers, geocode_topic).stream(checkpoint))
-    reply_id = F.col("msg_partition").alias("reply_partition"), F.col("msg_offset").alias("reply_offset")
-    return pair_streams(
-        reports.withColumn("request", F.struct(*MESSAGE_ID, "location")),
-        replies.withColumn("reply", F.struct(*reply_id, *_ADDRESS)),
-        POSITION,
-        within,
-        disorder,
-        target,
-        checkpoint,
-        trigger,
-    )
+    sides = reports.withColumn("request", F.struct("location")), replies.withColumn("reply", F.struct(*_ADDRESS))
+    return pair_streams(*sides, POSITION, within, target, checkpoint, trigger)

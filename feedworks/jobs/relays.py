@@ -13,12 +13,14 @@ from feedworks.feeds.posts import POST_MARKER, post_texts
 from feedworks.functions.payloads import fingerprint
 from feedworks.functions.times import DAY, shifted
 from feedworks.operators.messages import ARRIVAL, MESSAGE_ID, as_messages
+from feedworks.redaction import described
 from feedworks.scratch import pin
 from feedworks.sources.files import FileSource, open_files
 from feedworks.sources.offsets import EARLIEST, StartingOffsets
-from feedworks.sources.security import SecurityProfile
-from feedworks.sources.topics import Brokers, KafkaBrokers, open_topic, parse_brokers
-from feedworks.streaming.memory import GreatestSoFar
+from feedworks.sources.security import SecurityProfile, note_connection
+from feedworks.sources.topics import Brokers, open_topic, parse_brokers
+from feedworks.streaming.memory import MEMORY_TRIGGER, GreatestSoFar
+from feedworks.streaming.ordering import OrderedTopic
 from feedworks.streaming.runner import Trigger
 
 
@@ -29,11 +31,15 @@ def relay_messages(
     brokers: Brokers,
     checkpoint: str,
     *,
+    keep_order: bool = True,
     starting_offsets: StartingOffsets = EARLIEST,
     trigger: Trigger = None,
 ) -> StreamingQuery:
-    """Publish every message of one topic to another, with key and value unchanged and each key in order."""
-    messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets, ordered=True)
+    """Publish every message of one topic to another, with key and value unchanged and each key in order.
+
+    Keeping the order takes one task per partition. Without ``keep_order``, a hot partition is split among many.
+    """
+    messages = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets, ordered=keep_order)
     return open_topic(spark, brokers, target_topic).publish(_unchanged(messages), checkpoint, trigger)
 
 
@@ -50,14 +56,15 @@ def relay_secured_topics(
 ) -> StreamingQuery:
     """Relay a topic over TLS, logging in to read and to publish with the one profile given.
 
-    Folder topics have no login: the file system's permissions guard them.
+    Each start notes the options of both connectors in the checkpoint, without their secrets, so that a refused login
+    can be traced; ``feedworks.sources.security.last_connection`` returns them. Folder topics are given the options
+    too, but nothing there checks a login: the file system's permissions guard them.
     """
-    brokers = parse_brokers(brokers)
-    if isinstance(brokers, KafkaBrokers):
-        brokers = replace(brokers, security=security)
-    return relay_messages(
-        spark, source_topic, target_topic, brokers, checkpoint, starting_offsets=starting_offsets, trigger=trigger
-    )
+    brokers = replace(parse_brokers(brokers), security=security)
+    source, target = open_topic(spark, brokers, source_topic), open_topic(spark, brokers, target_topic)
+    sides = {"source_options": described(source.reading_options), "target_options": described(target.writing_options)}
+    note_connection(spark, checkpoint, sides)
+    return target.publish(_unchanged(source.stream(checkpoint, starting_offsets, ordered=True)), checkpoint, trigger)
 
 
 def relay_values(
@@ -135,7 +142,7 @@ def dedupe_stream(
     *,
     within: timedelta = DAY,
     starting_offsets: StartingOffsets = EARLIEST,
-    trigger: Trigger = None,
+    trigger: Trigger = MEMORY_TRIGGER,
 ) -> StreamingQuery:
     """Relay a topic without the messages that producers send again.
 
@@ -143,19 +150,19 @@ def dedupe_stream(
     or not that one was dropped. Copies are found by their digests, and only a digest and a time are remembered.
     """
     publish = open_topic(spark, brokers, target_topic).publisher(checkpoint)
-    sightings = GreatestSoFar(spark, checkpoint, ["digest"], F.col("msg_time"), forget_after=within)
+    source = OrderedTopic(open_topic(spark, brokers, source_topic), checkpoint, starting_offsets, _unchanged)
+    sightings = GreatestSoFar(source, ["digest"], F.col("msg_time"), forget_after=within)
 
     def publish_firsts(messages: DataFrame, batch_id: int) -> None:
-        digests = messages.select(*ARRIVAL, fingerprint("msg_key", "msg_value").alias("digest"))
+        digests = messages.select(*ARRIVAL, fingerprint("key", "value").alias("digest"))
         with sightings.added_to(digests, "last_seen") as seen:
-            # The lower bound spares a message from a lagging partition that long precedes the one remembered.
+            # The lower bound spares a message that reached the broker with a time long before the one remembered.
             is_copy = F.col("msg_time").between(shifted("last_seen", -within), shifted("last_seen", within))
             # Pinning measures the copies. They are usually few enough to broadcast, and then no payload is shuffled.
             copies = pin(seen.filter(is_copy).select(*MESSAGE_ID))
-            publish(_unchanged(messages.join(copies, list(MESSAGE_ID), "left_anti")), batch_id)
+            publish(messages.join(copies, list(MESSAGE_ID), "left_anti"), batch_id)
 
-    stream = open_topic(spark, brokers, source_topic).stream(checkpoint, starting_offsets)
-    return sightings.start(stream, publish_firsts, trigger)
+    return sightings.start(publish_firsts, trigger)
 
 
 def _unchanged(messages: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that keep figures per time window current in keyed tables.
 
-``disorder`` is how far one partition of a topic may lag behind another. A window's state is dropped once all messages
-that could belong to it are that far in the past. The default is Kafka's usual retention, which no lag can exceed.
+There is no watermark: a message counts however far its partition lags, and a batch costs only the windows it touches.
 """
 
 from collections.abc import Mapping
@@ -12,17 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedworks.feeds.cases import CASE_REPORTS, CLOCK_SKEW, COUNTRY_KEY, has_credible_time, with_country_name
+from feedworks.feeds.cases import CASE_REPORTS, COUNTRY_KEY, has_credible_time, with_country_name
 from feedworks.feeds.posts import post_texts, tags
-from feedworks.functions.times import DAY, interval, utc_day
+from feedworks.functions.times import DAY, period_number, utc_day
 from feedworks.operators.ranking import top_per_key
 from feedworks.sources.topics import Brokers, open_topic
+from feedworks.streaming.memory import MEMORY_TRIGGER
 from feedworks.streaming.runner import Trigger
-from feedworks.streaming.windows import each_update
+from feedworks.streaming.windows import keep_totals
 from feedworks.tables import FolderTable, Table, open_table
 
-DISORDER = 7 * DAY
-
 HOURLY_COUNT_KEY = ("window_start", "country_code")
 THROUGHPUT_KEY = ("feed", "window_start")
 RANKING_KEY = ("post_date", "tag_rank")
@@ -37,8 +35,7 @@ def windowed_case_counts(
     checkpoint: str,
     *,
     lateness: timedelta = DAY,
-    disorder: timedelta = DISORDER,
-    trigger: Trigger = None,
+    trigger: Trigger = MEMORY_TRIGGER,
 ) -> StreamingQuery:
     """Count case reports per country and hour of event time.
 
@@ -48,20 +45,20 @@ def windowed_case_counts(
     countries = open_table(spark, lookup_table, COUNTRY_KEY)
     table = open_table(spark, target_table, HOURLY_COUNT_KEY, null_keys=True)
 
-    def store(hours: DataFrame, _: int) -> None:
-        named = with_country_name(hours.withColumn("window_start", F.col("window.start")), countries.read())
+    def store(hours: DataFrame) -> None:
+        named = with_country_name(hours, countries.read())
         table.write(named.select(*HOURLY_COUNT_KEY, "country_name", "reports", "max_velocity"))
 
     messages = open_topic(spark, brokers, topic).stream(checkpoint)
-    figures = (
-        CASE_REPORTS.parse(messages, ["country_code", "velocity_confirmed", "eventTimeLong"], keep=["msg_time"])
-        .filter(has_credible_time(oldest=lateness))
-        .withColumn("event_time", F.timestamp_millis("eventTimeLong"))
-        .withWatermark("event_time", interval(lateness + CLOCK_SKEW + disorder))
-        .groupBy(F.window("event_time", "1 hour"), "country_code")
-        .agg(F.count("*").alias("reports"), F.max("velocity_confirmed").alias("max_velocity"))
+    reports = CASE_REPORTS.parse(messages, ["country_code", "velocity_confirmed", "eventTimeLong"], keep=["msg_time"])
+    counting = reports.filter(has_credible_time(oldest=lateness)).select(
+        F.window(F.timestamp_millis("eventTimeLong"), "1 hour")["start"].alias("window_start"),
+        "country_code",
+        F.lit(1).alias("reports"),
+        F.col("velocity_confirmed").alias("max_velocity"),
     )
-    return each_update(figures, store, checkpoint, trigger)
+    day, figures = period_number("window_start", DAY), {"reports": F.sum, "max_velocity": F.max}
+    return keep_totals(counting, HOURLY_COUNT_KEY, day, figures, store, checkpoint, trigger)
 
 
 def topic_throughput(
@@ -71,8 +68,7 @@ def topic_throughput(
     target_table: Table,
     checkpoint: str,
     *,
-    disorder: timedelta = DISORDER,
-    trigger: Trigger = None,
+    trigger: Trigger = MEMORY_TRIGGER,
 ) -> StreamingQuery:
     """Count messages, bytes and empty payloads in one-hour windows that start every 15 minutes.
 
@@ -83,21 +79,17 @@ def topic_throughput(
     def sizes(feed: str) -> DataFrame:
         messages = open_topic(spark, brokers, topics[feed]).stream(checkpoint)
         size = F.coalesce(F.octet_length("msg_value"), F.lit(0))
-        sized = messages.select(F.lit(feed).alias("feed"), "msg_time", size.alias("size"))
-        # A watermark for each topic lets the slowest one hold the windows open.
-        return sized.withWatermark("msg_time", interval(disorder))
-
-    figures = (
-        reduce(DataFrame.unionByName, map(sizes, topics))
-        .groupBy("feed", F.window("msg_time", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("size").alias("value_bytes"),
-            F.count_if(F.col("size") == 0).alias("empty_values"),
-        )
-        .select("feed", F.col("window.start").alias("window_start"), "messages", "value_bytes", "empty_values")
+        return messages.select(F.lit(feed).alias("feed"), "msg_time", size.alias("value_bytes"))
+
+    windowed = reduce(DataFrame.unionByName, map(sizes, topics)).select(
+        "feed",
+        F.window("msg_time", "1 hour", "15 minutes")["start"].alias("window_start"),
+        F.lit(1).alias("messages"),
+        "value_bytes",
+        (F.col("value_bytes") == 0).cast("int").alias("empty_values"),
     )
-    return each_update(figures, lambda windows, _: table.write(windows), checkpoint, trigger)
+    day, figures = period_number("window_start", DAY), dict.fromkeys(["messages", "value_bytes", "empty_values"], F.sum)
+    return keep_totals(windowed, THROUGHPUT_KEY, day, figures, table.write, checkpoint, trigger)
 
 
 def trending_post_tags(
@@ -108,26 +100,21 @@ def trending_post_tags(
     checkpoint: str,
     *,
     size: int = 10,
-    disorder: timedelta = DISORDER,
-    trigger: Trigger = None,
+    trigger: Trigger = MEMORY_TRIGGER,
 ) -> StreamingQuery:
     """Keep a ranking of each day's most used tags. A post counts once for each tag that it has."""
     ranking = FolderTable(spark, ranking_folder, RANKING_KEY)
 
-    def rerank(changed: DataFrame, _: int) -> None:
+    def rerank(changed: DataFrame) -> None:
         # Counts only grow, so a day's new leaders are among its old leaders and the tags that just changed.
         if ranking.version():
-            contenders = changed.unionByName(ranking.read().drop("tag_rank"))
+            old_leaders = ranking.read().join(changed.select("post_date").distinct(), "post_date", "left_semi")
+            contenders = changed.unionByName(old_leaders.drop("tag_rank"))
             changed = contenders.groupBy("post_date", "tag").agg(F.max("posts").alias("posts"))
         leaders = top_per_key(changed, ["post_date"], [F.desc("posts"), F.asc("tag")], size, "tag_rank")
-        ranking.replace(leaders.select(*RANKING_KEY, "tag", "posts"))
-
-    counts = (
-        post_texts(open_topic(spark, brokers, topic).stream(checkpoint))
-        .select("msg_time", F.explode(tags("text")).alias("tag"))
-        .withWatermark("msg_time", interval(disorder))
-        .groupBy(F.window("msg_time", "24 hours"), "tag")
-        .agg(F.count("*").alias("posts"))
-        .select(utc_day("window.start").alias("post_date"), "tag", "posts")
-    )
-    return each_update(counts, rerank, checkpoint, trigger)
+        ranking.write(leaders.select(*RANKING_KEY, "tag", "posts"))
+
+    posts = post_texts(open_topic(spark, brokers, topic).stream(checkpoint))
+    uses = posts.select(utc_day("msg_time").alias("post_date"), F.explode(tags("text")).alias("tag"))
+    uses, day = uses.withColumn("posts", F.lit(1)), F.unix_date("post_date")
+    return keep_totals(uses, ["post_date", "tag"], day, {"posts": F.sum}, rerank, checkpoint, trigger)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from feedworks.feeds.cases import COUNTRY_KEY, ENRICHED_CASE, PLACE
 from feedworks.functions.times import instant
 from feedworks.jobs import analyses, audits, enrichment, geocoding
-from feedworks.operators.messages import ARRIVAL, MESSAGE_ID, from_json_messages, with_null_arrival
+from feedworks.operators.messages import MESSAGE_ID, from_json_messages
 from feedworks.plans.sandbox import GEO_BUCKET, Sandbox
 from feedworks.reports import cases
 from feedworks.sources.offsets import EARLIEST
 from feedworks.streaming.pairing import read_pairs
 from feedworks.streaming.runner import drain, running
-from feedworks.tables import FolderTable
 
 _TARGET = "enriched"
 _ENRICHED_MESSAGE = (
@@ -35,9 +34,9 @@ def enrich_cases(spark: SparkSession, snapshot: str) -> DataFrame:
 def upsert_enriched_cases(spark: SparkSession, snapshot: str) -> DataFrame:
     """Upsert every case report, with its country's name, into the case table, and return that table."""
     box = Sandbox(spark, snapshot)
-    table = _case_table(box)
-    drain(enrichment.upsert_enriched_cases, *_case_stream(box), box.source("country_lookup"), table, PLACE)
-    return table.read().select(*ENRICHED_CASE)
+    table = box.table_copy("case_store", PLACE)
+    drain(enrichment.upsert_enriched_cases, *_case_stream(box), box.source("country_lookup"), table.path, PLACE)
+    return table.read()
 
 
 def upsert_latest_cases(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -55,8 +54,8 @@ def upsert_cases_by_main_place(spark: SparkSession, snapshot: str) -> DataFrame:
 def fan_out_case_feed(spark: SparkSession, snapshot: str) -> DataFrame:
     """Feed archive, enriched topic and case table from one stream, and count per country what reached each."""
     box = Sandbox(spark, snapshot)
-    table, lookup = _case_table(box), box.source("country_lookup")
-    drain(enrichment.fan_out_case_feed, *_case_stream(box), lookup, box.path("archive"), _TARGET, table)
+    table, lookup = box.table_copy("case_store", PLACE), box.source("country_lookup")
+    drain(enrichment.fan_out_case_feed, *_case_stream(box), lookup, box.path("archive"), _TARGET, table.path)
     published = from_json_messages(box.published(_TARGET), "country_code string, country_name string")
     return cases.reconcile_deliveries(box.archived("archive"), published, table.read())
 
@@ -116,7 +115,7 @@ def geocode_backlog(spark: SparkSession, snapshot: str) -> DataFrame:
     """List the reported positions that neither a reply nor a landed geocode covers, so each is looked up only once."""
     box = Sandbox(spark, snapshot)
     topics = box.source("case_messages"), box.source("geocode_messages")
-    return audits.geocode_backlog(spark, *topics, box.brokers, box.json_files(GEO_BUCKET))
+    return audits.geocode_backlog(spark, *topics, box.brokers, box.landed_files(GEO_BUCKET))
 
 
 def _case_stream(box: Sandbox) -> tuple:
@@ -124,13 +123,6 @@ def _case_stream(box: Sandbox) -> tuple:
     return box.spark, box.source("case_messages"), box.brokers, EARLIEST, box.checkpoint
 
 
-def _case_table(box: Sandbox) -> FolderTable:
-    """A working copy of the case table that is sequenced by arrival. Its stored rows count as oldest."""
-    table = box.keyed_table("case_store", PLACE, sequence_by=ARRIVAL)
-    table.write(with_null_arrival(box.table("case_store")))
-    return table
-
-
 def _latest_cases(box: Sandbox, alias_table: str | None = None) -> DataFrame:
     tables = box.source("country_lookup"), box.path("latest")
     drain(enrichment.upsert_latest_cases, *_case_stream(box), *tables, alias_table=alias_table)

@@ -11,11 +11,14 @@ from feedworks.jobs import keyed_loads, relays
 from feedworks.operators.messages import MESSAGE_ID, decode_messages
 from feedworks.plans.sandbox import TEXT_BUCKET, Sandbox
 from feedworks.sources.offsets import LATEST
-from feedworks.sources.security import SecurityProfile
+from feedworks.sources.security import SecurityProfile, last_connection
 from feedworks.streaming.runner import drain
 
 _TARGET = "target"
 
+# A made-up login for rehearsals.
+_TRIAL_PROFILE = SecurityProfile("password", truststore="brokers.jks", username="relay", password="made-up")
+
 
 def relay_messages(spark: SparkSession, snapshot: str) -> DataFrame:
     """Relay every case message with its key and value unchanged."""
@@ -24,12 +27,13 @@ def relay_messages(spark: SparkSession, snapshot: str) -> DataFrame:
     return decode_messages(box.published(_TARGET))
 
 
-def relay_secured_topics(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Rehearse the secured relay of case messages with a Kerberos profile. Folder topics ask for no login."""
+def relay_secured_topics(spark: SparkSession, snapshot: str, security: SecurityProfile = _TRIAL_PROFILE) -> DataFrame:
+    """Rehearse the secured relay of case messages, and return them with the options that each side was opened with."""
     box = Sandbox(spark, snapshot)
-    source, profile = box.source("case_messages"), SecurityProfile("kerberos")
-    drain(relays.relay_secured_topics, spark, source, _TARGET, box.brokers, box.checkpoint, profile)
-    return decode_messages(box.published(_TARGET))
+    source = box.source("case_messages")
+    drain(relays.relay_secured_topics, spark, source, _TARGET, box.brokers, box.checkpoint, security)
+    sides = {side: F.lit(options) for side, options in last_connection(spark, box.checkpoint).items()}
+    return decode_messages(box.published(_TARGET)).withColumns(sides)
 
 
 def relay_values(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session defaults, and the settings that the library reads from a session."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -20,6 +21,13 @@ CELL_CAPACITY = "spark.feedworks.cellCapacity"
 # These limits choose between exact strategies. None of them changes a result.
 _LIMITS = {HEAVY_KEY_ROWS: 50_000, FINAL_GRAPH_EDGES: 200_000, CELL_CAPACITY: 64}
 
+# How long a stream remembers the names of the files that it has read, such as "30d". Unset, it is for ever. A file that
+# lands with a date further back than this is ignored, so set it only where files are dated when they land.
+MAX_FILE_AGE = "spark.feedworks.maxFileAge"
+
+# Whether loads look for files with hidden names. That needs a file system that Arrow can reach from the executors.
+READ_HIDDEN_FILES = "spark.feedworks.readHiddenFiles"
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Without a ``master``, spark-submit's applies."""
@@ -39,12 +47,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def bytes_per_task(spark: SparkSession) -> int:
     """Return how much of a file one task reads at most."""
-    return spark._jconf.filesMaxPartitionBytes()
+    return _byte_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Return the size in bytes up to which a table may be broadcast, which is negative if none may."""
-    return spark._jconf.autoBroadcastJoinThreshold()
+    return _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -79,3 +87,8 @@ def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.files.openCostInBytes": 256 * 1024,
     }
     return overridden(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
+
+
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

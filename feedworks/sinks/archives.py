@@ -5,8 +5,8 @@ and have them skipped as already written, and a different archive would miss all
 archive notes which stream it belongs to, and both cases are refused.
 """
 
-from collections.abc import Sequence
-from typing import Any
+import itertools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +17,6 @@ from feedworks.functions.text import named
 from feedworks.streaming.runner import Trigger, start
 
 _OWNER_NOTE = "_stream.json"
-_SCHEMA_NOTE = "_schema.json"
-_BATCH_NOTE = "_note.json"
 _SPARK_SINK_LOG = "_spark_metadata"
 _SPARK_COMMIT_LOG = "commits"
 _BATCH_COLUMN = "micro_batch"
@@ -41,21 +39,17 @@ def archive_stream(
 class BatchArchive:
     """A Parquet archive that a batch handler writes to. It takes each micro-batch once, even if it is replayed."""
 
-    def __init__(self, spark: SparkSession, folder: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, folder: str, checkpoint: str, options: Mapping[str, object] | None = None):
         claim_folder(spark, folder, checkpoint)
         self._spark = spark
         self._folder = folder
+        self._options = options or {}
 
-    def append(self, rows: DataFrame, batch_id: int, note: Any = None) -> None:
-        """Add a micro-batch unless it is there already. A ``note``, any small JSON value, is committed with it."""
-
-        def write(folder: str) -> None:
-            rows.write.parquet(folder)
-            if note is not None:
-                storage.remember(self._spark, storage.join(folder, _BATCH_NOTE), lambda: note)
-
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch unless it is there already."""
         if not self.holds(batch_id):
             _check_columns(rows, self._folder)
+            write = rows.write.options(**self._options).parquet
             storage.commit_folder(self._spark, _batch_folder(self._folder, batch_id), write)
 
     def holds(self, batch_id: int) -> bool:
@@ -63,15 +57,10 @@ class BatchArchive:
 
     def read(self, batch_id: int) -> DataFrame:
         """Return one micro-batch as it was written, which may have been by an earlier attempt."""
-        reader = self._spark.read.schema(_noted_columns(self._spark, self._folder))
+        reader = self._spark.read.schema(noted_columns(self._spark, self._folder))
         return reader.parquet(_batch_folder(self._folder, batch_id))
 
 
-def read_batch_note(spark: SparkSession, folder: str, batch_id: int) -> Any:
-    """Return the note that was committed with one micro-batch of a :class:`BatchArchive`."""
-    return storage.read_note(spark, storage.join(_batch_folder(folder, batch_id), _BATCH_NOTE))
-
-
 def append_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a Parquet archive that no stream writes to. Loading the same rows again adds them again."""
     spark = rows.sparkSession
@@ -90,13 +79,34 @@ def write_orc(rows: DataFrame, folder: str) -> None:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Read the committed rows of an archive, which may be none yet. Files left by failed attempts are ignored."""
-    columns = _noted_columns(spark, folder)
+    columns = noted_columns(spark, folder)
     if columns is None:
         return spark.read.parquet(folder)
     schema = StructType.fromDDL(columns)
     return spark.read.schema(schema).parquet(folder).select(*map(named, schema.names))
 
 
+def noted_columns(spark: SparkSession, folder: str) -> str | None:
+    """Return the newest columns of an archive as DDL, or None if it has yet to be written to."""
+    return (_schema_versions(spark, folder) or [None])[-1]
+
+
+def widen_archive(spark: SparkSession, folder: str, schema: StructType) -> int:
+    """Make ``schema`` the archive's, and return its version, from 1. Older files read as null in new columns.
+
+    A schema that only orders the columns otherwise is no new version. One that drops or retypes any is refused.
+    """
+    versions, schema = _schema_versions(spark, folder), schema.toNullable()
+    current = StructType.fromDDL(versions[-1]) if versions else StructType()
+    if lost := [field.simpleString() for field in current if field not in schema.fields]:
+        raise ArchiveConflict(f"{folder} has the columns {', '.join(lost)}, which the new schema drops or retypes")
+    if len({name.lower() for name in schema.names}) < len(schema):
+        raise ArchiveConflict("an archive can't have columns whose names differ only in case")
+    if len(schema) > len(current):
+        versions.append(storage.remember(spark, _schema_note(folder, len(versions) + 1), schema.toDDL))
+    return len(versions)
+
+
 def claim_folder(spark: SparkSession, folder: str, checkpoint: str) -> None:
     """Tie a new folder to the stream that owns ``checkpoint``, or check that it is tied to it already."""
     stream = storage.folder_id(spark, checkpoint)
@@ -116,13 +126,19 @@ def _batch_folder(folder: str, batch_id: int) -> str:
     return storage.join(folder, f"{_BATCH_COLUMN}={batch_id}")
 
 
-def _noted_columns(spark: SparkSession, folder: str) -> str | None:
-    return storage.read_note(spark, storage.join(folder, _SCHEMA_NOTE))
+def _schema_note(folder: str, version: int) -> str:
+    return storage.join(folder, "_schema.json" if version == 1 else f"_schema-{version}.json")
+
+
+def _schema_versions(spark: SparkSession, folder: str) -> list[str]:
+    notes = (storage.read_note(spark, _schema_note(folder, version)) for version in itertools.count(1))
+    return list(itertools.takewhile(bool, notes))
 
 
 def _check_columns(rows: DataFrame, folder: str) -> None:
     """Note an archive's columns at its first write. Files with other columns would make it unreadable."""
     columns = rows.schema.toNullable().toDDL()
-    noted = storage.remember(rows.sparkSession, storage.join(folder, _SCHEMA_NOTE), lambda: columns)
+    spark = rows.sparkSession
+    noted = noted_columns(spark, folder) or storage.remember(spark, _schema_note(folder, 1), lambda: columns)
     if noted != columns:
         raise ArchiveConflict(f"{folder} has the columns {noted}, not {columns}")

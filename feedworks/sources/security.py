@@ -4,6 +4,11 @@ import json
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
+from feedworks import storage
+
+_CONNECTIONS = "connections"
 _PASSWORD_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 _KERBEROS_LOGIN = "com.sun.security.auth.module.Krb5LoginModule"
 
@@ -61,5 +66,17 @@ class SecurityProfile:
         return None
 
 
+def note_connection(spark: SparkSession, checkpoint: str, sides: dict[str, str]) -> None:
+    """Add to a stream's record of how each of its starts connected."""
+    folder = storage.join(checkpoint, _CONNECTIONS)
+    storage.remember(spark, storage.join(folder, f"start-{len(storage.child_names(spark, folder)):06d}"), lambda: sides)
+
+
+def last_connection(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Return the ``source_options`` and ``target_options`` of a secured relay's latest start, with secrets hidden."""
+    folder = storage.join(checkpoint, _CONNECTIONS)
+    return storage.read_note(spark, storage.join(folder, storage.child_names(spark, folder)[-1]))
+
+
 def _quoted(value: str) -> str:
     return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'

@@ -2,16 +2,18 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks import storage
-from feedworks.operators.messages import ENVELOPE, has_arrival
+from feedworks.operators.messages import ENVELOPE, MESSAGE_ID, has_arrival
 from feedworks.sinks.archives import BatchArchive
 from feedworks.sources.offsets import EARLIEST, LATEST, PARTITION_END, StartingOffsets, parse_starting_offsets
 from feedworks.sources.security import SecurityProfile
@@ -26,10 +28,16 @@ _SPLIT_HOT_PARTITIONS = {"maxRecordsPerPartition": 1_000_000}
 # monotonically_increasing_id() counts the rows of a task in this many low bits.
 _ROW_BITS = 33
 
+# A folder topic that is filled from a table has this many partitions.
+_FOLDER_PARTITIONS = 64
+
 
 class Topic(ABC):
     """A topic is read in the message envelope, and takes frames with a ``value`` and optionally a ``key``."""
 
+    reading_options: Mapping[str, object]
+    writing_options: Mapping[str, object]
+
     @abstractmethod
     def stream(self, checkpoint: str, starting_offsets: StartingOffsets = EARLIEST, ordered: bool = False) -> DataFrame:
         """Read the topic for the stream that owns ``checkpoint``. Offsets by partition read only those partitions.
@@ -41,6 +49,14 @@ class Topic(ABC):
     def contents(self) -> DataFrame:
         """Read everything that the topic holds now."""
 
+    @abstractmethod
+    def next_messages(self, checkpoint: str, last_offsets: Mapping[str, int]) -> DataFrame:
+        """Return ``msg_time`` for at least the next message of each partition that a stream has yet to read."""
+
+    @abstractmethod
+    def fill(self, messages: DataFrame, order_by: Sequence[str], delivery: str) -> None:
+        """Publish a batch so that each key's messages stand in this order. ``delivery`` names it across reruns."""
+
     @abstractmethod
     def publisher(self, checkpoint: str) -> BatchHandler:
         """Return a function that publishes one numbered micro-batch of the stream that owns ``checkpoint``."""
@@ -74,6 +90,7 @@ class FolderBrokers:
     root: str
     fail_on_data_loss: bool = False
     files_per_batch: int | None = None
+    security: SecurityProfile | None = None
 
 
 # A string is a list of Kafka servers, or "folder:" and a path.
@@ -105,8 +122,8 @@ class KafkaTopic(Topic):
 
     def __init__(self, spark: SparkSession, brokers: KafkaBrokers, name: str):
         self._spark = spark
-        self._options = brokers.connector_options()
-        self._read_options = {"failOnDataLoss": brokers.fail_on_data_loss, **self._options}
+        self.reading_options = {"failOnDataLoss": brokers.fail_on_data_loss, **brokers.connector_options()}
+        self.writing_options = {**brokers.connector_options(), "topic": name}
         self._name = name
 
     def stream(self, checkpoint: str, starting_offsets: StartingOffsets = EARLIEST, ordered: bool = False) -> DataFrame:
@@ -114,29 +131,53 @@ class KafkaTopic(Topic):
         if isinstance(first, str):
             position = {"subscribe": self._name, "startingOffsets": first}
         else:
-            partitions, offsets = {self._name: sorted(first)}, {self._name: first}
-            position = {"assign": json.dumps(partitions), "startingOffsets": json.dumps(offsets)}
-        options = ({} if ordered else _SPLIT_HOT_PARTITIONS) | self._read_options | position
+            position = self._assignment(first)
+        options = ({} if ordered else _SPLIT_HOT_PARTITIONS) | self.reading_options | position
         return self._in_envelope(self._spark.readStream.format(KAFKA_FORMAT).load(**options))
 
     def contents(self) -> DataFrame:
-        options = _SPLIT_HOT_PARTITIONS | self._read_options | {"subscribe": self._name}
+        options = _SPLIT_HOT_PARTITIONS | self.reading_options | {"subscribe": self._name}
         return self._in_envelope(self._spark.read.format(KAFKA_FORMAT).load(**options))
 
+    def next_messages(self, checkpoint: str, last_offsets: Mapping[str, int]) -> DataFrame:
+        """Spark gives every partition with a backlog a share of each batch, so those read so far are all that count."""
+
+        def first_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from islice(batches, 1)
+
+        if not last_offsets:
+            return self._spark.createDataFrame([], ENVELOPE)
+        position = self._assignment({int(partition): offset + 1 for partition, offset in last_offsets.items()})
+        backlog = self._in_envelope(self._spark.read.format(KAFKA_FORMAT).load(**self.reading_options | position))
+        # A task reads one partition in the order of its times, and stops after the first few thousand messages.
+        return backlog.filter(_is_past(last_offsets)).select("msg_time").mapInArrow(first_batch, "msg_time timestamp")
+
+    def fill(self, messages: DataFrame, order_by: Sequence[str], delivery: str) -> None:
+        self._send(self._in_key_order(messages, order_by))
+
     def publisher(self, checkpoint: str) -> BatchHandler:
         def publish(messages: DataFrame, _: int) -> None:
-            if "key" in messages.columns and has_arrival(messages):
-                # Consumers rely on the order within a key, which a shuffle in the batch may have disturbed.
-                messages = messages.repartition("msg_partition").sortWithinPartitions("msg_partition", "msg_offset")
-            writer = self._records(messages).write.format(KAFKA_FORMAT).mode("append")
-            writer.options(**self._options, topic=self._name).save()
+            # Consumers rely on the order within a key, which a shuffle in the batch may have disturbed.
+            keyed = "key" in messages.columns and has_arrival(messages)
+            self._send(self._in_key_order(messages, MESSAGE_ID) if keyed else messages)
 
         return publish
 
     def publish(self, messages: DataFrame, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-        writer = self._records(messages).writeStream.format(KAFKA_FORMAT).options(**self._options, topic=self._name)
+        writer = self._records(messages).writeStream.format(KAFKA_FORMAT).options(**self.writing_options)
         return start(writer, checkpoint, trigger)
 
+    def _send(self, messages: DataFrame) -> None:
+        self._records(messages).write.format(KAFKA_FORMAT).mode("append").options(**self.writing_options).save()
+
+    def _assignment(self, first: Mapping[int, int]) -> dict[str, str]:
+        return {"assign": json.dumps({self._name: sorted(first)}), "startingOffsets": json.dumps({self._name: first})}
+
+    @staticmethod
+    def _in_key_order(messages: DataFrame, order_by: Sequence[str]) -> DataFrame:
+        """Give each key one producer, without which Kafka keeps no order."""
+        return messages.repartition(_lane(order_by)).sortWithinPartitions(*order_by)
+
     @staticmethod
     def _records(messages: DataFrame) -> DataFrame:
         return messages.select(*[name for name in ("key", "value") if name in messages.columns])
@@ -164,37 +205,64 @@ class FolderTopic(Topic):
         self._brokers = brokers
         self._path = name.rstrip("/") if "/" in name else storage.join(brokers.root, name)
         self._name = self._path.rpartition("/")[2]
+        self.writing_options = brokers.security.kafka_options() if brokers.security else {}
+        self.reading_options = {"ignoreMissingFiles": not brokers.fail_on_data_loss, **self.writing_options}
 
     def stream(self, checkpoint: str, starting_offsets: StartingOffsets = EARLIEST, ordered: bool = False) -> DataFrame:
         first = parse_starting_offsets(starting_offsets, self._name)
-        note = storage.join(checkpoint, f"start-of-{self._name}.json")
-        first_start = storage.remember(self._spark, note, lambda: self._resolve(first))
+        first_start = storage.remember(self._spark, self._start_note(checkpoint), lambda: self._resolve(first))
         reader = watching_reader(self._spark, self._brokers.files_per_batch).schema(ENVELOPE)
-        messages = reader.option("ignoreMissingFiles", not self._brokers.fail_on_data_loss).parquet(self._path)
-        return messages.filter(self._at_or_past(**first_start))
+        return reader.options(**self.reading_options).parquet(self._path).filter(self._at_or_past(first_start))
 
     def contents(self) -> DataFrame:
         return self._spark.read.schema(ENVELOPE).parquet(self._path, recursiveFileLookup=True)
 
+    def next_messages(self, checkpoint: str, last_offsets: Mapping[str, int]) -> DataFrame:
+        wanted = self._at_or_past(storage.read_note(self._spark, self._start_note(checkpoint)))
+        reader = self._spark.read.schema(ENVELOPE).options(**self.reading_options, recursiveFileLookup=True)
+        return reader.parquet(self._path).filter(wanted & _is_past(last_offsets))
+
+    def fill(self, messages: DataFrame, order_by: Sequence[str], delivery: str) -> None:
+        """Offsets carry the order here, so even a hot key is written by many tasks. A delivery is made only once."""
+        folder = storage.join(self._path, f"delivery-{delivery}")
+        if storage.exists(self._spark, folder):
+            return
+        ends = self._ends()["offsets"] if storage.exists(self._spark, self._path) else {}
+        arrival = {
+            "msg_offset": F.monotonically_increasing_id() + max(ends.values(), default=-1) + 1,
+            "msg_partition": F.pmod(_lane(order_by), F.lit(_FOLDER_PARTITIONS)),
+            "msg_time": F.current_timestamp(),
+        }
+        numbered = messages.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumns(arrival)
+        write = self._in_envelope(numbered, 0).write.options(**self.writing_options).parquet
+        storage.commit_folder(self._spark, folder, write)
+
     def publisher(self, checkpoint: str) -> BatchHandler:
-        archive = BatchArchive(self._spark, self._path, checkpoint)
+        archive = BatchArchive(self._spark, self._path, checkpoint, self.writing_options)
         return lambda messages, batch_id: archive.append(self._in_envelope(messages, batch_id), batch_id)
 
+    def _start_note(self, checkpoint: str) -> str:
+        return storage.join(checkpoint, f"start-of-{self._name}.json")
+
     def _resolve(self, first: str | dict[int, int]) -> dict:
-        """Fix a starting position. The topic's end is noted as the files before it, so they are never opened."""
         from_end = first == LATEST or (isinstance(first, dict) and PARTITION_END in first.values())
-        return {"first": first, "backlog": self.contents().inputFiles() if from_end else []}
+        return {"first": first, **(self._ends() if from_end else {})}
+
+    def _ends(self) -> dict:
+        """Return each partition's last offset, and when the newest file was written."""
+        ends = self.contents().groupBy("msg_partition").agg(F.max("msg_offset"), F.max(_file_time())).collect()
+        offsets = {partition: offset for partition, offset, _ in ends}
+        return {"offsets": offsets, "written": max((written for *_, written in ends), default=0)}
 
     @staticmethod
-    def _at_or_past(first: str | dict[str, int], backlog: list[str]) -> Column:
-        if first == EARLIEST:
+    def _at_or_past(start: Mapping) -> Column:
+        if start["first"] == EARLIEST:
             return F.lit(True)
-        # Spark spells a local file both as file:///a and as file:/a.
-        is_new = ~F.col("_metadata.file_path").isin({*backlog, *(uri.replace(":///", ":/") for uri in backlog)})
-        if first == LATEST:
+        # Unlike a broker, a folder can be given low offsets later on.
+        is_new = _is_past(start.get("offsets", {})) | (_file_time() > start.get("written", 0))
+        if start["first"] == LATEST:
             return is_new
-        offsets = F.from_json(F.lit(json.dumps(first)), "map<string,bigint>")
-        offset = F.try_element_at(offsets, F.col("msg_partition").cast("string"))
+        offset = _of_partition(start["first"])
         return F.when(offset == PARTITION_END, is_new).otherwise(F.col("msg_offset") >= offset)
 
     def _in_envelope(self, messages: DataFrame, batch_id: int) -> DataFrame:
@@ -215,3 +283,22 @@ class FolderTopic(Topic):
             (F.col("key") if "key" in messages.columns else F.lit(None)).cast("binary").alias("msg_key"),
             F.col("value").cast("binary").alias("msg_value"),
         )
+
+
+def _lane(distinguishing: Sequence[str]) -> Column:
+    """A hash that keeps a key's messages together, and scatters those without a key."""
+    return F.when(F.isnull("key"), F.xxhash64(*distinguishing)).otherwise(F.xxhash64("key"))
+
+
+def _of_partition(offsets: Mapping[str, int]) -> Column:
+    by_partition = F.from_json(F.lit(json.dumps(offsets)), "map<string,bigint>")
+    return F.try_element_at(by_partition, F.col("msg_partition").cast("string"))
+
+
+def _is_past(last_offsets: Mapping[str, int]) -> Column:
+    """True beyond the partition's offset, and throughout a partition that has none."""
+    return F.coalesce(F.col("msg_offset") > _of_partition(last_offsets), F.lit(True))
+
+
+def _file_time() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")

@@ -4,11 +4,9 @@ Spark's stateful operators hand all of a key's messages to one task. Here each m
 batch operators, which can split a key, and only a summary per key is kept, in a table inside the checkpoint. That table
 gets exactly one write per batch, after the batch's output. So a replayed batch either finds the memory as it was
 before, or finds that it is already done.
-
-Within a batch, messages count in arrival order. Across batches, those of an earlier batch count as earlier.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -22,12 +20,29 @@ from feedworks.operators.messages import ARRIVAL
 from feedworks.operators.running import Running, with_running
 from feedworks.scratch import pin
 from feedworks.sinks.archives import claim_folder
+from feedworks.streaming.ordering import OrderedTopic
 from feedworks.streaming.runner import BatchHandler, Trigger, cached, each_batch
-from feedworks.tables import FolderTable
+from feedworks.tables import FolderTable, KeyedTable
+from feedworks.tables.folder import hash_bucket
+
+# Each batch of a remembering stream adds a folder to its memory, so they should not follow each other without pause.
+MEMORY_TRIGGER = "2 minutes"
 
 _GREATEST = "greatest"
 
 
+def memory_table(
+    spark: SparkSession,
+    checkpoint: str,
+    keys: Sequence[str],
+    sequence_by: Sequence[str] = (),
+    bucket: Column | None = None,
+) -> FolderTable:
+    """Open a stream's memory. A batch reads only the buckets of its keys, which are by hash unless given."""
+    bucket = hash_bucket(keys) if bucket is None else bucket
+    return FolderTable(spark, storage.join(checkpoint, "memory"), keys, sequence_by, null_keys=True, bucket=bucket)
+
+
 def each_batch_once(
     stream: DataFrame, memory: FolderTable, handle: BatchHandler, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
@@ -45,29 +60,26 @@ def each_batch_once(
 
 
 class GreatestSoFar:
-    """Remembers the greatest ``value`` among the messages of each key.
+    """Remembers the greatest ``value`` among the earlier messages of each key.
 
     If ``value`` is a time, ``forget_after`` bounds the memory: a time that lies further than this before a whole batch
     may be forgotten.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        checkpoint: str,
-        keys: Sequence[str],
-        value: Column,
-        forget_after: timedelta | None = None,
-    ):
-        self._checkpoint = checkpoint
+    def __init__(self, source: OrderedTopic, keys: Sequence[str], value: Column, forget_after: timedelta | None = None):
+        self._source = source
         self._keys = keys
         self._value = value
         self._forget_after = forget_after
-        self._memory = FolderTable(spark, storage.join(checkpoint, "memory"), keys, sequence_by=[_GREATEST])
+        self._memory = memory_table(source.stream.sparkSession, source.checkpoint, keys, [_GREATEST])
+
+    def start(self, handle: BatchHandler, trigger: Trigger) -> StreamingQuery:
+        """Start handing the source's rows, in arrival order, to a handler that uses :meth:`added_to` once per batch."""
+
+        def handle_released(batch: DataFrame, batch_id: int) -> None:
+            handle(self._source.release(batch, batch_id), batch_id)
 
-    def start(self, messages: DataFrame, handle: BatchHandler, trigger: Trigger) -> StreamingQuery:
-        """Start a stream whose handler uses :meth:`added_to` once per batch."""
-        return each_batch_once(messages, self._memory, handle, self._checkpoint, trigger)
+        return each_batch_once(self._source.stream, self._memory, handle_released, self._source.checkpoint, trigger)
 
     @contextmanager
     def added_to(self, batch: DataFrame, name: str) -> Iterator[DataFrame]:
@@ -90,3 +102,30 @@ class GreatestSoFar:
             return None
         batch_start = batch.agg(F.min(F.unix_micros("msg_time"))).scalar()
         return F.coalesce(F.unix_micros(_GREATEST) >= batch_start - micros(self._forget_after), F.lit(True))
+
+
+class LastToArrive:
+    """Upserts so that each key's last message in arrival order wins, in whatever order the batches bring them.
+
+    A table that is sequenced by arrival sees to that itself. For any other, each key's last arrival is remembered in
+    the checkpoint, so the table needs no further columns and is never read.
+    """
+
+    def __init__(self, table: KeyedTable, checkpoint: str):
+        self._table = table
+        self._memory = memory_table(table.spark, checkpoint, table.keys, ARRIVAL)
+
+    def upsert(self, messages: DataFrame, as_rows: Callable[[DataFrame], DataFrame]) -> None:
+        """Reduce a micro-batch to its winners, and write what ``as_rows`` makes of them. A replay changes nothing."""
+        winners, keys = self._table.winners(messages, ARRIVAL), self._table.keys
+        if self._table.sequence_by:
+            self._table.write(as_rows(winners))
+            return
+        winners = pin(winners)
+        if self._memory.version():
+            key, arrival = F.struct(*keys), F.struct(*ARRIVAL)
+            known = self._memory.read(matching=winners).select(key.alias("_key"), arrival.alias("_last"))
+            overtaken = (key == F.col("_key")) & (arrival < F.col("_last"))
+            winners = pin(winners.join(known, overtaken, "left_anti"))
+        self._table.write(as_rows(winners))
+        self._memory.write(winners.select(*keys, *ARRIVAL))

@@ -1,57 +1,29 @@
-"""A left join of two streams within a time bound, which has its whole answer at any stop.
+"""A left join of two streams within a time bound, which has its whole answer at any stop and after any delay.
 
-Spark's own stream-to-stream join holds unanswered rows back until later messages move its watermark, and keeps all
-rows of a key in one task. Here each micro-batch is joined by key and period against the messages held from before, of
-which it reads only the stretches of time that it can affect.
+Spark's own stream-to-stream join drops what is behind its watermark, holds unanswered rows back until that moves, and
+keeps all rows of a key in one task. Here both sides are stored by hour, and a micro-batch is joined by key and period
+against just the hours that it can affect. A request without a reply is written alone, until a reply supersedes that.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedworks import storage
-from feedworks.functions.times import micros, period_number, shifted
+from feedworks.functions.times import HOUR, period_number, shifted
 from feedworks.operators.lookup import enrich
-from feedworks.operators.messages import ARRIVAL
+from feedworks.operators.messages import ARRIVAL, MESSAGE_ID
 from feedworks.scratch import pin
-from feedworks.sinks.archives import BatchArchive, read_archive, read_batch_note
-from feedworks.streaming.memory import each_batch_once
-from feedworks.streaming.runner import Trigger
-from feedworks.tables import FolderTable
+from feedworks.sinks.archives import BatchArchive, read_archive
+from feedworks.streaming.memory import memory_table
+from feedworks.streaming.runner import Trigger, each_batch
 
 _PAIRS = "pairs"
-_HELD = "held"
-
-# With the time in the key, a filter on it reaches the held table's files.
-_HELD_KEYS = ("is_request", *ARRIVAL)
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """The join's settings and how far each topic has come. Times and durations are in microseconds."""
-
-    on: Sequence[str]
-    within: int
-    disorder: int
-    newest_request: int = 0
-    newest_reply: int = 0
-
-    @property
-    def open_from(self) -> int:
-        """Requests before this time can get no more replies."""
-        return self.newest_reply - self.disorder - self.within
-
-    def is_open(self) -> Column:
-        return _from(self.open_from)
-
-    def must_hold(self) -> Column:
-        """True for open requests, and for replies that an open or future request may pair with."""
-        useful_from = min(self.open_from, self.newest_request - self.disorder)
-        return self.is_open() | (~F.col("is_request") & _from(useful_from))
+_SUPERSEDES = "answers_earlier_batch"
 
 
 def pair_streams(
@@ -59,92 +31,59 @@ def pair_streams(
     replies: DataFrame,
     on: Sequence[str],
     within: timedelta,
-    disorder: timedelta,
     folder: str,
     checkpoint: str,
     trigger: Trigger,
 ) -> StreamingQuery:
     """Start pairing each request with the replies of the same ``on`` that arrive from its time to ``within`` later.
 
-    Both streams have the arrival columns and ``on``, and a struct of what to write: ``request`` or ``reply``. A pair is
-    written as soon as both halves are there. A request without a reply is written alone once the replies have moved
-    past its time bound. ``disorder`` is how far a topic's messages may lag behind its newest one. The first start
-    fixes both durations.
+    Both streams have the arrival columns and ``on``, and a struct of what to write after the request's partition and
+    offset: ``request`` or ``reply``. A pair is written as soon as both halves are there.
     """
-    spark, pairs_folder = requests.sparkSession, storage.join(folder, _PAIRS)
-    archive = BatchArchive(spark, pairs_folder, checkpoint)
-    held = FolderTable(spark, storage.join(folder, _HELD), _HELD_KEYS)
+    spark = requests.sparkSession
+    archive = BatchArchive(spark, storage.join(folder, _PAIRS), checkpoint)
+    hour = period_number("msg_time", HOUR)
+    held = memory_table(spark, checkpoint, ["is_request", *ARRIVAL], bucket=2 * hour + F.col("is_request").cast("int"))
+    reach = range(math.ceil(within / HOUR) + 1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = pin(batch)
-        (first_request, last_request), (first_reply, last_reply) = _time_spans(new)
-        before = _progress(spark, folder, batch_id) if batch_id else _Progress(on, micros(within), micros(disorder))
-        after = replace(
-            before,
-            newest_request=max(before.newest_request, last_request),
-            newest_reply=max(before.newest_reply, last_reply),
-        )
-        concerned = new.withColumn("is_new", F.lit(True))
-        if batch_id:
-            # Requests that close now or may get a new reply, and replies to those that close now or are new.
-            closing = _between(before.open_from, after.open_from + after.within)
-            old_requests = before.is_open() & (closing | _between(first_reply - after.within, last_reply))
-            old_replies = closing | _between(first_request, last_request + after.within)
-            old = held.read().filter((F.col("is_request") & old_requests) | (~F.col("is_request") & old_replies))
-            concerned = concerned.unionByName(pin(old).withColumn("is_new", F.lit(False)))
-
-        new_pair = F.isnotnull("reply") & (F.col("is_new") | F.col("reply_is_new"))
-        unanswered = F.isnull("reply") & ~after.is_open()
-        results = _match(concerned, after).filter(new_pair | unanswered).select("request.*", "reply.*")
-        archive.append(results, batch_id, note=asdict(after))
-        held.write(new.filter(after.must_hold()), retain=after.must_hold())
+        if held.version() == batch_id:
+            held.write(batch.withColumn("batch_id", F.lit(batch_id)))
+        is_new = F.col("batch_id") == batch_id
+        request_hours, reply_hours = set(), set()
+        for is_request, number in held.versions().filter(is_new).select("is_request", hour).distinct().collect():
+            request_hours.update([number] if is_request else (number - step for step in reach))
+            reply_hours.update((number + step for step in reach) if is_request else [number])
+        asked = held.versions({2 * number + 1 for number in request_hours}).withColumn("is_new", is_new)
+        answered = held.versions({2 * number for number in reply_hours}).withColumn("reply_is_new", is_new)
+        results = _match(asked, answered, on, within).filter(F.col("is_new") | F.col("reply_is_new"))
+        supersedes = (~F.col("is_new")).alias(_SUPERSEDES)
+        archive.append(results.select(*MESSAGE_ID, "request.*", "reply.*", supersedes), batch_id)
 
     messages = requests.select(F.lit(True).alias("is_request"), *ARRIVAL, *on, "request").unionByName(
         replies.select(F.lit(False).alias("is_request"), *ARRIVAL, *on, "reply"), allowMissingColumns=True
     )
-    return each_batch_once(messages, held, handle, checkpoint, trigger)
+    return each_batch(messages, handle, checkpoint, trigger)
 
 
 def read_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all that was written, and the unanswered requests that were still open when the stream stopped."""
-    held = FolderTable(spark, storage.join(folder, _HELD), _HELD_KEYS)
-    progress = _progress(spark, folder, held.version())
-    still_open = held.read().filter(progress.is_open()).withColumn("is_new", F.lit(False))
-    waiting = _match(still_open, progress).filter(F.isnull("reply")).select("request.*", "reply.*")
-    return read_archive(spark, storage.join(folder, _PAIRS)).unionByName(waiting)
+    """Read all pairs, and the requests that no reply has answered so far."""
+    written = read_archive(spark, storage.join(folder, _PAIRS))
+    answered_later = pin(written.filter(_SUPERSEDES).select(F.struct(*MESSAGE_ID).alias("answered")))
+    superseded = (F.struct(*MESSAGE_ID) == F.col("answered")) & F.isnull("reply_offset")
+    return written.join(answered_later, superseded, "left_anti").drop(_SUPERSEDES)
 
 
-def _progress(spark: SparkSession, folder: str, batches_done: int) -> _Progress:
-    return _Progress(**read_batch_note(spark, storage.join(folder, _PAIRS), batches_done - 1))
-
-
-def _time_spans(messages: DataFrame) -> list[tuple[int, int]]:
-    """Return the first and last time of the requests and of the replies. A side without messages has an empty span."""
-    time = F.unix_micros("msg_time")
-    sides = messages.groupBy("is_request").agg(F.min(time), F.max(time)).collect()
-    spans = {is_request: (first, last) for is_request, first, last in sides}
-    return [spans.get(is_request, (0, 0)) for is_request in (True, False)]
-
-
-def _match(messages: DataFrame, progress: _Progress) -> DataFrame:
+def _match(requests: DataFrame, replies: DataFrame, on: Sequence[str], within: timedelta) -> DataFrame:
     """Left-join the requests to the replies. A reply is offered to requests of its own period and the one before."""
-    within = timedelta(microseconds=progress.within)
     period = period_number("msg_time", within)
-    requests = messages.filter("is_request").drop("reply").withColumn("period", period)
-    replies = messages.filter("NOT is_request").select(
-        *progress.on,
+    reply_id = F.col("msg_partition").alias("reply_partition"), F.col("msg_offset").alias("reply_offset")
+    offers = replies.select(
+        *on,
         F.explode(F.array(period, period - 1)).alias("period"),
         F.col("msg_time").alias("reply_time"),
-        F.col("is_new").alias("reply_is_new"),
-        "reply",
+        "reply_is_new",
+        F.struct(*reply_id, "reply.*").alias("reply"),
     )
     in_time = F.col("reply_time").between(F.col("msg_time"), shifted("msg_time", within))
-    return enrich(requests, pin(replies), [*progress.on, "period"], where=in_time)
-
-
-def _from(first: int) -> Column:
-    return F.col("msg_time") >= F.timestamp_micros(F.lit(first))
-
-
-def _between(first: int, last: int) -> Column:
-    return _from(first) & ~_from(last + 1)
+    return enrich(requests.drop("reply").withColumn("period", period), offers, [*on, "period"], where=in_time)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from feedworks import scratch
-from feedworks.session import overridden, tuned_for_small_files
+from feedworks.session import MAX_FILE_AGE, overridden, tuned_for_small_files
 
 # A trigger is this, to work off the backlog and stop; an interval such as "20 seconds"; or None, for no pause.
 AVAILABLE_NOW = "available-now"
@@ -23,7 +23,7 @@ _log = logging.getLogger(__name__)
 def watching_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """Return a reader that takes each file under a folder once, at any depth and however old it is."""
     # By default Spark ignores a new file that is dated a week before the newest one it has seen.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=spark.conf.get(MAX_FILE_AGE, "36500d"))
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -1,47 +1,51 @@
-"""Noticing when a key stops sending, and when it comes back."""
+"""Noticing when a key stops sending, and when it comes back.
+
+A key's memory is its spans of activity, and its silences are the gaps between them. Spans merge in any order, so even a
+message that reaches the broker with an old time still counts: it shortens or withdraws the alert that it lies in.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedworks import storage
 from feedworks.functions.times import period_number, shifted
 from feedworks.scratch import pin
-from feedworks.streaming.memory import each_batch_once
+from feedworks.streaming.memory import each_batch_once, memory_table
+from feedworks.streaming.ordering import OrderedTopic
 from feedworks.streaming.runner import Trigger
-from feedworks.tables import FolderTable, KeyedTable
+from feedworks.tables import KeyedTable
 
 
 def track_silences(
-    messages: DataFrame, keys: Sequence[str], patience: timedelta, alerts: KeyedTable, checkpoint: str, trigger: Trigger
+    source: OrderedTopic, keys: Sequence[str], patience: timedelta, alerts: KeyedTable, trigger: Trigger
 ) -> StreamingQuery:
     """Start a stream that keeps a row in ``alerts`` for each silence of a key that lasts longer than ``patience``.
 
     An alert has the keys, ``silent_since`` and ``resumed_at``. It is raised with a null ``resumed_at`` as soon as the
-    topic's own clock, the greatest ``msg_time`` so far, has moved on far enough. Messages with a null key only move
-    that clock.
+    topic's own clock has moved on far enough. A batch looks only at its own keys and those that have just fallen due.
+    In a store that can't delete, a withdrawn alert stays as a silence of no length.
     """
-    memory = FolderTable(messages.sparkSession, storage.join(checkpoint, "memory"), keys, null_keys=True)
+    memory = memory_table(alerts.spark, source.checkpoint, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spans = _active_spans(batch, keys, patience).withColumn("alerted", F.lit(False))
-        if batch_id:
-            spans = spans.unionByName(memory.read(), allowMissingColumns=True)
-        spans = pin(spans)
-        earlier = Window.partitionBy(*keys).orderBy("first_seen").rowsBetween(Window.unboundedPreceding, -1)
-        ended = spans.select(
-            *keys, F.max("last_seen").over(earlier).alias("silent_since"), F.col("first_seen").alias("resumed_at")
-        ).filter(F.col("resumed_at") > shifted("silent_since", patience))
-
-        changed = _changed_keys(spans, keys, patience)
-        begun = changed.filter("alerted").select(*keys, F.col("last_seen").alias("silent_since"))
-        alerts.write(ended.unionByName(begun, allowMissingColumns=True).filter(~alerts.has_null_key()))
-        memory.write(changed)
+        spans = _active_spans(source.release(batch, batch_id), keys, patience)
+        earlier, now = source.clock(batch_id - 1), source.clock(batch_id)
+        if not batch_id:
+            activity = pin(_merged(spans, keys, patience))
+            alerts.write(_silences(activity, keys, patience, now))
+        else:
+            spans = pin(spans)
+            falls_due = F.col("last_seen").between(shifted(earlier, -patience), shifted(now, -patience))
+            concerned = spans.select(*keys).unionByName(memory.versions().filter(falls_due).select(*keys))
+            known = pin(memory.read(matching=concerned))
+            activity = pin(_merged(spans.unionByName(known.select(*keys, F.inline("spans"))), keys, patience))
+            _correct(alerts, _silences(known, keys, patience, earlier), _silences(activity, keys, patience, now))
+        memory.write(activity)
 
-    return each_batch_once(messages.select(*keys, "msg_time"), memory, handle, checkpoint, trigger)
+    return each_batch_once(source.stream, memory, handle, source.checkpoint, trigger)
 
 
 def _active_spans(messages: DataFrame, keys: Sequence[str], patience: timedelta) -> DataFrame:
@@ -50,13 +54,37 @@ def _active_spans(messages: DataFrame, keys: Sequence[str], patience: timedelta)
     return periods.agg(F.min("msg_time").alias("first_seen"), F.max("msg_time").alias("last_seen")).drop("period")
 
 
-def _changed_keys(spans: DataFrame, keys: Sequence[str], patience: timedelta) -> DataFrame:
-    """Return the new memory of the keys that were heard from in this batch or have just become overdue."""
-    latest = spans.groupBy(*keys).agg(
-        F.max("last_seen").alias("last_seen"),
-        (F.count("first_seen") > 0).alias("heard"),
-        F.bool_or("alerted").alias("was_alerted"),
+def _merged(spans: DataFrame, keys: Sequence[str], patience: timedelta) -> DataFrame:
+    """Return each key's ``last_seen``, and its ``spans`` in order, joined up where no silence lies between them."""
+
+    def extended(merged: Column, span: Column) -> Column:
+        last = F.try_element_at(merged, F.lit(-1))
+        joined = last.withField("last_seen", F.greatest(last["last_seen"], span["last_seen"]))
+        continues = span["first_seen"] <= shifted(last["last_seen"], patience)
+        all_but_last = F.slice(merged, 1, F.size(merged) - 1)
+        return F.when(continues, F.concat(all_but_last, F.array(joined))).otherwise(F.concat(merged, F.array(span)))
+
+    ordered = F.sort_array(F.collect_list(F.struct("first_seen", "last_seen")))
+    none = F.array().cast("array<struct<first_seen: timestamp, last_seen: timestamp>>")
+    by_key = spans.groupBy(*keys)
+    return by_key.agg(F.max("last_seen").alias("last_seen"), F.aggregate(ordered, none, extended).alias("spans"))
+
+
+def _silences(activity: DataFrame, keys: Sequence[str], patience: timedelta, clock: Column) -> DataFrame:
+    spans = activity.select(*keys, "spans", F.posexplode("spans").alias("number", "span"))
+    resumed_at = F.get("spans", F.col("number") + 1)["first_seen"].alias("resumed_at")
+    gaps = spans.select(*keys, F.col("span.last_seen").alias("silent_since"), resumed_at)
+    return gaps.filter(F.coalesce("resumed_at", clock) > shifted("silent_since", patience))
+
+
+def _correct(alerts: KeyedTable, raised: DataFrame, due: DataFrame) -> None:
+    """Write the alerts that are new or have changed, and take back those that have proved false."""
+    compared = due.withColumn("is_due", F.lit(True)).join(
+        raised.select(*alerts.keys, F.struct("resumed_at").alias("was")), list(alerts.keys), "full"
     )
-    overdue = spans.agg(F.max("last_seen")).scalar() > shifted("last_seen", patience)
-    judged = latest.withColumn("alerted", overdue)
-    return judged.filter(F.col("heard") | (F.col("alerted") & ~F.col("was_alerted"))).drop("heard", "was_alerted")
+    withdrawn = F.isnull("is_due")
+    changes = pin(compared.filter(withdrawn | ~F.struct("resumed_at").eqNullSafe(F.col("was"))))
+    resumed_at = F.when(withdrawn, F.col("silent_since")).otherwise(F.col("resumed_at"))
+    alerts.write(changes.withColumn("resumed_at", resumed_at).select(*due.columns))
+    if not changes.filter(withdrawn).isEmpty():
+        alerts.discard(changes.filter(withdrawn))

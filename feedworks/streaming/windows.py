@@ -1,17 +1,43 @@
-"""Keeping the results of Spark's windowed aggregations current in a table."""
+"""Totals per time window that take in every message, however late it is read.
 
-from pyspark.sql import DataFrame
+Spark's streaming aggregation keeps all its state on the executors unless a watermark lets it drop late messages. Sums
+and maxima can be merged, so here the totals lie in the checkpoint, and a batch fetches only the days that it touches.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedworks.session import overridden
-from feedworks.streaming.runner import BatchHandler, Trigger, each_batch
+from feedworks.scratch import pin
+from feedworks.streaming.memory import each_batch_once, memory_table
+from feedworks.streaming.runner import Trigger
 
 
-def each_update(figures: DataFrame, handle: BatchHandler, checkpoint: str, trigger: Trigger) -> StreamingQuery:
-    """Start an aggregating stream that hands ``handle`` the new totals of the groups that each batch changed.
+def keep_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    day_number: Column,
+    figures: Mapping[str, Callable[[str], Column]],
+    store: Callable[[DataFrame], None],
+    checkpoint: str,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Start a stream that hands ``store`` the new totals of the keys that each batch changed.
 
-    Totals are absolute, so a replayed batch counts nothing twice, and open windows are included. The watermark only
-    bounds the state, and can do that with the next batch of data, so Spark's extra batch for it is turned off.
+    ``figures`` maps columns to ``F.sum``, ``F.max`` or ``F.min``, and ``day_number`` follows from the keys. Totals are
+    absolute, so a replayed batch counts nothing twice.
     """
-    with overridden(figures.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
-        return each_batch(figures, handle, checkpoint, trigger, output_mode="update")
+    memory = memory_table(rows.sparkSession, checkpoint, keys, bucket=day_number)
+
+    def added_up(parts: DataFrame) -> DataFrame:
+        return pin(parts.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in figures.items()]))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        totals = added_up(batch)
+        if batch_id:
+            totals = added_up(totals.unionByName(memory.read(matching=totals)))
+        store(totals)
+        memory.write(totals)
+
+    return each_batch_once(rows.select(*keys, *figures), memory, handle, checkpoint, trigger)

@@ -7,10 +7,12 @@ from pyspark.sql import SparkSession
 from feedworks.tables.base import KeyedTable
 from feedworks.tables.external import JdbcTable, PhoenixTable
 from feedworks.tables.folder import FolderTable
+from feedworks.tables.stores import Store
 
-__all__ = ["FolderTable", "JdbcTable", "KeyedTable", "PhoenixTable", "Table", "open_table"]
+__all__ = ["FolderTable", "JdbcTable", "KeyedTable", "PhoenixTable", "Store", "Table", "open_table"]
 
-# An open table or its address: a folder's path, "jdbc:<url>#<table>" or "phoenix:<ZooKeeper URL>#<table>".
+# An open table or its address: a folder's path, "jdbc:<url>#<table>", "phoenix:<ZooKeeper URL>#<table>", or
+# "store:<profile file>#<table>" for a store with a login or options.
 Table = KeyedTable | str
 
 
@@ -31,11 +33,9 @@ def open_table(
 def _at_address(
     spark: SparkSession, address: str, keys: Sequence[str], sequence_by: Sequence[str], null_keys: bool
 ) -> KeyedTable:
-    if not address.startswith(("jdbc:", "phoenix:")):
+    if not address.startswith(("jdbc:", "phoenix:", "store:")):
         return FolderTable(spark, address, keys, sequence_by, null_keys)
     store, _, name = address.rpartition("#")
     if not store:
         raise ValueError("the address of an external table must end in '#' and the table's name")
-    if store.startswith("jdbc:"):
-        return JdbcTable(spark, store, name, keys, sequence_by)
-    return PhoenixTable(spark, store.removeprefix("phoenix:"), name, keys, sequence_by)
+    return Store.parse(store).table(spark, name, keys, sequence_by)

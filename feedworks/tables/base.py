@@ -1,12 +1,13 @@
 """What all keyed tables have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedworks.functions.text import named
 from feedworks.operators.ranking import latest_per_key
@@ -18,11 +19,16 @@ class KeyedTable(ABC):
 
     A written row replaces the stored one whole. If the table has ``sequence_by`` columns, a row that is smaller in
     them than the stored one is ignored, so late and repeated deliveries do no harm. Rows with a null key are rejected
-    unless ``null_keys`` makes null a key value like any other.
+    unless ``null_keys`` makes null a key value like any other. ``options`` go to the store with every read and write.
     """
 
     def __init__(
-        self, spark: SparkSession, keys: Sequence[str], sequence_by: Sequence[str] = (), null_keys: bool = False
+        self,
+        spark: SparkSession,
+        keys: Sequence[str],
+        sequence_by: Sequence[str] = (),
+        null_keys: bool = False,
+        options: Mapping[str, str] | None = None,
     ):
         if isinstance(keys, str) or not keys:
             raise ValueError("a keyed table needs a list of key columns")
@@ -30,6 +36,11 @@ class KeyedTable(ABC):
         self.keys = tuple(keys)
         self.sequence_by = tuple(sequence_by)
         self.null_keys = null_keys
+        self.options = dict(options or {})
+
+    def create(self, schema: StructType) -> "KeyedTable":
+        """Create the table unless it exists, in a store whose first write doesn't do that."""
+        return self
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -39,6 +50,10 @@ class KeyedTable(ABC):
     def write(self, rows: DataFrame) -> None:
         """Upsert rows whose keys are known to be valid and distinct."""
 
+    @abstractmethod
+    def discard(self, rows: DataFrame) -> None:
+        """Remove the rows that have the keys of these, if the store can delete at all."""
+
     def upsert(self, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
         """Insert new keys, replace known ones and leave the rest. Doing it twice gives the same table."""
         self.write(self.winners(rows, order_by))

@@ -7,56 +7,99 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from feedworks.functions.text import named
 from feedworks.operators.ranking import latest_per_key
 from feedworks.scratch import pin
+from feedworks.session import runs_in_one_process
 from feedworks.tables.base import KeyedTable
 
 _FEWEST_ROWS_PER_RANGE = 10_000
 
+# A connector is asked for up to this many values of the first key by name, and for more as a range.
+_MOST_KEYS_NAMED = 10_000
+
+_COPY = "staged_copy"
+_PART = "staged_part"
+
+# The end of the name of a text column that holds doubles.
+_AS_TEXT = "_as_text"
+
+# Derby can't compare its long text, so Spark applies the filters itself.
+EMBEDDED_OPTIONS = {"pushDownPredicate": "false"}
+
 
 class _ExternalTable(KeyedTable):
     """A store that replaces rows unconditionally, so sequences are compared in Spark before writing."""
 
     def write(self, rows: DataFrame) -> None:
         if self.sequence_by:
-            stored = self.read().select(*map(named, rows.columns)).withColumn("_incoming", F.lit(False))
-            both = stored.unionByName(rows.withColumn("_incoming", F.lit(True)))
+            rows = pin(rows)
+            stored = self._stored_sequences(rows.select(*map(named, self.keys))).withColumn("_incoming", F.lit(False))
+            both = rows.withColumn("_incoming", F.lit(True)).unionByName(stored, allowMissingColumns=True)
             latest = latest_per_key(both, self.keys, [*self.sequence_by, "_incoming"])
-            rows = pin(latest.filter("_incoming").drop("_incoming"))
+            rows = latest.filter("_incoming").drop("_incoming")
         self._replace_rows(rows)
 
+    @abstractmethod
+    def _stored_sequences(self, keys: DataFrame) -> DataFrame:
+        """Fetch and pin the key and sequence columns of the stored rows with these keys, without reading the others."""
+
     @abstractmethod
     def _replace_rows(self, rows: DataFrame) -> None:
         """Insert the rows, in place of any stored rows with their keys."""
 
 
 class PhoenixTable(_ExternalTable):
-    """An Apache Phoenix table. Its Spark connector upserts by primary key on every write."""
+    """An Apache Phoenix table. Its Spark connector upserts by primary key on every write, and can't delete.
+
+    ``connector`` is that connector's format name, which differs between its versions. ``options`` go to it as they are.
+    """
 
     def __init__(
-        self, spark: SparkSession, zookeeper_url: str, name: str, keys: Sequence[str], sequence_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        zookeeper_url: str,
+        name: str,
+        keys: Sequence[str],
+        sequence_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+        connector: str = "phoenix",
     ):
-        super().__init__(spark, keys, sequence_by)
-        self._options = {"table": name, "zkUrl": zookeeper_url}
+        super().__init__(spark, keys, sequence_by, options=options)
+        self._options = {**self.options, "table": name, "zkUrl": zookeeper_url}
+        self._connector = connector
 
     def read(self) -> DataFrame:
-        return self.spark.read.format("phoenix").options(**self._options).load()
+        return self.spark.read.format(self._connector).options(**self._options).load()
+
+    def discard(self, rows: DataFrame) -> None:
+        """The rows stay."""
+
+    def _stored_sequences(self, keys: DataFrame) -> DataFrame:
+        leading = named(self.keys[0])
+        values = [value for (value,) in keys.select(leading).distinct().limit(_MOST_KEYS_NAMED + 1).collect()]
+        if len(values) <= _MOST_KEYS_NAMED:
+            pushed_down = leading.isin(values)
+        else:
+            pushed_down = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
+        stored = self.read().filter(pushed_down).select(*map(named, (*self.keys, *self.sequence_by)))
+        return pin(stored.join(keys, list(self.keys), "left_semi"))
 
     def _replace_rows(self, rows: DataFrame) -> None:
-        rows.write.format("phoenix").options(**self._options).mode("append").save()
+        rows.write.format(self._connector).options(**self._options).mode("append").save()
 
 
 class JdbcTable(_ExternalTable):
     """A table in a database that speaks standard SQL.
 
     Spark's JDBC writer can only append to a table or replace all of it. So the executors write the rows to a staging
-    table over at most ``connections`` connections, and one transaction then swaps them in. Text may be up to
-    ``text_length`` characters long. ``finite_only`` stores NaN and infinity as null, for databases that have neither.
+    table over at most ``connections`` connections, and one transaction then swaps them in. No value is altered: one
+    that doesn't fit fails the write. Text keys may be up to ``key_length`` characters long. For databases without NaN and
+    infinity, ``doubles_as_text`` keeps each double exactly in a text column whose name ends in ``_as_text``.
     ``options``, such as a login, go to Spark's JDBC source as they are.
     """
 
@@ -69,25 +112,22 @@ class JdbcTable(_ExternalTable):
         sequence_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
         connections: int = 8,
-        text_length: int = 4000,
-        finite_only: bool = False,
+        key_length: int = 4000,
+        doubles_as_text: bool = False,
     ):
-        super().__init__(spark, keys, sequence_by)
+        super().__init__(spark, keys, sequence_by, options=options)
         self._name = name
-        self._options = {**(options or {}), "url": url}
+        self._options = {**self.options, "url": url}
         self._connections = connections
-        self._text_length = text_length
-        self._varchar = f"VARCHAR({text_length})"
-        self._finite_only = finite_only
+        self._key_length = key_length
+        self._doubles_as_text = doubles_as_text
         self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
 
     def create(self, schema: StructType) -> "JdbcTable":
-        """Create the table in the database, with its keys as the primary key."""
-        columns = []
-        for field in schema:
-            sql_type = self._varchar if _is_text(field) else self._sql_type(field.dataType.json())
-            columns.append(f"{self._quoted([field.name])} {sql_type}{' NOT NULL' if field.name in self.keys else ''}")
-        self._execute(f"CREATE TABLE {self._name} ({', '.join(columns)}, PRIMARY KEY ({self._quoted(self.keys)}))")
+        """Create the table in the database, with its keys as the primary key, unless it exists."""
+        if not self._exists(self._name):
+            columns = ", ".join(map(self._definition, self._encoded(self.spark.createDataFrame([], schema)).schema))
+            self._execute(f"CREATE TABLE {self._name} ({columns}, PRIMARY KEY ({self._quoted(self.keys)}))")
         return self
 
     def read(self) -> DataFrame:
@@ -95,57 +135,89 @@ class JdbcTable(_ExternalTable):
         key = self._quoted(self.keys[:1])
         size = int(self._value_of(f"SELECT COUNT(*) FROM {self._name}"))
         step = max(math.ceil(size / self._connections), _FEWEST_ROWS_PER_RANGE)
-        nth_key = f"SELECT {key} FROM {self._name} ORDER BY {key} OFFSET {{}} ROWS FETCH FIRST 1 ROWS ONLY"
-        bounds = [self._value_of(nth_key.format(offset)) for offset in range(step, size, step)]
-        literals = [self._dialect.compileValue(bound) for bound in bounds if bound is not None]
-        starts = ["1 = 1", *(f"{key} >= {literal}" for literal in literals)]
-        ends = [*(f"{key} < {literal}" for literal in literals), "1 = 1"]
-        ranges = [f"{start} AND {end}" for start, end in zip(starts, ends)]
-        return self.spark.read.jdbc(self._options["url"], self._name, predicates=ranges, properties=self._options)
+        starts, ends = ["1 = 1"], []
+        # Each bound is counted from the one before, so that all of them together take one pass over the index.
+        for _ in range(step, size, step):
+            following = f"SELECT {key} FROM {self._name} WHERE {starts[-1]} ORDER BY {key}"
+            if (bound := self._value_of(f"{following} OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY")) is not None:
+                starts.append(f"{key} >= {self._dialect.compileValue(bound)}")
+                ends.append(f"{key} < {self._dialect.compileValue(bound)}")
+        return self._scan(self._name, [f"{start} AND {end}" for start, end in zip(starts, [*ends, "1 = 1"])])
+
+    def discard(self, rows: DataFrame) -> None:
+        with self._staged(rows.select(*map(named, self.keys))) as staging:
+            self._execute(self._deletion(staging))
+
+    def _stored_sequences(self, keys: DataFrame) -> DataFrame:
+        part = F.pmod(F.xxhash64(*map(named, self.keys)), F.lit(self._connections))
+        with self._staged(keys.withColumn(_PART, part)) as staging:
+            part = self._quoted([_PART])
+            found = f"(SELECT t.*, s.{part} FROM {staging} s JOIN {self._name} t ON {self._same_key('s', 't')}) matched"
+            stored = self._scan(found, [f"{part} = {number}" for number in range(self._connections)])
+            return pin(stored.select(*map(named, (*self.keys, *self.sequence_by))))
 
     def _replace_rows(self, rows: DataFrame) -> None:
+        rows = self._encoded(rows)
+        columns, copy = self._quoted(rows.columns), self._quoted([_COPY])
+        # A task that committed its rows and was then run again leaves copies. Spark's own uuid() would repeat too.
+        marked = rows.withColumn(_COPY, F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        with self._staged(marked) as staging:
+            first_copy = f"s.{copy} = (SELECT MIN(c.{copy}) FROM {staging} c WHERE {self._same_key('c', 's')})"
+            insertion = f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {staging} s WHERE {first_copy}"
+            self._execute(self._deletion(staging), insertion)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Yield the name of a new table with these rows and an index on the keys, and drop it afterwards."""
         staging = f"{self._name}_{uuid.uuid4().hex[:16]}"
+        options = {**self._options, "dbtable": staging, "numPartitions": self._connections}
+        # Spark would create text columns in a type that some databases can't compare.
+        compared = [field.name for field in rows.schema if _is_text(field) and field.name in (*self.keys, _COPY)]
+        if compared:
+            options["createTableColumnTypes"] = ", ".join(f"`{name}` VARCHAR({self._key_length})" for name in compared)
+        for name in set(compared) - {_COPY}:
+            error = F.raise_error(f"{name} is longer than {self._key_length} characters")
+            rows = rows.withColumn(name, F.when(F.length(named(name)) > self._key_length, error).otherwise(named(name)))
         try:
-            self._stage(rows, staging)
-            self._swap_in(rows.schema, staging)
+            rows.write.format("jdbc").options(**options).save()
+            self._execute(f"CREATE INDEX staged_{uuid.uuid4().hex[:16]} ON {staging} ({self._quoted(self.keys)})")
+            yield staging
         finally:
-            self._drop_if_created(staging)
+            if self._exists(staging):
+                self._execute(f"DROP TABLE {staging}")
 
-    def _stage(self, rows: DataFrame, staging: str) -> None:
-        options = {**self._options, "dbtable": staging, "numPartitions": self._connections}
-        # Spark would create text columns in a type that some databases can't compare.
-        if text_keys := [key for key in self.keys if _is_text(rows.schema[key])]:
-            options["createTableColumnTypes"] = ", ".join(f"`{key}` {self._varchar}" for key in text_keys)
-        self._fitted(rows).write.format("jdbc").options(**options).save()
-        self._execute(f"CREATE INDEX staged_{uuid.uuid4().hex[:16]} ON {staging} ({self._quoted(self.keys)})")
-
-    def _swap_in(self, schema: StructType, staging: str) -> None:
-        keys = [self._quoted([key]) for key in self.keys]
-        same_key = " AND ".join(f"s.{key} = {self._name}.{key}" for key in keys)
-        columns = [(self._quoted([field.name]), _is_text(field)) for field in schema]
-        values = ", ".join(f"CAST({name} AS {self._varchar})" if is_text else name for name, is_text in columns)
-        # DISTINCT drops the copies left by a task that committed its rows and was then run again.
-        self._execute(
-            f"DELETE FROM {self._name} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
-            f"INSERT INTO {self._name} ({self._quoted(schema.names)}) SELECT DISTINCT {values} FROM {staging}",
-        )
-
-    def _fitted(self, rows: DataFrame) -> DataFrame:
-        """Fit values to the database, failing on text that a SQL cast would silently cut short."""
-        fitted = {}
-        for field in rows.schema:
-            value = named(field.name)
-            if _is_text(field):
-                error = F.raise_error(f"{field.name} is longer than {self._text_length} characters")
-                fitted[field.name] = F.when(F.length(value) > self._text_length, error).otherwise(value)
-            elif self._finite_only and isinstance(field.dataType, FloatType | DoubleType):
-                fitted[field.name] = F.when(F.abs(value) < math.inf, value)
-        return rows.withColumns(fitted)
-
-    def _drop_if_created(self, staging: str) -> None:
+    def _deletion(self, staging: str) -> str:
+        staged = f"SELECT 1 FROM {staging} s WHERE {self._same_key('s', self._name)}"
+        return f"DELETE FROM {self._name} WHERE EXISTS ({staged})"
+
+    def _same_key(self, one: str, other: str) -> str:
+        return " AND ".join(f"{one}.{self._quoted([key])} = {other}.{self._quoted([key])}" for key in self.keys)
+
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        def stored(field: StructField) -> Column:
+            as_text = self._doubles_as_text and isinstance(field.dataType, DoubleType) and field.name not in self.keys
+            return named(field.name).cast("string").alias(field.name + _AS_TEXT) if as_text else named(field.name)
+
+        return rows.select(*map(stored, rows.schema))
+
+    def _scan(self, relation: str, conditions: list[str]) -> DataFrame:
+        """Read a table or subquery with one task for each condition."""
+
+        def restored(name: str) -> Column:
+            as_text = self._doubles_as_text and name.endswith(_AS_TEXT)
+            return named(name).cast("double").alias(name.removesuffix(_AS_TEXT)) if as_text else named(name)
+
+        rows = self.spark.read.jdbc(self._options["url"], relation, predicates=conditions, properties=self._options)
+        return rows.select(*map(restored, rows.columns))
+
+    def _definition(self, field: StructField) -> str:
+        is_key = field.name in self.keys
+        sql_type = f"VARCHAR({self._key_length})" if is_key and _is_text(field) else self._sql_type(field)
+        return f"{self._quoted([field.name])} {sql_type}{' NOT NULL' if is_key else ''}"
+
+    def _exists(self, table: str) -> bool:
         with self._connection() as connection:
-            if self._jdbc("JdbcUtils").tableExists(connection, self._jdbc_options(staging)):
-                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+            return self._jdbc("JdbcUtils").tableExists(connection, self._jdbc_options(table))
 
     def _execute(self, *statements: str) -> None:
         """Run the statements in one transaction."""
@@ -175,8 +247,8 @@ class JdbcTable(_ExternalTable):
     def _quoted(self, names: Sequence[str]) -> str:
         return ", ".join(map(self._dialect.quoteIdentifier, names))
 
-    def _sql_type(self, type_json: str) -> str:
-        spark_type = self.spark._jsparkSession.parseDataType(type_json)
+    def _sql_type(self, field: StructField) -> str:
+        spark_type = self.spark._jsparkSession.parseDataType(field.dataType.json())
         return self._jdbc("JdbcUtils").getJdbcType(spark_type, self._dialect).databaseTypeDefinition()
 
     def _jdbc_options(self, table: str) -> Any:
@@ -187,12 +259,18 @@ class JdbcTable(_ExternalTable):
         return getattr(self.spark._jvm, f"org.apache.spark.sql.execution.datasources.jdbc.{class_name}")
 
 
-def embedded_table(spark: SparkSession, name: str, keys: Sequence[str], sequence_by: Sequence[str] = ()) -> JdbcTable:
-    """Return a table yet to be created in a new in-memory Derby database, which Spark bundles, for local trials."""
+def embedded_database(spark: SparkSession) -> str:
+    """Return the URL of a new in-memory Derby database, which Spark bundles, for local trials."""
+    if not runs_in_one_process(spark):
+        raise ValueError("the executors of a cluster can't reach an embedded database, so name a store that they can")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    return JdbcTable(spark, url, name, keys, sequence_by, finite_only=True)
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def embedded_table(spark: SparkSession, name: str, keys: Sequence[str], sequence_by: Sequence[str] = ()) -> JdbcTable:
+    """Return a table yet to be created in a new embedded database."""
+    return JdbcTable(spark, embedded_database(spark), name, keys, sequence_by, EMBEDDED_OPTIONS, doubles_as_text=True)
 
 
 def _is_text(field: StructField) -> bool:

@@ -6,7 +6,7 @@ so a read opens few folders and a row is rewritten only a few times. One job at
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -23,6 +23,13 @@ from feedworks.tables.base import KeyedTable
 _DEFINITION = "_table.json"
 _MERGE_WIDTH = 8
 _WRITE_NO = "_write_no"
+_BUCKET = "_bucket"
+
+# Parquet skips whole row groups, so a bucketed table keeps them small.
+_BUCKETED_GROUP_BYTES = 1 << 20
+
+# A read that needs more buckets than this takes them all, because it could skip next to nothing.
+_MOST_BUCKETS_NAMED = 4096
 
 
 class _Writes(NamedTuple):
@@ -37,7 +44,11 @@ class _Writes(NamedTuple):
 
 
 class FolderTable(KeyedTable):
-    """The first write fixes the table's columns, keys and sequence. Ordinary Parquet can be opened, but only read."""
+    """The first write fixes the table's columns, keys and sequence. Ordinary Parquet can be opened, but only read.
+
+    ``bucket`` is a number that follows from the keys. Rows are then stored in its order, so that looking up some keys
+    reads only their buckets.
+    """
 
     def __init__(
         self,
@@ -46,9 +57,12 @@ class FolderTable(KeyedTable):
         keys: Sequence[str],
         sequence_by: Sequence[str] = (),
         null_keys: bool = False,
+        bucket: Column | None = None,
+        options: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, keys, sequence_by, null_keys)
+        super().__init__(spark, keys, sequence_by, null_keys, options)
         self.path = path
+        self._bucket = bucket
         self._schema: StructType | None = None
         self._written: dict[_Writes, storage.OwnedFolder] = {}
         self._superseded: list[storage.OwnedFolder] = []
@@ -61,9 +75,13 @@ class FolderTable(KeyedTable):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or only those whose key occurs in ``matching``, which saves merging the others."""
         if not self._load_definition():
-            return self._restricted(self.spark.read.parquet(self.path), matching)
+            return self._restricted(self.spark.read.options(**self.options).parquet(self.path), matching)
         return self._merged(self._current(), matching)
 
+    def versions(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """Return the stored rows of these buckets or of all, outdated ones included, without a shuffle."""
+        return reduce(DataFrame.unionByName, self._parts(self._current(), buckets)).drop(_WRITE_NO)
+
     def write(self, rows: DataFrame, retain: Column | None = None) -> None:
         """Upsert rows with distinct keys. Stored rows that fail ``retain`` may be forgotten when folders are merged."""
         number = self.version() + 1
@@ -80,6 +98,11 @@ class FolderTable(KeyedTable):
         """Make rows with distinct keys the table's whole content, in one step."""
         self._supersede(self._conformed(rows), _Writes(1, self.version() + 1))
 
+    def discard(self, rows: DataFrame) -> None:
+        """This rewrites the table, so it is for rare corrections."""
+        unwanted = rows.select(self._key().alias("_unwanted"))
+        self.replace(self.read().join(unwanted, self._key() == F.col("_unwanted"), "left_anti"))
+
     def _current(self) -> list[_Writes]:
         """Return the folders that no merged folder covers, oldest first."""
         names = storage.child_names(self.spark, self.path)
@@ -94,9 +117,7 @@ class FolderTable(KeyedTable):
     def _merged(self, folders: Sequence[_Writes], matching: DataFrame | None = None) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self._schema)
-        reader = self.spark.read.schema(self._schema)
-        parts = [reader.parquet(self._folder(writes)).withColumn(_WRITE_NO, F.lit(writes.last)) for writes in folders]
-        oldest, *later = parts
+        oldest, *later = self._parts(folders, self._buckets_of(matching))
         if not later:
             return self._restricted(oldest, matching).drop(_WRITE_NO)
         changes = reduce(DataFrame.unionByName, later)
@@ -109,6 +130,18 @@ class FolderTable(KeyedTable):
         winners = self._latest(contested.unionByName(changes) if self.sequence_by else changes)
         return untouched.drop(_WRITE_NO).unionByName(winners)
 
+    def _parts(self, folders: Sequence[_Writes], buckets: Collection[int] | None) -> list[DataFrame]:
+        reader = self.spark.read.options(**self.options).schema(StructType([*self._schema]).add(_BUCKET, "long"))
+        wanted = "true" if buckets is None else f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})"
+        parts = [reader.parquet(self._folder(writes)).filter(wanted).drop(_BUCKET) for writes in folders]
+        return [part.withColumn(_WRITE_NO, F.lit(writes.last)) for part, writes in zip(parts, folders)]
+
+    def _buckets_of(self, rows: DataFrame | None) -> list[int] | None:
+        if rows is None or self._bucket is None:
+            return None
+        buckets = rows.select(self._bucket).distinct().limit(_MOST_BUCKETS_NAMED + 1).collect()
+        return [bucket for (bucket,) in buckets] if len(buckets) <= _MOST_BUCKETS_NAMED else None
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.sequence_by, _WRITE_NO]).drop(_WRITE_NO)
 
@@ -156,7 +189,13 @@ class FolderTable(KeyedTable):
         return self._schema is not None
 
     def _commit(self, rows: DataFrame, writes: _Writes) -> None:
-        self._written[writes] = storage.commit_folder(self.spark, self._folder(writes), rows.write.parquet)
+        options = dict(self.options)
+        if self._bucket is not None:
+            rows = rows.withColumn(_BUCKET, self._bucket.cast("long"))
+            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+            options.setdefault("parquet.block.size", _BUCKETED_GROUP_BYTES)
+        write = rows.write.options(**options).parquet
+        self._written[writes] = storage.commit_folder(self.spark, self._folder(writes), write)
 
     def _supersede(self, rows: DataFrame, writes: _Writes) -> None:
         """Commit a folder that covers earlier ones. Those this object wrote go a turn later, once readers moved on."""
@@ -168,3 +207,8 @@ class FolderTable(KeyedTable):
 
     def _folder(self, writes: _Writes) -> str:
         return storage.join(self.path, writes.name)
+
+
+def hash_bucket(keys: Sequence[str]) -> Column:
+    """A bucket for keys that have no order of use, such as places or digests."""
+    return F.pmod(F.xxhash64(*map(named, keys)), F.lit(1 << 16))

@@ -1,10 +1,15 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from feedworks import scratch, session
 from tests.odd_snapshot import write_odd_snapshot
+from tests.support import LOWERED_LIMITS
+
+_OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +17,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests are thousands of tiny jobs, whose time would otherwise go into compiling and starting processes.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-Djdk.lang.Process.launchMechanism=vfork",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Results are defined in UTC. A zone with a half-hour offset and daylight saving exposes any reliance on this.
@@ -38,13 +46,7 @@ def tidy_scratch():
 @pytest.fixture
 def as_if_large(spark):
     """Lower every limit, so that small inputs take the paths meant for huge and skewed ones."""
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        session.HEAVY_KEY_ROWS: 3,
-        session.FINAL_GRAPH_EDGES: 3,
-        session.CELL_CAPACITY: 2,
-    }
-    with session.overridden(spark, limits):
+    with session.overridden(spark, LOWERED_LIMITS):
         yield
 
 
@@ -66,3 +68,26 @@ def snapshot(request) -> Path:
     if request.param == "odd":
         return request.getfixturevalue("odd_snapshot")
     return request.getfixturevalue("data_dir") / request.param
+
+
+@pytest.fixture
+def side_by_side(request, spark):
+    """Call a function with a session of its own and the test's parameters, for all cases of the test at once.
+
+    A job on a few rows keeps only one core busy. So the first case runs them all, and each reports its own outcome.
+    """
+
+    def run_case(check, parameters):
+        with scratch.scope():
+            check(spark.newSession(), **parameters)
+
+    def run(check):
+        if _OUTCOME not in request.node.stash:
+            ensure_callback_server_started(spark.sparkContext._gateway)
+            with ThreadPoolExecutor(os.cpu_count()) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(run_case, check, case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run

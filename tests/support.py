@@ -11,8 +11,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from feedworks import session
 from feedworks.plans import sql
 
+LOWERED_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    session.HEAVY_KEY_ROWS: 3,
+    session.FINAL_GRAPH_EDGES: 3,
+    session.CELL_CAPACITY: 2,
+}
+
 START = datetime(2024, 3, 4, tzinfo=UTC)
 TIMESTAMP = pa.timestamp("us", "UTC")
 ENVELOPE = pa.schema(

@@ -1,10 +1,10 @@
 """What the remembering streams have written at each stop, and how much they keep."""
 
 import random
-from datetime import timedelta
 
 import pytest
 
+from feedworks.feeds.cases import PLACE
 from feedworks.jobs import alerts, geocoding, relays
 from feedworks.sinks.archives import read_archive
 from feedworks.sources.topics import FolderBrokers
@@ -36,6 +36,16 @@ def test_a_silence_is_raised_while_it_lasts_and_closed_when_it_ends(spark, tmp_p
     assert after(4, case_report("Alda"), at(100)) == bag(("Alda", "aa", at(0), at(100)))
 
 
+def test_messages_that_reach_the_broker_late_shorten_and_withdraw_silences(spark, tmp_path, brokers, checkpoint):
+    def after(partition, *hours):
+        send(tmp_path / "cases", [message(hour, case_report(), at(hour), partition=partition) for hour in hours])
+        drain(alerts.silent_place_alerts, spark, "cases", brokers, str(tmp_path / "alerts"), checkpoint)
+        return rows(FolderTable(spark, str(tmp_path / "alerts"), alerts.SILENCE_KEY).read().drop(*PLACE))
+
+    assert after(0, 0, 100, 300) == bag((at(0), at(100)), (at(100), at(300)))
+    assert after(1, 50, 250) == bag((at(100), at(250)))
+
+
 def test_a_report_waits_for_a_reply_topic_that_lags_far_behind(spark, tmp_path, brokers, checkpoint):
     target = str(tmp_path / "joined")
 
@@ -50,17 +60,17 @@ def test_a_report_waits_for_a_reply_topic_that_lags_far_behind(spark, tmp_path,
     assert after(reports, []) == bag((1, None), (2, None))
     assert after([], [message(7, reply, at(1)), message(8, reply, at(1, microseconds=1))]) == bag((1, 7), (2, None))
     assert after([], [message(9, reply, at(900))]) == bag((1, 7), (2, None))
-    assert read_archive(spark, f"{target}/pairs").count() == 2
+    assert read_archive(spark, f"{target}/pairs").count() == 3
     assert after([message(3, case_report(), at(899.5))], []) == bag((1, 7), (2, None), (3, 9))
 
 
 def test_the_join_is_whole_at_every_stop_while_both_topics_are_out_of_step(spark, tmp_path, checkpoint):
-    draw, target, disorder = random.Random(4), str(tmp_path / "joined"), timedelta(hours=2)
+    draw, target = random.Random(4), str(tmp_path / "joined")
 
     def backlog(size):
-        """Offset, quarter of an hour and position, in an order that strays from time by less than two hours."""
+        """Offset, quarter of an hour and position, in an order that strays from time by up to a day."""
         messages = [(offset, draw.randrange(120), draw.randrange(1, 8)) for offset in range(size)]
-        return sorted(messages, key=lambda drawn: drawn[1] + draw.uniform(0, 8))
+        return sorted(messages, key=lambda drawn: drawn[1] + draw.uniform(0, 96))
 
     reports, replies, sent = backlog(200), backlog(120), (0, 0)
     for cut in [(30, 0), (35, 40), (35, 60), (90, 62), (150, 70), (150, 75), (155, 100), (170, 110), (200, 120)]:
@@ -68,7 +78,7 @@ def test_the_join_is_whole_at_every_stop_while_both_topics_are_out_of_step(spark
         send(tmp_path / "cases", [message(n, case_report(latitude=north), at(t / 4)) for n, t, north in new_reports])
         send(tmp_path / "replies", [message(n, {"lat": north, "long": "20"}, at(t / 4)) for n, t, north in new_replies])
         topics = "cases", "replies", f"folder:{tmp_path}"
-        drain(geocoding.join_case_geocode_streams, spark, *topics, target, checkpoint, disorder=disorder)
+        drain(geocoding.join_case_geocode_streams, spark, *topics, target, checkpoint)
 
         expected, sent = [], cut
         for report, time, position in reports[: cut[0]]:
@@ -89,3 +99,10 @@ def test_a_lagging_partition_loses_no_message_to_a_much_later_one(spark, tmp_pat
         send(tmp_path / "in", [message(1, "same", at(hours), partition=partition)])
         drain(relays.dedupe_stream, spark, "in", "out", brokers, checkpoint)
     assert read_archive(spark, str(tmp_path / "out")).count() == 2
+
+
+def test_an_unquoted_coordinate_near_zero_answers_its_report(spark, tmp_path, brokers, checkpoint):
+    send(tmp_path / "cases", [message(1, case_report(longitude=-0.0001))])
+    send(tmp_path / "replies", [message(2, '{"lat":10.00000,"long":-0.0001,"city":"Alda"}')])
+    drain(geocoding.join_case_geocode_streams, spark, "cases", "replies", brokers, str(tmp_path / "joined"), checkpoint)
+    assert rows(read_pairs(spark, str(tmp_path / "joined")).select("city")) == bag(("Alda",))

@@ -7,7 +7,11 @@ run fails, then the second one after the restart, and so on in a cycle, so that
 import itertools
 import os
 import shutil
+import uuid
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +20,6 @@ from feedworks import storage
 from feedworks.catalog import all_plans
 from feedworks.operators.messages import ARRIVAL
 from feedworks.plans.sandbox import TOPICS
-from feedworks.session import overridden
 from feedworks.streaming import runner
 from tests.support import assert_same, stated_result
 
@@ -52,32 +55,68 @@ STREAMS = [
 ORDER_FREE = ["merge_regional_sources", "upsert_enriched_cases", "upsert_latest_cases"]
 
 
-def split_snapshot(snapshot, folder, in_arrival_order):
-    """Copy a snapshot with each streamed table as several files. Notices and landed files stay in random order."""
+# These carry something from one batch to the next, so it matters to them how far the partitions are out of step.
+REMEMBERING = [
+    "case_count_drop_alerts",
+    "dedupe_case_stream",
+    "fan_out_case_feed",
+    "flagged_card_followups",
+    "join_case_geocode_streams",
+    "late_case_reports",
+    "silent_place_alerts",
+    "topic_throughput",
+    "trending_post_tags",
+    "upsert_enriched_cases",
+    "windowed_case_counts",
+]
+
+
+def as_stored(table, batches=BATCHES):
+    size = -(-table.num_rows // batches)
+    return [table.slice(number * size, size) for number in range(batches)]
+
+
+def in_arrival_order(table):
+    return as_stored(table.sort_by([(name, "ascending") for name in ARRIVAL]))
+
+
+def partitions_of(table):
+    numbers = table["msg_partition"].unique().sort()
+    return [table.filter(pc.field("msg_partition") == number).sort_by("msg_offset") for number in numbers]
+
+
+def a_third_of_each_partition(table):
+    """The batches of a rate-limited reader that catches up."""
+    return [pa.concat_tables(shares) for shares in zip(*(as_stored(part, 3) for part in partitions_of(table)))]
+
+
+def one_partition_last(table):
+    lagging, *others = partitions_of(table)
+    return [*(pa.concat_tables(shares) for shares in zip(*(as_stored(part, 2) for part in others))), lagging]
+
+
+def split_snapshot(snapshot, folder, cut):
+    """Copy a snapshot with each topic as the files that ``cut`` makes. Notices and landed files stay unordered."""
+    folder.mkdir()
     for path in snapshot.glob("*.parquet"):
         if path.stem not in (*TOPICS, "arrival_notices", "landed_files"):
             shutil.copy(path, folder)
             continue
-        table = pq.read_table(path)
-        if path.stem in TOPICS and in_arrival_order:
-            table = table.sort_by([(name, "ascending") for name in ARRIVAL])
         (folder / path.name).mkdir()
-        size = -(-table.num_rows // BATCHES)
-        for number in range(BATCHES):
+        for number, rows in enumerate((cut if path.stem in TOPICS else as_stored)(pq.read_table(path))):
             part = folder / path.name / f"{number}.parquet"
-            pq.write_table(table.slice(number * size, size), part)
+            pq.write_table(rows, part)
             os.utime(part, (number + 1, number + 1))
     return str(folder)
 
 
-@pytest.fixture(autouse=True)
-def few_partitions(spark):
-    """Each batch has a few dozen rows, and every partition costs a state file per batch."""
-    with overridden(spark, {"spark.sql.shuffle.partitions": 2}):
-        yield
+def assert_cut_changes_nothing(spark, name, snapshot, folder, cut):
+    # Each batch has few rows, and every partition costs a file per write.
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    assert_same(PLANS[name](spark, split_snapshot(snapshot, folder / name, cut)), stated_result(snapshot, name))
 
 
-@pytest.fixture
+@pytest.fixture(autouse=True)
 def one_file_per_batch(monkeypatch):
     original = runner.DataStreamReader.options
     monkeypatch.setattr(
@@ -86,44 +125,59 @@ def one_file_per_batch(monkeypatch):
 
 
 @pytest.fixture
-def crashing_drain(monkeypatch):
-    """A replacement for ``drain`` whose stream keeps crashing right after a write, and is restarted until done."""
-    commit_folder = storage.commit_folder
+def keep_crashing(monkeypatch):
+    """Have the plans' streams crash right after a write again and again, and restart them until they are done."""
+    commit_folder, countdowns = storage.commit_folder, {}
 
-    def drain(job, *arguments, **options):
+    def commit_then_crash(spark, *details):
+        folder = commit_folder(spark, *details)
+        if next(countdowns.get(spark.conf.get("test.attempt", None), iter(())), None) == 1:
+            raise RuntimeError("made-up crash")
+        return folder
+
+    def drain(batches, job, spark, *arguments, **options):
         for fatal_write in itertools.cycle([1, 2, 3, 5]):
-            writes = itertools.count(1)
+            attempt = uuid.uuid4().hex
+            spark.conf.set("test.attempt", attempt)
+            countdowns[attempt] = itertools.count(fatal_write, -1)
+            try:
+                query = job(spark, *arguments, **options, trigger=runner.AVAILABLE_NOW)
+                runner.run_stream(query)
+            except (RuntimeError, StreamingQueryException) as error:
+                assert "made-up crash" in str(error)
+            else:
+                assert query.lastProgress["batchId"] >= batches - 1
+                return
+            finally:
+                del countdowns[attempt]
+
+    def install(batches):
+        monkeypatch.setattr(storage, "commit_folder", commit_then_crash)
+        for name in STREAMS:
+            monkeypatch.setattr(f"{PLANS[name].__module__}.drain", partial(drain, batches))
+
+    return install
+
 
-            def commit_then_crash(*details):
-                folder = commit_folder(*details)
-                if next(writes) == fatal_write:
-                    raise RuntimeError("made-up crash")
-                return folder
+@pytest.mark.parametrize("name", STREAMS)
+def test_many_batches_and_crashes_change_nothing(side_by_side, odd_snapshot, tmp_path, keep_crashing, name):
+    keep_crashing(BATCHES)
+    side_by_side(partial(assert_cut_changes_nothing, snapshot=odd_snapshot, folder=tmp_path, cut=in_arrival_order))
 
-            with monkeypatch.context() as patch:
-                patch.setattr(storage, "commit_folder", commit_then_crash)
-                try:
-                    query = job(*arguments, **options, trigger=runner.AVAILABLE_NOW)
-                    runner.run_stream(query)
-                except (RuntimeError, StreamingQueryException) as error:
-                    assert "made-up crash" in str(error)
-                else:
-                    assert query.lastProgress["batchId"] >= BATCHES - 1
-                    return
 
-    return drain
+@pytest.mark.parametrize("name", ORDER_FREE)
+def test_sequenced_tables_take_batches_in_any_order(side_by_side, odd_snapshot, tmp_path, name):
+    side_by_side(partial(assert_cut_changes_nothing, snapshot=odd_snapshot, folder=tmp_path, cut=as_stored))
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_many_batches_and_crashes_change_nothing(
-    spark, odd_snapshot, tmp_path, monkeypatch, one_file_per_batch, crashing_drain, name
-):
-    monkeypatch.setattr(f"{PLANS[name].__module__}.drain", crashing_drain)
-    split = split_snapshot(odd_snapshot, tmp_path, in_arrival_order=True)
-    assert_same(PLANS[name](spark, split), stated_result(odd_snapshot, name))
+@pytest.mark.parametrize("name", REMEMBERING)
+def test_a_partition_that_is_read_last_changes_nothing(side_by_side, data_dir, tmp_path, name):
+    snapshot = data_dir / "sf0.01"
+    side_by_side(partial(assert_cut_changes_nothing, snapshot=snapshot, folder=tmp_path, cut=one_partition_last))
 
 
-@pytest.mark.parametrize("name", ORDER_FREE)
-def test_sequenced_tables_take_batches_in_any_order(spark, odd_snapshot, tmp_path, one_file_per_batch, name):
-    split = split_snapshot(odd_snapshot, tmp_path, in_arrival_order=False)
-    assert_same(PLANS[name](spark, split), stated_result(odd_snapshot, name))
+@pytest.mark.parametrize("name", REMEMBERING)
+def test_catching_up_with_crashes_changes_nothing(side_by_side, odd_snapshot, tmp_path, keep_crashing, name):
+    keep_crashing(3)
+    cut = a_third_of_each_partition
+    side_by_side(partial(assert_cut_changes_nothing, snapshot=odd_snapshot, folder=tmp_path, cut=cut))

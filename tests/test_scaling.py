@@ -10,7 +10,9 @@ from feedworks.feeds.cases import credible_reports
 from feedworks.operators.lookup import enrich
 from feedworks.operators.ranking import latest_per_key
 from feedworks.operators.running import Running, with_running
+from feedworks.operators.skew import WAYS, heavy_keys, with_ways
 from feedworks.plans import landing, places, provinces
+from feedworks.streaming.memory import memory_table
 from tests.support import physical_plan
 
 
@@ -55,7 +57,8 @@ def test_a_lookup_is_broadcast_only_if_small_and_otherwise_spreads_a_hot_key(spa
     assert "BroadcastHashJoin" in physical_plan(enrich(half_on_one_key, lookup, ["key"]))
     with session.overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
         joined = enrich(half_on_one_key, lookup, ["key"])
-        assert "Broadcast" not in physical_plan(joined) and busiest_task_share(joined, "value") < 0.15
+        assert set(re.findall(r"Broadcast\w*Join \[?(\w*)", physical_plan(joined))) == {"_slot"}
+        assert busiest_task_share(joined, "value") < 0.15
 
 
 def test_pinned_rows_live_in_the_shared_folder_until_their_scope_ends(spark):
@@ -64,3 +67,28 @@ def test_pinned_rows_live_in_the_shared_folder_until_their_scope_ends(spark):
         (file,) = scratch.pin(spark.range(5).coalesce(1)).inputFiles()
         assert storage.qualified(spark, file).startswith(shared) and storage.exists(spark, file)
     assert not storage.exists(spark, file) and storage.exists(spark, shared)
+
+
+def test_every_heavy_key_is_split_however_many_there_are(spark, as_if_large):
+    rows = spark.range(20_000).selectExpr("if(id < 15000, id % 3000, id) AS key")
+    split = with_ways(rows, ["key"], heavy_keys(rows, ["key"])).filter(F.col(WAYS) > 1)
+    assert split.filter("key < 3000").count() == 15_000 and split.count() < 15_100
+
+
+def test_a_small_batch_reads_and_writes_little_of_a_large_memory(spark, tmp_path):
+    def local_bytes():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        return statistics.getLong("bytesRead") + statistics.getLong("bytesWritten")
+
+    def digests(count):
+        return spark.range(count).select(F.sha2(F.col("id").cast("string"), 256).alias("digest"), "id")
+
+    memory = memory_table(spark, str(tmp_path), ["digest"])
+    memory.write(digests(300_000))
+    size = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    # Hadoop doesn't count vectored reads.
+    with session.overridden(spark, {"parquet.hadoop.vectored.io.enabled": False}):
+        before = local_bytes()
+        found = scratch.pin(memory.read(matching=digests(2)))
+        memory.write(found)
+        assert size / 100 < local_bytes() - before < size / 4 and found.count() == 2

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedworks.jobs import enrichment, relays
 from feedworks.operators.messages import decode_messages
+from feedworks.plans import relays as relay_plans
 from feedworks.sources.offsets import LATEST, offsets_at, parse_starting_offsets
 from feedworks.sources.security import SecurityProfile
 from feedworks.sources.topics import FolderBrokers, KafkaBrokers, open_topic
@@ -51,6 +52,14 @@ def test_one_profile_secures_both_sides_of_a_relay(spark, kafka, tmp_path):
     assert {"key": None, "value": b"\xff"} in left_behind(tmp_path, "row") and len(left_behind(tmp_path, "row")) == 3
 
 
+def test_the_secured_plan_shows_the_profile_on_both_sides_but_not_its_secrets(spark, data_dir):
+    profile = SecurityProfile("kerberos", "brokers", truststore_password="made-up", principal="me", keytab="/made-up")
+    relayed = relay_plans.relay_secured_topics(spark, str(data_dir / "sf0.001"), profile)
+    (sides,) = relayed.select("source_options", "target_options").distinct().collect()
+    for options in sides:
+        assert "mechanism=GSSAPI" in options and "service.name=brokers" in options and "made-up" not in options
+
+
 def test_offsets_by_partition_assign_just_those_partitions(spark, kafka, tmp_path):
     brokers = KafkaBrokers(kafka, fail_on_data_loss=True, options={"maxOffsetsPerTrigger": "9"})
     catch_up(relays.relay_values(spark, "in", "out", brokers, str(tmp_path / "c"), starting_offsets={2: 70, 0: -2}))
@@ -72,7 +81,8 @@ def test_enriched_cases_reach_kafka_as_json_without_keys(spark, kafka, tmp_path)
 
 
 def test_deduplicated_messages_reach_kafka_with_their_keys(spark, kafka, tmp_path):
-    catch_up(relays.dedupe_stream(spark, "in", "out", kafka, str(tmp_path / "checkpoint")))
+    catch_up(relays.dedupe_stream(spark, "in", "out", kafka, str(tmp_path / "checkpoint"), trigger=None))
+    assert '{"in": {"0": 3}}' in [options.get("startingoffsets") for options in left_behind(tmp_path, "reader")]
     assert bag(*[(row["key"],) for row in left_behind(tmp_path, "row")]) == bag((b"k",), (None,))
 
 
