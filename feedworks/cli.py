@@ -21,11 +21,13 @@ from pyspark.sql.streaming import StreamingQuery
 from feedworks import scratch
 from feedworks.catalog import all_jobs, all_plans
 from feedworks.jobs.audits import DataLoss
+from feedworks.jobs.keyed_loads import CopyMismatch
 from feedworks.session import build_session, tuned_for_small_files
 from feedworks.sinks.archives import ArchiveConflict
 from feedworks.sources.security import SecurityProfile
 from feedworks.sources.topics import Brokers, KafkaBrokers, parse_brokers
 from feedworks.streaming.runner import run_stream
+from feedworks.tables import Store
 
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -34,12 +36,14 @@ _HELP = {
     "brokers": "Kafka servers as host:port,... or folder:PATH",
     "starting_offsets": 'earliest, latest or {"PARTITION": OFFSET, ...}; used at the first start only',
     "checkpoint": "a folder that belongs to this stream alone",
-    "table": "a folder, jdbc:URL#TABLE or phoenix:ZOOKEEPER#TABLE",
+    "table": "a folder, jdbc:URL#TABLE, phoenix:ZOOKEEPER#TABLE or store:PROFILE#TABLE",
+    "tables": "NAME=KEY+KEY,...",
+    "_store": "a folder, jdbc:URL, phoenix:ZOOKEEPER or store:PROFILE",
     "topics": "NAME=TOPIC,...",
     "trigger": "an interval such as '20 seconds', or available-now",
     "sample": "one JSON record to derive the schema from",
     "schema": "columns and types as DDL",
-    "journal": "a folder for this routing's plan and outcomes",
+    "journal": "a folder for the routes and outcomes of all runs",
     "security": "a JSON file with a login profile",
 }
 
@@ -48,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     try:
         run_command(build_session(f"feedworks {arguments.function.__name__}"), arguments)
-    except (ArchiveConflict, DataLoss, FileExistsError, ValueError) as refusal:
+    except (ArchiveConflict, CopyMismatch, DataLoss, FileExistsError, ValueError) as refusal:
         sys.exit(f"feedworks: {refusal}")
 
 
@@ -78,6 +82,8 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
             result.write.parquet(arguments.output)
         elif isinstance(result, DataFrame):
             result.show(truncate=60)
+        elif isinstance(result, str):
+            print(result)
 
 
 def duration(text: str) -> timedelta:
@@ -95,6 +101,10 @@ def name_mapping(text: str) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in text.split(","))
 
 
+def keys_by_name(text: str) -> dict[str, list[str]]:
+    return {name: keys.split("+") for name, keys in name_mapping(text).items()}
+
+
 _READERS = {
     int: int,
     float: float,
@@ -104,7 +114,10 @@ _READERS = {
     timedelta: duration,
     Sequence[str]: name_list,
     Mapping[str, str]: name_mapping,
+    Mapping[str, Sequence[str]]: keys_by_name,
     SecurityProfile: SecurityProfile.from_file,
+    Store: Store.parse,
+    Store | None: Store.parse,
 }
 
 

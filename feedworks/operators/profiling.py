@@ -29,3 +29,17 @@ def field_kinds(records: DataFrame, by: Sequence[str]) -> DataFrame:
     by_type = fields.groupBy(*by, F.col("key").alias("field_name"), type_name.alias("type_name")).count()
     by_kind = by_type.groupBy(*by, "field_name", json_kind(F.col("type_name")).alias("json_kind"))
     return by_kind.agg(F.sum("count").alias("records"))
+
+
+def column_counts(rows: DataFrame) -> DataFrame:
+    """Give each ``column_name`` the table's ``row_count``, its ``null_count`` and its exact ``distinct_values``."""
+    counts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(named(name).isNull()).alias("null_count"),
+            F.count_distinct(named(name)).alias("distinct_values"),
+        )
+        for name in rows.columns
+    ]
+    return rows.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))

@@ -1,5 +1,6 @@
 """Keyed tables in folders, in a SQL database and behind the Phoenix connector."""
 
+import math
 import random
 
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks.jobs import keyed_loads
+from feedworks.plans import employees
 from feedworks.session import overridden
 from feedworks.sinks.archives import read_archive
-from feedworks.tables import FolderTable, JdbcTable, open_table
-from feedworks.tables.external import embedded_table
+from feedworks.tables import FolderTable, JdbcTable, Store, open_table
+from feedworks.tables.external import embedded_database, embedded_table
 from tests.connectors import PhoenixDouble, left_behind, provide
-from tests.support import bag, physical_plan, rows
+from tests.support import bag, land, physical_plan, rows
 
 SCHEMA = "id bigint, name string, version bigint"
 
@@ -108,13 +110,38 @@ def test_a_folder_table_refuses_what_would_corrupt_it(spark, frame, tmp_path):
         FolderTable(spark, plain, ["id"]).upsert(frame((2, "b", 1)))
 
 
-def test_a_database_refuses_text_that_it_would_cut_short(spark, frame):
-    table = embedded_table(spark, "people", ["id"]).create(StructType.fromDDL(SCHEMA))
+def test_a_database_refuses_a_key_that_it_would_cut_short(spark, frame):
+    table = embedded_table(spark, "people", ["name"]).create(StructType.fromDDL(SCHEMA))
     with pytest.raises((PySparkException, Py4JJavaError), match="longer than"):
         table.upsert(frame((1, "x" * 4001, 1)))
     assert table.read().isEmpty()
 
 
+def test_a_database_alters_no_value(spark):
+    doubles = [math.nan, math.inf, -math.inf, 5e-324, 0.1 + 0.2, None]
+    values = [(number, "é " * 20_000 * number, double) for number, double in enumerate(doubles)]
+    given = spark.createDataFrame(values, "id bigint, name string, share double")
+    table = embedded_table(spark, "people", ["id"]).create(given.schema)
+    table.upsert(given)
+    assert table.read().dtypes == given.dtypes and repr(sorted(map(tuple, table.read().collect()))) == repr(values)
+
+
+def test_rows_can_be_discarded(new_table, frame):
+    table = new_table()
+    table.upsert(frame((1, "goes", 1), (2, "stays", 1)))
+    table.discard(frame((1, None, None), (3, None, None)))
+    assert rows(table.read()) == bag((2, "stays", 1))
+
+
+def test_a_sequenced_write_does_not_read_the_whole_database_table(spark, frame, monkeypatch):
+    table = embedded_table(spark, "people", ["id"], ["version"]).create(StructType.fromDDL(SCHEMA))
+    with monkeypatch.context() as patch:
+        patch.setattr(JdbcTable, "read", None)
+        table.upsert(frame((1, "newer", 2), (2, "older", 1)))
+        table.upsert(frame((1, "older", 1), (2, "newer", 2)))
+    assert rows(table.read()) == bag((1, "newer", 2), (2, "newer", 2))
+
+
 @pytest.mark.parametrize("key", ["id", "name"])
 def test_a_large_database_table_is_read_in_equal_ranges(spark, key):
     people = spark.range(25_000).selectExpr("id * id * id AS id", "concat(\"O'\", id) AS name", "id AS version")
@@ -149,3 +176,37 @@ def test_a_load_sets_rows_without_a_key_aside(spark, frame, tmp_path):
     keyed_loads.load_keyed_table(spark, exports, table, ["id"], rejects=rejects)
     assert rows(keyed_loads.inspect_keyed_table(spark, table, ["id"], rows=1)) == bag((1, "a", 1, 2))
     assert rows(read_archive(spark, rejects)) == bag((None, "no key", 1))
+
+
+def test_a_store_profile_gives_its_options_to_reads_and_writes(spark, frame, tmp_path):
+    # The login is made up for the test.
+    address = f"phoenix:{provide(tmp_path, [(1, 'stored', 5), (2, 'stored', 5)])}"
+    profile = {"address": address, "driver": "a.B", "password": "made-up", "options": {"tenant": "t"}}
+    land(tmp_path, {"profile": profile})
+    spark.dataSource.register(PhoenixDouble)
+    open_table(spark, f"store:{tmp_path}/profile#PEOPLE", ["id"], ["version"]).upsert(frame((1, "a", 4), (2, "b", 6)))
+    assert left_behind(tmp_path, "row") == [{"id": 2, "name": "b", "version": 6}]
+    for side in ("reader", "writer"):
+        assert left_behind(tmp_path, side)[0].items() >= {"driver": "a.B", "password": "made-up", "tenant": "t"}.items()
+    assert "made-up" not in repr(Store.parse(f"store:{tmp_path}/profile"))
+    with pytest.raises(ValueError, match="store profile"):
+        Store("jdbc:derby:memory:unused;password=made-up")
+
+
+def test_the_employee_load_goes_to_the_store_that_it_is_given(spark, data_dir):
+    store = Store(embedded_database(spark), user="loader", doubles_as_text=True)
+    loaded = employees.upsert_external_store(spark, str(data_dir / "sf0.001"), store, "staff")
+    # Derby puts a table into the schema of the user who creates it.
+    assert spark.read.jdbc(store.address, "loader.staff").count() == loaded.count() > 0
+
+
+def test_a_migration_keeps_other_rows_can_be_repeated_and_notices_losses(spark, frame, tmp_path):
+    source, target = Store(str(tmp_path)), Store(embedded_database(spark))
+    source.table(spark, "people", ["id"]).upsert(frame((1, "new", None), (2, "", 1)))
+    target.table(spark, "people", ["id"]).create(StructType.fromDDL(SCHEMA)).upsert(frame((1, "old", 1), (3, "own", 1)))
+    for _ in range(2):
+        counts = keyed_loads.migrate_keyed_tables(spark, {"people": ["id"]}, source, target)
+        assert rows(counts.select(counts.columns[1:5])) == bag(("id", 3, 0, 3), ("name", 3, 0, 3), ("version", 3, 1, 1))
+    frame((1, "a", 1), (1, "same key", 1)).write.parquet(str(tmp_path / "broken"))
+    with pytest.raises(keyed_loads.CopyMismatch, match="1 rows of broken"):
+        keyed_loads.migrate_keyed_tables(spark, {"broken": ["id"]}, source, target)
