@@ -1,10 +1,11 @@
 """Forecasting running totals with a damped trend and a weekly pattern.
 
-The weekly pattern of reporting is learned from all series together. Each series then gets its own level and trend of
-daily growth. Those are medians, so that a restated or mistyped total doesn't throw them off.
+The weekly pattern of reporting is learned from all days of all series together, with recent weeks weighing more. Each
+series then gets its own level and trend of daily growth, from its last two weeks that have any. Those are medians, so
+that a restated or mistyped total doesn't throw them off.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from feedworks.scratch import pin
 
 _AREA = ("country", "province")
-_TRAINING_DAYS = 28
 
 # Each further day carries this share of the previous day's trend.
 _DAMPING = 0.8
@@ -21,19 +21,22 @@ _DAMPING = 0.8
 _LEVEL_AGE = 3
 
 
-def forecast_totals(totals: DataFrame, last_day: date, horizon: int = 7) -> DataFrame:
+def forecast_totals(totals: DataFrame, last_day: date, horizon: int = 7, half_life_weeks: float = 8) -> DataFrame:
     """Forecast ``type_count`` for the days after ``last_day``, for each area that has a total on that day.
 
     ``totals`` has one row per country, province and ``report_date``; later rows are ignored. Returns the area,
-    ``forecast_date``, ``last_count`` and a ``forecast`` that never falls.
+    ``forecast_date``, ``last_count`` and a ``forecast`` that never falls. A week's weight in the weekly pattern halves
+    with every ``half_life_weeks`` of its age.
     """
     growth = pin(_daily_growth(totals, last_day))
-    weekday_factors = _weekday_factors(growth)
+    weekday_factors = _weekday_factors(growth, half_life_weeks)
     adjusted = F.col("growth") / weekday_factors[F.weekday("report_date")]
-    fitted = growth.groupBy(*_AREA).agg(
+    by_recency = Window.partitionBy(*_AREA).orderBy(F.isnull("growth"), "weeks_ago")
+    ranked = growth.withColumn("recency", F.dense_rank().over(by_recency))
+    fitted = ranked.groupBy(*_AREA).agg(
         F.max(F.when(F.col("report_date") == F.lit(last_day), F.col("type_count"))).alias("last_count"),
-        F.median(F.when(F.col("weeks_ago") == 0, adjusted)).alias("level"),
-        F.median(F.when(F.col("weeks_ago") == 1, adjusted)).alias("earlier_level"),
+        F.median(F.when(F.col("recency") == 1, adjusted)).alias("level"),
+        F.median(F.when(F.col("recency") == 2, adjusted)).alias("earlier_level"),
     )
     # Adding 1 keeps small series from showing wild trends, and a trend never more than halves or doubles in a week.
     weekly_trend = F.coalesce((F.col("level") + 1) / (F.col("earlier_level") + 1), F.lit(1.0))
@@ -57,8 +60,7 @@ def with_actuals(forecasts: DataFrame, totals: DataFrame) -> DataFrame:
 
 def _daily_growth(totals: DataFrame, last_day: date) -> DataFrame:
     """Return the training days with their ``growth`` per day since the previous total, which is never negative."""
-    first_day = last_day - timedelta(days=_TRAINING_DAYS)
-    training = totals.filter(F.col("report_date").between(first_day, last_day)).dropna(subset="type_count")
+    training = totals.filter(F.col("report_date") <= F.lit(last_day)).dropna(subset="type_count")
     days = Window.partitionBy(*_AREA).orderBy("report_date")
     count = F.col("type_count").cast("double")
     growth = (count - F.lag(count).over(days)) / F.datediff("report_date", F.lag("report_date").over(days))
@@ -71,9 +73,11 @@ def _daily_growth(totals: DataFrame, last_day: date) -> DataFrame:
     )
 
 
-def _weekday_factors(growth: DataFrame) -> Column:
+def _weekday_factors(growth: DataFrame, half_life_weeks: float) -> Column:
     """Learn how each weekday's growth compares with its week's, as an array of seven that starts on Monday."""
     week_mean = F.avg("growth").over(Window.partitionBy(*_AREA, "weeks_ago"))
-    shares = growth.select(F.weekday("report_date").alias("weekday"), F.try_divide("growth", week_mean).alias("share"))
-    learned = dict(shares.dropna().groupBy("weekday").agg(F.avg("share")).collect())
+    shares = growth.withColumn("share", F.try_divide("growth", week_mean)).dropna(subset="share")
+    weight = F.pow(0.5, F.col("weeks_ago") / half_life_weeks)
+    means = shares.groupBy(F.weekday("report_date")).agg(F.try_divide(F.sum(weight * F.col("share")), F.sum(weight)))
+    learned = {weekday: mean for weekday, mean in means.collect() if mean is not None}
     return F.lit([max(learned.get(weekday, 1.0), 0.1) for weekday in range(7)])
