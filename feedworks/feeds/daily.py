@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from feedworks.functions.times import epoch_day
-from feedworks.operators.records import parse_records, resolve_schema
+from feedworks.operators.records import as_schema, parse_records
 from feedworks.sources.files import ORIGIN, Files
 
 # The fields of a record as the publisher names them. The first six make up a value of a series.
@@ -20,10 +20,11 @@ SERIES = ("country", "province", "count_type")
 SERIES_DAY = (*SERIES, "report_date")
 
 
-def daily_counts(files: Files, schema: StructType | str | None = DAILY_SCHEMA) -> DataFrame:
-    """Read the records that have a country, skipping unreadable lines. Without a schema, types are inferred."""
-    lines = files.lines()
-    records = parse_records(lines, resolve_schema(lines, schema, DAILY_SCHEMA), keep_unreadable=False)
+def daily_counts(files: Files, schema: StructType | str = DAILY_SCHEMA) -> DataFrame:
+    """Read the records that have a country, skipping unreadable lines. ``schema`` may use either name of a field."""
+    as_published = {column: field for field, column in _RENAMES.items()}
+    fields = [StructField(as_published.get(field.name, field.name), field.dataType) for field in as_schema(schema)]
+    records = parse_records(files.lines(), StructType(fields), keep_unreadable=False)
     return records.filter(F.col("Country").isNotNull()).withColumnsRenamed(_RENAMES)
 
 

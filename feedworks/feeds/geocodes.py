@@ -27,8 +27,8 @@ JSON_MARK = ".json"
 
 
 def reverse_geocodes(files: Files, sample: str | None = None) -> DataFrame:
-    """Read JSON lines files under the sample's schema. An unreadable line gives one row of nulls."""
-    lines = files.lines()
+    """Read the files with ``.json`` in their key under the sample's schema. An unreadable line gives a row of nulls."""
+    lines = files.lines().filter(F.col("object_key").contains(JSON_MARK))
     return parse_records(lines, REVERSE_GEOCODES.with_sample(sample).schema(lines.sparkSession), keep_unreadable=True)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedworks.operators.records import parse_object, schema_from_sample
+from feedworks.operators.records import parse_object, schema_from_sample, with_numbers_as_written
 
 
 @dataclass(frozen=True)
@@ -36,5 +36,5 @@ class JsonFeed:
         if fields is not None:
             schema = StructType([schema[name] for name in dict.fromkeys(fields)])
         # The JSON parser replaces invalid UTF-8 by itself, so the payload needs no checking pass before it.
-        payload = F.col("msg_value").cast("string")
+        payload = with_numbers_as_written(F.col("msg_value").cast("string"), schema)
         return parse_object(messages, payload, schema, keep).withColumnsRenamed(dict(self.renames))

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from feedworks.operators.history import fold_versions
 from feedworks.operators.ranking import latest_per_key
-from feedworks.operators.records import parse_records, resolve_schema
+from feedworks.operators.records import as_schema, parse_records
 from feedworks.operators.stamps import stamp_load_time
 from feedworks.sources.files import FILE_ORDER, Files, with_file_order
 
@@ -18,16 +18,9 @@ NOTICE_KEY = ("location", "modified_at")
 VERSION_KEY = ("location", "version_no")
 
 
-def travel_notices(
-    files: Files, schema: StructType | str | None = TRAVEL_SCHEMA, now: datetime | None = None
-) -> DataFrame:
-    """Read notices, stamped with the load time. An unreadable file gives one row of nulls, so it leaves a trace.
-
-    Without a schema, types are inferred.
-    """
-    documents = files.documents()
-    notices = parse_records(documents, resolve_schema(documents, schema, TRAVEL_SCHEMA), keep_unreadable=True)
-    return stamp_load_time(notices, now)
+def travel_notices(files: Files, schema: StructType | str = TRAVEL_SCHEMA, now: datetime | None = None) -> DataFrame:
+    """Read notices, stamped with the load time. An unreadable file gives one row of nulls, so it leaves a trace."""
+    return stamp_load_time(parse_records(files.documents(), as_schema(schema), keep_unreadable=True), now)
 
 
 def dated_notices(files: Files) -> DataFrame:

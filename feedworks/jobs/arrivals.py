@@ -15,13 +15,15 @@ from feedworks.feeds.regional import regional_reports
 from feedworks.feeds.travel import travel_notices
 from feedworks.operators.sizing import fits_broadcast
 from feedworks.scratch import pin
-from feedworks.session import bytes_per_task
 from feedworks.sinks.archives import BatchArchive, archive_stream
 from feedworks.sources.buckets import bucket_in
-from feedworks.sources.files import ORIGIN, Files, FileSource, FolderFiles, PackedFiles, open_files
+from feedworks.sources.files import ORIGIN, Files, FileSource, ListedFiles, PackedFiles, open_files
 from feedworks.streaming.memory import each_batch_once
 from feedworks.streaming.runner import Trigger, watching_reader
 from feedworks.tables import FolderTable
+from feedworks.tables.folder import hash_bucket
+
+_KEY_SLOTS = 1 << 24
 
 FILE_FEEDS: Mapping[str, Callable[[Files], DataFrame]] = {
     "regional": regional_reports,
@@ -65,12 +67,11 @@ def ingest_on_arrival(
         raise ValueError(f"buckets and targets must name the same feeds, out of {sorted(FILE_FEEDS)}")
     archives = {feed: BatchArchive(spark, target, checkpoint) for feed, target in targets.items()}
     claims = BatchArchive(spark, storage.join(checkpoint, "claims"), checkpoint)
-    ledger = FolderTable(spark, ledger_folder, FILE_ID)
+    ledger = FolderTable(spark, ledger_folder, FILE_ID, bucket=hash_bucket(FILE_ID))
 
-    def load(feed: str, fetched: DataFrame, batch_id: int) -> DataFrame:
-        """Archive the rows of one feed's files, and count for each file how many are in the archive."""
-        parts = [_records(feed, files) for files in _files_of(fetched, store, buckets[feed])]
-        archives[feed].append(reduce(DataFrame.unionByName, parts), batch_id)
+    def load(feed: str, batch_id: int) -> DataFrame:
+        """Parse one feed's files straight into its archive, and count for each file how many rows are there."""
+        archives[feed].append(_records(feed, _files_of(claims.read(batch_id), store, buckets[feed])), batch_id)
         file_id = F.lit(buckets[feed]).alias("bucket"), F.col("source_key").alias("object_key")
         return archives[feed].read(batch_id).groupBy(*file_id).agg(F.count("*").alias("rows_loaded"))
 
@@ -78,14 +79,12 @@ def ingest_on_arrival(
         announced = pin(batch.groupBy(*FILE_ID).agg(F.min("sent_at").alias("first_notice")))
         known = pin(ledger.read(matching=announced)) if batch_id else None
         # The first attempt settles which files make up the batch, so a replay can't take in one that has landed since.
-        if claims.holds(batch_id):
-            new = claims.read(batch_id)
-        else:
+        if not claims.holds(batch_id):
             new = announced if known is None else announced.join(known, list(FILE_ID), "left_anti")
-        fetched = pin(_fetch(new, store, list(buckets.values())))
-        claims.append(fetched.select(*FILE_ID, "first_notice"), batch_id)
-        counts = reduce(DataFrame.unionByName, [load(feed, fetched, batch_id) for feed in buckets])
-        entries = claims.read(batch_id).join(counts, list(FILE_ID), "left").fillna({"rows_loaded": 0})
+            claims.append(_existing(new, store, list(buckets.values())), batch_id)
+        counts = reduce(DataFrame.unionByName, [load(feed, batch_id) for feed in buckets])
+        loaded = claims.read(batch_id).select(*FILE_ID, "first_notice")
+        entries = loaded.join(counts, list(FILE_ID), "left").fillna({"rows_loaded": 0})
         ledger.write(entries if known is None else entries.unionByName(_announced_earlier(known, announced)))
 
     stream = watching_reader(spark).schema(NOTICE_SCHEMA).parquet(notices) if isinstance(notices, str) else notices
@@ -97,26 +96,27 @@ def _records(feed: str, files: Files) -> DataFrame:
     return FILE_FEEDS[feed](files).withColumn("source_key", F.col("object_key")).drop(*ORIGIN)
 
 
-def _fetch(wanted: DataFrame, store: DataFrame | str, buckets: list[str]) -> DataFrame:
-    """Keep the wanted files that exist, adding ``modified_at``, and ``content`` unless it is too much for one task."""
+def _existing(wanted: DataFrame, store: DataFrame | str, buckets: list[str]) -> DataFrame:
+    """Keep the wanted files that exist, without reading any."""
     if isinstance(store, DataFrame):
-        packed = store.filter(F.col("bucket").isin(buckets)).select(*FILE_ID, "modified_at", "content")
-        return packed.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, list(FILE_ID))
+        return wanted.join(store.filter(F.col("bucket").isin(buckets)).select(*FILE_ID), list(FILE_ID), "left_semi")
     spark = wanted.sparkSession
-    parts = [
-        bucket_in(spark, store, name).fetch(wanted.filter(F.col("bucket") == name), bytes_per_task(spark))
-        for name in buckets
-    ]
+    parts = [bucket_in(spark, store, name).describe(wanted.filter(F.col("bucket") == name)) for name in buckets]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _files_of(fetched: DataFrame, store: DataFrame | str, bucket: str) -> list[Files]:
-    """Return a bucket's fetched files, and apart from them the few large ones, for Spark's readers to split."""
-    files = fetched.filter(F.col("bucket") == bucket)
-    parts: list[Files] = [PackedFiles(files.dropna(subset="content"))]
-    if isinstance(store, str) and (large := files.filter(F.isnull("content")).select("object_key").collect()):
-        parts.append(FolderFiles.of_keys(bucket_in(files.sparkSession, store, bucket), [key for (key,) in large]))
-    return parts
+def _files_of(claimed: DataFrame, store: DataFrame | str, bucket: str) -> Files:
+    wanted = claimed.filter(F.col("bucket") == bucket)
+    if isinstance(store, str):
+        return ListedFiles(bucket_in(wanted.sparkSession, store, bucket), wanted)
+    packed, keys = store.filter(F.col("bucket") == bucket), wanted.select("object_key")
+    if fits_broadcast(keys):
+        return PackedFiles(packed.join(F.broadcast(keys), "object_key", "left_semi"))
+    # A list of hash slots has a bounded size, and keeps nearly all other files out of the shuffle.
+    slot = F.pmod(F.xxhash64("object_key"), F.lit(_KEY_SLOTS))
+    slots = F.broadcast(keys.select(slot.alias("slot")).distinct())
+    likely = packed.withColumn("slot", slot).join(slots, "slot", "left_semi")
+    return PackedFiles(likely.join(keys, "object_key", "left_semi"))
 
 
 def _announced_earlier(known: DataFrame, announced: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedworks.feeds import regional
-from feedworks.feeds.daily import daily_counts
+from feedworks.feeds.daily import DAILY_SCHEMA, daily_counts
 from feedworks.feeds.geocodes import reverse_geocodes
-from feedworks.feeds.travel import travel_notices
+from feedworks.feeds.travel import TRAVEL_SCHEMA, travel_notices
 from feedworks.operators.ranking import preview
+from feedworks.operators.records import infer_schema
 from feedworks.scratch import pin
 from feedworks.session import tuned_for_small_files
-from feedworks.sinks.archives import append_parquet, write_orc
+from feedworks.sinks.archives import append_parquet, noted_columns, write_orc
 from feedworks.sources.files import ORIGIN, FileSource, open_files
 
 
@@ -25,17 +26,21 @@ def load_regional_reports(spark: SparkSession, source: FileSource, target: str)
 
 def load_daily_counts(
     spark: SparkSession, source: FileSource, target: str, *, schema: StructType | str | None = None
-) -> None:
+) -> str | None:
     """Append JSON lines files of daily counts to a Parquet archive, without the records that have no country.
 
-    Giving a ``schema`` saves the pass that infers one, and keeps one mistyped value from changing a column's type.
+    Records take the archive's column types, or the feed's usual ones in a new archive, whatever this load's files hold.
+    Returns the schema that those really have. Declaring a ``schema`` saves the pass that infers it.
     """
     with tuned_for_small_files(spark):
-        append_parquet(daily_counts(open_files(spark, source), schema).drop(*ORIGIN), target)
+        files, columns = open_files(spark, source), schema or noted_columns(spark, target) or DAILY_SCHEMA
+        found = None if schema else infer_schema(files.lines())
+        append_parquet(daily_counts(files, columns).drop(*ORIGIN), target)
+    return found
 
 
 def preview_daily_counts(
-    spark: SparkSession, source: FileSource, *, rows: int = 5, schema: StructType | str | None = None
+    spark: SparkSession, source: FileSource, *, rows: int = 5, schema: StructType | str = DAILY_SCHEMA
 ) -> DataFrame:
     """Return the first rows, in sorted order, that loading these daily counts would add, and their ``row_count``."""
     records = daily_counts(open_files(spark, source), schema).drop(*ORIGIN)
@@ -49,19 +54,26 @@ def load_travel_notices(
     *,
     schema: StructType | str | None = None,
     now: datetime | None = None,
-) -> None:
+) -> str | None:
     """Append JSON documents of travel notices to a Parquet archive, stamped with the load time.
 
-    Without a ``schema``, the type of ``data`` is inferred from the files.
+    Records take the archive's column types. In a new archive ``data`` is text, unless a ``schema`` says otherwise.
+    Without one, the schema that the files really have is inferred and returned.
     """
     with tuned_for_small_files(spark):
-        append_parquet(travel_notices(open_files(spark, source), schema, now).drop(*ORIGIN), target)
+        files, columns = open_files(spark, source), schema or noted_columns(spark, target) or TRAVEL_SCHEMA
+        found = None if schema else infer_schema(files.documents())
+        append_parquet(travel_notices(files, columns, now).drop(*ORIGIN), target)
+    return found
 
 
 def convert_reverse_geocodes(
     spark: SparkSession, source: FileSource, target: str, *, sample: str | None = None
 ) -> None:
-    """Convert JSON lines files of reverse geocodes to ORC in a new folder, under the schema of one sample record."""
+    """Convert JSON lines files of reverse geocodes to ORC in a new folder, under the schema of one sample record.
+
+    Only files with ``.json`` in their key count, so logs and other strays in the folder add no rows.
+    """
     with tuned_for_small_files(spark):
         write_orc(reverse_geocodes(open_files(spark, source), sample).drop(*ORIGIN), target)
 

@@ -1,7 +1,9 @@
 """Turning JSON text into typed columns, for batch and streaming frames alike."""
 
 import json
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,10 @@ from feedworks.functions.text import named
 _FLAWED = "_flawed_text"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FLAWED}
 
+# Patterns for a JSON string, and for an object or array that is nested up to eight deep.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTED = reduce(lambda inner, _: rf'[\[{{](?:{_STRING}|{inner}|[^"\[\]{{}}]++)*+[\]}}]', range(8), "(?!)")
+
 
 def schema_from_sample(spark: SparkSession, sample: str) -> StructType:
     """Derive a record schema from one JSON object or array of objects, with the fields in the sample's order."""
@@ -26,21 +32,19 @@ def schema_from_sample(spark: SparkSession, sample: str) -> StructType:
     return StructType([inferred.elementType[name] for name in names])
 
 
-def infer_schema(texts: DataFrame) -> StructType:
-    """Infer a record schema from all JSON in column ``text``, in one pass on the executors."""
-    spark = texts.sparkSession
-    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    # The Python reader takes JSON text only as an RDD, which would send every line through a Python worker.
-    dataset = getattr(texts.select("text")._jdf, "as")(encoder)
-    return DataFrame(spark.read.options(**_STRICT_JSON)._jreader.json(dataset), spark).drop(_FLAWED).schema
+def infer_schema(texts: DataFrame) -> str:
+    """Describe the fields of all readable records in column ``text``, in one pass on the executors.
+
+    The result reads like ``OBJECT<a: BIGINT, b: VOID, c: VARIANT>``, where ``b`` is always null and ``c`` is mixed.
+    """
+    records = F.try_variant_get(F.try_parse_json(as_json_array(F.col("text"))), "$", "array<variant>")
+    values = texts.select(F.explode_outer(records).alias("record"))
+    objects = values.filter(F.try_variant_get("record", "$", "map<string,variant>").isNotNull())
+    return objects.agg(F.schema_of_variant_agg("record")).first()[0]
 
 
-def resolve_schema(texts: DataFrame, schema: StructType | str | None, usual: str) -> StructType:
-    """Return ``schema``, or without one the ``usual`` fields in their inferred types, where they occur at all."""
-    if schema is not None:
-        return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    found = {field.name: field for field in infer_schema(texts)}
-    return StructType([found.get(field.name, field) for field in StructType.fromDDL(usual)])
+def as_schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def evaluated_once(value: Column) -> Column:
@@ -61,6 +65,21 @@ def parse_object(rows: DataFrame, text: Column, schema: StructType, keep: Sequen
     return parsed.select(*keep, *[F.when(complete, named(name)).alias(name) for name in schema.names])
 
 
+def with_numbers_as_written(text: Column, schema: StructType) -> Column:
+    """JSON text in which the fractions of a record's text fields are quoted.
+
+    The parser would otherwise read them as doubles and write them anew: ``-0.0001`` as ``-1.0E-4``. The pattern steps
+    over strings and nested values, so it touches nothing but the record's own fields.
+    """
+    names = "|".join(re.escape(field.name) for field in schema if isinstance(field.dataType, StringType))
+    if not names:
+        return text
+    field, fraction = rf'"(?:{names})"\s*+:\s*+', r"-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)"
+    skipped = rf'(?:(?!{field}{fraction})(?:{_STRING}|:\s*+{_NESTED}|[^"]))*+'
+    quoted = F.regexp_replace(text, rf"\G({skipped}{field})({fraction})", '$1"$2"')
+    return F.when(text.rlike(field + fraction), quoted).otherwise(text)
+
+
 def parse_records(texts: DataFrame, schema: StructType, keep_unreadable: bool) -> DataFrame:
     """Give one row per record of column ``text``. An unreadable text gives none, or one row of nulls if kept."""
     parsed = parse_record_lists(texts, schema)
@@ -74,6 +93,7 @@ def parse_record_lists(texts: DataFrame, schema: StructType) -> DataFrame:
     Any other text is unreadable as a whole, and gives null.
     """
     keep = texts.drop("text").columns
+    texts = texts.withColumn("text", with_numbers_as_written(F.col("text"), schema))
     wrapped = F.concat(F.lit('{"records":'), as_json_array(F.col("text")), F.lit("}"))
     parsed = parse_object(texts, wrapped, StructType([StructField("records", ArrayType(schema))]), keep)
     return parsed.withColumn("records", F.when(F.forall("records", F.isnotnull), F.col("records")))

@@ -1,6 +1,6 @@
 """Decisions that depend on how large a frame is. Sizes are exact for stored tables, and estimates otherwise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from feedworks.session import broadcast_limit, bytes_per_task, shuffle_partitions
 
@@ -19,11 +19,11 @@ def fills_all_cores(rows: DataFrame) -> bool:
     return _size_in_bytes(rows) >= spark.sparkContext.defaultParallelism * bytes_per_task(spark)
 
 
-def spread(files: DataFrame, key: str) -> DataFrame:
+def spread(files: DataFrame, *keys: Column | str) -> DataFrame:
     """Share out rows that each stand for slow requests about a file, which Spark would pack into very few tasks."""
     spark = files.sparkSession
     wanted = min(_size_in_bytes(files) // _LISTING_BYTES_PER_TASK, shuffle_partitions(spark))
-    return files.repartition(max(wanted, spark.sparkContext.defaultParallelism), key)
+    return files.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

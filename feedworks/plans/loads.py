@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.feeds.arrivals import FILE_ID
-from feedworks.feeds.daily import DAILY_SCHEMA
-from feedworks.feeds.travel import TRAVEL_SCHEMA
 from feedworks.functions.times import instant
 from feedworks.jobs import arrivals, audits, loads
 from feedworks.plans.sandbox import DAILY_BUCKET, GEO_BUCKET, REGIONAL_BUCKET, TRAVEL_BUCKET, Sandbox
@@ -27,27 +25,27 @@ def load_daily_counts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Convert the JSON files of daily counts to a Parquet archive, without the records that have no country."""
     box = Sandbox(spark, snapshot)
     folder = box.bucket_copy(box.landed_files(DAILY_BUCKET))
-    loads.load_daily_counts(spark, folder, box.path("archive"), schema=DAILY_SCHEMA)
+    loads.load_daily_counts(spark, folder, box.path("archive"))
     return box.archived("archive")
 
 
 def preview_daily_counts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Show the first five rows that loading the daily counts would add, with the number of all of them."""
-    return loads.preview_daily_counts(spark, Sandbox(spark, snapshot).landed_files(DAILY_BUCKET), schema=DAILY_SCHEMA)
+    return loads.preview_daily_counts(spark, Sandbox(spark, snapshot).landed_files(DAILY_BUCKET))
 
 
 def load_travel_notices(spark: SparkSession, snapshot: str) -> DataFrame:
     """Convert the JSON documents of travel notices to a Parquet archive, stamped with the load time."""
     box = Sandbox(spark, snapshot)
     folder = box.bucket_copy(box.landed_files(TRAVEL_BUCKET))
-    loads.load_travel_notices(spark, folder, box.path("archive"), schema=TRAVEL_SCHEMA)
+    loads.load_travel_notices(spark, folder, box.path("archive"))
     return box.archived("archive")
 
 
 def convert_reverse_geocodes(spark: SparkSession, snapshot: str) -> DataFrame:
     """Convert the many small JSON files of reverse geocodes to ORC."""
     box = Sandbox(spark, snapshot)
-    loads.convert_reverse_geocodes(spark, box.bucket_copy(box.json_files(GEO_BUCKET)), box.path("geocodes"))
+    loads.convert_reverse_geocodes(spark, box.bucket_copy(box.landed_files(GEO_BUCKET)), box.path("geocodes"))
     return spark.read.orc(box.path("geocodes"))
 
 

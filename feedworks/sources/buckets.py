@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from feedworks import scratch, storage
 from feedworks.operators.sizing import fills_all_cores, spread
+from feedworks.session import bytes_per_task
 from feedworks.sources.objects import ESCAPE_FOLDER, Objects, WorkingObjects
 
 # A task that has seen this many entries hands its unvisited folders back, to be shared out among all tasks.
@@ -21,14 +22,26 @@ _ENTRIES_PER_TASK = 50_000
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 64 << 20
 
+# The keys that Spark's listing skips, and those among them that tools leave beside the data or are still writing.
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|\z))"
+_BOOKKEEPING = (
+    r"(^|/)(_temporary/|_staging/|_spark_metadata/|\.spark-staging-|\.draft-|_committed_|_started_"
+    r"|(_SUCCESS|\.DS_Store|\.[^/]*\.crc)\z)"
+)
+
 Record = dict[str, Any]
 
 
 class Bucket:
-    """A bucket, or a folder in its place. The library reads from it and adds to it, but never deletes from it."""
+    """A bucket, or a folder in its place. The library reads from it and adds to it, but never deletes from it.
+
+    ``inventory`` is the store's own table of the bucket's files, in the columns of :meth:`listing`. Give it for an
+    object store that has many millions of files in a single folder, which one task would have to list at once.
+    """
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, inventory: DataFrame | None = None):
         self.spark = spark
+        self._inventory = inventory
         self.objects = Objects(storage.qualified(spark, uri))
 
     @property
@@ -44,6 +57,9 @@ class Bucket:
 
         Unlike Spark's own listing, this includes empty and hidden files and never gathers the result in one process.
         """
+        if self._inventory is not None:
+            listed = self._inventory.select("object_key", "size_bytes", "modified_at")
+            return listed.filter(F.col("object_key").startswith(prefix))
         objects = self.objects
 
         def walk(starts: Iterable[Record]) -> Iterator[Record]:
@@ -66,25 +82,58 @@ class Bucket:
             listed = listed.unionByName(entries)
         return listed.filter(F.isnull("folder")).drop("folder")
 
-    def fetch(self, keys: DataFrame, leave_larger_than: int | None = None) -> DataFrame:
-        """Add ``modified_at`` and the whole ``content`` to each row whose ``object_key`` exists, and drop the rest.
+    def hidden_files(self) -> DataFrame | None:
+        """List the data files that Spark's readers skip for their name or their folder's, or return None if none."""
+        key = F.col("object_key")
+        hidden = self.listing().filter(key.rlike(_HIDDEN) & ~key.rlike(_BOOKKEEPING))
+        return None if hidden.isEmpty() else hidden
 
-        Compressed files are unpacked, as by Spark's readers. Files over the given size get a null content and are left
-        to those readers, unless their name would hide them there.
-        """
+    def describe(self, keys: DataFrame) -> DataFrame:
+        """Add ``size_bytes`` and ``modified_at`` to each row whose ``object_key`` exists, and drop the rest."""
         objects = self.objects
 
-        def read(wanted: Iterable[Record]) -> Iterator[Record]:
+        def look_up(wanted: Iterable[Record]) -> Iterator[Record]:
             for record in wanted:
-                key = record["object_key"]
-                if info := objects.info(key):
-                    file = {**record, "modified_at": info.mtime}
-                    if leave_larger_than is None or info.size <= leave_larger_than or info.base_name[0] in "_.":
-                        file["content"] = b"".join(objects.read(key, decompress=True))
-                    yield file
+                if info := objects.info(record["object_key"]):
+                    yield {**record, "size_bytes": info.size, "modified_at": info.mtime}
+
+        return _with_columns(spread(keys, "object_key"), look_up, "size_bytes bigint, modified_at timestamp")
+
+    def current(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add a column ``name`` with where the newest version of each row's ``key`` lies, or null if there is none."""
+        objects = self.objects
+
+        def look_up(wanted: Iterable[Record]) -> Iterator[Record]:
+            for record in wanted:
+                version = objects.versions(record[key])
+                yield {**record, name: objects.version_key(record[key], version) if version else None}
+
+        return _with_columns(spread(rows, key), look_up, f"{name} string")
+
+    def fetch(self, files: DataFrame, key: str = "object_key") -> DataFrame:
+        """Add each file's whole ``content``, unpacked if it is compressed."""
+        objects = self.objects
+
+        def read(wanted: Iterable[Record]) -> Iterator[Record]:
+            return ({**file, "content": b"".join(objects.read(file[key], decompress=True))} for file in wanted)
 
-        schema = f"{keys.schema.toNullable().toDDL()}, modified_at timestamp, content binary"
-        return map_records(spread(keys, "object_key"), read, schema)
+        return _with_columns(spread(files, key), read, "content binary")
+
+    def line_blocks(self, files: DataFrame, key: str = "object_key") -> DataFrame:
+        """Give each file with a ``size_bytes`` a row per block of whole lines. Large files are split among tasks.
+
+        A block has its ``content``, its ``position`` in the file, and whether it ``opens_file``, blank lines aside.
+        """
+        objects, step = self.objects, bytes_per_task(self.spark)
+
+        def read(ranges: Iterable[Record]) -> Iterator[Record]:
+            for file in ranges:
+                for position, opens, content in objects.line_blocks(file[key], file["start"], file["start"] + step):
+                    yield {**file, "position": position, "opens_file": opens, "content": content}
+
+        starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(step)))
+        ranges = spread(files.filter(F.col("size_bytes") > 0).withColumn("start", starts), key, "start")
+        return _with_columns(ranges, read, "position bigint, opens_file boolean, content binary").drop("start")
 
     def with_digests(self, listing: DataFrame) -> DataFrame:
         """Add the SHA-256 ``digest`` of each listed file, which may be of any size."""
@@ -93,7 +142,7 @@ class Bucket:
         def digest(files: Iterable[Record]) -> Iterator[Record]:
             return ({**file, "digest": objects.digest(file["object_key"])} for file in files)
 
-        return map_records(spread(listing, "object_key"), digest, f"{listing.schema.toDDL()}, digest binary")
+        return _with_columns(spread(listing, "object_key"), digest, "digest binary")
 
 
 class WorkingBucket(Bucket):
@@ -109,6 +158,9 @@ class WorkingBucket(Bucket):
         spelled_out = F.unhex(F.translate(path, f"{ESCAPE_FOLDER}/", "")).cast("string")
         return F.when(path.startswith(f"{ESCAPE_FOLDER}/"), spelled_out).otherwise(path)
 
+    def hidden_files(self) -> None:
+        """Hidden keys lie under other names here, so Spark's readers see every file."""
+
     def put(self, files: DataFrame) -> "WorkingBucket":
         """Store each row's ``content`` under its ``object_key``."""
         objects = self.objects
@@ -150,3 +202,7 @@ def map_records(rows: DataFrame, process: Callable[[Iterable[Record]], Iterable[
         yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return rows.mapInArrow(run, spark_schema)
+
+
+def _with_columns(rows: DataFrame, process: Callable[[Iterable[Record]], Iterable[Record]], added: str) -> DataFrame:
+    return map_records(rows, process, f"{rows.schema.toNullable().toDDL()}, {added}")

@@ -1,11 +1,12 @@
 """Landed text files, read from a folder or from a table that packs one file into each row.
 
+A file means the same to every reader, whatever its size or name: a line ends at LF, and one CR before that is dropped.
 Every reader gives the ``ORIGIN`` columns along with the data. Spark prunes them from jobs that don't use them.
 """
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from feedworks import storage
-from feedworks.functions.text import as_text, named
+from feedworks.functions.text import as_text
+from feedworks.session import READ_HIDDEN_FILES
 from feedworks.sources.buckets import Bucket, open_bucket
 from feedworks.streaming.runner import watching_reader
 
@@ -24,48 +26,56 @@ _SCHEME_AND_HOST = r"^[A-Za-z0-9+.-]+:(//[^/]*)?"
 _WILDCARD = r"[\\*?\[\]{}]"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# With a separator and a quote that no text holds, Spark's CSV reader gives whole lines and drops each file's header.
+_WHOLE_LINES = {"schema": "value string", "lineSep": "\n", "sep": chr(0xFFFF) + chr(0xFFFE), "quote": chr(0xFFFE)}
+
 
 class Files(ABC):
     """A fixed set of files, or a stream of them."""
 
     @abstractmethod
-    def csv(self, schema: StructType, header: bool) -> DataFrame:
-        """Give a row per non-blank line, binding fields by position. A header is each file's first such line."""
-
-    @abstractmethod
-    def lines(self) -> DataFrame:
-        """Give each non-blank line as ``text``."""
+    def lines(self, header: bool = False) -> DataFrame:
+        """Give each non-blank line as ``text``, without each file's first if that is a ``header``."""
 
     @abstractmethod
     def documents(self) -> DataFrame:
         """Give each non-blank file as one ``text``."""
 
+    def csv(self, schema: StructType, header: bool) -> DataFrame:
+        """Give a row per line, binding fields by position."""
+        return self.lines(header).select(*ORIGIN, F.inline(F.array(F.from_csv("text", schema.toDDL()))))
+
 
 class FolderFiles(Files):
     """The files in a folder and its subfolders, through Spark's readers, which split large files among tasks.
 
-    With ``watch`` set they are a stream that reads each new file once. ``paths`` narrows them down to one or several of
-    Spark's path patterns. As usual in Spark, names that start with ``_`` or ``.`` are skipped.
+    Those readers skip names that start with ``_`` or ``.``, so such files are listed and read apart. With ``watch`` set
+    the files are a stream that reads each new one once, and a hidden name counts as a file that is still being written.
+    ``pattern`` narrows the files down to one of Spark's path patterns, which never match hidden names.
     """
 
-    def __init__(self, bucket: Bucket, watch: bool = False, paths: str | list[str] | None = None):
+    def __init__(self, bucket: Bucket, watch: bool = False, pattern: str | None = None):
         self._bucket = bucket
         self._watch = watch
-        self._paths = paths or _literal(f"{bucket.uri}/")
+        self._pattern = pattern
+        self._path = pattern or _literal(f"{bucket.uri}/")
 
-    @classmethod
-    def of_keys(cls, bucket: Bucket, keys: Sequence[str]) -> "FolderFiles":
-        return cls(bucket, paths=[_literal(f"{bucket.uri}/{key}") for key in keys])
-
-    def csv(self, schema: StructType, header: bool) -> DataFrame:
-        rows = self._reader().csv(self._paths, schema=schema, header=header)
-        return rows.select(*self._origin(), *map(named, schema.names))
-
-    def lines(self) -> DataFrame:
-        return self._texts(self._reader().text(self._paths, lineSep="\n"))
+    def lines(self, header: bool = False) -> DataFrame:
+        reader = self._reader()
+        rows = reader.csv(self._path, header=True, **_WHOLE_LINES) if header else reader.text(self._path, lineSep="\n")
+        visible = self._texts(rows).withColumn("text", _without_return(F.col("text")))
+        return visible.unionByName(self._hidden.lines(header)) if self._hidden else visible
 
     def documents(self) -> DataFrame:
-        return self._texts(self._reader().text(self._paths, wholetext=True))
+        visible = self._texts(self._reader().text(self._path, wholetext=True))
+        return visible.unionByName(self._hidden.documents()) if self._hidden else visible
+
+    @cached_property
+    def _hidden(self) -> Files | None:
+        if self._watch or self._pattern or self._bucket.spark.conf.get(READ_HIDDEN_FILES, "true").lower() != "true":
+            return None
+        hidden = self._bucket.hidden_files()
+        return None if hidden is None else ListedFiles(self._bucket, hidden)
 
     def _texts(self, rows: DataFrame) -> DataFrame:
         return rows.filter(_not_blank(F.col("value"))).select(*self._origin(), _file_text(F.col("value")).alias("text"))
@@ -93,20 +103,32 @@ class PackedFiles(Files):
     """
 
     def __init__(self, files: DataFrame):
-        self._files = files
+        self._files = files.withColumns({"position": F.lit(0).cast("bigint"), "opens_file": F.lit(True)})
 
-    def csv(self, schema: StructType, header: bool) -> DataFrame:
-        lines = self.lines().filter(F.col("position") >= int(header))
-        return lines.select(*ORIGIN, F.inline(F.array(F.from_csv("text", schema.toDDL()))))
+    def lines(self, header: bool = False) -> DataFrame:
+        return _lines_of(self._files, header)
+
+    def documents(self) -> DataFrame:
+        return self._files.select(*ORIGIN, _file_text(F.col("content")).alias("text")).filter(_not_blank(F.col("text")))
 
-    def lines(self) -> DataFrame:
-        lines = F.filter(F.split(F.replace(_file_text(F.col("content")), F.lit("\r\n"), F.lit("\n")), "\n"), _not_blank)
-        numbered = self._files.select("object_key", "modified_at", F.posexplode(lines).alias("position", "text"))
-        return numbered.withColumn("position", F.col("position").cast("bigint"))
+
+class ListedFiles(Files):
+    """The files of a bucket that a frame lists, with ``object_key``, ``size_bytes`` and ``modified_at``.
+
+    The executors read them, so there may be any number, of any name and size. If the frame has ``stored_as``, that is
+    where a file lies now, and ``object_key`` only names it.
+    """
+
+    def __init__(self, bucket: Bucket, listing: DataFrame):
+        self._bucket = bucket
+        self._listing = listing
+        self._key = "stored_as" if "stored_as" in listing.columns else "object_key"
+
+    def lines(self, header: bool = False) -> DataFrame:
+        return _lines_of(self._bucket.line_blocks(self._listing, self._key), header)
 
     def documents(self) -> DataFrame:
-        position, text = F.lit(0).cast("bigint").alias("position"), _file_text(F.col("content")).alias("text")
-        return self._files.select("object_key", "modified_at", position, text).filter(_not_blank(F.col("text")))
+        return PackedFiles(self._bucket.fetch(self._listing, self._key)).documents()
 
 
 # A folder, a file, a pattern such as in/*.csv, a bucket, or a frame of packed files.
@@ -125,7 +147,11 @@ def open_files(spark: SparkSession, source: FileSource, watch: bool = False) ->
     is_file = storage.exists(spark, path)
     # Keys count from the file's folder, or from the last folder before the pattern's first wildcard.
     fixed_start = path if is_file else re.split(_WILDCARD, path)[0]
-    return FolderFiles(Bucket(spark, fixed_start.rpartition("/")[0] + "/"), watch, _literal(path) if is_file else path)
+    folder, _, name = fixed_start.rpartition("/")
+    bucket = Bucket(spark, f"{folder}/")
+    if is_file and name.startswith(("_", ".")) and not watch:
+        return ListedFiles(bucket, bucket.describe(spark.range(1).select(F.lit(name).alias("object_key"))))
+    return FolderFiles(bucket, watch, _literal(path) if is_file else path)
 
 
 def with_file_order(records: DataFrame) -> DataFrame:
@@ -142,10 +168,26 @@ def _literal(path: str) -> str:
     return re.sub(_WILDCARD, r"\\\g<0>", path)
 
 
+def _lines_of(blocks: DataFrame, header: bool) -> DataFrame:
+    lines = F.posexplode(F.filter(F.split(as_text("content"), "\n"), _not_blank)).alias("number", "line")
+    numbered = blocks.select(*ORIGIN, "opens_file", lines)
+    if header:
+        numbered = numbered.filter((F.col("number") > 0) | ~F.col("opens_file"))
+    position, text = F.col("position") + F.col("number"), _without_return(_without_mark(F.col("line")))
+    return numbered.select("object_key", "modified_at", position.alias("position"), text.alias("text"))
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def _file_text(content: Column) -> Column:
-    raw = content.cast("string")
-    return as_text(F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw))
+    return as_text(_without_mark(content.cast("string")))
 
 
 def _not_blank(text: Column) -> Column:
-    return text.rlike(rf"[^\s{_BYTE_ORDER_MARK}]")
+    return text.rlike(rf"[^\x00-\x20{_BYTE_ORDER_MARK}]")

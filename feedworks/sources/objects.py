@@ -4,6 +4,8 @@ This module travels to the executors by value and imports nothing else from the
 """
 
 import hashlib
+import io
+import itertools
 import os
 import re
 import sys
@@ -17,6 +19,10 @@ from pyspark import cloudpickle
 
 _CHUNK_BYTES = 8 << 20
 _LONGEST_NAME_BYTES = 255
+_PAGE_ENTRIES = 1000
+
+# The extensions by which Arrow recognises a compressed file.
+_COMPRESSED = (".gz", ".bz2", ".lz4", ".zst")
 
 # A key is awkward if Spark's readers would skip, misread or decompress its file, or a file system might refuse it.
 _AWKWARD_KEY = re.compile(
@@ -40,11 +46,14 @@ class Objects:
 
     def children(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
         """Yield the files and folders directly in ``folder``, each with its path below the root."""
-        base = self._full_path(folder).rstrip("/")
-        # A subfolder may vanish during a listing, but a missing root is a mistake.
-        for info in self._file_system.get_file_info(fs.FileSelector(base, allow_not_found=bool(folder))):
-            if info.type in (fs.FileType.File, fs.FileType.Directory):
-                yield f"{folder}/{info.base_name}" if folder else info.base_name, info
+        try:
+            for info in self._entries(self._full_path(folder).rstrip("/")):
+                if info.type in (fs.FileType.File, fs.FileType.Directory):
+                    yield f"{folder}/{info.base_name}" if folder else info.base_name, info
+        except FileNotFoundError:
+            # A subfolder may vanish during a listing, but a missing root is a mistake.
+            if not folder:
+                raise
 
     def key_of(self, path: str) -> str:
         return path
@@ -63,13 +72,45 @@ class Objects:
 
     def read(self, key: str, decompress: bool = False) -> Iterator[bytes]:
         """Yield the object's content in chunks, as it is stored or decompressed according to its file's extension."""
-        info = self.info(key)
-        if info is None:
-            raise FileNotFoundError(f"no object {key!r} in {self.uri}")
-        with self._file_system.open_input_stream(info.path, compression="detect" if decompress else None) as stream:
+        compression = "detect" if decompress else None
+        with self._file_system.open_input_stream(self._existing_path(key), compression=compression) as stream:
             while chunk := stream.read(_CHUNK_BYTES):
                 yield chunk
 
+    def line_blocks(self, key: str, start: int, end: int) -> Iterator[tuple[int, bool, bytes]]:
+        """Yield the lines that begin between two offsets, some megabytes at a time, so that tasks can share a file.
+
+        Each block comes after its offset, and whether only blank lines precede it. A compressed file can't be entered
+        midway, so the range that starts at 0 gets all of it.
+        """
+        path = self._existing_path(key)
+        if not path.endswith(_COMPRESSED):
+            source = self._file_system.open_input_file(path)
+        elif start == 0:
+            source, end = self._file_system.open_input_stream(path), sys.maxsize
+        else:
+            return
+        with io.BufferedReader(source) as stream:
+            position, blank_so_far = 0, True
+            while position < start and blank_so_far and (line := stream.readline()):
+                position, blank_so_far = position + len(line), _is_blank(line)
+            if position < start and not blank_so_far:
+                position = stream.seek(start - 1) + len(stream.readline())
+            while position < end and (block := stream.read(min(_CHUNK_BYTES, end - position))):
+                block += b"" if block.endswith(b"\n") else stream.readline()
+                yield position, blank_so_far, block
+                position, blank_so_far = position + len(block), blank_so_far and _is_blank(block)
+
+    def versions(self, key: str) -> int:
+        """Return how many contents have been delivered under this key."""
+        return next(version for version in itertools.count() if not self.info(self.version_key(key, version + 1)))
+
+    @staticmethod
+    def version_key(key: str, version: int) -> str:
+        """Return where a version lies: the first under the key itself, and later ones in folders beside it."""
+        folder, slash, name = key.rpartition("/")
+        return key if version <= 1 else f"{folder}{slash}version-{version}/{name}"
+
     def digest(self, key: str) -> bytes:
         digest = hashlib.sha256()
         for chunk in self.read(key):
@@ -93,6 +134,21 @@ class Objects:
             raise
         return digest.digest()
 
+    def _entries(self, folder: str) -> Iterator[fs.FileInfo]:
+        """List a folder. A mounted one is read in pages; for other stores Arrow offers only the whole list."""
+        if self._file_system.type_name != "local":
+            yield from self._file_system.get_file_info(fs.FileSelector(folder))
+            return
+        with os.scandir(folder) as entries:
+            while page := [entry.path for entry in itertools.islice(entries, _PAGE_ENTRIES)]:
+                yield from self._file_system.get_file_info(page)
+
+    def _existing_path(self, key: str) -> str:
+        info = self.info(key)
+        if info is None:
+            raise FileNotFoundError(f"no object {key!r} in {self.uri}")
+        return info.path
+
     def _paths_of(self, key: str) -> list[str]:
         """Return where the object may lie. A key that would lead out of the root, or to a folder, lies nowhere."""
         names = key.split("/")
@@ -167,4 +223,8 @@ class WorkingObjects(Objects):
         return [escaped] if _AWKWARD_KEY.search(key) else [key, escaped]
 
 
+def _is_blank(lines: bytes) -> bool:
+    return not re.search(rb"[^\x00-\x20]", lines.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}".encode()))
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,8 @@ from datetime import date
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedworks.feeds.arrivals import FILE_ID
 from feedworks.feeds.daily import DAILY_SCHEMA, SERIES_DAY
@@ -13,7 +15,8 @@ from feedworks.feeds.travel import VERSION_KEY
 from feedworks.jobs import arrivals, keyed_loads, loads
 from feedworks.session import overridden
 from feedworks.sinks.archives import read_archive
-from feedworks.sources.files import open_files
+from feedworks.sources.buckets import Bucket
+from feedworks.sources.files import FolderFiles, ListedFiles, PackedFiles, open_files
 from feedworks.streaming.runner import drain
 from feedworks.tables import FolderTable
 from tests.support import at, bag, encoded, land, message, rows, send
@@ -37,12 +40,45 @@ def test_csv_binds_by_position_and_a_rerun_appends(spark, tmp_path):
     assert rows(archive.select("ID", "Updated", "Confirmed")) == one_load + one_load
 
 
-@pytest.mark.parametrize(("schema", "counts"), [(None, [1.0, 2.5]), (DAILY_SCHEMA, [1, None])])
-def test_daily_counts_infer_their_types_unless_given(spark, tmp_path, schema, counts):
+@pytest.mark.parametrize("schema", [None, DAILY_SCHEMA])
+def test_daily_counts_report_their_schema_but_keep_the_archives_types(spark, tmp_path, schema):
     lines = daily_line(1, count="other case") + daily_line(2.5) + daily_line(3, Country=None) + b'{"Country": "cut'
-    loads.load_daily_counts(spark, land(tmp_path / "in", {"a.json": lines}), str(tmp_path / "archive"), schema=schema)
+    source = land(tmp_path / "in", {"a.json": lines})
+    reported = loads.load_daily_counts(spark, source, str(tmp_path / "archive"), schema=schema)
     archive = spark.read.parquet(str(tmp_path / "archive")).select("type_count", "epoch_date", "Country_Latest")
-    assert rows(archive) == bag(*[(count, 0, None) for count in counts])
+    assert rows(archive) == bag((1, 0, None), (None, 0, None))
+    assert reported is None if schema else "Count: DECIMAL" in reported and "count: STRING" in reported
+
+
+def test_later_loads_append_however_their_fields_are_written(spark, tmp_path):
+    counts, notices = str(tmp_path / "counts"), str(tmp_path / "notices")
+    for lot, (difference, latitude, data) in enumerate([(1.5, 2.5, "text"), (1, None, {"level": 2})]):
+        files = {"daily": daily_line(1, Difference=difference, Latitude=latitude), "travel": {"data": data}}
+        folder = land(tmp_path / f"lot-{lot}", files)
+        loads.load_daily_counts(spark, f"{folder}/daily", counts)
+        loads.load_travel_notices(spark, f"{folder}/travel", notices)
+    assert rows(spark.read.parquet(counts).select("Difference", "Latitude")) == bag((1.5, 2.5), (1.0, None))
+    assert rows(spark.read.parquet(notices).select("data")) == bag(("text",), ('{"level":2}',))
+
+
+@pytest.mark.parametrize("header", [False, True])
+@pytest.mark.parametrize("bytes_per_task", [25, 5000])
+def test_a_file_means_the_same_whatever_its_name_size_or_reader(spark, tmp_path, header, bytes_per_task):
+    content = '\N{ZERO WIDTH NO-BREAK SPACE}\r\n \nid,text\r\n1,a\rb\n\n2,"c,d"\r\n#3, é\\ \r\r\n\0,\n5,last\r'.encode()
+    records = [("id", "text"), ("1", "a\rb"), ("2", "c,d"), ("#3", " é\\ \r"), ("\0", None), ("5", "last")][header:]
+    keys = ["a.csv", "_b.csv", ".c.csv", "_d/e.csv", "_day=1/f.csv"]
+    bucket = Bucket(spark, land(tmp_path, {**dict.fromkeys(keys, content), "_temporary/g.csv": content}))
+    listing = bucket.listing().filter(F.col("object_key").isin(keys))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": bytes_per_task}):
+        for files in (FolderFiles(bucket), ListedFiles(bucket, listing), PackedFiles(bucket.fetch(listing))):
+            found = files.csv(StructType.fromDDL("id string, text string"), header).select("object_key", "id", "text")
+            assert rows(found) == bag(*[(key, *record) for key in keys for record in records])
+
+
+def test_the_orc_conversion_takes_hidden_json_files_and_no_logs(spark, tmp_path):
+    files = {key: {"city": key} for key in ("a.json", "_b.json", ".c.json", "d.JSON", "run.log")}
+    loads.convert_reverse_geocodes(spark, land(tmp_path / "in", files), str(tmp_path / "orc"))
+    assert rows(spark.read.orc(str(tmp_path / "orc")).select("city")) == bag(("a.json",), ("_b.json",), (".c.json",))
 
 
 @pytest.mark.parametrize(("source", "keys"), [("*/a*.csv", ["x/a[1].csv", "y/a.csv"]), ("x/a[1].csv", ["a[1].csv"])])
@@ -51,9 +87,10 @@ def test_a_source_may_be_a_pattern_or_one_file(spark, tmp_path, source, keys):
     assert sorted(row.object_key for row in open_files(spark, f"{folder}/{source}").lines().collect()) == keys
 
 
-def test_travel_notices_keep_an_inferred_structure(spark, tmp_path):
+def test_travel_notices_keep_a_declared_structure(spark, tmp_path):
     source = land(tmp_path / "in", {"a.json": '[\n{"location": "Alda",\n"data": {"level": 2}}\n]', "cut.json": "[\n{"})
-    loads.load_travel_notices(spark, source, str(tmp_path / "archive"), now=at())
+    schema = "location string, data struct<level: bigint>"
+    loads.load_travel_notices(spark, source, str(tmp_path / "archive"), schema=schema, now=at())
     archive = spark.read.parquet(str(tmp_path / "archive")).select("location", "data.level", "insert_date")
     assert rows(archive) == bag(("Alda", 2, int(at().timestamp())), (None, None, int(at().timestamp())))
 

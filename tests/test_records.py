@@ -50,3 +50,15 @@ def test_invalid_bytes_in_a_message_read_as_replacement_characters(spark):
     messages = spark.createDataFrame([(b'{"location":"a\xffb\xe2\x82","dead":"x"}',)], "msg_value binary")
     parsed = CASE_REPORTS.parse(messages, ["location", "dead"]).select(F.col("location").cast("binary"))
     assert rows(parsed) == bag(("a\ufffdb\ufffd".encode(),))
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    expected = {
+        '{"s":-0.0001,"d":1.50}': ("-0.0001", 1.5),
+        '{"x":{"s":[1.0,"]"]},"y":"\\"s\\":2.0", "s" : 12.50000}': ("12.50000", None),
+        '{"s":{"s":1.5}}': ('{"s":1.5}', None),
+        '{"y":"' + "long \\n" * 20_000 + '","x":[' + "{},[1]," * 20_000 + '0],"s":1E3}': ("1E3", None),
+    }
+    schema = StructType.fromDDL("s string, d double")
+    parsed = parse_records(texts(spark, [*expected, '[{"s":1.10},{"s":2.20}]']), schema, keep_unreadable=True)
+    assert [row[1:] for row in sorted(parsed.collect())] == [*expected.values(), ("1.10", None), ("2.20", None)]
