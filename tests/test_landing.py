@@ -103,12 +103,40 @@ def test_listing_a_bucket_that_does_not_exist_fails(spark, tmp_path):
         Bucket(spark, str(tmp_path / "mistyped")).listing()
 
 
-def test_a_target_with_other_content_is_not_overwritten(spark, tmp_path):
-    files = {"in/a.json": b"new", "in/b.json": b"same", "done/a.json": b"old", "done/b.json": b"same"}
-    bucket = working_bucket(spark, files)
+def test_a_target_with_other_content_is_not_overwritten_but_gets_a_version(spark, tmp_path):
+    done = {"done/a.json": b"old", "done/b.json": b"same"}
+    bucket = working_bucket(spark, {"in/a.json": b"new", "in/b.json": b"same", **done})
     outcomes = landing.triage_landing_zone(spark, bucket, "in", bucket, "done", str(tmp_path), delete=True)
-    assert rows(outcomes.select("source", "status")) == bag(("in/a.json", "failed"), ("in/b.json", "deleted"))
-    assert contents(bucket) == {key: content for key, content in files.items() if key != "in/b.json"}
+    assert rows(outcomes.select("source", "status")) == bag(("in/a.json", "deleted"), ("in/b.json", "deleted"))
+    assert contents(bucket) == {**done, "done/version-2/a.json": b"new"}
+
+
+def test_a_corrected_upload_of_the_same_key_and_size_becomes_the_current_content(spark, tmp_path):
+    source, target, journal = tmp_path / "source", tmp_path / "target", str(tmp_path / "journal")
+    name = spark.createDataFrame([("raw/a.json",)], "name string")
+    for upload, change in ((b"one", "new"), (None, "unchanged"), (b"two", "refreshed"), (b"two", "unchanged")):
+        land(source, {"in/a.json": upload} if upload else {})
+        outcomes = landing.deliver_corrected_uploads(spark, str(source), "in", ".json", str(target), "raw", journal)
+        assert rows(outcomes.select("target", "change")) == bag(("raw/a.json", change))
+        current = Bucket(spark, str(target)).current(name, "name", "key").first().key
+        assert (target / current).read_bytes() == (source / "in/a.json").read_bytes()
+    assert files_in(target) == {"raw/a.json": b"one", "raw/version-2/a.json": b"two"}
+
+
+@pytest.mark.parametrize(("journals", "delete"), [("jjj", False), ("jkl", True)])
+def test_lots_in_a_plain_folder_convert_each_file_once(spark, tmp_path, journals, delete):
+    lots = [{"in/a.json": {"city": "first"}, "in/b.json": {"city": "typo"}}, {"in/b.json": {"city": "good"}}, {}]
+    for journal, lot in zip(journals, lots):
+        folders = "processed", "done", str(tmp_path / "orc"), str(tmp_path / journal)
+        landing.triage_and_convert_geocodes(spark, land(tmp_path / "zone", lot), "in", *folders, delete=delete)
+    assert rows(spark.read.orc(str(tmp_path / "orc")).select("city")) == bag(("first",), ("typo",), ("good",))
+    assert set(files_in(tmp_path / "zone" / "done")) == {"a.json", "b.json", "version-2/b.json"}
+
+
+def test_a_flat_folder_of_several_pages_is_listed_whole_or_taken_from_an_inventory(spark, tmp_path):
+    listing = Bucket(spark, land(tmp_path, dict.fromkeys(map(str, range(2500)), b""))).listing()
+    assert listing.distinct().count() == 2500
+    assert Bucket(spark, str(tmp_path / "not listed"), inventory=listing).listing("249").count() == 11
 
 
 def test_files_already_in_the_target_folder_are_left_alone(spark, tmp_path):
