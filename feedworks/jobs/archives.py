@@ -5,21 +5,25 @@ Every message becomes exactly one row, also across restarts. Late, repeated and
 folders by those columns.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedworks import scratch
 from feedworks.feeds.cases import CASE_REPORTS, repaired_reports, verdict
 from feedworks.feeds.geocodes import GEOCODER_REPLIES
 from feedworks.feeds.regional import REGIONAL_REPORTS
+from feedworks.functions.payloads import encode_payload
+from feedworks.functions.text import named
 from feedworks.functions.times import epoch_day
 from feedworks.operators.messages import ARRIVAL, ENVELOPE, MESSAGE_ID
 from feedworks.operators.profiling import fill_counts
 from feedworks.operators.stamps import stamp_batch_time
-from feedworks.sinks.archives import BatchArchive, archive_stream, read_archive
+from feedworks.sinks.archives import BatchArchive, archive_stream, claim_folder, read_archive, widen_archive
 from feedworks.sinks.compaction import ROWS_PER_FILE, write_compacted
 from feedworks.sinks.console import print_batch
 from feedworks.sources.offsets import EARLIEST, StartingOffsets
@@ -49,6 +53,29 @@ def archive_case_reports(
     return archive_stream(reports, target, checkpoint, trigger, partition_by)
 
 
+def evolve_case_archive(
+    spark: SparkSession,
+    topic: str,
+    brokers: Brokers,
+    target: str,
+    checkpoint: str,
+    sample: str | None = None,
+    *,
+    trigger: Trigger = ARCHIVE_TRIGGER,
+) -> StreamingQuery:
+    """Archive case reports under a schema that can grow: restart the job with a sample that has further fields.
+
+    Each row has its message's partition and offset, and the ``schema_version`` that it was parsed under. Nothing is
+    read again or rewritten, so earlier rows are null in new fields. A sample that drops or retypes a field is refused.
+    """
+    claim_folder(spark, target, checkpoint)
+    messages = open_topic(spark, brokers, topic).stream(checkpoint).withColumn("schema_version", F.lit(0))
+    reports = CASE_REPORTS.with_sample(sample).parse(messages, keep=[*MESSAGE_ID, "schema_version"])
+    versioned = reports.withColumn("schema_version", F.lit(widen_archive(spark, target, reports.schema)))
+    columns = map(named, read_archive(spark, target).columns)
+    return archive_stream(versioned.select(*columns), target, checkpoint, trigger)
+
+
 def archive_regional_reports(
     spark: SparkSession,
     topic: str,
@@ -167,3 +194,18 @@ def compact_case_archive(spark: SparkSession, archive: str, target: str, *, rows
     """Copy a streamed archive's many small files into few large ones, in a folder per ``event_date``."""
     reports = read_archive(spark, archive).withColumn("event_date", epoch_day(F.col("eventTimeLong")))
     write_compacted(reports, target, "event_date", rows_per_file)
+
+
+def republish_case_archive(spark: SparkSession, archive: str, target_topic: str, brokers: Brokers) -> None:
+    """Refill a topic from the archive after its messages have expired, with each place's reports in event order.
+
+    Every row becomes a JSON message keyed ``country_code:location``. Equal event times go by the original partition and
+    offset, if the archive kept those. After a failure, run it again: Kafka may then get messages twice, but loses none.
+    """
+    reports = read_archive(spark, archive)
+    order = ["eventTimeLong", *(name for name in MESSAGE_ID if name in reports.columns)]
+    fields = reports.drop(*StructType.fromDDL(ENVELOPE).names, "schema_version").columns
+    key = F.concat("country_code", F.lit(":"), "location").cast("binary").alias("key")
+    messages = reports.select(*order, key, encode_payload(fields).cast("binary").alias("value"))
+    delivery = hashlib.sha256("\n".join(sorted(reports.inputFiles())).encode()).hexdigest()
+    open_topic(spark, brokers, target_topic).fill(messages, order, delivery)

@@ -1,5 +1,6 @@
 """Plans that archive a topic and return the archive, or an account of it."""
 
+import json
 from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedworks.feeds.cases import CASE_REPORTS
+from feedworks.functions.text import as_text
 from feedworks.functions.times import instant
 from feedworks.jobs import archives
-from feedworks.operators.messages import MESSAGE_ID
+from feedworks.operators.messages import MESSAGE_ID, from_json_messages
+from feedworks.operators.running import Running, with_running
 from feedworks.plans.sandbox import Sandbox
 from feedworks.scratch import pin
 from feedworks.sources.offsets import EARLIEST, StartingOffsets, offsets_at
@@ -70,6 +74,33 @@ def resume_case_archive(spark: SparkSession, snapshot: str, pause: datetime = da
     return reduce(DataFrame.unionByName, accounts)
 
 
+def evolve_case_archive(spark: SparkSession, snapshot: str, change: datetime = datetime(2024, 4, 8)) -> DataFrame:
+    """Archive the case messages, adding the field ``tested`` at ``change``, and return both versions as one table."""
+    box = Sandbox(spark, snapshot)
+    messages, early = box.messages("case_messages"), F.col("msg_time") < instant(change)
+    wider = json.dumps(json.loads(CASE_REPORTS.sample) | {"tested": 500})
+    for arriving, sample in ((early, CASE_REPORTS.sample), (~early, wider)):
+        box.send("cases", messages.filter(arriving))
+        drain(archives.evolve_case_archive, spark, "cases", box.brokers, box.path("archive"), box.checkpoint, sample)
+    return box.archived("archive")
+
+
+def republish_case_archive(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Archive the case messages, refill a topic from there, and return each message with its place in its key."""
+    box = Sandbox(spark, snapshot)
+    _archive(archives.archive_case_reports, box, box.source("case_messages"), keep=MESSAGE_ID)
+    archives.republish_case_archive(spark, box.path("archive"), "refilled", box.brokers)
+    counted = with_running(box.published("refilled"), ["msg_key"], MESSAGE_ID, earlier=Running(F.sum, F.lit(1)))
+    described = {
+        "key": as_text("msg_key"),
+        "key_position": F.when(F.isnotnull("msg_key"), F.coalesce("earlier", F.lit(0)) + 1),
+        "json_fields": F.array_join(F.json_object_keys(F.col("msg_value").cast("string")), ","),
+    }
+    schema = CASE_REPORTS.schema(spark)
+    reports = from_json_messages(counted.withColumns(described), schema, keep=list(described))
+    return reports.select("key", "key_position", *schema.names, "json_fields")
+
+
 def quarantine_case_messages(spark: SparkSession, snapshot: str) -> DataFrame:
     """Sort the case messages into archive and quarantine, and return the verdict of each as found there."""
     box = Sandbox(spark, snapshot)
