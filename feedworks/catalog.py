@@ -18,13 +18,18 @@ def all_plans() -> dict[str, Callable]:
     return _entry_points(feedworks.plans)
 
 
+def functions_of(module: ModuleType) -> dict[str, Callable]:
+    """Return the public functions of a module that take the session first."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
+        if function.__module__ == module.__name__ and takes_session and not name.startswith("_"):
+            found[name] = function
+    return found
+
+
 def _entry_points(package: ModuleType) -> dict[str, Callable]:
-    """Return the public functions of a package's modules that take the session first."""
     found = {}
     for module_info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        module = importlib.import_module(module_info.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
-            if function.__module__ == module.__name__ and takes_session and not name.startswith("_"):
-                found[name] = function
+        found |= functions_of(importlib.import_module(module_info.name))
     return dict(sorted(found.items()))
