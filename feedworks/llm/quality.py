@@ -21,12 +21,13 @@ REPEAT_WINDOW = 8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def fit(docs: DataFrame, trusted: DataFrame, bucket_bits: int = 17, max_trusted_docs: int = 100_000) -> np.ndarray:
+def fit(docs: DataFrame, trusted: DataFrame, bucket_bits: int = 14, max_trusted_docs: int = 100_000) -> np.ndarray:
     """Return the log ratio of each bucket, from one pass over all of ``docs``.
 
     The trusted text is that of the ids in ``trusted``, or of ``max_trusted_docs`` of them. Both multinomials are
     smoothed by the same amount, so that a bucket with little evidence has a ratio near one. Without trusted text,
-    all have exactly that.
+    all have exactly that. With many more buckets, the rare n-grams of a much-copied text would have theirs to
+    themselves, and the text would count as unusual just for being copied.
     """
     sample = F.broadcast(sample_ids(trusted, max_trusted_docs).withColumn("trusted", F.lit(True)))
     marked = docs.select("doc_id", "text").join(sample, "doc_id", "left")
