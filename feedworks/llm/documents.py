@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from feedworks.functions.text import named
 from feedworks.llm.arrays import Ragged
 from feedworks.scratch import pin
 
@@ -48,12 +49,17 @@ def without(docs: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, identities: DataFrame) -> DataFrame:
-    """Keep one row for each row in ``identities``. Among repeats, a hash of the whole row decides."""
+    """Keep one row for each row in ``identities``. Among repeats, a hash of the other columns decides.
+
+    Each task drops its own repeats before the shuffle, so a row may be repeated any number of times.
+    """
     key, place = _unused_name(docs, "key"), _unused_name(docs, "place")
+    others = F.to_json(F.struct(*map(named, docs.drop("text").columns)))
     keyed = docs.withColumn(key, document_key(F.xxhash64("text")))
-    listed = keyed.join(identities.select(document_key().alias(key)), key, "semi")
-    repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    return listed.withColumn(place, F.row_number().over(repeats)).filter(F.col(place) == 1).drop(key, place)
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others))))
+    firsts = numbered.filter(F.col(place) == 1)
+    # A semi join would be moved in front of the numbering.
+    return firsts.join(identities.select(document_key().alias(key)).distinct(), key).drop(key, place)
 
 
 def sample_ids(ids: DataFrame, at_most: int) -> DataFrame:

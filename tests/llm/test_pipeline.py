@@ -7,16 +7,16 @@ import pytest
 import corpus_pipeline
 from feedworks.llm import plans
 from feedworks.scratch import pin
-from tests.llm.corpora import LONG_TEXT, SYLLABLES, documents, prose
+from tests.llm.corpora import SYLLABLES, documents, prose
 
 PASSAGE = prose(900, 30)
 CLEAN = [(number, prose(number, 150, lang), lang) for number, lang in enumerate([*SYLLABLES] * 15)]
-KEPT_ODDITIES = [(None, prose(901, 150), None), (50, prose(902, 20_000), "aa")]
+KEPT_ODDITIES = [(None, prose(901, 150), None), (50, prose(902, 2000), "aa")]
 
 # The rows that each filtering stage is there to drop.
 DROPPED = [
     [(100, None, "aa"), (101, "", None), (102, "123 456", "aa")],
-    [(103, prose(903, 10), "aa"), (104, " $$$ ".join(prose(904, 300).split()), "aa"), (105, LONG_TEXT, "aa")],
+    [(103, prose(903, 10), "aa"), (104, " $$$ ".join(prose(904, 300).split()), "aa"), (105, "ther" * 300_000, "aa")],
     [CLEAN[0], (106, CLEAN[1][1], "bb"), (107, CLEAN[2][1].replace(" ", "  "), "cc"), (None, CLEAN[3][1], "aa")],
     [(108, f"{prose(905)} {PASSAGE} {prose(906)}", "aa")],
 ]
