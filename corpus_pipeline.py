@@ -5,6 +5,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 gives empty output, and null ids, languages and sources are carried along.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedworks import scratch
@@ -12,6 +14,7 @@ from feedworks.llm import bpe, decontamination, languages, quality, simhash
 from feedworks.llm.corpus import BPE_VOCABULARY, read_table, read_texts, tokenizer_file, trusted_ids
 from feedworks.llm.documents import passing
 from feedworks.llm.plans import round_trip_digests
+from feedworks.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch.scope():
             docs = scratch.pin(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("snapshot", help="a folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the token ids")
+    arguments = parser.parse_args()
+    with scratch.scope():
+        run(build_session("corpus pipeline"), arguments.snapshot).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
