@@ -46,6 +46,9 @@ _TOKEN = r"[\p{L}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++)*+|[$€£¥%]"
 # Up to this many different window hashes are broadcast, at eight bytes each. More are joined by shuffle.
 BROADCAST_WINDOWS = 5_000_000
 
+# A row is copied for each of its windows, so texts are first cut into overlapping stretches of this many windows.
+_STRETCH = 512
+
 
 def find_matches(
     docs: DataFrame,
@@ -120,10 +123,14 @@ def _templates(rows: DataFrame, key: Column) -> DataFrame:
     return valued.withColumn("template", F.zip_with("tokens", "values", canonical)).drop("tokens")
 
 
-def _window_hashes(width: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size("template") - width + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("template", start, width)))
-    return F.when(F.size("template") >= width, hashes)
+def _with_windows(rows: DataFrame, start: str, at_most: int | None = None) -> DataFrame:
+    """Give a row with the hash ``window`` and its ``start`` for each run of ``width`` tokens of a ``template``."""
+    count = F.least(F.size("hashed") - F.col("width") + 1, F.lit(at_most))
+    hashes = F.transform(F.sequence(F.lit(1), count), lambda at: F.xxhash64(F.slice("hashed", at, F.col("width"))))
+    hashed = rows.withColumn("hashed", F.transform("template", lambda word: F.xxhash64(word)))
+    # Exploding a plain column is compiled. An inner explode would compute all hashes again, to see if there are any.
+    windows = F.posexplode_outer("hashes").alias(start, "window")
+    return hashed.withColumn("hashes", F.when(count > 0, hashes)).select(*rows.columns, windows)
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -137,7 +144,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         F.least(F.size("values"), F.lit(window)).alias("width"),
         F.explode(F.array("template", caseless)).alias("template"),
     )
-    windows = readings.select("*", F.posexplode(_window_hashes(F.col("width"))).alias("item_start", "window"))
+    windows = _with_windows(readings, "item_start")
     kinds, values = (F.slice(name, F.col("item_start") + 1, F.col("width")) for name in ("template", "values"))
     literal_words = F.size(F.filter(kinds, lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
     kept = windows.filter(literal_words >= min(4, window))
@@ -149,10 +156,16 @@ def _document_windows(docs: DataFrame, index: DataFrame, window: int, broadcast_
     hashes, widths = index.agg(F.count_distinct("window"), F.collect_set(F.size("kinds"))).first()
     wanted = index.select("window").distinct()
     width = F.explode(F.lit(sorted(widths) or [window])).alias("width")
-    templates = _templates(docs, document_key(F.xxhash64("text")).alias("document")).select("*", width)
-    # An inner explode would have Spark compute all the hashes once more, to see whether there are any.
-    windows = templates.select("*", F.posexplode_outer(_window_hashes(F.col("width"))).alias("start", "window"))
-    columns = ["document", "start", "window", F.slice("values", F.col("start") + 1, F.col("width")).alias("values")]
+
+    def stretch(offset: Column) -> Column:
+        parts = [F.slice(name, offset + 1, _STRETCH + window - 1).alias(name) for name in ("values", "template")]
+        return F.struct(offset.alias("offset"), *parts)
+
+    templates = _templates(docs, document_key(F.xxhash64("text")).alias("document"))
+    stretches = F.inline_outer(F.transform(F.sequence(F.lit(0), F.size("template"), F.lit(_STRETCH)), stretch))
+    windows = _with_windows(templates.select("document", stretches).select("*", width), "step", _STRETCH)
+    start, values = F.col("offset") + F.col("step"), F.slice("values", F.col("step") + 1, F.col("width"))
+    columns = ["document", start.alias("start"), "window", values.alias("values")]
     if hashes <= broadcast_windows:
         return windows.join(F.broadcast(wanted), "window", "semi").select(columns)
     return enrich(pin(windows.select(columns)), pin(wanted), ["window"], "inner")
