@@ -6,11 +6,13 @@ filter holds back keys that the table doesn't have.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import session
@@ -24,15 +26,23 @@ HOT_KEYS = 1 << 20
 # The filter has at most 2 ** 21 words of 64 bits, which is 16 MB. With more keys it merely lets more through.
 _MOST_FILTER_BITS = 21
 
+# The join takes the keys in this many turns, so that only one turn's shuffle files lie on the executors at a time.
+_TURNS = 3
 
-def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Store ``rows`` in the shared folder, splitting skewed joins, and free their shuffle files at once."""
+
+def frugal_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, split skewed joins and free each query's shuffle files as soon as it ends."""
     settings = {
         "spark.sql.adaptive.enabled": True,
         "spark.sql.adaptive.skewJoin.enabled": True,
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     }
-    with session.overridden(rows.sparkSession, settings):
+    return session.overridden(spark, settings)
+
+
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Store ``rows`` in the shared folder, leaving no shuffle files behind."""
+    with frugal_shuffles(rows.sparkSession):
         return pin(rows, folder)
 
 
@@ -67,13 +77,20 @@ def sum_weights(
         return {"n_keys": keys.sizes, "requests": requests} | {name: keys.sums(weights[name][found]) for name in names}
 
     sums = ", ".join(f"{name} double" for name in names)
-    local = annotate(docs.select(*carry, "text"), look_up, f"n_keys long, requests array<long>, {sums}")
+    local = annotate(docs.select(*carry, "text"), look_up, f"n_keys long, requests array<long>, {sums}").drop("text")
+    return settle(local.drop("requests") if shards.isEmpty() else _with_answers(local, shards, names))
+
+
+def _with_answers(local: DataFrame, shards: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the weights of each row's ``requests`` to its sums."""
     # Once stored, the row numbers can't change when a task is run again.
-    local = settle(local.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    local = settle(local.withColumn("row", F.monotonically_increasing_id()))
     answers = local.select("row", F.explode("requests").alias("key")).join(shards, "key")
-    remote = answers.groupBy("row").agg(F.struct(*(F.sum(name).alias(name) for name in names)).alias("remote"))
+    sums, turn = [F.sum(name).alias(name) for name in names], F.pmod(F.xxhash64("key"), F.lit(_TURNS))
+    turns = [settle(answers.filter(turn == number).groupBy("row").agg(*sums)) for number in range(_TURNS)]
+    remote = reduce(DataFrame.union, turns).groupBy("row").agg(F.struct(*sums).alias("remote"))
     totals = {name: F.col(name) + F.coalesce(F.col("remote")[name], F.lit(0.0)) for name in names}
-    return settle(local.drop("requests").join(remote, "row", "left").withColumns(totals).drop("row", "remote"))
+    return local.drop("requests").join(remote, "row", "left").withColumns(totals).drop("row", "remote")
 
 
 def _is_hot(table: DataFrame, hot_keys: int) -> Column:
