@@ -46,7 +46,7 @@ _TOKEN = r"[\p{L}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++)*+|[$€£¥%]"
 # Up to this many different window hashes are broadcast, at eight bytes each. More are joined by shuffle.
 BROADCAST_WINDOWS = 5_000_000
 
-# A row is copied for each of its windows, so texts are first cut into overlapping stretches of this many windows.
+# A row may be copied for each of its windows, so texts are first cut into overlapping stretches of this many windows.
 _STRETCH = 512
 
 
@@ -123,14 +123,13 @@ def _templates(rows: DataFrame, key: Column) -> DataFrame:
     return valued.withColumn("template", F.zip_with("tokens", "values", canonical)).drop("tokens")
 
 
-def _with_windows(rows: DataFrame, start: str, at_most: int | None = None) -> DataFrame:
-    """Give a row with the hash ``window`` and its ``start`` for each run of ``width`` tokens of a ``template``."""
-    count = F.least(F.size("hashed") - F.col("width") + 1, F.lit(at_most))
-    hashes = F.transform(F.sequence(F.lit(1), count), lambda at: F.xxhash64(F.slice("hashed", at, F.col("width"))))
-    hashed = rows.withColumn("hashed", F.transform("template", lambda word: F.xxhash64(word)))
-    # Exploding a plain column is compiled. An inner explode would compute all hashes again, to see if there are any.
-    windows = F.posexplode_outer("hashes").alias(start, "window")
-    return hashed.withColumn("hashes", F.when(count > 0, hashes)).select(*rows.columns, windows)
+def _with_windows(rows: DataFrame, window: int, start: str, at_most: int | None = None) -> DataFrame:
+    """Give a row with its ``start`` and the hash ``window`` for each run of ``width`` tokens of a ``template``."""
+    count = F.least(F.size("template") - F.col("width") + 1, F.lit(at_most))
+    # An inner explode would have Spark work out the template a second time, to see whether it has any window.
+    starts = F.explode_outer(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+    tokens = [F.when(F.col("width") > step, F.get("template", F.col(start) + step)) for step in range(window)]
+    return rows.withColumn(start, starts).withColumn("window", F.xxhash64(*tokens))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -144,7 +143,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
         F.least(F.size("values"), F.lit(window)).alias("width"),
         F.explode(F.array("template", caseless)).alias("template"),
     )
-    windows = _with_windows(readings, "item_start")
+    windows = _with_windows(readings, window, "item_start")
     kinds, values = (F.slice(name, F.col("item_start") + 1, F.col("width")) for name in ("template", "values"))
     literal_words = F.size(F.filter(kinds, lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
     kept = windows.filter(literal_words >= min(4, window))
@@ -163,7 +162,7 @@ def _document_windows(docs: DataFrame, index: DataFrame, window: int, broadcast_
 
     templates = _templates(docs, document_key(F.xxhash64("text")).alias("document"))
     stretches = F.inline_outer(F.transform(F.sequence(F.lit(0), F.size("template"), F.lit(_STRETCH)), stretch))
-    windows = _with_windows(templates.select("document", stretches).select("*", width), "step", _STRETCH)
+    windows = _with_windows(templates.select("document", stretches).select("*", width), window, "step", _STRETCH)
     start, values = F.col("offset") + F.col("step"), F.slice("values", F.col("step") + 1, F.col("width"))
     columns = ["document", start.alias("start"), "window", values.alias("values")]
     if hashes <= broadcast_windows:
