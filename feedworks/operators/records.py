@@ -77,7 +77,8 @@ def with_numbers_as_written(text: Column, schema: StructType) -> Column:
     field, fraction = rf'"(?:{names})"\s*+:\s*+', r"-?[0-9]++(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++)"
     skipped = rf'(?:(?!{field}{fraction})(?:{_STRING}|:\s*+{_NESTED}|[^"]))*+'
     quoted = F.regexp_replace(text, rf"\G({skipped}{field})({fraction})", '$1"$2"')
-    return F.when(text.rlike(field + fraction), quoted).otherwise(text)
+    # The first test is the cheapest, and rules out the messages that quote all their numbers.
+    return F.when(text.rlike(rf":\s*+{fraction}") & text.rlike(field + fraction), quoted).otherwise(text)
 
 
 def parse_records(texts: DataFrame, schema: StructType, keep_unreadable: bool) -> DataFrame:

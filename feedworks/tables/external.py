@@ -98,8 +98,8 @@ class JdbcTable(_ExternalTable):
 
     Spark's JDBC writer can only append to a table or replace all of it. So the executors write the rows to a staging
     table over at most ``connections`` connections, and one transaction then swaps them in. No value is altered: one
-    that doesn't fit fails the write. Text keys may be up to ``key_length`` characters long. For databases without NaN and
-    infinity, ``doubles_as_text`` keeps each double exactly in a text column whose name ends in ``_as_text``.
+    that doesn't fit fails the write. Text keys may be up to ``key_length`` characters long. For databases without NaN
+    and infinity, ``doubles_as_text`` keeps each double exactly in a text column whose name ends in ``_as_text``.
     ``options``, such as a login, go to Spark's JDBC source as they are.
     """
 
