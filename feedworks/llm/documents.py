@@ -33,7 +33,8 @@ def identity() -> list[Column]:
 
 def document_key(text_hash: Column | str = "text_hash") -> Column:
     """Return the identity as one join key, in which null ids equal each other."""
-    return F.named_struct(F.lit("doc_id"), F.col("doc_id"), F.lit("text_hash"), text_hash)
+    # A stored hash counts as nullable and a fresh one doesn't. Spark would cast one side and shuffle it again.
+    return F.named_struct(F.lit("doc_id"), F.col("doc_id"), F.lit("text_hash"), F.coalesce(text_hash, F.lit(0)))
 
 
 def passing(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], verdict: str) -> DataFrame:
