@@ -41,7 +41,9 @@ SENTENCE_OPENERS = """
     con cuánto del el las lo los para por se su una y
 """.split()
 
-_TOKEN = r"[\p{L}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++)*+|[$€£¥%]"
+# Chinese and Japanese put no spaces between words, so each ideograph is a token.
+_IDEOGRAPHS = r"㐀-䶿一-鿿"
+_TOKEN = rf"[[\p{{L}}\p{{M}}]&&[^{_IDEOGRAPHS}]]++|\p{{Nd}}++(?:[.,]\p{{Nd}}++)*+|[$€£¥%{_IDEOGRAPHS}]"
 
 # Up to this many different window hashes are broadcast, at eight bytes each. More are joined by shuffle.
 BROADCAST_WINDOWS = 5_000_000
@@ -123,6 +125,12 @@ def _templates(rows: DataFrame, key: Column) -> DataFrame:
     return valued.withColumn("template", F.zip_with("tokens", "values", canonical)).drop("tokens")
 
 
+def _in_both_readings(rows: DataFrame) -> DataFrame:
+    """Give each ``template`` as it is and with its names as plain words, so that no change of case hides a copy."""
+    caseless = F.zip_with("template", "values", lambda kind, value: F.when(kind == NAME, value).otherwise(kind))
+    return rows.withColumn("template", F.explode_outer(F.array("template", caseless)))
+
+
 def _with_windows(rows: DataFrame, window: int, start: str, at_most: int | None = None) -> DataFrame:
     """Give a row with its ``start`` and the hash ``window`` for each run of ``width`` tokens of a ``template``."""
     count = F.least(F.size("template") - F.col("width") + 1, F.lit(at_most))
@@ -133,15 +141,14 @@ def _with_windows(rows: DataFrame, window: int, start: str, at_most: int | None
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Index each item twice: as it is, and with its names as plain words, for copies in lower or upper case."""
+    """Return the items' windows that have enough literal words, with their kinds and values."""
     items = benchmark.select("item_id", "text").distinct()
     items = _templates(items, F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"))
-    caseless = F.zip_with("template", "values", lambda kind, value: F.when(kind == NAME, value).otherwise(kind))
-    readings = items.select(
+    readings = _in_both_readings(items).select(
         F.col("item").withField("n_tokens", F.size("values")).alias("item"),
         "values",
+        "template",
         F.least(F.size("values"), F.lit(window)).alias("width"),
-        F.explode(F.array("template", caseless)).alias("template"),
     )
     windows = _with_windows(readings, window, "item_start")
     kinds, values = (F.slice(name, F.col("item_start") + 1, F.col("width")) for name in ("template", "values"))
@@ -162,7 +169,8 @@ def _document_windows(docs: DataFrame, index: DataFrame, window: int, broadcast_
 
     templates = _templates(docs, document_key(F.xxhash64("text")).alias("document"))
     stretches = F.inline_outer(F.transform(F.sequence(F.lit(0), F.size("template"), F.lit(_STRETCH)), stretch))
-    windows = _with_windows(templates.select("document", stretches).select("*", width), window, "step", _STRETCH)
+    readings = _in_both_readings(templates.select("document", stretches))
+    windows = _with_windows(readings.select("*", width), window, "step", _STRETCH)
     start, values = F.col("offset") + F.col("step"), F.slice("values", F.col("step") + 1, F.col("width"))
     columns = ["document", start.alias("start"), "window", values.alias("values")]
     if hashes <= broadcast_windows:

@@ -10,11 +10,19 @@ TEMPLATE = "{0} walks {2} {4} to the old mill, while {1} rides {3} {4} to it. Ho
 QUESTION = TEMPLATE.format("Anna", "Boris", 3, 12, "miles", "Boris", "Anna")
 SHORT_ITEM = "which river feeds the lake"
 PASSAGE = prose(900, 40)
+UNSPACED = "小船顺流航行{0}分钟到达码头，返回时用了{1}分钟，求水流的速度。"
 BENCHMARK = [(1, QUESTION), (1, QUESTION), (2, SHORT_ITEM), (None, PASSAGE), (4, None), (5, ""), (6, "2+2"), (7, "th")]
+BENCHMARK += [(8, UNSPACED.format(20, 30))]
 
 LEAKS = {
     "verbatim": (f"{prose(1)} {QUESTION} {prose(2)}", 1, False),
     "upper case": (QUESTION.upper(), 1, False),
+    "every word capitalised": (QUESTION.title(), 1, False),
+    "headline": ("Which River Feeds the Lake?", 2, False),
+    "short item as a sentence": (f"{prose(4)}. {SHORT_ITEM.capitalize()}?", 2, False),
+    "capitalised, new numbers": (TEMPLATE.format("Anna", "Boris", 5, 8, "km", "Boris", "Anna").title(), 1, True),
+    "no spaces": (f"例题{UNSPACED.format(20, 30)}答案如下", 8, False),
+    "no spaces, new numbers": (UNSPACED.format(15, 45), 8, True),
     "lower case, other spacing": (QUESTION.lower().replace(",", "").replace(" ", "\n "), 1, False),
     "new values": (TEMPLATE.format("Chen", "Dara", "seven", "1,250.5", "km", "Dara", "Chen"), 1, True),
     "twice": (f"{QUESTION} {TEMPLATE.format('Eve', 'Finn', 1, 2, 'feet', 'Finn', 'Eve')}", 1, True),
@@ -27,6 +35,8 @@ CLEAN = {
     "inconsistent slots": TEMPLATE.format("Chen", "Dara", 4, 5, "km", "Eve", "Finn"),
     "two names made one": TEMPLATE.format("Chen", "Chen", 4, 5, "km", "Chen", "Chen"),
     "a few shared words": " ".join(PASSAGE.split()[10:19]),
+    "another headline": "Which Valley Holds the Snow?",
+    "a few shared ideographs": "大船顺流航行10分钟到达对岸，乘客陆续下船。",
     "only slots": "2 + 2 Anna Boris 3 miles 12 miles Boris Anna",
 }
 
