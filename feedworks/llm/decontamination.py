@@ -13,7 +13,8 @@ from feedworks.llm.documents import document_key, identity, whole_text, without
 from feedworks.operators.lookup import enrich
 from feedworks.scratch import pin
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+# The placeholders. A template holds a word as its 63-bit hash, and a name as the negative of that until it is read.
+NUMBER, NAME, UNIT = 1, 2, 3
 
 NUMBER_WORDS = """
     zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
@@ -43,7 +44,9 @@ SENTENCE_OPENERS = """
 
 # Chinese and Japanese put no spaces between words, so each ideograph is a token.
 _IDEOGRAPHS = r"㐀-䶿一-鿿"
-_TOKEN = rf"[[\p{{L}}\p{{M}}]&&[^{_IDEOGRAPHS}]]++|\p{{Nd}}++(?:[.,]\p{{Nd}}++)*+|[$€£¥%{_IDEOGRAPHS}]"
+# The first alternative is only a short cut for words in ASCII.
+_WORD = rf"\p{{Alpha}}++(?!\P{{ASCII}})|[[\p{{L}}\p{{M}}]&&[^{_IDEOGRAPHS}]]++|[{_IDEOGRAPHS}]"
+_TOKEN = _WORD + r"|\p{Nd}++(?:[.,]\p{Nd}++)*+|[$€£¥%]"
 
 # Up to this many different window hashes are broadcast, at eight bytes each. More are joined by shuffle.
 BROADCAST_WINDOWS = 5_000_000
@@ -118,17 +121,22 @@ def _templates(rows: DataFrame, key: Column) -> DataFrame:
     def canonical(token: Column, value: Column) -> Column:
         is_name = (token != value) & ~value.isin(SENTENCE_OPENERS) & token.rlike(r"^\p{Lu}\p{Ll}")
         is_number = F.ascii(value).between(ord("0"), ord("9")) | value.isin(NUMBER_WORDS)
-        return F.when(is_number, NUMBER).when(value.isin(UNITS), UNIT).when(is_name, NAME).otherwise(value)
+        word = F.shiftrightunsigned(F.xxhash64(value), 1)
+        return F.when(is_number, NUMBER).when(value.isin(UNITS), UNIT).when(is_name, -word).otherwise(word)
 
-    tokens = rows.select(key, F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0).alias("tokens"))
+    tokens = rows.select(key, F.regexp_extract_all(whole_text(), F.lit(f" ?+({_TOKEN})")).alias("tokens"))
     valued = tokens.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
     return valued.withColumn("template", F.zip_with("tokens", "values", canonical)).drop("tokens")
 
 
 def _in_both_readings(rows: DataFrame) -> DataFrame:
-    """Give each ``template`` as it is and with its names as plain words, so that no change of case hides a copy."""
-    caseless = F.zip_with("template", "values", lambda kind, value: F.when(kind == NAME, value).otherwise(kind))
-    return rows.withColumn("template", F.explode_outer(F.array("template", caseless)))
+    """Have each row read twice, with names as slots and as plain words, so that no change of case hides a copy."""
+    return rows.withColumn("name_floor", F.explode(F.lit([-NAME, 1 - 2**63])))
+
+
+def _read(token: Column) -> Column:
+    """Turn a name into ``NAME`` under the higher ``name_floor``, and into its word under the lower. Others stay."""
+    return F.abs(F.greatest(token, "name_floor"))
 
 
 def _with_windows(rows: DataFrame, window: int, start: str, at_most: int | None = None) -> DataFrame:
@@ -136,7 +144,7 @@ def _with_windows(rows: DataFrame, window: int, start: str, at_most: int | None
     count = F.least(F.size("template") - F.col("width") + 1, F.lit(at_most))
     # An inner explode would have Spark work out the template a second time, to see whether it has any window.
     starts = F.explode_outer(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
-    tokens = [F.when(F.col("width") > step, F.get("template", F.col(start) + step)) for step in range(window)]
+    tokens = [F.when(F.col("width") > step, _read(F.get("template", F.col(start) + step))) for step in range(window)]
     return rows.withColumn(start, starts).withColumn("window", F.xxhash64(*tokens))
 
 
@@ -144,14 +152,15 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Return the items' windows that have enough literal words, with their kinds and values."""
     items = benchmark.select("item_id", "text").distinct()
     items = _templates(items, F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"))
-    readings = _in_both_readings(items).select(
+    sized = items.select(
         F.col("item").withField("n_tokens", F.size("values")).alias("item"),
         "values",
         "template",
         F.least(F.size("values"), F.lit(window)).alias("width"),
     )
-    windows = _with_windows(readings, window, "item_start")
-    kinds, values = (F.slice(name, F.col("item_start") + 1, F.col("width")) for name in ("template", "values"))
+    windows = _with_windows(_in_both_readings(sized), window, "item_start")
+    tokens, values = (F.slice(name, F.col("item_start") + 1, F.col("width")) for name in ("template", "values"))
+    kinds = F.transform(tokens, _read)
     literal_words = F.size(F.filter(kinds, lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
     kept = windows.filter(literal_words >= min(4, window))
     return kept.select("window", "item", "item_start", kinds.alias("kinds"), values.alias("item_values")).distinct()
