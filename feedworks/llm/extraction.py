@@ -4,12 +4,16 @@ One page can mislead: a long comment outweighs a short article. But a site puts
 page votes for the generalised tag-and-class path of its best container, the votes are added up per host, and then every
 page is read again for the path that won. The same count exposes containers whose text never changes, such as notices
 that no class name gives away.
+
+A host may have any number of winning and unchanging paths, so a page is handed only those that it contains. Pages with
+the same set of paths have the same ``shape``, and share that answer.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.documents import annotate, whole_text
@@ -17,9 +21,6 @@ from feedworks.llm.outlines import Box, Outline
 from feedworks.operators.lookup import enrich
 from feedworks.scratch import pin
 
-# A host keeps this many paths of each kind. A page that has none of them falls back on its own best container.
-_PATHS_PER_HOST = 32
-
 
 def extract_main_text(pages: DataFrame, min_votes: int = 2, min_template_pages: int = 5) -> DataFrame:
     """Return ``page_id``, ``url``, ``text``, ``host``, the chosen ``path`` and whether it came ``by_consensus``.
@@ -29,7 +30,11 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_template_pages:
     their row; ties go to the first path by name and to the first container on the page.
     """
     pages = pages.select("page_id", "url", whole_text("html").alias("text"), host_of(F.col("url")).alias("host"))
-    layouts = pin(host_layouts(pages, min_votes, min_template_pages))
+    tallies = pin(_tallies(pages))
+    layouts = pin(_shape_layouts(tallies, pin(host_layouts(tallies, min_votes, min_template_pages))))
+
+    def shapes(texts: pa.Array) -> dict:
+        return {"shape": [_shape(Outline(page)) for page in texts.to_pylist()]}
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,7 +45,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, min_template_pages:
             yield result
 
     schema = pages.select("page_id", "url", "host").schema.toDDL() + ", text string, path string, by_consensus boolean"
-    extracted = enrich(pages, layouts, ["host"]).mapInArrow(extract, schema)
+    extracted = enrich(annotate(pages, shapes, "shape string"), layouts, ["host", "shape"]).mapInArrow(extract, schema)
     return extracted.select("page_id", "url", "text", "host", "path", "by_consensus")
 
 
@@ -50,39 +55,55 @@ def host_of(url: Column) -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def host_layouts(pages: DataFrame, min_votes: int, min_template_pages: int) -> DataFrame:
-    """Return each ``host`` with the paths of its ``winners``, best first, and of its unchanging ``templates``.
+def host_layouts(tallies: DataFrame, min_votes: int, min_template_pages: int) -> DataFrame:
+    """Return a row for every ``host`` and ``path`` that ``is_template`` or else is a winner, with its ``precedence``.
 
     A winner has ``min_votes`` and the votes of a third of the pages on which it occurs. Those with two thirds come
-    first, because one layout's article may be a mere wrapper in another. Ballots are added up where they are cast, so
-    a host of any size sends the shuffle one row per path and task.
+    first, because one layout's article may be a mere wrapper in another.
     """
+    paths = tallies.filter(F.col("pages") > 0).groupBy("host", "path")
+    paths = paths.agg(
+        F.sum("votes").alias("votes"),
+        F.sum("pages").alias("pages"),
+        (F.min("least_digest") != F.max("greatest_digest")).alias("varies"),
+        F.bool_and("may_be_template").alias("may_be_template"),
+    )
+    is_template = ~F.col("varies") & F.col("may_be_template") & (F.col("pages") >= min_template_pages)
+    is_winner = (F.col("votes") >= min_votes) & (3 * F.col("votes") >= F.col("pages"))
+    paths = pin(paths.filter(is_template | is_winner | (F.col("path") == "body")))
+    # Where all pages are copies of one, nothing varies and the article itself would pass for a template.
+    hosts = pin(paths.groupBy("host").agg(F.bool_or("varies").alias("host_varies")))
+    kept = enrich(paths, hosts, ["host"]).filter(F.when(is_template, F.col("host_varies")).otherwise(is_winner))
+    is_contested = 3 * F.col("votes") < 2 * F.col("pages")
+    precedence = F.struct(is_contested, -F.col("votes"), -F.col("pages"))
+    return kept.select("host", "path", is_template.alias("is_template"), precedence.alias("precedence"))
+
+
+def _tallies(pages: DataFrame) -> DataFrame:
+    """Add up the ballots per ``host``, ``shape`` and ``path``. A task sends the shuffle one row for each of those."""
 
     def vote(texts: pa.Array) -> dict:
-        return {"ballots": list(map(_ballots, texts.to_pylist()))}
+        found = [(_shape(outline), _ballots(outline)) for outline in map(Outline, texts.to_pylist())]
+        return dict(zip(("shape", "ballots"), zip(*found)))
 
-    schema = "ballots array<struct<path: string, vote: boolean, digest: long, may_be_template: boolean>>"
-    ballots = annotate(pages.dropna(subset="host"), vote, schema).select("host", F.inline_outer("ballots"))
-    paths = ballots.groupBy("host", "path").agg(
+    ballot = "struct<path: string, vote: boolean, digest: long, may_be_template: boolean>"
+    voted = annotate(pages.dropna(subset="host"), vote, f"shape string, ballots array<{ballot}>")
+    ballots = voted.select("host", "shape", F.inline_outer("ballots"))
+    return ballots.groupBy("host", "shape", "path").agg(
         F.count_if("vote").alias("votes"),
-        F.count("*").alias("pages"),
-        (F.min("digest") != F.max("digest")).alias("varies"),
+        F.count("vote").alias("pages"),
+        F.min("digest").alias("least_digest"),
+        F.max("digest").alias("greatest_digest"),
         F.bool_and("may_be_template").alias("may_be_template"),
     )
-    is_template = ~F.col("varies") & F.col("may_be_template") & (F.col("pages") >= min_template_pages)
-    is_winner = (F.col("votes") >= min_votes) & (3 * F.col("votes") >= F.col("pages"))
-    kind = F.when(is_template, "template").when(is_winner, "winner").when(F.col("path") == "body", "body")
-    is_contested = 3 * F.col("votes") < 2 * F.col("pages")
-    ranking = Window.partitionBy("host", "kind").orderBy(is_contested, F.desc("votes"), F.desc("pages"), "path")
-    ranked = paths.withColumn("kind", kind).dropna(subset="kind").withColumn("rank", F.row_number().over(ranking))
 
-    def listed(wanted: str) -> Column:
-        return F.array_sort(F.collect_list(F.when(F.col("kind") == wanted, F.struct("rank", "path"))))["path"]
 
-    # Where all pages are copies of one, nothing varies and the article itself would pass for a template.
-    templates = F.when(F.bool_or("varies"), listed("template"))
-    by_host = ranked.filter(F.col("rank") <= _PATHS_PER_HOST).groupBy("host")
-    return by_host.agg(listed("winner").alias("winners"), templates.alias("templates"))
+def _shape_layouts(tallies: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Return each ``host`` and ``shape`` with the ``winners``, best first, and the ``templates`` among its paths."""
+    own = enrich(tallies.select("host", "shape", "path"), layouts, ["host", "path"], "inner")
+    winners = F.array_sort(F.collect_list(F.when(~F.col("is_template"), F.struct("precedence", "path"))))["path"]
+    templates = F.collect_list(F.when(F.col("is_template"), F.col("path")))
+    return own.groupBy("host", "shape").agg(winners.alias("winners"), templates.alias("templates"))
 
 
 def _best(containers: list[Box]) -> Box:
@@ -96,11 +117,15 @@ def _by_path(outline: Outline) -> dict[str, list[Box]]:
     return paths
 
 
-def _ballots(page: str) -> list[tuple]:
-    outline = Outline(page)
+def _shape(outline: Outline) -> str:
+    return xxhash.xxh3_128_hexdigest(" ".join(sorted(_by_path(outline))).encode())
+
+
+def _ballots(outline: Outline) -> list[tuple]:
     best = _best(outline.containers)
     if not best.chars:
-        return []
+        # A page without text abstains, but its shape still needs its paths.
+        return [(path, None, None, None) for path in _by_path(outline)]
     return [
         (
             path,

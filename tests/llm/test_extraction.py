@@ -60,6 +60,31 @@ def test_a_host_outvotes_a_long_comment_and_exposes_a_fixed_notice(spark, at_any
     assert rows(found.filter("by_consensus").select("page_id", "text")) == bag(*expected)
 
 
+def test_every_layout_of_a_host_keeps_its_consensus(spark, at_any_size):
+    pages, expected = [], []
+    for number in range(40 * 4):
+        article = prose(number, 60) if number % 4 else "Short."
+        page = f'<div class="theme{number // 4}"><p>{article}</div><div class="k4"><p>{prose(-number, 20)}</div>'
+        pages.append((number, "http://blogs.example/", page))
+        expected.append((number, article, True))
+    found = extract_main_text(spark.createDataFrame(pages, PAGES))
+    assert rows(found.select("page_id", "text", "by_consensus")) == bag(*expected)
+
+
+def test_every_fixed_box_of_a_host_is_removed(spark):
+    site_wide = "".join(f'<div class="box{number}">Fixed.</div>' for number in range(40))
+    layout = site_wide + '<div class="part{}"><p>{}</p><div class="k3">Please support this section.</div></div>'
+    pages = [(number, "http://news.example/", layout.format(number // 5, prose(number))) for number in range(10)]
+    found = extract_main_text(spark.createDataFrame(pages, PAGES))
+    assert rows(found.select("page_id", "text")) == bag(*[(number, prose(number)) for number in range(10)])
+
+
+def test_pages_without_text_abstain_but_follow_the_consensus(spark):
+    texts = [f'<div class="k2">{prose(number)}</div>' for number in range(2)] + ['<div class="k2"></div><div>'] * 9
+    pages = spark.createDataFrame([(number, "http://h/", page) for number, page in enumerate(texts)], PAGES)
+    assert rows(extract_main_text(pages).select("path", "by_consensus")) == bag(*[("body>div.k2", True)] * 11)
+
+
 def test_the_article_of_one_layout_may_be_a_wrapper_in_another(spark):
     plain = [f'<main><p>{prose(number)}<p class="k5">Printed from our site.</main>' for number in range(5)]
     nested = [f"<main><article>{prose(number)}</article><p>{prose(-number, 9)}</main>" for number in range(5, 9)]
