@@ -54,6 +54,9 @@ BROADCAST_WINDOWS = 5_000_000
 # A row may be copied for each of its windows, so texts are first cut into overlapping stretches of this many windows.
 _STRETCH = 512
 
+# A template with fewer literal words than this would match anything.
+_MIN_WORDS = 4
+
 
 def find_matches(
     docs: DataFrame,
@@ -70,13 +73,15 @@ def find_matches(
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``matched_tokens``, ``coverage``, the ``first_token`` and
     ``last_token`` of the match in the document, from 0, and whether any slot was ``reparameterised``.
 
-    An item shorter than ``window`` is its own only window. Windows need four literal words, or they would match
-    anything, so null, empty and tiny items match nothing. Repeated rows count once on both sides.
+    An item shorter than ``window`` is its own only window. A window with fewer than four literal words counts if its
+    values are the same too, or if the windows of its alignment have four such words between them. Null and empty items
+    and those of under four tokens match nothing. Repeated rows count once on both sides.
     """
-    index = pin(_item_windows(benchmark, window))
+    min_words = min(_MIN_WORDS, window)
+    index = pin(_item_windows(benchmark, window, min_words))
     hits = pin(_document_windows(docs, index, window, broadcast_windows))
-    aligned = pin(_aligned_tokens(enrich(hits, index, ["window"], "inner")))
     alignment = ["document", "item", "shift"]
+    aligned = pin(_aligned_tokens(_window_pairs(hits, index, alignment, min_words)))
     conflicts = _consistency(aligned, alignment).filter(F.col("consistency") < min_consistency)
     # Windows that are the same word for word stand by themselves, whatever was changed elsewhere in the item.
     standing = aligned.join(conflicts, alignment, "left").filter(F.col("consistency").isNull() | F.col("verbatim"))
@@ -148,8 +153,8 @@ def _with_windows(rows: DataFrame, window: int, start: str, at_most: int | None
     return rows.withColumn(start, starts).withColumn("window", F.xxhash64(*tokens))
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Return the items' windows that have enough literal words, with their kinds and values."""
+def _item_windows(benchmark: DataFrame, window: int, min_width: int) -> DataFrame:
+    """Return the items' windows with their kinds, their values and the ``word_places`` of their literal words."""
     items = benchmark.select("item_id", "text").distinct()
     items = _templates(items, F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"))
     sized = items.select(
@@ -161,9 +166,9 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     windows = _with_windows(_in_both_readings(sized), window, "item_start")
     tokens, values = (F.slice(name, F.col("item_start") + 1, F.col("width")) for name in ("template", "values"))
     kinds = F.transform(tokens, _read)
-    literal_words = F.size(F.filter(kinds, lambda kind: ~kind.isin(NUMBER, NAME, UNIT)))
-    kept = windows.filter(literal_words >= min(4, window))
-    return kept.select("window", "item", "item_start", kinds.alias("kinds"), values.alias("item_values")).distinct()
+    places = F.transform(kinds, lambda kind, step: F.when(~kind.isin(NUMBER, NAME, UNIT), F.col("item_start") + step))
+    described = [kinds.alias("kinds"), values.alias("item_values"), F.array_compact(places).alias("word_places")]
+    return windows.filter(F.col("width") >= min_width).select("window", "item", "item_start", *described).distinct()
 
 
 def _document_windows(docs: DataFrame, index: DataFrame, window: int, broadcast_windows: int) -> DataFrame:
@@ -187,6 +192,26 @@ def _document_windows(docs: DataFrame, index: DataFrame, window: int, broadcast_
     return enrich(pin(windows.select(columns)), pin(wanted), ["window"], "inner")
 
 
+def _window_pairs(hits: DataFrame, index: DataFrame, alignment: list[str], min_words: int) -> DataFrame:
+    """Pair the documents' windows with those of the items.
+
+    Any run of numbers has the template of any other. So a slot-heavy window is paired by its values, or at the one
+    place where an alignment with ``min_words`` literal words expects it.
+    """
+    n_words = F.size("word_places")
+    worded = enrich(hits, index.filter(n_words > 0), ["window"], "inner")
+    slot_heavy = index.filter(n_words < min_words)
+    if slot_heavy.isEmpty():
+        return worded
+    same_values = enrich(hits, slot_heavy.withColumn("values", F.col("item_values")), ["window", "values"], "inner")
+    words = worded.withColumn("shift", F.col("start") - F.col("item_start"))
+    words = words.select(*alignment, F.explode("word_places")).distinct()
+    anchored = pin(words.groupBy(alignment).count().filter(F.col("count") >= min_words).drop("count"))
+    expected = enrich(anchored, slot_heavy, ["item"], "inner").withColumn("start", F.col("shift") + F.col("item_start"))
+    in_place = expected.drop("shift").join(hits, ["document", "start", "window"])
+    return worded.filter(n_words >= min_words).unionByName(same_values).unionByName(in_place)
+
+
 def _aligned_tokens(pairs: DataFrame) -> DataFrame:
     """Turn pairs of windows into pairs of tokens. ``shift`` is where the item would start in the document."""
     tokens = pairs.select("*", F.posexplode(F.arrays_zip("kinds", "item_values", "values")).alias("step", "token"))

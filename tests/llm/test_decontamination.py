@@ -59,6 +59,32 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, benchmark, broadcast_wind
     assert rows(span) == bag((80, 80 + len(QUESTION.split()) - 1, 1.0))
 
 
+def test_items_dense_in_slots_are_found_whole(spark, at_any_size):
+    numbers, others = "12, 15, 7, 22, 31, 9, 18, 44, 5, 27, 13", "3, 8, 61, 2, 40, 17, 6, 90, 11, 25, 4"
+    median = "What is the median of {}?"
+    # No window of this one has four literal words.
+    convert = "Convert {} km {} m to miles, {} kg {} g to pounds, {} hours {} minutes to seconds."
+    queue = "Who is last in line: {}?"
+    items = [median.format(numbers), convert.format(*range(6)), f"Add {numbers[::-1]}", "What is 17 * 23?"]
+    items.append(queue.format("Anna, Boris, Chen, Dara, Eve, Finn, Gus, Hana, Ivo"))
+    leaks = [
+        (items[0], 0, 16, False),
+        (f"{prose(1, 505)} {median.format(others)} {others}", 0, 16, True),
+        (items[1].upper(), 1, 19, False),
+        (convert.format(*range(10, 16)).replace("miles", "yards"), 1, 19, True),
+        (f"{others} {items[2]} {others}", 2, 12, False),
+        (f"{prose(2)} {items[3]}", 3, 4, False),
+        (queue.format("Jon, Kai, Lea, Mo, Nia, Olu, Pia, Raj, Sam"), 4, 14, True),
+    ]
+    clean = [f"{others} " * 5, numbers, f"Add {others}", "What is 18 * 24?", f"the median of {others}"]
+    clean.append(f"{median.format('1, 2, 3, 4')} Unrelated scores: {others}")
+    clean.append(queue.format("Jon, Jon, Jon, Jon, Kai, Kai, Kai, Kai, Kai"))
+    docs = documents(spark, enumerate([*(leak[0] for leak in leaks), *clean]))
+    matches = decontamination.find_matches(docs, spark.createDataFrame(enumerate(items), "item_id long, text string"))
+    found = matches.select("doc_id", "item_id", "matched_tokens", "reparameterised", "coverage")
+    assert rows(found) == bag(*[(number, *leak[1:], 1.0) for number, leak in enumerate(leaks)])
+
+
 def test_only_the_leaking_rows_go(spark, benchmark):
     leaking = [(-1, QUESTION, "aa"), (None, QUESTION, None), (5, PASSAGE, "aa"), (5, PASSAGE, "aa")]
     docs = documents(spark, [*odd_rows(), *leaking], ["key", "text_hash"])
