@@ -101,8 +101,10 @@ CATEGORIES = [
     ("permissive", "."),
 ]
 
-# Every rule needs a sentence with one of these, so a text that has none needn't be cut into sentences.
-_CUES = ("under", "licen", "domain", "permi", "granted", "reserv", "réserv", "vorbehalten")
+# Every known sentence holds one of these, so a text that has none needn't be cut into sentences.
+_CUES = """
+    under subject licen domain permi granted redistributions advertising endorse provided reserv réserv vorbehalten
+""".split()
 
 # An end mark before white space, except in "v. 2.0" and after the number of a clause, or a line without a word.
 _SENTENCE_END = r"""(?<!\bv)(?<!\n[ \t*#/]{0,8}\d)[.!?]["')]?(?=\s)|\n[^\p{L}\p{N}\n]*+\n"""

@@ -1,5 +1,7 @@
 """Licence recognition. The copyright holders are made up for the tests."""
 
+import re
+
 from feedworks.llm import licenses
 from tests.llm.corpora import LONG_TEXT, documents, odd_rows
 from tests.support import physical_plan
@@ -30,6 +32,7 @@ CASES = [
     ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"], "permissive"),
     ("Distributed under the GPLv3. Also available under the AGPL.", ["GPL-3.0-only", "AGPL"], "copyleft"),
     ("It is subject to the terms of the Mozilla Public License, v. 2.0. If not", ["MPL-2.0"], "copyleft"),
+    ("This file is subject to the terms of the MPL 2.0.", ["MPL-2.0"], "copyleft"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non_commercial"),
     ("Shared under a Creative Commons Attribution-ShareAlike 3.0 licence.", ["CC-BY-SA-3.0"], "copyleft"),
     (BSD, ["BSD-2-Clause"], "permissive"),
@@ -49,6 +52,24 @@ def test_notices_give_their_licences(spark):
     assert [tuple(row[1:]) for row in results] == [case[1:] for case in CASES]
 
 
+def test_skipping_texts_without_a_cue_changes_no_result(spark, monkeypatch):
+    names = [f"{name}{version}" for name in ("agpl", "lgpl", "gpl") for version in ("", " 3", " 3 or later")]
+    names += [f"cc by{terms}{v}" for terms in ("", " nc", " nd", " sa", " nc nd", " nc sa") for v in ("", " 4.0")]
+    names += ["cc0", "apache 2.0", "apache 2", "apache license", "mpl 2.0", "epl 2.0", "bsd 3 clause", "3 clause bsd"]
+    names += ["bsd", "mit", "isc", "unlicense"]
+    lead_ins = ["shared under", "subject to the terms of the", "spdx license identifier", "licence"]
+    texts = [f"{lead_in} {name}" for lead_in in lead_ins for name in names]
+    texts += [text for _, pattern in licenses.SENTENCES if "(" not in pattern for text in pattern.split("|")]
+    texts += ["free and unencumbered software released into the public domain", "placed in the public domain"]
+    texts += ["software is provided as is"]
+    assert all(any(re.fullmatch(pattern, text) for text in texts) for _, pattern in licenses.SENTENCES)
+    docs = documents(spark, enumerate(texts))
+    with_cues = sorted(licenses.scan(docs).collect())
+    monkeypatch.setattr(licenses, "_CUES", [""])
+    assert with_cues == sorted(licenses.scan(docs).collect())
+    assert all(row.license_sentences for row in with_cues)
+
+
 def test_odd_rows_have_no_licence_and_no_python_runs(spark):
     docs = documents(spark, odd_rows(), ["licenses", "category", "other"])
     found = licenses.scan(docs)
