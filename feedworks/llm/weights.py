@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks import session
+from feedworks import session, storage
 from feedworks.llm.arrays import Ragged, buckets
 from feedworks.llm.documents import annotate
-from feedworks.scratch import pin
+from feedworks.scratch import new_folder, pin, scope
 
 # At most this many keys are broadcast with their weights.
 HOT_KEYS = 1 << 20
@@ -26,8 +26,11 @@ HOT_KEYS = 1 << 20
 # The filter has at most 2 ** 21 words of 64 bits, which is 16 MB. With more keys it merely lets more through.
 _MOST_FILTER_BITS = 21
 
+# Spark merges bitmaps of 4 KB, which is this many of the filter's words.
+_BLOCK_WORDS = 512
+
 # The join takes the keys in this many turns, so that only one turn's shuffle files lie on the executors at a time.
-_TURNS = 3
+TURNS = 3
 
 
 def frugal_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -46,17 +49,32 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return pin(rows, folder)
 
 
+def settle_in_turns(part: Callable[[Column], DataFrame], draw: Column, turns: int, folder: str) -> DataFrame:
+    """Store a table in ``folder`` part by part, keeping only one part's shuffle files and scratch tables at a time.
+
+    ``part`` makes its rows from a condition that picks one turn's share of the values of the hash ``draw``.
+    """
+    parts = []
+    for number in range(turns):
+        with scope():
+            parts.append(settle(part(F.pmod(draw, F.lit(turns)) == number), storage.join(folder, str(number))))
+    return reduce(DataFrame.union, parts)
+
+
 def sum_weights(
     docs: DataFrame,
     keys_of: Callable[[pa.Array], Ragged],
     table: DataFrame,
     carry: Sequence[Column],
     hot_keys: int = HOT_KEYS,
+    turns: int = TURNS,
+    lots: int = 1,
 ) -> DataFrame:
     """Return, per row of ``docs``, the ``carry`` columns, ``n_keys`` and the sum of each weight over its keys.
 
     ``table`` is a stored table with a unique ``key``, the number of its ``uses``, and weights in all other columns.
-    A key that it lacks weighs nothing.
+    A key that it lacks weighs nothing. More ``turns`` of keys and more ``lots`` of documents give the same sums with
+    less disk, but the table is read in every turn and shuffled once for every lot.
     """
     names = [name for name in table.columns if name not in ("key", "uses")]
     hot = _is_hot(table, hot_keys)
@@ -77,18 +95,26 @@ def sum_weights(
         return {"n_keys": keys.sizes, "requests": requests} | {name: keys.sums(weights[name][found]) for name in names}
 
     sums = ", ".join(f"{name} double" for name in names)
-    local = annotate(docs.select(*carry, "text"), look_up, f"n_keys long, requests array<long>, {sums}").drop("text")
-    return settle(local.drop("requests") if shards.isEmpty() else _with_answers(local, shards, names))
+    all_hot = shards.isEmpty()
+
+    def summed(in_lot: Column) -> DataFrame:
+        lot = (docs.filter(in_lot) if lots > 1 else docs).select(*carry, "text")
+        local = annotate(lot, look_up, f"n_keys long, requests array<long>, {sums}").drop("text")
+        return local.drop("requests") if all_hot else _with_answers(local, shards, names, turns)
 
+    totals = settle_in_turns(summed, F.xxhash64(*carry), lots, new_folder(docs.sparkSession, "sums"))
+    shared.destroy()
+    return totals
 
-def _with_answers(local: DataFrame, shards: DataFrame, names: Sequence[str]) -> DataFrame:
+
+def _with_answers(local: DataFrame, shards: DataFrame, names: Sequence[str], turns: int) -> DataFrame:
     """Add the weights of each row's ``requests`` to its sums."""
     # Once stored, the row numbers can't change when a task is run again.
     local = settle(local.withColumn("row", F.monotonically_increasing_id()))
     answers = local.select("row", F.explode("requests").alias("key")).join(shards, "key")
-    sums, turn = [F.sum(name).alias(name) for name in names], F.pmod(F.xxhash64("key"), F.lit(_TURNS))
-    turns = [settle(answers.filter(turn == number).groupBy("row").agg(*sums)) for number in range(_TURNS)]
-    remote = reduce(DataFrame.union, turns).groupBy("row").agg(F.struct(*sums).alias("remote"))
+    sums, turn = [F.sum(name).alias(name) for name in names], F.pmod(F.xxhash64("key"), F.lit(turns))
+    parts = [settle(answers.filter(turn == number).groupBy("row").agg(*sums)) for number in range(turns)]
+    remote = reduce(DataFrame.union, parts).groupBy("row").agg(F.struct(*sums).alias("remote"))
     totals = {name: F.col(name) + F.coalesce(F.col("remote")[name], F.lit(0.0)) for name in names}
     return local.drop("requests").join(remote, "row", "left").withColumns(totals).drop("row", "remote")
 
@@ -111,14 +137,16 @@ def _filter_bits(keys: np.ndarray, size_bits: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _filter(table: DataFrame) -> np.ndarray:
-    size_bits = min((table.count() // 4).bit_length(), _MOST_FILTER_BITS)
+    size_bits = min(max(table.count() // 4, _BLOCK_WORDS - 1).bit_length(), _MOST_FILTER_BITS)
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(1 << size_bits, np.int64)
         for batch in batches:
-            yield pa.record_batch(list(_filter_bits(batch["key"].to_numpy(), size_bits)), ["word", "mask"])
-
-    masks = table.select("key").mapInArrow(set_bits, "word long, mask long")
-    filled = settle(masks.groupBy("word").agg(F.bit_or("mask").alias("mask"))).toArrow()
-    words = np.zeros(1 << size_bits, np.int64)
-    words[filled["word"].to_numpy()] = filled["mask"].to_numpy()
-    return words
+            np.bitwise_or.at(own, *_filter_bits(batch["key"].to_numpy(), size_bits))
+        blocks = [block.tobytes() for block in own.reshape(-1, _BLOCK_WORDS)]
+        yield pa.record_batch({"block": np.arange(len(blocks)), "bits": blocks})
+
+    keys = table.select("key").coalesce(table.sparkSession.sparkContext.defaultParallelism)
+    merged = keys.mapInArrow(set_bits, "block long, bits binary").groupBy("block")
+    filled = settle(merged.agg(F.bitmap_or_agg("bits").alias("bits"))).toArrow().sort_by("block")
+    return np.frombuffer(b"".join(filled["bits"].to_pylist()).ljust(8 << size_bits, b"\0"), np.int64)
