@@ -5,13 +5,14 @@ changing any sum: the most used keys, which would be its hot keys, are looked up
 filter holds back keys that the table doesn't have.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ _BLOCK_WORDS = 512
 # The join takes the keys in this many turns, so that only one turn's shuffle files lie on the executors at a time.
 TURNS = 3
 
+# The turns are ranges of keys, whose bounds come from about this many keys. The bounds affect no sum.
+_KEYS_FOR_BOUNDS = 50_000
+
 
 def frugal_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, split skewed joins and free each query's shuffle files as soon as it ends."""
@@ -49,6 +53,13 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return pin(rows, folder)
 
 
+def settle_by_key(table: DataFrame, folder: str) -> DataFrame:
+    """Store weights in small pages of sorted keys, which pack as differences and let a turn skip all other ranges."""
+    layout = {"parquet.writer.version": "v2", "parquet.enable.dictionary": False, "parquet.page.row.count.limit": 4096}
+    with session.overridden(table.sparkSession, layout):
+        return settle(table.sortWithinPartitions("key"), folder)
+
+
 def settle_in_turns(part: Callable[[Column], DataFrame], draw: Column, turns: int, folder: str) -> DataFrame:
     """Store a table in ``folder`` part by part, keeping only one part's shuffle files and scratch tables at a time.
 
@@ -74,16 +85,21 @@ def sum_weights(
 
     ``table`` is a stored table with a unique ``key``, the number of its ``uses``, and weights in all other columns.
     A key that it lacks weighs nothing. More ``turns`` of keys and more ``lots`` of documents give the same sums with
-    less disk, but the table is read in every turn and shuffled once for every lot.
+    less disk, but the table is shuffled once for every lot, and read in every turn unless :func:`settle_by_key`
+    stored it.
     """
     names = [name for name in table.columns if name not in ("key", "uses")]
     hot = _is_hot(table, hot_keys)
     head, shards = table.filter(hot).drop("uses").toArrow(), table.filter(~hot).drop("uses")
     # The zero at the end is what the position -1 of a missing key picks.
     head_weights = {name: np.append(head[name].to_numpy(), 0.0) for name in names}
-    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(head["key"].to_numpy()), head_weights, _filter(shards)))
+    sharded = shards.count()
+    summaries = pd.Index(head["key"].to_numpy()), head_weights, _filter(shards, sharded)
+    bounds = _bounds(shards, sharded, turns)
+    # Each turn's requests have a column of their own, so no turn reads those of another.
+    columns = [f"requests_{number}" for number in range(len(bounds) + 1)]
 
-    def look_up(texts: pa.Array) -> dict:
+    def look_up(shared: Broadcast, texts: pa.Array) -> dict:
         index, weights, words = shared.value
         keys = keys_of(texts)
         values = keys.values.view(np.int64)
@@ -91,42 +107,64 @@ def sum_weights(
         missed = np.flatnonzero(found < 0)
         word, mask = _filter_bits(values[missed], len(words).bit_length() - 1)
         asked = missed[words[word] & mask == mask]
-        requests = pa.ListArray.from_arrays(np.searchsorted(asked, keys.offsets), values[asked])
-        return {"n_keys": keys.sizes, "requests": requests} | {name: keys.sums(weights[name][found]) for name in names}
+        turn = np.searchsorted(bounds, values[asked])
+        results = {"n_keys": keys.sizes} | {name: keys.sums(weights[name][found]) for name in names}
+        for number, column in enumerate(columns):
+            own = asked[turn == number]
+            results[column] = pa.ListArray.from_arrays(np.searchsorted(own, keys.offsets), values[own])
+        return results
 
-    sums = ", ".join(f"{name} double" for name in names)
-    all_hot = shards.isEmpty()
+    fields = ["n_keys long", *(f"{column} array<long>" for column in columns), *(f"{name} double" for name in names)]
+    answering = dict(zip(columns, _ranges(shards, bounds)))
 
     def summed(in_lot: Column) -> DataFrame:
         lot = (docs.filter(in_lot) if lots > 1 else docs).select(*carry, "text")
-        local = annotate(lot, look_up, f"n_keys long, requests array<long>, {sums}").drop("text")
-        return local.drop("requests") if all_hot else _with_answers(local, shards, names, turns)
-
-    totals = settle_in_turns(summed, F.xxhash64(*carry), lots, new_folder(docs.sparkSession, "sums"))
-    shared.destroy()
-    return totals
-
-
-def _with_answers(local: DataFrame, shards: DataFrame, names: Sequence[str], turns: int) -> DataFrame:
-    """Add the weights of each row's ``requests`` to its sums."""
-    # Once stored, the row numbers can't change when a task is run again.
-    local = settle(local.withColumn("row", F.monotonically_increasing_id()))
-    answers = local.select("row", F.explode("requests").alias("key")).join(shards, "key")
-    sums, turn = [F.sum(name).alias(name) for name in names], F.pmod(F.xxhash64("key"), F.lit(turns))
-    parts = [settle(answers.filter(turn == number).groupBy("row").agg(*sums)) for number in range(turns)]
+        shared = docs.sparkSession.sparkContext.broadcast(summaries)
+        local = annotate(lot, partial(look_up, shared), ", ".join(fields)).drop("text")
+        # Once stored, the row numbers can't change when a task is run again. Rare keys gain nothing from a dictionary.
+        with session.overridden(docs.sparkSession, {"parquet.enable.dictionary": False}):
+            local = settle(local.withColumn("row", F.monotonically_increasing_id()))
+        # Every executor has a copy on its disk, which the joins don't need.
+        shared.destroy()
+        return _with_answers(local, answering, names) if sharded else local.drop("row", *columns)
+
+    return settle_in_turns(summed, F.xxhash64(*carry), lots, new_folder(docs.sparkSession, "sums"))
+
+
+def _bounds(table: DataFrame, size: int, turns: int) -> np.ndarray:
+    """Return the keys that cut a table of ``size`` rows into at most ``turns`` ranges of about equally many."""
+    some = table.select("key").sample(min(_KEYS_FOR_BOUNDS / max(size, 1), 1.0), seed=0)
+    ends = some.agg(F.percentile_approx("key", [(number + 1) / turns for number in range(turns)], 1000)).first()[0]
+    return np.unique(np.array((ends or [])[:-1], np.int64))
+
+
+def _ranges(table: DataFrame, bounds: np.ndarray) -> list[DataFrame]:
+    """Cut the table after each of the ``bounds``."""
+    above = [F.lit(True), *(F.col("key") > bound for bound in bounds.tolist())]
+    up_to = [*(F.col("key") <= bound for bound in bounds.tolist()), F.lit(True)]
+    return [table.filter(low & high) for low, high in zip(above, up_to)]
+
+
+def _with_answers(local: DataFrame, answering: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    """Add to each row's sums the weights of its requests. ``answering`` has the table for each column of them."""
+    sums = [F.sum(name).alias(name) for name in names]
+    parts = [
+        settle(local.select("row", F.explode(column).alias("key")).join(shard, "key").groupBy("row").agg(*sums))
+        for column, shard in answering.items()
+    ]
     remote = reduce(DataFrame.union, parts).groupBy("row").agg(F.struct(*sums).alias("remote"))
     totals = {name: F.col(name) + F.coalesce(F.col("remote")[name], F.lit(0.0)) for name in names}
-    return local.drop("requests").join(remote, "row", "left").withColumns(totals).drop("row", "remote")
+    return local.drop(*answering).join(remote, "row", "left").withColumns(totals).drop("row", "remote")
 
 
 def _is_hot(table: DataFrame, hot_keys: int) -> Column:
     """Choose whole powers of two of ``uses``, from the top, while they hold no more than ``hot_keys`` keys."""
-    magnitude = F.length(F.bin("uses"))
+    magnitudes = table.groupBy("uses").count().groupBy(F.length(F.bin("uses"))).sum("count")
     held = 0
-    for digits, keys in sorted(table.groupBy(magnitude).count().collect(), reverse=True):
+    for digits, keys in sorted(magnitudes.collect(), reverse=True):
         held += keys
         if held > hot_keys:
-            return magnitude > digits
+            return F.col("uses") >= 1 << digits
     return F.lit(True)
 
 
@@ -136,8 +174,8 @@ def _filter_bits(keys: np.ndarray, size_bits: int) -> tuple[np.ndarray, np.ndarr
     return drawn >> 18, (1 << (drawn & 63)) | (1 << (drawn >> 6 & 63)) | (1 << (drawn >> 12 & 63))
 
 
-def _filter(table: DataFrame) -> np.ndarray:
-    size_bits = min(max(table.count() // 4, _BLOCK_WORDS - 1).bit_length(), _MOST_FILTER_BITS)
+def _filter(table: DataFrame, size: int) -> np.ndarray:
+    size_bits = min(max(size // 4, _BLOCK_WORDS - 1).bit_length(), _MOST_FILTER_BITS)
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(1 << size_bits, np.int64)
@@ -148,5 +186,6 @@ def _filter(table: DataFrame) -> np.ndarray:
 
     keys = table.select("key").coalesce(table.sparkSession.sparkContext.defaultParallelism)
     merged = keys.mapInArrow(set_bits, "block long, bits binary").groupBy("block")
-    filled = settle(merged.agg(F.bitmap_or_agg("bits").alias("bits"))).toArrow().sort_by("block")
+    with scope():
+        filled = settle(merged.agg(F.bitmap_or_agg("bits").alias("bits"))).toArrow().sort_by("block")
     return np.frombuffer(b"".join(filled["bits"].to_pylist()).ljust(8 << size_bits, b"\0"), np.int64)
