republish_case_archive: cut a hot key by offset block

Symptom: Numbering the refilled topic scanned it four times as soon as one key was hot, three of them with the payload.
Evidence: On 1,000,070 messages, two of those scans only sampled and range-shuffled the hot key's 99,523 rows, which then went to a scratch table that was read twice.
Fix: with_running can be told where to cut a heavy key. A block of offsets is ordered and bounded in size, so the topic is cut there and its payloads are read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 706 -> 764 s, shuffle 2.17 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.57 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3609 -> 2794 s, shuffle 13.07 -> 11.00 GB, spill 0.00 -> 0.00 GB, read 25.71 -> 16.04 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 302 -> 285 MB; with hot keys, at 1 GB of input CPU 898 -> 770 s, shuffle 2.17 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.57 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -26,6 +26,11 @@ def keep_containing(messages: DataFrame, marker: str) -> DataFrame:
     return messages.filter(F.col("msg_value").cast("string").contains(marker))
 
 
+def offset_block(size: int) -> Column:
+    """A value that never decreases along ``MESSAGE_ID``, and that at most ``size`` messages of a topic share."""
+    return F.struct("msg_partition", F.call_function("div", F.col("msg_offset"), F.lit(size)).alias("block"))
+
+
 def has_arrival(rows: DataFrame) -> bool:
     return set(ARRIVAL) <= set(rows.columns)
 

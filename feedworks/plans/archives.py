@@ -14,10 +14,11 @@ from feedworks.feeds.cases import CASE_REPORTS
 from feedworks.functions.text import as_text
 from feedworks.functions.times import instant
 from feedworks.jobs import archives
-from feedworks.operators.messages import MESSAGE_ID, from_json_messages
+from feedworks.operators.messages import MESSAGE_ID, from_json_messages, offset_block
 from feedworks.operators.running import Running, with_running
 from feedworks.plans.sandbox import Sandbox
 from feedworks.scratch import pin
+from feedworks.session import HEAVY_KEY_ROWS, limit
 from feedworks.sources.offsets import EARLIEST, StartingOffsets, offsets_at
 from feedworks.streaming.runner import drain
 
@@ -90,7 +91,8 @@ def republish_case_archive(spark: SparkSession, snapshot: str) -> DataFrame:
     box = Sandbox(spark, snapshot)
     _archive(archives.archive_case_reports, box, box.source("case_messages"), keep=MESSAGE_ID)
     archives.republish_case_archive(spark, box.path("archive"), "refilled", box.brokers)
-    counted = with_running(box.published("refilled"), ["msg_key"], MESSAGE_ID, earlier=Running(F.sum, F.lit(1)))
+    block = offset_block(limit(spark, HEAVY_KEY_ROWS))
+    counted = with_running(box.published("refilled"), ["msg_key"], MESSAGE_ID, block, earlier=Running(F.sum, F.lit(1)))
     described = {
         "key": as_text("msg_key"),
         "key_position": F.when(F.isnotnull("msg_key"), F.coalesce("earlier", F.lit(0)) + 1),

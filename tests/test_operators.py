@@ -59,6 +59,13 @@ def test_running_aggregates_see_only_earlier_or_only_later_rows(spark, at_any_si
     assert rows(result) == bag(*expected)
 
 
+def test_given_slices_change_no_running_aggregate(spark, as_if_large, skewed):
+    frame = spark.createDataFrame([*skewed, ("hot", None, 4), (None, None, 2)], "key string, position int, value int")
+    columns = {"total": Running(F.sum, F.col("value")), "least_later": Running(F.min, F.col("value"), True)}
+    sliced = with_running(frame, ["key"], ["position"], F.floor(F.col("position") / 50), **columns)
+    assert rows(sliced) == rows(with_running(frame, ["key"], ["position"], **columns))
+
+
 def test_latest_per_key_puts_nulls_least_and_breaks_ties_by_the_other_columns(spark):
     changes = [(1, 5, "a"), (1, 5, "b"), (1, None, "z"), (1, 4, "z"), (None, None, None), (None, None, "")]
     awkwardly_named = spark.createDataFrame(changes, "`a.id` int, time int, `b c` string")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedworks import scratch, session, storage
 from feedworks.feeds.cases import credible_reports
 from feedworks.operators.lookup import enrich
+from feedworks.operators.messages import MESSAGE_ID, offset_block
 from feedworks.operators.ranking import latest_per_key
 from feedworks.operators.running import Running, with_running
 from feedworks.operators.skew import WAYS, heavy_keys, with_ways
@@ -52,6 +53,12 @@ def test_a_running_aggregate_spreads_a_hot_key_over_tasks(half_on_one_key):
     assert busiest_task_share(result, "previous") < 0.15
 
 
+def test_offset_blocks_spread_a_hot_key_that_has_one_partition(half_on_one_key):
+    messages = half_on_one_key.selectExpr("key", "0L AS msg_partition", "id AS msg_offset")
+    result = with_running(messages, ["key"], MESSAGE_ID, offset_block(1000), earlier=Running(F.sum, F.lit(1)))
+    assert busiest_task_share(result, "earlier") < 0.15
+
+
 def test_a_lookup_is_broadcast_only_if_small_and_otherwise_spreads_a_hot_key(spark, half_on_one_key):
     lookup = scratch.pin(spark.range(50_000).select(F.col("id").alias("key"), F.col("id").alias("value")))
     assert "BroadcastHashJoin" in physical_plan(enrich(half_on_one_key, lookup, ["key"]))
