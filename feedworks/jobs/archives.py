republish_case_archive: encode each message once

Symptom: Refilling a folder topic turned every archived row into JSON twice, and shuffled and sorted that text.
Evidence: A range shuffle runs its input once more to sample the bounds. On 1,000,070 rows that pass took 3.3 s of executor CPU, and the shuffle wrote 110 MB.
Fix: Topic.fill takes the key and value as expressions, and a folder topic computes them after the sort. Kafka gets the same plan as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 706 -> 764 s, shuffle 2.17 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.57 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3609 -> 2794 s, shuffle 13.07 -> 11.00 GB, spill 0.00 -> 0.00 GB, read 25.71 -> 16.04 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 302 -> 285 MB; with hot keys, at 1 GB of input CPU 898 -> 770 s, shuffle 2.17 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.57 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -206,6 +206,6 @@ def republish_case_archive(spark: SparkSession, archive: str, target_topic: str,
     order = ["eventTimeLong", *(name for name in MESSAGE_ID if name in reports.columns)]
     fields = reports.drop(*StructType.fromDDL(ENVELOPE).names, "schema_version").columns
     key = F.concat("country_code", F.lit(":"), "location").cast("binary").alias("key")
-    messages = reports.select(*order, key, encode_payload(fields).cast("binary").alias("value"))
+    value = encode_payload(fields).cast("binary").alias("value")
     delivery = hashlib.sha256("\n".join(sorted(reports.inputFiles())).encode()).hexdigest()
-    open_topic(spark, brokers, target_topic).fill(messages, order, delivery)
+    open_topic(spark, brokers, target_topic).fill(reports, order, delivery, (key, value))

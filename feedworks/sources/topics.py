@@ -31,6 +31,10 @@ _ROW_BITS = 33
 # A folder topic that is filled from a table has this many partitions.
 _FOLDER_PARTITIONS = 64
 
+# The columns or expressions, named ``key`` and ``value``, that make a message of a row.
+Record = Sequence[Column | str]
+_KEY_AND_VALUE = ("key", "value")
+
 
 class Topic(ABC):
     """A topic is read in the message envelope, and takes frames with a ``value`` and optionally a ``key``."""
@@ -54,8 +58,11 @@ class Topic(ABC):
         """Return ``msg_time`` for at least the next message of each partition that a stream has yet to read."""
 
     @abstractmethod
-    def fill(self, messages: DataFrame, order_by: Sequence[str], delivery: str) -> None:
-        """Publish a batch so that each key's messages stand in this order. ``delivery`` names it across reruns."""
+    def fill(self, rows: DataFrame, order_by: Sequence[str], delivery: str, record: Record = _KEY_AND_VALUE) -> None:
+        """Publish a batch so that each key's messages stand in this order. ``delivery`` names it across reruns.
+
+        ``rows`` may be read twice, so leave costly encoding to ``record``, which is computed once.
+        """
 
     @abstractmethod
     def publisher(self, checkpoint: str) -> BatchHandler:
@@ -152,8 +159,8 @@ class KafkaTopic(Topic):
         # A task reads one partition in the order of its times, and stops after the first few thousand messages.
         return backlog.filter(_is_past(last_offsets)).select("msg_time").mapInArrow(first_batch, "msg_time timestamp")
 
-    def fill(self, messages: DataFrame, order_by: Sequence[str], delivery: str) -> None:
-        self._send(self._in_key_order(messages, order_by))
+    def fill(self, rows: DataFrame, order_by: Sequence[str], delivery: str, record: Record = _KEY_AND_VALUE) -> None:
+        self._send(self._in_key_order(rows.select(*order_by, *record), order_by))
 
     def publisher(self, checkpoint: str) -> BatchHandler:
         def publish(messages: DataFrame, _: int) -> None:
@@ -222,7 +229,7 @@ class FolderTopic(Topic):
         reader = self._spark.read.schema(ENVELOPE).options(**self.reading_options, recursiveFileLookup=True)
         return reader.parquet(self._path).filter(wanted & _is_past(last_offsets))
 
-    def fill(self, messages: DataFrame, order_by: Sequence[str], delivery: str) -> None:
+    def fill(self, rows: DataFrame, order_by: Sequence[str], delivery: str, record: Record = _KEY_AND_VALUE) -> None:
         """Offsets carry the order here, so even a hot key is written by many tasks. A delivery is made only once."""
         folder = storage.join(self._path, f"delivery-{delivery}")
         if storage.exists(self._spark, folder):
@@ -233,7 +240,9 @@ class FolderTopic(Topic):
             "msg_partition": F.pmod(_lane(order_by), F.lit(_FOLDER_PARTITIONS)),
             "msg_time": F.current_timestamp(),
         }
-        numbered = messages.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumns(arrival)
+        # Spark computes all that precedes a range shuffle twice, the first time to sample the bounds.
+        ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+        numbered = ordered.select(*order_by, *record).withColumns(arrival)
         write = self._in_envelope(numbered, 0).write.options(**self.writing_options).parquet
         storage.commit_folder(self._spark, folder, write)
 

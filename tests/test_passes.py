@@ -46,3 +46,14 @@ def test_numbering_a_refilled_topic_neither_samples_nor_copies_a_hot_key(spark,
     assert_same(result, stated_result(cases, "republish_case_archive"))
     assert len(written) == 1 and "rangepartitioning" not in physical_plan(result)
     assert all("/refilled/" in file for file in result.inputFiles())
+
+
+def test_a_refill_encodes_its_messages_only_after_the_range_shuffle(spark, cases, written):
+    assert_same(archives.republish_case_archive(spark, str(cases)), stated_result(cases, "republish_case_archive"))
+    after_shuffle, before_shuffle = written[0].split("rangepartitioning")
+    assert "StructsToJson" in after_shuffle and "StructsToJson" not in before_shuffle
+
+
+def test_an_empty_archive_refills_nothing(spark, tmp_path):
+    pq.write_table(ENVELOPE.empty_table(), tmp_path / "case_messages.parquet")
+    assert archives.republish_case_archive(spark, str(tmp_path)).count() == 0

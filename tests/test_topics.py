@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedworks.jobs import enrichment, relays
+from feedworks.jobs import archives, enrichment, relays
 from feedworks.operators.messages import decode_messages
 from feedworks.plans import relays as relay_plans
 from feedworks.sources.offsets import LATEST, offsets_at, parse_starting_offsets
@@ -70,6 +70,19 @@ def test_offsets_by_partition_assign_just_those_partitions(spark, kafka, tmp_pat
     assert "kafka.security.protocol" not in options and "maxrecordsperpartition" in options
 
 
+def test_both_kinds_of_topic_are_refilled_with_the_same_messages(spark, kafka, tmp_path):
+    archive, folders = str(tmp_path / "archive"), f"folder:{tmp_path}"
+    fields = "location string, country_code string, eventTimeLong bigint, key string, value bigint"
+    spark.createDataFrame([("Alda", "aa", 1, "own", 2)] * 2 + [(None,) * 5], fields).write.parquet(archive)
+    for brokers in (kafka, folders):
+        archives.republish_case_archive(spark, archive, "out", brokers)
+
+    report = b"aa:Alda", b'{"location":"Alda","country_code":"aa","eventTimeLong":1,"key":"own","value":2}'
+    expected = bag(report, report, (None, b"{}"))
+    assert bag(*[(row["key"], row["value"]) for row in left_behind(tmp_path, "row")]) == expected
+    assert rows(open_topic(spark, folders, "out").contents().select("msg_key", "msg_value")) == expected
+
+
 def test_enriched_cases_reach_kafka_as_json_without_keys(spark, kafka, tmp_path):
     lookup = str(tmp_path / "lookup")
     spark.createDataFrame([("aa", "Aland")], "country_code string, country_name string").write.parquet(lookup)
