@@ -49,10 +49,14 @@ def has_credible_time(oldest: timedelta = OLDEST_EVENT) -> Column:
     return lies_around("eventTimeLong", "msg_time", before=oldest, after=CLOCK_SKEW)
 
 
-def credible_reports(messages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Parse the reports that name a place and have a credible event time, keeping both and their arrival."""
+def credible_reports(messages: DataFrame, fields: Sequence[str] = (), mark_as: str | None = None) -> DataFrame:
+    """Parse the reports that name a place and have a credible event time, keeping both and their arrival.
+
+    With ``mark_as`` the other messages keep their rows too, and are false in an extra column of that name.
+    """
     reports = CASE_REPORTS.parse(messages, [*PLACE, "eventTimeLong", *fields], keep=ARRIVAL)
-    return reports.filter(names_a_place() & has_credible_time())
+    credible = names_a_place() & has_credible_time()
+    return reports.withColumn(mark_as, credible) if mark_as else reports.filter(credible)
 
 
 def newest_reports(messages: DataFrame, fields: Sequence[str]) -> DataFrame:

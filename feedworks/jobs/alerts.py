@@ -4,6 +4,7 @@ Messages count in arrival order across all partitions, however the stream is cut
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ def divert_late_case_reports(
     These are the reports that an upsert in arrival order lets overwrite newer figures.
     """
     archive = BatchArchive(spark, target, checkpoint)
-    source = OrderedTopic(open_topic(spark, brokers, topic), checkpoint, starting_offsets, credible_reports)
+    parse = partial(credible_reports, mark_as="credible")
+    source = OrderedTopic(open_topic(spark, brokers, topic), checkpoint, starting_offsets, parse, marked_by="credible")
     event_times = GreatestSoFar(source, PLACE, F.col("eventTimeLong"))
 
     def append_late(batch: DataFrame, batch_id: int) -> None:

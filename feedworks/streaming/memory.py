@@ -7,7 +7,7 @@ before, or finds that it is already done.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,7 +77,8 @@ class GreatestSoFar:
         """Start handing the source's rows, in arrival order, to a handler that uses :meth:`added_to` once per batch."""
 
         def handle_released(batch: DataFrame, batch_id: int) -> None:
-            handle(self._source.release(batch, batch_id), batch_id)
+            with self._source.release(batch, batch_id) as rows:
+                handle(rows, batch_id)
 
         return each_batch_once(self._source.stream, self._memory, handle_released, self._source.checkpoint, trigger)
 
@@ -87,7 +88,8 @@ class GreatestSoFar:
 
         Write the output inside the block. The batch is remembered when the block ends without an error.
         """
-        with cached(batch.withColumn(_GREATEST, self._value)) as valued:
+        valued = batch.withColumn(_GREATEST, self._value)
+        with nullcontext() if self._source.caches_rows else cached(valued):
             timeline = valued
             if self._memory.version():
                 # Remembered values have no arrival time, which sorts them before all messages.

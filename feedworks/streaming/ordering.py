@@ -8,7 +8,8 @@ A waiting message is written once and read once. Only a message that reaches the
 messages already released can come out of order, and it is released at once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from feedworks import storage
 from feedworks.sources.offsets import StartingOffsets
 from feedworks.sources.topics import Topic
+from feedworks.streaming.runner import cached
 
 _NOTE = "_progress.json"
 
@@ -35,22 +37,63 @@ class _Progress:
 
 
 class OrderedTopic:
-    """A topic as one stream reads it. ``parse`` turns messages into the rows wanted, which keep their ``msg_time``."""
+    """A topic as one stream reads it. ``parse`` turns messages into the rows wanted, which keep their ``msg_time``.
+
+    Where the stream stands depends on the unwanted messages too, so finding out fetches each batch a second time. To
+    spare that, let ``parse`` give every message a small row with its arrival, and tell the wanted ones by the boolean
+    column ``marked_by``. One cached copy then serves for both, and the released rows need no further caching.
+    """
 
     def __init__(
-        self, topic: Topic, checkpoint: str, starting_offsets: StartingOffsets, parse: Callable[[DataFrame], DataFrame]
+        self,
+        topic: Topic,
+        checkpoint: str,
+        starting_offsets: StartingOffsets,
+        parse: Callable[[DataFrame], DataFrame],
+        marked_by: str | None = None,
     ):
         self.checkpoint = checkpoint
         self.stream = topic.stream(checkpoint, starting_offsets)
+        self.caches_rows = marked_by is not None
         self._spark = self.stream.sparkSession
         self._topic = topic
         self._parse = parse
+        self._marked_by = marked_by
         self._written: dict[int, storage.OwnedFolder] = {}
 
-    def release(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a micro-batch, and return the rows whose turn has come. A replayed batch gets the same rows."""
+    @contextmanager
+    def release(self, messages: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Take in a micro-batch, and yield the rows whose turn has come. A replayed batch gets the same rows."""
         before, rows = self._progress(batch_id - 1), self._parse(messages)
         self._remove_all_but({batch_id - 1, batch_id, *(number for number, _, _ in before.waiting)})
+        with ExitStack() as caches:
+            if self.caches_rows:
+                messages = caches.enter_context(cached(rows))
+                rows = messages.filter(F.col(self._marked_by)).drop(self._marked_by)
+            after = self._take_in(before, messages, rows, batch_id)
+            is_due = F.lit(True) if after.first_unread is None else _before(after.first_unread)
+
+            def read_back(number: int, wanted: Column) -> DataFrame:
+                stored = rows.sparkSession.read.schema(rows.schema).parquet(self._folder(number)).filter(wanted)
+                return caches.enter_context(cached(stored)) if self.caches_rows else stored
+
+            if any(number == batch_id for number, _, _ in after.waiting):
+                # The stored copy takes over, so that no row is cached twice.
+                caches.close()
+                released = read_back(batch_id, is_due)
+            else:
+                released = rows.filter(is_due)
+            for number, first, _ in before.waiting:
+                if after.first_unread is None or first < after.first_unread:
+                    released = released.unionByName(read_back(number, is_due & ~_before(first)))
+            yield released
+
+    def clock(self, batch_id: int) -> Column:
+        """The topic's own time after a batch: that of a message which no unreleased message precedes."""
+        return F.timestamp_micros(F.lit(self._progress(batch_id).clock).cast("bigint"))
+
+    def _take_in(self, before: _Progress, messages: DataFrame, rows: DataFrame, batch_id: int) -> _Progress:
+        """Note where the stream stands after a batch, with its rows if some must wait. A replay finds that note."""
 
         def write(folder: str) -> None:
             progress = self._advanced(before, messages, batch_id)
@@ -60,17 +103,7 @@ class OrderedTopic:
 
         if not storage.exists(self._spark, self._folder(batch_id)):
             self._written[batch_id] = storage.commit_folder(self._spark, self._folder(batch_id), write)
-        after, reader = self._progress(batch_id), messages.sparkSession.read.schema(rows.schema)
-        if any(number == batch_id for number, _, _ in after.waiting):
-            rows = reader.parquet(self._folder(batch_id))
-        for number, first, _ in before.waiting:
-            if after.first_unread is None or first < after.first_unread:
-                rows = rows.unionByName(reader.parquet(self._folder(number)).filter(~_before(first)))
-        return rows if after.first_unread is None else rows.filter(_before(after.first_unread))
-
-    def clock(self, batch_id: int) -> Column:
-        """The topic's own time after a batch: that of a message which no unreleased message precedes."""
-        return F.timestamp_micros(F.lit(self._progress(batch_id).clock).cast("bigint"))
+        return self._progress(batch_id)
 
     def _advanced(self, before: _Progress, messages: DataFrame, batch_id: int) -> _Progress:
         time = F.unix_micros("msg_time")

@@ -31,7 +31,11 @@ def track_silences(
     memory = memory_table(alerts.spark, source.checkpoint, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spans = _active_spans(source.release(batch, batch_id), keys, patience)
+        with source.release(batch, batch_id) as messages:
+            track(messages, batch_id)
+
+    def track(messages: DataFrame, batch_id: int) -> None:
+        spans = _active_spans(messages, keys, patience)
         earlier, now = source.clock(batch_id - 1), source.clock(batch_id)
         if not batch_id:
             activity = pin(_merged(spans, keys, patience))

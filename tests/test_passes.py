@@ -1,13 +1,19 @@
 """How much the case jobs read and shuffle. All messages in here, the damaged ones too, are made up for the tests."""
 
+import os
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from feedworks import session
+from feedworks.jobs import alerts
 from feedworks.plans import archives
-from tests.support import ENVELOPE, assert_same, at, case_report, message, physical_plan, stated_result
+from feedworks.sinks.archives import read_archive
+from feedworks.sources.topics import FolderBrokers
+from feedworks.streaming.runner import AVAILABLE_NOW, run_stream
+from tests.support import ENVELOPE, assert_same, at, bag, case_report, message, physical_plan, rows, send, stated_result
 
 
 @pytest.fixture
@@ -40,6 +46,14 @@ def written(monkeypatch):
     return plans
 
 
+def divert_late_reports(spark, folder):
+    """Drain the topic ``cases`` file by file. Return the late reports, and how many messages each batch fetched."""
+    brokers, target = FolderBrokers(str(folder), files_per_batch=1), str(folder / "late")
+    query = alerts.divert_late_case_reports(spark, "cases", brokers, target, str(folder / "c"), trigger=AVAILABLE_NOW)
+    run_stream(query)
+    return read_archive(spark, target), [progress.numInputRows for progress in query.recentProgress]
+
+
 def test_numbering_a_refilled_topic_neither_samples_nor_copies_a_hot_key(spark, cases, written):
     with session.overridden(spark, {session.HEAVY_KEY_ROWS: 100}):
         result = archives.republish_case_archive(spark, str(cases))
@@ -57,3 +71,28 @@ def test_a_refill_encodes_its_messages_only_after_the_range_shuffle(spark, cases
 def test_an_empty_archive_refills_nothing(spark, tmp_path):
     pq.write_table(ENVELOPE.empty_table(), tmp_path / "case_messages.parquet")
     assert archives.republish_case_archive(spark, str(tmp_path)).count() == 0
+
+
+def test_diverting_late_reports_fetches_each_message_once(spark, cases, messages, at_any_size):
+    send(cases / "cases", messages)
+    late, fetched = divert_late_reports(spark, cases)
+    assert_same(late, stated_result(cases, "late_case_reports"))
+    assert fetched == [len(messages)]
+
+
+def test_reports_that_wait_are_fetched_once_and_junk_holds_none_back(spark, tmp_path):
+    batches = [
+        [message(1, case_report(event=at(0)), at(0)), message(2, case_report(event=at(1)), at(5))],
+        [],
+        [message(1, case_report(event=at(2)), at(2), partition=1), message(2, "junk", at(3), partition=1)],
+        [message(1, case_report(None), at(4), partition=2)],
+    ]
+    for batch in batches:
+        send(tmp_path / "cases", batch)
+    for number, file in enumerate(sorted((tmp_path / "cases").iterdir()), start=1):
+        os.utime(file, (number, number))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    late, fetched = divert_late_reports(spark, tmp_path)
+    assert rows(late) == bag((0, 2, "Alda", "aa", 3_600_000))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    assert fetched == [len(batch) for batch in batches]
