@@ -194,8 +194,10 @@ def _enriched_messages(reports: DataFrame, countries: DataFrame) -> DataFrame:
 def _case_upsert(cases: KeyedTable, checkpoint: str) -> Callable[[DataFrame, DataFrame], None]:
     """Return a function of reports and countries. The join and the write see only each key's last report."""
     writer, columns = LastToArrive(cases, checkpoint), [*ENRICHED_CASE, *cases.sequence_by]
+    # The last report is picked as a whole row, so Spark would sort and shuffle even the fields that are never written.
+    needed = list(dict.fromkeys([*ARRIVAL, *CASE_FIELDS, *cases.sequence_by]))
 
     def upsert(reports: DataFrame, countries: DataFrame) -> None:
-        writer.upsert(reports, lambda last: with_country_name(last, countries).select(*columns))
+        writer.upsert(reports.select(*needed), lambda last: with_country_name(last, countries).select(*columns))
 
     return upsert

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql.types import StructType
 
-from feedworks.feeds.cases import COUNTRY_KEY, PLACE
+from feedworks.feeds.cases import COUNTRY_KEY, NEWNESS, PLACE
 from feedworks.jobs import enrichment
 from feedworks.operators.messages import ARRIVAL
 from feedworks.sources.offsets import EARLIEST
@@ -52,3 +52,15 @@ def test_names_are_repaired_once_and_later_reports_still_replace_the_row(spark,
     send(tmp_path / "cases", [message(2, case_report(confirmed=9), at(2))])
     drain(enrichment.upsert_enriched_cases, spark, *stream, countries, cases)
     assert names_and_counts(cases) == bag(("Alda", "New Aland", 9))
+
+
+@pytest.mark.parametrize(("sequence_by", "confirmed"), [((), 8), (NEWNESS, 9)])
+def test_the_fan_out_follows_the_sequence_of_its_table(spark, tmp_path, stream, sequence_by, confirmed):
+    countries = FolderTable(spark, str(tmp_path / "countries"), COUNTRY_KEY)
+    countries.upsert(spark.createDataFrame([("aa", "Aland")], COUNTRIES))
+    cases = FolderTable(spark, str(tmp_path / "table"), PLACE, sequence_by)
+    newest = message(1, case_report(event=at(1), confirmed=9), at(1))
+    tied = [message(2, case_report(confirmed=count, recovered=n), at(2)) for n, count in enumerate([8, 7, None])]
+    send(tmp_path / "cases", [newest, *tied, message(3, case_report(None), at(3)), message(4, None, at(4))])
+    drain(enrichment.fan_out_case_feed, spark, *stream, countries, str(tmp_path / "archive"), "enriched", cases)
+    assert names_and_counts(cases) == bag(("Alda", "Aland", confirmed))

@@ -1,6 +1,7 @@
 """How much the case jobs read and shuffle. All messages in here, the damaged ones too, are made up for the tests."""
 
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from feedworks import session
 from feedworks.jobs import alerts
-from feedworks.plans import archives
+from feedworks.plans import archives, enrichment
 from feedworks.sinks.archives import read_archive
 from feedworks.sources.topics import FolderBrokers
 from feedworks.streaming.runner import AVAILABLE_NOW, run_stream
@@ -96,3 +97,11 @@ def test_reports_that_wait_are_fetched_once_and_junk_holds_none_back(spark, tmp_
     assert rows(late) == bag((0, 2, "Alda", "aa", 3_600_000))
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
     assert fetched == [len(batch) for batch in batches]
+
+
+def test_the_fan_out_picks_last_reports_from_only_the_fields_that_it_stores(spark, data_dir, cases, written):
+    for table in ("country_lookup", "case_store"):
+        shutil.copy(data_dir / "sf0.001" / f"{table}.parquet", cases)
+    assert_same(enrichment.fan_out_case_feed(spark, str(cases)), stated_result(cases, "fan_out_case_feed"))
+    (picking,) = [line for plan in written for line in plan.splitlines() if "partial_max" in line]
+    assert "confirmed" in picking and "recovered" not in picking and "updated_date" not in picking
